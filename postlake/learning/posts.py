@@ -12,6 +12,7 @@ from postlake.functions.calendar import utc_hour
 from postlake.functions.names import prefixed_name
 from postlake.functions.text import words
 from postlake.learning.splits import HOLD_OUT_FROM
+from postlake.operators.columns import one_row
 from postlake.operators.joins import Lookup, lookup_join
 from postlake.operators.posts import is_dated, merge_copies
 from postlake.schemas import POST_KEY
@@ -51,7 +52,7 @@ def run_vote_model(
         mean=F.coalesce(F.avg(F.when(~held_out, F.col("log_upvotes"))), F.lit(0.0)),
     )
     mean = F.lit(totals["mean"])
-    posts.sparkSession.range(0, 1, 1, 1).select(mean.alias("mean")).write.parquet(f"{model_path}/mean")
+    one_row(posts.sparkSession, mean=mean).write.parquet(f"{model_path}/mean")
 
     scored = examples.withColumn("predicted", mean)
     for factor, shrinkage in VOTE_FACTORS.items():

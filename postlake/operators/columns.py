@@ -1,9 +1,14 @@
 """Small helpers for shaping the columns of any table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def one_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """Return a single row of constants, without starting a Python worker for it."""
+    return spark.range(0, 1, 1, 1).select(*(value.alias(name) for name, value in values.items()))
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however many later filters use it.
 

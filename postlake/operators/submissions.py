@@ -16,6 +16,7 @@ from postlake.functions.posts import (
     preview_source,
     preview_url,
 )
+from postlake.operators.columns import one_row
 from postlake.operators.joins import lookup_join
 from postlake.operators.ranking import latest_per_key, top_per_group
 from postlake.schemas import LINK, MEDIA, QUESTION, SELF
@@ -37,7 +38,7 @@ def community_table(spark: SparkSession, communities: Communities) -> DataFrame:
     if isinstance(communities, str):
         raise TypeError("communities must be a collection of names, not one name")
     names = F.lit(sorted(set(communities))).cast("array<string>")
-    return spark.range(0, 1, 1, 1).select(F.explode(names).alias("community"))
+    return one_row(spark, community=F.explode(names))
 
 
 def classify(submissions: DataFrame) -> DataFrame:

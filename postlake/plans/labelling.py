@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from postlake.models.interface import Classifier, Labeller
 from postlake.models.linear import LinearModel
+from postlake.models.onnx import OnnxModel
 from postlake.operators import images
+from postlake.operators.columns import with_column_once
 from postlake.operators.joins import lookup_join
 from postlake.operators.posts import has_key, is_media
-from postlake.schemas import DOUBLE, INT, LABEL, LABEL_COLUMNS, POST_KEY, STRING, record
+from postlake.schemas import DOUBLE, INT, LABEL, LABEL_COLUMNS, POST_KEY, STRING, joined, record
 from postlake.sinks.tables import append_table, create_table, read_table
 from postlake.sinks.versioned import VersionedTable
 from postlake.sources.datasets import CURRENT_CUSTOM_MODEL, LABEL_MODEL, load, load_model
-from postlake.sources.objects import read_archived_images, read_image_files
+from postlake.sources.objects import read_archived_images, read_image_files, read_photos
 from postlake.workspace import materialize, materialize_measured, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-ARCHIVE_LABEL = record(id=STRING, position=INT, description=STRING, score=DOUBLE, topicality=DOUBLE)
+_RANKED_LABEL = record(position=INT, description=STRING, score=DOUBLE, topicality=DOUBLE)
+ARCHIVE_LABEL = joined(record(id=STRING), _RANKED_LABEL)
+PHOTO_LABEL = joined(record(file_path=STRING), _RANKED_LABEL)
 UNREADABLE_IMAGE = record(id=STRING)
 SKIPPED_POST = record(subreddit=STRING, id=STRING, reason=STRING)
 
@@ -64,6 +68,14 @@ def run_relabelling(
     return table.read()
 
 
+def run_photo_labelling(spark: SparkSession, folder: str, model: OnnxModel, output: str) -> DataFrame:
+    """Replace a table by a pretrained model's labels for the JPEG and PNG files in a folder tree."""
+    answers = with_column_once(read_photos(spark, folder), "labels", model.detect_decoded("image"))
+    table = VersionedTable(spark, output, PHOTO_LABEL)
+    table.replace(images.explode_labels(answers, "file_path"))
+    return table.read()
+
+
 def run_label_backfill(
     posts: DataFrame, labels_table: str, archive: str | DataFrame, labeller: Labeller, skipped: str
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.calendar import utc_hour, utc_weekday
+from postlake.operators.columns import one_row
 from postlake.operators.posts import is_dated, merge_copies
 from postlake.operators.ranking import top_per_group, with_middle_value
 from postlake.sources.datasets import load
@@ -28,7 +29,7 @@ def summarise_communities(posts: DataFrame) -> DataFrame:
     )
     authors = merged.cube(*keys).agg(F.count_distinct("author").alias("n_authors"))
     # This row has nulls only, and gives even an empty table its grand total.
-    grand_total = posts.sparkSession.range(0, 1, 1, 1).select()
+    grand_total = one_row(posts.sparkSession)
     return (
         with_middle_value(histogram, keys, "upvotes", "n_posts")
         .unionByName(authors, allowMissingColumns=True)

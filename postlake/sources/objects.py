@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from postlake import filesystem
 from postlake.functions.names import unescape
 from postlake.objectstore import ObjectStore
+from postlake.operators.columns import one_row
 from postlake.operators.images import archive_path, archived_images
 from postlake.operators.joins import lookup_join
 from postlake.schemas import BOOLEAN, STORED_OBJECT, STRING, record
 from postlake.session import shuffle_partitions
+from postlake.sources.text_files import relative_file_name
 from postlake.workspace import materialize_measured
 
 FILES_PER_BATCH = 64
@@ -38,7 +40,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
                     yield pa.record_batch([list(part) for part in zip(*children)], _ENTRY.names)
 
     levels = []
-    folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("file_path"))
+    folders = one_row(spark, file_path=F.lit(""))
     while True:
         entries, counts = materialize_measured(
             folders.mapInArrow(list_folders, _ENTRY), n_folders=F.count_if("is_folder")
@@ -70,12 +72,24 @@ def read_objects(paths: DataFrame, root: str) -> DataFrame:
 
 
 def read_image_files(spark: SparkSession, images: str | DataFrame) -> DataFrame:
-    """Return stored files with ``file_path`` and ``body``, given as a folder tree or a table."""
+    """Return ``file_path`` and ``body`` of a folder tree, a single file or a table of files."""
     if isinstance(images, DataFrame):
         return images
+    if filesystem.is_file(spark, images):
+        folder, _, name = filesystem.qualify(spark, images).rpartition("/")
+        return read_objects(one_row(spark, file_path=F.lit(name)), folder)
     return read_objects(list_objects(spark, images), images)
 
 
+def read_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``file_path`` and the decoded ``image`` of the photos in a folder tree.
+
+    This is Spark's image source, so it skips empty files and names that start with ``_`` or ``.``.
+    """
+    photos = spark.read.format("image").load(folder, recursiveFileLookup=True)
+    return photos.select(relative_file_name(spark, folder).alias("file_path"), "image")
+
+
 def read_archived_images(archive: str | DataFrame, ids: DataFrame) -> DataFrame:
     """Return ``id`` and ``body`` for those of some distinct ids that an archive holds.
 

@@ -21,7 +21,7 @@ _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 _FROM_FIRST_WILDCARD = r"/[^/]*[*?\[{].*"
 
 
-def _file_name(spark: SparkSession, path: str) -> Column:
+def relative_file_name(spark: SparkSession, path: str) -> Column:
     """Name each file relative to ``path``, which is a folder, a single file or a pattern."""
     root = re.sub(_SCHEME_AND_HOST, "", filesystem.qualify(spark, path))
     if filesystem.is_file(spark, path):
@@ -35,7 +35,7 @@ def _file_name(spark: SparkSession, path: str) -> Column:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_name`` and ``line_text``. Large files are split among tasks."""
     lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.select(_file_name(spark, path), F.col("value").alias("line_text"))
+    return lines.select(relative_file_name(spark, path), F.col("value").alias("line_text"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(_file_name(spark, folder), F.col("value").alias("line_text"))
+    return reader.text(folder).select(relative_file_name(spark, folder), F.col("value").alias("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +59,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     split = ["file_name", "_piece", "_offset"]
     lines = materialize(
         spark.read.text(path, recursiveFileLookup=True).select(
-            _file_name(spark, path),
+            relative_file_name(spark, path),
             F.col("_metadata.file_name").alias("_piece"),
             F.col("_metadata.file_block_start").alias("_offset"),
             F.monotonically_increasing_id().alias("_serial"),
@@ -80,4 +80,4 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_name`` and ``file_text``, for formats that cannot be read line by line."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(_file_name(spark, path), F.col("value").alias("file_text"))
+    return files.select(relative_file_name(spark, path), F.col("value").alias("file_text"))
