@@ -39,7 +39,8 @@ def url_host(url: Column) -> Column:
 
 def safe_filename(title: Column) -> Column:
     """Replace all but ASCII letters, digits, ``_``, ``-``, ``.`` and space by ``_``."""
-    return F.regexp_replace(title, "[^A-Za-z0-9_. -]", "_")
+    # Java's ``\w`` is ASCII only, and many times faster than the same ranges spelled out.
+    return F.regexp_replace(title, r"[^\w. -]", "_")
 
 
 def archive_key(post_id: Column) -> Column:

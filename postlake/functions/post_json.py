@@ -12,8 +12,9 @@ A *tagged post* is the resulting struct of the ten fields. Files are held to the
 while messages are coerced where nothing is lost.
 """
 
+from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,105 +35,109 @@ _TAGGED_POST = record(**{_TAG + name: STRING for name in POST_COLUMNS}, end=BOOL
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _let(value: Column, function: Callable[[Column], Column]) -> Column:
+    """Apply a function that mentions its argument several times, evaluating the argument once."""
+    return F.transform(F.array(value), function)[0]
+
+
 def _parse_before_mark(text: Column, kind: T.DataType, mark: str) -> Column:
     tagged = F.regexp_replace(text, _SCALAR, f'"$2{_TAG}$1"')
     wrapped = F.concat(F.lit("["), tagged, F.lit(f",{mark}]"))
     return F.from_json(wrapped, T.ArrayType(kind), _STANDARD_JSON)
 
 
-def _apply_once(value: Column, function) -> Column:
-    """Apply a function that mentions its argument several times, evaluating the argument once."""
-    return F.transform(F.array(value), function)[0]
-
-
-def parse_object(text: Column) -> Column:
-    """Return a tagged post if the text is exactly one standard JSON object, else null."""
-    return _apply_once(
+def _from_object(text: Column, convert: Callable[[Column], Column]) -> Column:
+    """Convert the tagged post of text that is exactly one standard JSON object; else give null."""
+    return _let(
         _parse_before_mark(text, _TAGGED_POST, _END_MARK),
-        lambda values: F.when(F.get(values, 1)["end"], values[0]),
+        lambda values: F.when(
+            F.get(values, 1)["end"] & F.get(values, 0).isNotNull(), convert(values[0])
+        ),
     )
 
 
-def _parse_array(text: Column) -> Column:
-    return _apply_once(
+def _from_array(text: Column, convert: Callable[[Column], Column]) -> Column:
+    """Convert each tagged post of text that is exactly one standard JSON array; else give null."""
+    return _let(
         _parse_before_mark(text, T.ArrayType(_TAGGED_POST), f"[{_END_MARK}]"),
-        lambda values: F.when(F.get(F.get(values, 1), 0)["end"], values[0]),
+        lambda values: F.when(F.get(F.get(values, 1), 0)["end"], F.transform(values[0], convert)),
     )
 
 
-def parse_arrays(text: Column) -> Column:
-    """Return the tagged posts of one or more JSON arrays in a row, or null for any other text."""
-    arrays = F.array_remove(F.regexp_extract_all(text, F.lit(_ARRAY_TEXT), 0), "")
-    return F.when(text != "", F.flatten(F.transform(arrays, _parse_array)))
-
-
-def _field(post: Column, name: str) -> Column:
-    return post[_TAG + name]
-
-
 def _string(value: Column) -> Column:
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+    # Cutting bytes is a plain copy, while cutting text walks through all its characters.
+    return F.when(value.startswith(_TAG), F.substr(value.cast("binary"), F.lit(2)).cast("string"))
 
 
 def _literal(value: Column) -> Column:
     return F.substring_index(value, _TAG, 1)
 
 
-def _integer(value: Column) -> Column:
-    return _literal(value).try_cast("long")
+def _scalar_text(value: Column) -> Column:
+    is_nested = value.startswith("{") | value.startswith("[")
+    return F.coalesce(_string(value), F.when(~is_nested, _literal(value)))
 
 
-def _scalar_text(value: Column) -> Column:
-    return F.coalesce(_string(value), _literal(value))
+def _integer(value: Column) -> Column:
+    return _literal(value).try_cast("long")
 
 
 def _whole_int32(value: Column) -> Column:
     text = _scalar_text(value)
     number = F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
     whole = F.when(number == F.rint(number), number.try_cast("int"))
-    return F.coalesce(text.try_cast("int"), whole)
+    return F.coalesce(text.try_cast("int"), whole).cast("long")
 
 
-def is_well_typed(post: Column) -> Column:
-    """Tell whether every count is null or a 64-bit integer and every text null or a string."""
-    numbers = (_field(post, name) for name in POST_NUMBERS)
-    texts = (_field(post, name) for name in POST_TEXTS)
-    checks = [value.isNull() | _integer(value).isNotNull() for value in numbers]
-    checks += [value.isNull() | value.startswith(_TAG) for value in texts]
-    return reduce(and_, checks, post.isNotNull())
+def _converted(tagged: Column, number: Callable, text: Callable) -> Column:
+    """Return a struct of the ten post fields, with null where a conversion refuses a value."""
+    fields = ((number if name in POST_NUMBERS else text, name) for name in POST_COLUMNS)
+    return F.struct(*(convert(tagged[_TAG + name]).alias(name) for convert, name in fields))
 
 
-def typed_columns(post: Column) -> list[Column]:
-    """Return the ten post columns of a well-typed post. Missing fields are null."""
-    return [
-        (_integer if name in POST_NUMBERS else _string)(_field(post, name)).alias(name)
-        for name in POST_COLUMNS
-    ]
+def _refused_any(tagged: Column, post: Column, names: Sequence[str]) -> Column:
+    return reduce(or_, (post[name].isNull() & tagged[_TAG + name].isNotNull() for name in names))
 
 
-def has_bad_number(post: Column) -> Column:
-    """Tell whether some count is given but is no whole number within 32 bits."""
-    values = (_field(post, name) for name in POST_NUMBERS)
-    return reduce(or_, (value.isNotNull() & _whole_int32(value).isNull() for value in values))
+def _typed_post(tagged: Column) -> Column:
+    return _let(
+        _converted(tagged, _integer, _string),
+        lambda post: F.when(tagged.isNotNull() & ~_refused_any(tagged, post, POST_COLUMNS), post),
+    )
 
 
-def has_nested_text(post: Column) -> Column:
-    """Tell whether some text field holds an object or an array."""
-    starts = (F.substring(_field(post, name), 1, 1) for name in POST_TEXTS)
-    return F.coalesce(reduce(or_, (start.isin("{", "[") for start in starts)), F.lit(False))
+def parse_line(text: Column) -> Column:
+    """Return the post in a line of a file, or null unless the line is well-formed.
 
+    That is exactly one JSON object in which each count is absent, null or a 64-bit integer, and
+    each text absent, null or a string. Unknown keys are ignored.
+    """
+    return _from_object(text, _typed_post)
 
-def coerced_columns(post: Column) -> list[Column]:
-    """Return the ten post columns of a message.
 
-    ``12.0`` and ``"12"`` count as 12, a missing count is 0, and a number or boolean in a text
-    field becomes its text.
+def parse_array_file(text: Column) -> Column:
+    """Return the posts of one or more JSON arrays in a row, or null unless all are well-formed."""
+    arrays = F.array_remove(F.regexp_extract_all(text, F.lit(_ARRAY_TEXT), 0), "")
+    return _let(
+        F.flatten(F.transform(arrays, lambda array: _from_array(array, _typed_post))),
+        lambda posts: F.when((text != "") & F.forall(posts, F.isnotnull), posts),
+    )
+
+
+def parse_message(payload: Column) -> Column:
+    """Return ``struct<flaw, post>`` for exactly one JSON object, and null for any other text.
+
+    ``12.0`` and ``"12"`` count as 12, and a number or boolean in a text field becomes its text.
+    ``flaw`` is ``bad_number`` if a count is no whole number within 32 bits, else ``bad_text`` if a
+    text field holds an object or array, else null.
     """
 
-    def count(value: Column) -> Column:
-        return F.coalesce(_whole_int32(value), F.lit(0)).cast("long")
+    def judge(tagged: Column, post: Column) -> Column:
+        flaw = F.when(_refused_any(tagged, post, POST_NUMBERS), "bad_number")
+        flaw = flaw.when(_refused_any(tagged, post, POST_TEXTS), "bad_text")
+        return F.struct(flaw.alias("flaw"), post.alias("post"))
+
+    def coerce(tagged: Column) -> Column:
+        return _let(_converted(tagged, _whole_int32, _scalar_text), lambda post: judge(tagged, post))
 
-    return [
-        (count if name in POST_NUMBERS else _scalar_text)(_field(post, name)).alias(name)
-        for name in POST_COLUMNS
-    ]
+    return _from_object(payload, coerce)

@@ -14,7 +14,7 @@ def words(text: Column) -> Column:
 
     Other characters go first, because some of them have an ASCII letter as their lower case.
     """
-    ascii_only = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
+    ascii_only = F.lower(F.regexp_replace(text, r"\P{Alnum}+", " "))
     return F.array_remove(F.split(ascii_only, " "), "")
 
 

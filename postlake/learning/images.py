@@ -7,9 +7,9 @@ predict, enrich and labelling jobs can use them as they are.
 from functools import reduce
 from operator import add
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,30 +115,28 @@ def run_detector_training(
     )
 
 
-def _fit_clusters(images: DataFrame, n_clusters: int) -> KMeansModel:
-    """Run k-means on the distinct features, weighted by their copies, until no cluster is empty."""
+def _assign_clusters(images: DataFrame, n_clusters: int) -> DataFrame:
+    """Add ``cluster_no`` by k-means on the distinct features, each weighted by its copies."""
     looks, size = materialize_measured(images.groupBy("features").count())
-    points = looks.withColumn("vector", array_to_vector("features"))
+    if size["n_rows"] <= n_clusters:
+        number = (F.row_number().over(Window.orderBy("features")) - 1).alias("cluster_no")
+        return attach_bounded(images, looks.select("features", number), ["features"])
+
+    vector = array_to_vector("features")
     for attempt in range(MAX_CLUSTERING_ATTEMPTS):
-        # On few points k-means|| can come up with too few centres, which a random draw cannot.
-        start = "random" if attempt else "k-means||"
-        kmeans = KMeans(k=n_clusters, initMode=start, seed=attempt, maxIter=50, tol=1e-3)
+        # Each seeding step finds at least one centre, so outliers cannot leave too few of them.
+        kmeans = KMeans(k=n_clusters, initSteps=n_clusters - 1, seed=attempt, maxIter=50, tol=1e-3)
         kmeans.setParams(featuresCol="vector", weightCol="count", predictionCol="cluster_no")
-        model = kmeans.fit(points)
-        if sum(map(bool, model.summary.clusterSizes)) == min(n_clusters, size["n_rows"]):
-            return model
+        model = kmeans.fit(looks.withColumn("vector", vector))
+        if all(model.summary.clusterSizes):
+            return model.transform(images.withColumn("vector", vector)).drop("vector")
     raise RuntimeError(f"k-means left a cluster empty {MAX_CLUSTERING_ATTEMPTS} times")
 
 
 def run_clustering(files: DataFrame, means_path: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """Cluster readable images by colour, save the means and give each image's distance to its own."""
-    images, size = materialize_measured(readable_features(files.select("file_path", "body")))
-    if size["n_rows"]:
-        vectors = images.withColumn("vector", array_to_vector("features"))
-        members = _fit_clusters(images, n_clusters).transform(vectors).drop("vector")
-    else:
-        members = images.withColumn("cluster_no", F.lit(0))
-
+    images = materialize(readable_features(files.select("file_path", "body")))
+    members = _assign_clusters(images, n_clusters)
     features = [F.col("features")[index] for index in range(N_FEATURES)]
     means = VersionedTable(files.sparkSession, means_path, CLUSTER)
     means.replace(

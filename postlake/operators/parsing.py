@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlake.functions import post_json
 from postlake.functions.text import is_blank
 from postlake.operators.columns import with_column_once
+from postlake.schemas import POST_NUMBERS
 
 # Values of ``line_state``.
 BLANK = "blank"
@@ -20,12 +21,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     columns of any other line are null.
     """
     text, post = F.col("line_text"), F.col("_post")
-    parsed = with_column_once(lines, "_object", post_json.parse_object(text))
-    checked = with_column_once(
-        parsed, "_post", F.when(post_json.is_well_typed(F.col("_object")), F.col("_object"))
-    )
     state = F.when(post.isNotNull(), WELL_FORMED).when(is_blank(text), BLANK).otherwise(MALFORMED)
-    return checked.select(*lines.columns, state.alias("line_state"), *post_json.typed_columns(post))
+    parsed = with_column_once(lines, "_post", post_json.parse_line(text))
+    return parsed.select(*lines.columns, state.alias("line_state"), "_post.*")
 
 
 def well_formed_lines(lines: DataFrame) -> DataFrame:
@@ -38,27 +36,20 @@ def parse_array_files(files: DataFrame) -> DataFrame:
 
     It is null unless the whole file consists of JSON arrays of well-typed posts.
     """
-    elements = F.col("_elements")
-    posts = F.transform(elements, lambda post: F.struct(*post_json.typed_columns(post)))
-    parsed = with_column_once(files, "_elements", post_json.parse_arrays(F.col("file_text")))
-    checked = F.when(F.forall(elements, post_json.is_well_typed), posts)
-    return with_column_once(parsed, "posts", checked).drop("_elements")
+    return with_column_once(files, "posts", post_json.parse_array_file(F.col("file_text")))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason`` and the ten post columns to rows with ``payload``.
 
     ``reason`` says why a payload is rejected. The post columns mean something only if it is null.
+    A missing count is 0.
     """
-    payload, post = F.col("payload"), F.col("_post")
+    payload, message = F.col("payload"), F.col("_message")
     unparsed = F.when(payload.isNull() | is_blank(payload), "empty").otherwise("not_object")
-    reason = (
-        F.when(post.isNull(), unparsed)
-        .when(post_json.has_bad_number(post), "bad_number")
-        .when(post_json.has_nested_text(post), "bad_text")
-    )
-    parsed = with_column_once(messages, "_post", post_json.parse_object(payload))
-    return parsed.select(*messages.columns, reason.alias("reason"), *post_json.coerced_columns(post))
+    reason = F.when(message.isNull(), unparsed).otherwise(message["flaw"]).alias("reason")
+    parsed = with_column_once(messages, "_message", post_json.parse_message(payload))
+    return parsed.select(*messages.columns, reason, "_message.post.*").fillna(0, POST_NUMBERS)
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from postlake.operators.joins import Lookup, lookup_join
 from postlake.operators.posts import filter_with_image, is_media, unwrap_posts
 from postlake.operators.submissions import DEFAULT_LIMIT
 from postlake.plans.harvest import run_harvest
-from postlake.plans.post_files import accepted_posts
+from postlake.plans.post_files import accepted_posts, unpack_post_files
 from postlake.schemas import LABEL, LABEL_COLUMNS, POST
-from postlake.sinks.objects import write_line_files, write_objects
+from postlake.sinks.objects import write_objects
 from postlake.sinks.post_files import append_json_lines
 from postlake.sinks.tables import append_table, new_database, read_table
 from postlake.sources.datasets import LABEL_MODEL, load, load_fetcher, load_model
@@ -161,7 +161,7 @@ def _enrich_dataset(
     spark: SparkSession, data_dir: str, folder: str, posts: str, labels: str, to_tables: bool
 ) -> None:
     """Unpack the files that ``post_lines`` holds into ``folder`` and enrich them."""
-    write_line_files(load(spark, data_dir, "post_lines"), f"{folder}/input")
+    unpack_post_files(load(spark, data_dir, "post_lines"), f"{folder}/input")
     run_enrich(
         spark,
         f"{folder}/input",

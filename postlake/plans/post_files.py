@@ -7,15 +7,23 @@ from postlake.operators.joins import Lookup
 from postlake.operators.parsing import BLANK, MALFORMED, WELL_FORMED, parse_array_files, parse_lines
 from postlake.operators.posts import has_image, is_routed, route_posts
 from postlake.schemas import LONG, POST, POST_COLUMNS, STRING, joined, record
+from postlake.sinks.objects import write_line_files
 from postlake.sinks.post_files import append_json_lines
 from postlake.sinks.tables import append_table, read_table
 from postlake.sources.datasets import load
 from postlake.workspace import materialize, new_folder, scratch_scope
 
+POST_LINES_PER_PIECE = 10_000
+
 LOADED_LINE = joined(record(file_name=STRING, line_no=LONG), POST)
 QUARANTINED_LINE = record(file_name=STRING, line_no=LONG, outcome=STRING, raw_line=STRING)
 
 
+def unpack_post_files(lines: DataFrame, folder: str) -> None:
+    """Write post files that are held as a table of their lines back into a folder."""
+    write_line_files(lines, folder, POST_LINES_PER_PIECE)
+
+
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """Count the kinds of line in each file and tell whether a load would accept it."""
     state = F.col("line_state")

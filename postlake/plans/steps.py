@@ -15,10 +15,11 @@ from postlake.operators.manifests import unlabelled_line
 from postlake.operators.parsing import well_formed_lines
 from postlake.operators.ranking import with_running_total
 from postlake.plans.enrich import download_and_archive
+from postlake.plans.post_files import unpack_post_files
 from postlake.plans.trainset import MANIFEST_SUFFIX
 from postlake.schemas import LABEL, POST, POST_COLUMNS
 from postlake.sinks import post_files, tables, topics
-from postlake.sinks.objects import append_line_files, write_line_files
+from postlake.sinks.objects import append_line_files
 from postlake.sources.datasets import LABEL_MODEL, load, load_fetcher, load_model
 from postlake.sources.objects import list_objects
 from postlake.sources.post_files import read_json_lines
@@ -43,7 +44,7 @@ def scan_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_posts_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the waiting post files and read every well-formed line from them, of any type."""
     folder = new_folder(spark, "post-files")
-    write_line_files(load(spark, data_dir, "post_lines"), folder)
+    unpack_post_files(load(spark, data_dir, "post_lines"), folder)
     file_name = names.unescape(F.col("file_name")).alias("file_name")
     return well_formed_lines(read_lines(spark, folder)).select(file_name, *POST_COLUMNS)
 
@@ -191,12 +192,12 @@ def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the images of the waiting post files in a new folder and list its files."""
+    """Archive the images of the waiting post files in a new folder and list their keys."""
     archive = new_folder(spark, "archive")
     with_image = well_formed_lines(load(spark, data_dir, "post_lines")).where(posts.has_image())
     media = materialize(with_image.select("id", F.col("content").alias("url")).dropna())
     download_and_archive(media, load_fetcher(spark, data_dir), archive)
-    return list_objects(spark, archive)
+    return list_objects(spark, archive).select(names.unescape(F.col("file_path")).alias("file_path"))
 
 
 def write_training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Figures over whole tables from summaries of bounded size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.calendar import utc_month
@@ -26,6 +26,11 @@ AUTHOR_SKETCH = record(subreddit=STRING, month_start=DATE, n_rows=LONG, authors=
 _SKETCH_KEY = ("subreddit", "month_start")
 
 
+def _with_grand_total(groups: GroupedData, rows: DataFrame, *figures: Column) -> DataFrame:
+    """Aggregate groups and all rows. Unlike with a rollup, no rows still give their total."""
+    return groups.agg(*figures).unionByName(rows.agg(*figures), allowMissingColumns=True)
+
+
 def _unite_sketches(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy(*_SKETCH_KEY).agg(
         F.sum("n_rows").alias("n_rows"), F.hll_union_agg("authors").alias("authors")
@@ -52,24 +57,23 @@ def add_to_author_sketches(posts: DataFrame, sketches: MergedTable, token: str =
 
 def distinct_authors(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct authors per community and month, and of all their totals."""
-    return sketches.cube(*_SKETCH_KEY).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors"),
-    )
+    n_rows = F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors")
+    parts = sketches.groupingSets([_SKETCH_KEY, ["subreddit"], ["month_start"]], *_SKETCH_KEY)
+    return _with_grand_total(parts, sketches, n_rows, estimate)
 
 
 def vote_quantiles(submissions: DataFrame) -> DataFrame:
     """Estimate quantiles of the latest votes per community, and over all in a row with null."""
     community = community_name(F.col("subreddit_name_prefixed")).alias("community")
     levels = F.percentile_approx("ups", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        latest_sightings(submissions.select("permalink", "fetched_at", community, "ups"))
-        .where(F.col("ups").isNotNull())
-        .rollup("community")
-        .agg(
-            F.count("*").alias("n_submissions"),
-            *(levels[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+    latest = latest_sightings(submissions.select("permalink", "fetched_at", community, "ups"))
+    votes = latest.where(F.col("ups").isNotNull())
+    return _with_grand_total(
+        votes.groupBy("community"),
+        votes,
+        F.count("*").alias("n_submissions"),
+        *(levels[index].alias(name) for index, name in enumerate(QUANTILES)),
     )
 
 

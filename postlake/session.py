@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. They also run on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,23 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks into which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of some settings that the session does not set itself, for one block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many folders with a few tasks per core, where Spark would start one per folder."""
+    n_tasks = 2 * max(spark.sparkContext.defaultParallelism, 4)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: str(n_tasks)})

@@ -14,7 +14,7 @@ from postlake.operators.columns import one_row
 from postlake.operators.images import archive_path, archived_images
 from postlake.operators.joins import lookup_join
 from postlake.schemas import BOOLEAN, STORED_OBJECT, STRING, record
-from postlake.session import shuffle_partitions
+from postlake.session import batched_listing, shuffle_partitions
 from postlake.sources.text_files import relative_file_name
 from postlake.workspace import materialize_measured
 
@@ -86,7 +86,8 @@ def read_photos(spark: SparkSession, folder: str) -> DataFrame:
 
     This is Spark's image source, so it skips empty files and names that start with ``_`` or ``.``.
     """
-    photos = spark.read.format("image").load(folder, recursiveFileLookup=True)
+    with batched_listing(spark):
+        photos = spark.read.format("image").load(folder, recursiveFileLookup=True)
     return photos.select(relative_file_name(spark, folder).alias("file_path"), "image")
 
 

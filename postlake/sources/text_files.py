@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from postlake import filesystem
 from postlake.functions.names import unescape
 from postlake.operators.joins import lookup_join
+from postlake.session import batched_listing
 from postlake.workspace import materialize
 
 PIECE_SUFFIX = ".piece-%06d"
@@ -32,9 +33,14 @@ def relative_file_name(spark: SparkSession, path: str) -> Column:
     return F.regexp_replace(relative, _PIECE_PATTERN, "").alias("file_name")
 
 
+def _read_text(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    with batched_listing(spark):
+        return spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_name`` and ``line_text``. Large files are split among tasks."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = _read_text(spark, path)
     return lines.select(relative_file_name(spark, path), F.col("value").alias("line_text"))
 
 
@@ -58,7 +64,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     split = ["file_name", "_piece", "_offset"]
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        _read_text(spark, path).select(
             relative_file_name(spark, path),
             F.col("_metadata.file_name").alias("_piece"),
             F.col("_metadata.file_block_start").alias("_offset"),
@@ -79,5 +85,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_name`` and ``file_text``, for formats that cannot be read line by line."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = _read_text(spark, path, whole_files=True)
     return files.select(relative_file_name(spark, path), F.col("value").alias("file_text"))

@@ -1,13 +1,13 @@
 """Running a stream through a handler of micro-batches that can safely see one twice."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.operators.parsing import parse_messages
+from postlake.session import default_settings
 from postlake.workspace import materialize, run_token, scratch_scope
 
 # Gets a micro-batch and a token that is the same again only if that batch is replayed.
@@ -22,19 +22,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session lacks, just while a query copies its settings."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start_batches(
     stream: DataFrame, checkpoint: str, handle: BatchHandler, until_drained: bool
 ) -> StreamingQuery:
@@ -53,7 +40,8 @@ def start_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
     if until_drained:
         writer = writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    # A query copies the session's settings when it starts.
+    with default_settings(spark, _STATE_DEFAULTS):
         return writer.start(checkpointLocation=f"{checkpoint}/query")
 
 

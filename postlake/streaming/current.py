@@ -23,7 +23,6 @@ from postlake.schemas import (
 )
 from postlake.sinks.versioned import MergedTable, VersionedTable
 from postlake.sources.datasets import load, load_stream
-from postlake.sources.submissions import stream_submissions
 from postlake.streaming.batches import start_batches
 from postlake.workspace import materialize, new_folder
 
@@ -81,21 +80,14 @@ def visible_posts(table: MergedTable) -> DataFrame:
 
 
 def start_conversion(
-    spark: SparkSession,
-    source: str | DataFrame,
-    table: MergedTable,
-    checkpoint: str,
-    *,
-    dump_format: str = "parquet",
-    until_drained: bool = False,
+    sightings: DataFrame, table: MergedTable, checkpoint: str, *, until_drained: bool = False
 ) -> StreamingQuery:
-    """Insert, update and remove posts as crawl dumps land.
+    """Insert, update and remove posts as a stream of crawl dumps arrives.
 
     A removed post leaves only its link and time behind, which keep an older sighting that lands
     late from bringing it back.
     """
-    classified = classify(stream_submissions(spark, source, dump_format))
-    flagged = classified.withColumn("removed", F.col("drop_reason").isNotNull())
+    flagged = classify(sightings).withColumn("removed", F.col("drop_reason").isNotNull())
     erased = {name: F.when(~F.col("removed"), F.col(name)) for name in POST_COLUMNS if name != "link"}
     changes = project_posts(flagged, "fetched_at", "removed").withColumns(erased)
     return start_batches(changes, checkpoint, table.merge, until_drained)

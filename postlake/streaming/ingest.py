@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from postlake.functions.names import unescape
 from postlake.operators.parsing import parse_messages
 from postlake.operators.submissions import DEFAULT_LIMIT, top_posts
-from postlake.plans.post_files import accepted_posts
+from postlake.plans.post_files import accepted_posts, unpack_post_files
 from postlake.schemas import DELIVERY, LONG, POST, POST_COLUMNS, STRING, TIMESTAMP, joined, record
-from postlake.sinks.objects import write_line_files
+from postlake.session import batched_listing
 from postlake.sinks.tables import (
     append_table,
     create_database,
@@ -188,8 +188,9 @@ def stream_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the waiting post files into a watched folder and return the table that they fill."""
     folder = new_folder(spark, "file-ingest")
     watched, table = f"{folder}/input", f"{folder}/posts"
-    write_line_files(load(spark, data_dir, "post_lines"), watched)
-    start_file_ingest(
-        spark, watched, table, f"{folder}/refused", folder, until_drained=True
-    ).awaitTermination()
+    unpack_post_files(load(spark, data_dir, "post_lines"), watched)
+    with batched_listing(spark):
+        start_file_ingest(
+            spark, watched, table, f"{folder}/refused", folder, until_drained=True
+        ).awaitTermination()
     return read_table(spark, table, FILE_POST).withColumn("file_name", unescape(F.col("file_name")))
