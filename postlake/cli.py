@@ -118,7 +118,10 @@ def _add_dump_options(command: argparse.ArgumentParser, communities_required: bo
 def _add_fetch_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--responses", help="table of recorded responses to use, not the web")
     command.add_argument(
-        "--requests-per-second", type=float, default=HttpFetcher.requests_per_second, help="per host"
+        "--requests-per-second",
+        type=float,
+        default=HttpFetcher.requests_per_second,
+        help="limit for each host",
     )
 
 

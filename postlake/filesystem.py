@@ -39,7 +39,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def find_name(spark: SparkSession, folder: str, prefix: str) -> str | None:
     """Return one name in a folder that starts with a prefix, without fetching all the others."""
     system, hadoop_path = _resolve(spark, folder)
-    matches = system.listStatus(hadoop_path, spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*"))
+    name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    matches = system.listStatus(hadoop_path, name_filter)
     return matches[0].getPath().getName() if len(matches) else None
 
 

@@ -89,7 +89,8 @@ def escape_segment(name: Column) -> Column:
     for character in _UNSAFE_IN_SEGMENT:
         escaped = F.replace(escaped, F.lit(character), F.lit(f"%{ord(character):02X}"))
     escaped = F.regexp_replace(escaped, r"\A\.(?=\.?\z)", "%2E")
-    return F.when(F.octet_length(escaped) <= _MAX_SEGMENT_BYTES, escaped).otherwise(F.sha2(name, 256))
+    fits = F.octet_length(escaped) <= _MAX_SEGMENT_BYTES
+    return F.when(fits, escaped).otherwise(F.sha2(name, 256))
 
 
 def visible_segment(name: Column) -> Column:

@@ -132,12 +132,12 @@ def parse_message(payload: Column) -> Column:
     text field holds an object or array, else null.
     """
 
-    def judge(tagged: Column, post: Column) -> Column:
+    def check(tagged: Column, post: Column) -> Column:
         flaw = F.when(_refused_any(tagged, post, POST_NUMBERS), "bad_number")
         flaw = flaw.when(_refused_any(tagged, post, POST_TEXTS), "bad_text")
         return F.struct(flaw.alias("flaw"), post.alias("post"))
 
     def coerce(tagged: Column) -> Column:
-        return _let(_converted(tagged, _whole_int32, _scalar_text), lambda post: judge(tagged, post))
+        return _let(_converted(tagged, _whole_int32, _scalar_text), lambda p: check(tagged, p))
 
     return _from_object(payload, coerce)

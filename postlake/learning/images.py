@@ -17,8 +17,8 @@ from postlake.learning.logistic import fit_logistic
 from postlake.learning.splits import in_held_out_quarter
 from postlake.models.linear import MAX_LABELS, LinearModel
 from postlake.models.pixels import N_FEATURES
-from postlake.operators.images import archived_images, readable_features
-from postlake.operators.joins import attach_bounded, lookup_join
+from postlake.operators.images import archived_images, describe_wanted, readable_features
+from postlake.operators.joins import attach_bounded
 from postlake.operators.labels import named_labels
 from postlake.operators.manifests import agreed_labels
 from postlake.schemas import DOUBLE, INT, LONG, MODEL_ROW, record
@@ -51,10 +51,11 @@ def run_classifier_training(
 
     Returns every example, whether it was held out, and the saved model's prediction for it.
     """
-    labelled = lookup_join(files.select("file_path", "body"), agreed_labels(lines), ["file_path"])
+    agreed = agreed_labels(lines)
+    labelled = describe_wanted(files, agreed, "file_path", readable_features, cheap=True)
     held_out = F.col("held_out")
     examples, counts = materialize_measured(
-        readable_features(labelled).withColumn("held_out", in_held_out_quarter(F.col("file_path"))),
+        labelled.withColumn("held_out", in_held_out_quarter(F.col("file_path"))),
         n_training=F.count_if(~held_out),
     )
     training = examples.where(~held_out).withColumn("labels", F.array("label"))
@@ -134,7 +135,7 @@ def _assign_clusters(images: DataFrame, n_clusters: int) -> DataFrame:
 
 
 def run_clustering(files: DataFrame, means_path: str, n_clusters: int = N_CLUSTERS) -> DataFrame:
-    """Cluster readable images by colour, save the means and give each image's distance to its own."""
+    """Cluster readable images by colour, save the means and give each image's distance to one."""
     images = materialize(readable_features(files.select("file_path", "body")))
     members = _assign_clusters(images, n_clusters)
     features = [F.col("features")[index] for index in range(N_FEATURES)]

@@ -1,7 +1,7 @@
 """Logistic regression for many labels at once.
 
-MLlib fits one binary target per run, with dozens of passes each. With only twelve features, Newton's
-method fits all targets together in a handful of passes.
+MLlib fits one binary target per run, with dozens of passes each. With only twelve features,
+Newton's method fits all targets together in a handful of passes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,7 +35,8 @@ def _derivatives(examples: DataFrame, labels: Sequence[str], terms: np.ndarray)
         for batch in batches:
             inputs = np.column_stack([np.ones(len(batch)), as_matrix(batch["features"]) - _CENTRE])
             rows = pc.list_parent_indices(batch["labels"]).to_numpy()
-            given = pc.index_in(batch["labels"].flatten(), pa.array(labels)).fill_null(-1).to_numpy()
+            positions = pc.index_in(batch["labels"].flatten(), pa.array(labels))
+            given = positions.fill_null(-1).to_numpy()
             for index, label_terms in enumerate(terms):
                 errors = logistic(inputs @ label_terms)
                 sums[index, :, :-1] += (inputs.T * (errors * (1 - errors))) @ inputs

@@ -23,13 +23,23 @@ log = logging.getLogger(__name__)
 
 # The factors of the vote model, in the order of fitting. Each level of a factor is pulled towards
 # no effect as if it had this many more posts that the earlier factors explain fully.
-VOTE_FACTORS = {"subreddit": 1.0, "type": 10.0, "hour": 50.0}
+VOTE_FACTORS = {"subreddit": 1.0, "post_type": 10.0, "hour": 50.0}
 
 # The community model knows this many of the most frequent title words, which bounds its size.
 TITLE_VOCABULARY = 50_000
 WORD_SMOOTHING = 0.1
 
 
+def _with_vote_factors(posts: DataFrame) -> DataFrame:
+    factors = {"post_type": F.coalesce("type", F.lit("")), "hour": utc_hour(F.col("date_iso"))}
+    return posts.withColumns(factors)
+
+
+def _add_effects(scored: DataFrame, effects: Lookup) -> DataFrame:
+    predicted = F.col("predicted") + F.coalesce("effect", F.lit(0.0))
+    return effects.join(scored, "left").withColumn("predicted", predicted).drop("effect")
+
+
 def run_vote_model(
     posts: DataFrame, model_path: str, hold_out_from: int = HOLD_OUT_FROM
 ) -> DataFrame:
@@ -39,13 +49,11 @@ def run_vote_model(
     communities without ever being held in one place. An unseen value has no effect.
     """
     held_out, error = F.col("held_out"), F.col("log_upvotes") - F.col("predicted")
+    kept = merge_copies(posts).where(F.col("upvotes").isNotNull() & is_dated())
     examples, totals = materialize_measured(
-        merge_copies(posts)
-        .where(F.col("upvotes").isNotNull() & is_dated())
-        .select(
-            *POST_KEY,
-            F.coalesce("type", F.lit("")).alias("type"),
-            utc_hour(F.col("date_iso")).alias("hour"),
+        _with_vote_factors(kept).select(
+            "id",
+            *VOTE_FACTORS,
             (F.col("date_iso") >= hold_out_from).alias("held_out"),
             F.log1p(F.greatest("upvotes", F.lit(0))).alias("log_upvotes"),
         ),
@@ -58,12 +66,20 @@ def run_vote_model(
     for factor, shrinkage in VOTE_FACTORS.items():
         effect = (F.sum(error) / (F.count("*") + shrinkage)).alias("effect")
         levels = scored.where(~held_out).groupBy(factor).agg(effect)
-        scored = Lookup(levels, [factor], f"{model_path}/{factor}").join(scored, "left")
-        predicted = F.col("predicted") + F.coalesce("effect", F.lit(0.0))
-        scored = scored.withColumn("predicted", predicted).drop("effect")
+        scored = _add_effects(scored, Lookup(levels, [factor], f"{model_path}/{factor}"))
     return scored.select(*POST_KEY, "held_out", "log_upvotes", "predicted")
 
 
+def apply_vote_model(posts: DataFrame, model_path: str) -> DataFrame:
+    """Add ``predicted``, the logarithm of 1 plus the expected votes, by a saved model."""
+    read = posts.sparkSession.read.parquet
+    mean = read(f"{model_path}/mean").first().mean
+    scored = _with_vote_factors(posts).withColumn("predicted", F.lit(mean))
+    for factor in VOTE_FACTORS:
+        scored = _add_effects(scored, Lookup(read(f"{model_path}/{factor}"), [factor]))
+    return scored.select(*posts.columns, "predicted")
+
+
 def with_title_words(posts: DataFrame) -> DataFrame:
     """Add ``words``, the input of the community model.
 

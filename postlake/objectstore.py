@@ -4,10 +4,11 @@ Spark has no writer for files with given names, and its readers skip empty files
 start with ``_`` or ``.``. Image stores need both, so tasks use Arrow's file systems for them.
 """
 
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from urllib.parse import quote
 
@@ -36,13 +37,17 @@ class ObjectStore:
             raise ValueError(f"{key!r} leads out of its store")
         return f"{self._root}/{key}".rstrip("/")
 
-    def children(self, folder: str) -> list[tuple[str, bool]]:
-        """Return the key of everything directly inside a folder, and whether it is a folder."""
-        entries = self._system.get_file_info(fs.FileSelector(self._path(folder)))
-        return [
-            (posixpath.join(folder, entry.base_name), entry.type == fs.FileType.Directory)
-            for entry in entries
-        ]
+    def children(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """Yield the key of everything directly inside a folder, and whether it is a folder.
+
+        A mounted folder is listed lazily. Arrow returns a remote folder's names all at once.
+        """
+        if self._system.type_name == "local":
+            with os.scandir(self._path(folder)) as entries:
+                yield from ((posixpath.join(folder, e.name), e.is_dir()) for e in entries)
+            return
+        for entry in self._system.get_file_info(fs.FileSelector(self._path(folder))):
+            yield posixpath.join(folder, entry.base_name), entry.type == fs.FileType.Directory
 
     def info(self, key: str) -> fs.FileInfo:
         """Return the kind, size and modification time of a key, which need not exist."""
@@ -60,7 +65,7 @@ class ObjectStore:
             self._upload(target, [b"".join(chunks)])
             return
         incoming = self._path(f"{INCOMING_FOLDER}/{uuid.uuid4().hex}")
-        for folder in {posixpath.dirname(incoming), posixpath.dirname(target)} - self._known_folders:
+        for folder in set(map(posixpath.dirname, (incoming, target))) - self._known_folders:
             self._system.create_dir(folder)
             self._known_folders.add(folder)
         try:

@@ -20,7 +20,10 @@ from postlake.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-EDGES_PER_TASK = 500_000
+# The most edges that one task finishes on its own, in about a second and a few seconds.
+COMPONENT_EDGES_PER_TASK = 100_000
+RANK_EDGES_PER_TASK = 1_000_000
+
 DAMPING = 0.85
 # Bound on the summed error of all ranks.
 RANK_TOLERANCE = 1e-12
@@ -49,7 +52,9 @@ def _components_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_task: int = COMPONENT_EDGES_PER_TASK
+) -> DataFrame:
     """Return ``node`` and ``component``, one of its nodes, for the two columns of an edge table.
 
     Nodes without an edge to another node are left out. Each step merges every node into the
@@ -60,7 +65,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges, n_edges = _simple_edges(edges.toDF("a", "b"))
     merges: list[DataFrame] = []
     while n_edges > edges_per_task:
-        ends = (F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("to")) for end in "ab")
+        seed = F.lit(len(merges))
+        ends = (F.struct(F.xxhash64(seed, end), F.col(end).alias("to")) for end in ("a", "b"))
         targets = Lookup(
             edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
             .groupBy("node")
@@ -68,7 +74,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             ["node"],
         )
         half_moved = targets.join(edges.toDF("node", "b")).select("target", "b").toDF("a", "node")
-        edges, n_edges = _simple_edges(targets.join(half_moved).select("a", "target").toDF("a", "b"))
+        edges, n_edges = _simple_edges(targets.join(half_moved).withColumnRenamed("target", "b"))
         merges.append(targets.rows)
         log.info("%d edges remain after %d steps", n_edges, len(merges))
 
@@ -121,7 +127,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = DAMPING,
     tolerance: float = RANK_TOLERANCE,
-    edges_per_task: int = EDGES_PER_TASK,
+    edges_per_task: int = RANK_EDGES_PER_TASK,
 ) -> DataFrame:
     """Return ``node`` and ``rank`` for distinct nodes and edges of source, target and weight.
 

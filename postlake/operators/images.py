@@ -1,5 +1,7 @@
 """Downloading, describing, labelling and classifying images."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from postlake.functions.names import archive_key, archived_id, escape_segment, i
 from postlake.models.interface import Classifier, Labeller
 from postlake.models.pixels import colour_features
 from postlake.operators.columns import with_column_once
+from postlake.operators.joins import Lookup
 from postlake.sources.fetchers import Fetcher
 
 OK = "ok"
@@ -56,6 +59,31 @@ def archived_images(files: DataFrame) -> DataFrame:
     return files.where(is_archive_key(path)).select(archived_id(path).alias("id"), "body")
 
 
+def describe_wanted(
+    files: DataFrame,
+    wanted: DataFrame,
+    key: str,
+    describe: Callable[[DataFrame], DataFrame],
+    cheap: bool,
+) -> DataFrame:
+    """Join files to the rows that want them, by a unique key, and let ``describe`` reduce ``body``.
+
+    A short list is broadcast. A long one needs a shuffle, and then a ``cheap`` description is made
+    of all files first so that no bytes are shuffled, while a costly one sees only the wanted files.
+    """
+    listed = Lookup(wanted, [key])
+    if listed.fits_broadcast:
+        return describe(listed.join(files))
+    if cheap:
+        return describe(files).join(listed.rows, key)
+    return describe(files.join(listed.rows, key))
+
+
+def summarise_bodies(files: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``n_bytes`` and ``body_md5``."""
+    return files.select("*", *body_summary()).drop("body")
+
+
 def detect_labels(images: DataFrame, labeller: Labeller) -> DataFrame:
     """Replace ``body`` by ``labels``, the model's answer, which is null if it is unreadable."""
     return with_column_once(images, "labels", labeller(F.col("body"))).drop("body")

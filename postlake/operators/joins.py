@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.session import shuffle_partitions
-from postlake.workspace import materialize_measured
+from postlake.workspace import materialize, materialize_measured
 
 # A key is spread over one more task for each such number of rows.
 ROWS_PER_LANE = 10_000
@@ -96,15 +96,22 @@ class Lookup:
         self.n_rows = self.totals["n_rows"]
         self.fits_broadcast = self.totals["n_bytes"] <= broadcast_limit(rows.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to ``facts``, which is the left side: ``inner``, ``left``, ``semi`` or ``anti``."""
+    def join(self, facts: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
+        """Join to ``facts``, which is the left side: ``inner``, ``left``, ``semi`` or ``anti``.
+
+        Salting reads the keys of the facts once more, so ``costly`` facts are then stored first.
+        """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how)
+        return salted_join(materialize(facts) if costly else facts, self.rows, self.keys, how)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
 ) -> DataFrame:
     """Join possibly skewed ``facts`` to a :class:`Lookup` that is used only once."""
-    return Lookup(lookup, keys).join(facts, how)
+    return Lookup(lookup, keys).join(facts, how, costly)

@@ -1,15 +1,18 @@
 """The labels table as sets of labels per image. Reruns and changes of case count once."""
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import Lookup
+from postlake.operators.joins import Lookup, lookup_join, salted_join
 from postlake.schemas import POST_KEY
+from postlake.workspace import materialize
 
-# The vocabulary is split into shards of about this size, which bounds any list of labels.
-LABELS_PER_SHARD = 1024
+# One load gives an image about ten labels, so only a widely shared id has more than this.
+MAX_EXPANDED_LABELS = 64
+
+_PAIR = ("label_a", "label_b")
 
 
 def named_labels(labels: DataFrame) -> DataFrame:
@@ -28,41 +31,68 @@ def label_counts(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("label").agg(F.count("*").alias("n_images"))
 
 
-def label_pairs(
-    tagged: DataFrame, min_images: int, labels_per_shard: int = LABELS_PER_SHARD
-) -> DataFrame:
-    """Count the images of each pair of labels that share at least ``min_images``.
-
-    Returns ``label_a`` before ``label_b``, ``n_both`` and their own counts ``n_a`` and ``n_b``.
-    Labels too rare to qualify go first, and images with equal labels are expanded once. Pairs are
-    summed up where they arise, so only distinct pairs are shuffled.
-    """
-    frequent = Lookup(label_counts(tagged).where(F.col("n_images") >= min_images), ["label"])
-    n_shards = max(1, math.ceil(frequent.n_rows / labels_per_shard))
-    shard = F.pmod(F.xxhash64("label"), F.lit(n_shards)).alias("shard")
-    entries = F.sort_array(F.collect_list(F.struct("label", "n_images")))
-    blocks = frequent.join(tagged).groupBy(*POST_KEY, shard).agg(entries.alias("block"))
-
-    block_pairs = blocks.select("block", F.when(F.lit(False), F.col("block")).alias("other"))
-    if n_shards > 1:
-        others = blocks.withColumnsRenamed({"shard": "other_shard", "block": "other"})
-        across = blocks.join(others, list(POST_KEY)).where(F.col("shard") < F.col("other_shard"))
-        block_pairs = block_pairs.unionByName(across.select("block", "other"))
-
-    rest_of_block = F.slice("block", F.col("index") + 2, F.size("block"))
-    first, second = F.least("one", "two"), F.greatest("one", "two")
+def _pairs_by_expansion(tagged: DataFrame) -> DataFrame:
+    """Count the pairs of images with few labels. Equal sets of labels are expanded only once."""
+    later_labels = F.slice("labels", F.col("index") + 2, F.size("labels"))
     return (
-        block_pairs.groupBy("block", "other")
+        tagged.groupBy(*POST_KEY)
+        .agg(F.sort_array(F.collect_list("label")).alias("labels"))
+        .groupBy("labels")
         .agg(F.count("*").alias("n_alike"))
-        .select("*", F.posexplode("block").alias("index", "one"))
-        .select("n_alike", "one", F.explode(F.coalesce("other", rest_of_block)).alias("two"))
-        .groupBy(
-            first["label"].alias("label_a"),
-            second["label"].alias("label_b"),
-            first["n_images"].alias("n_a"),
-            second["n_images"].alias("n_b"),
-        )
+        .select("*", F.posexplode("labels").alias("index", "label_a"))
+        .select("n_alike", "label_a", F.explode(later_labels).alias("label_b"))
+        .groupBy(*_PAIR)
         .agg(F.sum("n_alike").alias("n_both"))
-        .where(F.col("n_both") >= min_images)
-        .select("label_a", "label_b", "n_both", "n_a", "n_b")
     )
+
+
+def _pairs_on_crowded_images(crowded: DataFrame, known_pairs: DataFrame) -> DataFrame:
+    """Return a row per crowded image and pair on it, except pairs that no other image can have.
+
+    A label on just one crowded image can only repeat a pair that is known from ordinary images, so
+    those pairs are looked up. Only labels on several crowded images are paired with each other.
+    """
+    spread = crowded.groupBy("label").agg((F.count("*") > 1).alias("recurs"))
+    marked = materialize(lookup_join(crowded, spread, ["label"]))
+
+    def side(name: str) -> DataFrame:
+        return marked.withColumnsRenamed({"label": f"label_{name}", "recurs": f"{name}_recurs"})
+
+    a, b = side("a"), side("b")
+    on_image_of_a = lookup_join(known_pairs, a.where("NOT a_recurs"), ["label_a"])
+    on_image_of_b = lookup_join(known_pairs, b.where("NOT b_recurs"), ["label_b"])
+    recurring = salted_join(
+        a.where("a_recurs"), b.where("b_recurs"), POST_KEY, "inner", MAX_EXPANDED_LABELS
+    )
+    found = (
+        lookup_join(on_image_of_a, b, [*POST_KEY, "label_b"]),
+        lookup_join(on_image_of_b, a.where("a_recurs"), [*POST_KEY, "label_a"]),
+        recurring.where("label_a < label_b"),
+    )
+    return reduce(DataFrame.union, (pairs.select(*_PAIR) for pairs in found))
+
+
+def label_pairs(tagged: DataFrame, max_expanded: int = MAX_EXPANDED_LABELS) -> DataFrame:
+    """Count the images of each pair of labels that shares at least two.
+
+    Returns ``label_a`` before ``label_b``, ``n_both`` and their own counts ``n_a`` and ``n_b``.
+    An image with more than ``max_expanded`` labels is *crowded*. It counts like any other, but is
+    never gathered in one task or expanded into all of its pairs.
+    """
+    tagged = tagged.select(*POST_KEY, "label")
+    sizes = tagged.groupBy(*POST_KEY).agg(F.count("*").alias("n_labels"))
+    crowded = Lookup(sizes.where(F.col("n_labels") > max_expanded), POST_KEY)
+    if crowded.n_rows:
+        ordinary = materialize(_pairs_by_expansion(crowded.join(tagged, "anti")))
+        more = _pairs_on_crowded_images(crowded.join(tagged, "semi"), ordinary)
+        both = ordinary.union(more.withColumn("n_both", F.lit(1)))
+        pairs = both.groupBy(*_PAIR).agg(F.sum("n_both").alias("n_both"))
+    else:
+        pairs = _pairs_by_expansion(tagged)
+
+    counts = Lookup(label_counts(tagged), ["label"])
+    pairs = pairs.where(F.col("n_both") >= 2)
+    for name in "ab":
+        counted = counts.join(pairs.withColumnRenamed(f"label_{name}", "label"), costly=True)
+        pairs = counted.withColumnsRenamed({"label": f"label_{name}", "n_images": f"n_{name}"})
+    return pairs.select(*_PAIR, "n_both", "n_a", "n_b")

@@ -16,7 +16,7 @@ def unlabelled_line(uri: Column) -> Column:
 
 
 def parse_manifest_lines(lines: DataFrame) -> DataFrame:
-    """Add ``file_path`` and the trimmed, lower-case ``label``. Both are null in a malformed line."""
+    """Add ``file_path`` and the trimmed, lower-case ``label``; both null in a malformed line."""
     text = F.col("line_text")
     uri, label = F.substring_index(text, SEPARATOR, 1), F.substring_index(text, SEPARATOR, -1)
     well_formed = text.startswith(STORE_SCHEME) & (F.concat(uri, F.lit(SEPARATOR), label) == text)

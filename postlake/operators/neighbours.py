@@ -110,7 +110,7 @@ def _fit_cells(points: DataFrame, n_points: int, points_per_cell: int) -> _Cells
 
 
 def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return, for each query, the rows of its ``k`` closest points and their distances, in order."""
+    """Return the rows of each query's ``k`` closest points and their distances, in order."""
     k = min(k, len(points))
     centre = points.mean(axis=0)
     centred = points - centre
@@ -176,7 +176,8 @@ def _search_other_cells(
 
     points = homes.select("cell", "id", "features", "radius")
     probes = points.mapInArrow(send_probes, points.schema)
-    probes, points = (side.repartition(n_tasks, "cell").groupBy("cell") for side in (probes, points))
+    probes = probes.repartition(n_tasks, "cell").groupBy("cell")
+    points = points.repartition(n_tasks, "cell").groupBy("cell")
     return probes.cogroup(points).applyInArrow(search, _PAIRS)
 
 

@@ -87,7 +87,9 @@ def with_running_total(
     )
 
 
-def with_middle_value(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+def with_middle_value(
+    histogram: DataFrame, keys: Sequence[str], value: str, count: str
+) -> DataFrame:
     """Add ``middle_value`` to a table of counts per group and value; its mean is the exact median.
 
     It repeats the value in the one or two rows that hold the group's middle and is null elsewhere.

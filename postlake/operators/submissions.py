@@ -145,7 +145,8 @@ def _latest_in(classified: DataFrame, communities: Communities | None) -> DataFr
     marked = lookup_join(with_community(classified), chosen, ["community"], "left")
     # A sighting elsewhere can still supersede one here, but it needs no text for that.
     texts = {name: F.when(F.col("chosen"), F.col(name)) for name in ("author", "title", "content")}
-    return latest_sightings(marked.withColumns(texts).drop("community")).where("chosen").drop("chosen")
+    latest = latest_sightings(marked.withColumns(texts).drop("community"))
+    return latest.where("chosen").drop("chosen")
 
 
 def top_submissions(

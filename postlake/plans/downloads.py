@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from postlake.functions.names import archive_key
 from postlake.operators import images
-from postlake.operators.joins import Lookup, lookup_join
+from postlake.operators.joins import Lookup
 from postlake.operators.parsing import parse_lines
 from postlake.operators.posts import has_image
+from postlake.operators.ranking import first_per_key
 from postlake.operators.submissions import current_posts
 from postlake.schemas import BINARY, INT, LONG, STRING, record
 from postlake.sinks.objects import write_objects
@@ -17,7 +18,7 @@ from postlake.sinks.tables import append_table, create_table, read_table
 from postlake.sources.datasets import load, load_fetcher
 from postlake.sources.fetchers import Fetcher
 from postlake.sources.http import HttpFetcher
-from postlake.sources.objects import read_archived_images
+from postlake.sources.objects import describe_archived
 from postlake.workspace import materialize, materialize_measured, new_folder
 
 # Downloads are committed in groups of about this many URLs, which is the most a crash can lose.
@@ -73,11 +74,11 @@ def run_archive_update(
     sources = materialize(with_id.select("id", F.col("content").alias("url")).distinct())
     ids = sources.select("id").distinct()
 
-    held = read_archived_images(archive, ids)
+    held = describe_archived(archive, ids, images.summarise_bodies, cheap=True)
     if stored_files is not None:
-        held = held.union(read_archived_images(stored_files, ids))
-    present = materialize(held.select("id", *images.body_summary()))
-    missing = materialize(lookup_join(sources, present.select("id"), ["id"], "anti"))
+        held = held.union(describe_archived(stored_files, ids, images.summarise_bodies, cheap=True))
+    present = Lookup(first_per_key(held, ["id"], ["body_md5"]), ["id"])
+    missing = materialize(present.join(sources, "anti"))
 
     downloads = images.fetch(missing.select("url").distinct(), fetcher).where(images.is_fetched())
     fetched = Lookup(downloads.select("url", "body", *images.body_summary()), ["url"])
@@ -88,8 +89,7 @@ def run_archive_update(
 
     found = stored.drop("body").withColumn("outcome", F.lit("stored"))
     found = found.unionByName(
-        present.dropDuplicates(["id"]).withColumn("outcome", F.lit("present")),
-        allowMissingColumns=True,
+        present.rows.withColumn("outcome", F.lit("present")), allowMissingColumns=True
     )
     return ids.join(found, "id", "left").select(
         "id",

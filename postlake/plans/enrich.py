@@ -17,6 +17,7 @@ from postlake.operators.submissions import DEFAULT_LIMIT
 from postlake.plans.harvest import run_harvest
 from postlake.plans.post_files import accepted_posts, unpack_post_files
 from postlake.schemas import LABEL, LABEL_COLUMNS, POST
+from postlake.session import many_small_files
 from postlake.sinks.objects import write_objects
 from postlake.sinks.post_files import append_json_lines
 from postlake.sinks.tables import append_table, new_database, read_table
@@ -68,7 +69,8 @@ def download_and_archive(media: DataFrame, fetcher: Fetcher, archive: str) -> Da
         fetched.where(is_reposted).select("url", "body"),
         ["url"],
     )
-    bodies = reposts.select("id", "body").union(fetched.where(~is_reposted).select("only_id", "body"))
+    bodies = reposts.select("id", "body")
+    bodies = bodies.union(fetched.where(~is_reposted).select("only_id", "body"))
     write_objects(bodies.withColumn("file_path", images.archive_path(F.col("id"))), archive)
     return downloads.drop("only_id")
 
@@ -106,7 +108,8 @@ def run_enrich(
             append_json_lines(rows, output)
 
     with scratch_scope():
-        routed, refused = accepted_posts(read_lines(spark, source), f"{folder}/refused_files")
+        with many_small_files(spark):
+            routed, refused = accepted_posts(read_lines(spark, source), f"{folder}/refused_files")
         append(unwrap_posts(routed), posts_output)
 
         with_id = filter_with_image(routed).where(F.col("id").isNotNull())

@@ -1,6 +1,7 @@
 """Running image models over stored files, with no downloads."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from postlake.operators.columns import with_column_once
 from postlake.operators.joins import lookup_join
 from postlake.operators.posts import has_key, is_media
 from postlake.schemas import DOUBLE, INT, LABEL, LABEL_COLUMNS, POST_KEY, STRING, joined, record
+from postlake.session import many_small_files
 from postlake.sinks.tables import append_table, create_table, read_table
 from postlake.sinks.versioned import VersionedTable
 from postlake.sources.datasets import CURRENT_CUSTOM_MODEL, LABEL_MODEL, load, load_model
-from postlake.sources.objects import read_archived_images, read_image_files, read_photos
+from postlake.sources.objects import describe_archived, read_image_files, read_photos
 from postlake.workspace import materialize, materialize_measured, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -68,21 +70,30 @@ def run_relabelling(
     return table.read()
 
 
-def run_photo_labelling(spark: SparkSession, folder: str, model: OnnxModel, output: str) -> DataFrame:
-    """Replace a table by a pretrained model's labels for the JPEG and PNG files in a folder tree."""
+def run_photo_labelling(
+    spark: SparkSession, folder: str, model: OnnxModel, output: str
+) -> DataFrame:
+    """Replace a table by a pretrained model's labels for a folder tree of JPEG and PNG files."""
     answers = with_column_once(read_photos(spark, folder), "labels", model.detect_decoded("image"))
     table = VersionedTable(spark, output, PHOTO_LABEL)
-    table.replace(images.explode_labels(answers, "file_path"))
+    with many_small_files(spark):
+        table.replace(images.explode_labels(answers, "file_path"))
     return table.read()
 
 
 def run_label_backfill(
-    posts: DataFrame, labels_table: str, archive: str | DataFrame, labeller: Labeller, skipped: str
+    posts: DataFrame,
+    labels_table: str,
+    archive: str | DataFrame,
+    labeller: Labeller,
+    skipped: str,
+    cheap_model: bool = False,
 ) -> DataFrame:
     """Append labels for the media posts that have none in a table, and return the new rows.
 
     Posts whose image is missing or unreadable replace the table at ``skipped``. The labels of a
     post land in one file, so even a stop in the middle of the append leaves none half labelled.
+    A ``cheap_model`` may be run on unwanted images as well, if that saves shuffling their bytes.
     """
     spark = posts.sparkSession
     create_table(spark, labels_table, LABEL)
@@ -90,8 +101,9 @@ def run_label_backfill(
     media = posts.where(is_media() & has_key()).select(*POST_KEY).distinct()
     candidates = materialize(media.join(labelled, list(POST_KEY), "anti"))
 
-    bodies = read_archived_images(archive, candidates.select("id").distinct())
-    per_image = images.detect_labels(bodies, labeller).withColumn("found", F.lit(True))
+    ids = candidates.select("id").distinct()
+    label = partial(images.detect_labels, labeller=labeller)
+    per_image = describe_archived(archive, ids, label, cheap_model).withColumn("found", F.lit(True))
     is_skipped = F.col("labels").isNull()
     answers, counts = materialize_measured(
         lookup_join(candidates, per_image, ["id"], "left"), n_skipped=F.count_if(is_skipped)
@@ -131,4 +143,5 @@ def backfill_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "image_files"),
         load_model(spark, data_dir, LABEL_MODEL).detect,
         f"{folder}/skipped",
+        cheap_model=True,
     )

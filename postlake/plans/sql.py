@@ -251,7 +251,8 @@ SCAN_SUBMISSIONS = """
 SELECT community, permalink, fetched_at, title, subreddit_name_prefixed, author.name AS author, ups,
   created, num_comments, pinned, is_self, selftext, url, media,
   CAST(len(preview.images) AS INT) AS n_preview_images
-FROM submissions JOIN communities ON regexp_replace(subreddit_name_prefixed, '^r/', '') = community"""
+FROM submissions
+JOIN communities ON regexp_replace(subreddit_name_prefixed, '^r/', '') = community"""
 
 SCAN_POSTS_JSONL = f"SELECT file_name, {POST_LIST} FROM {PARSED_LINES} WHERE state = 'well_formed'"
 

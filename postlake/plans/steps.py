@@ -17,7 +17,7 @@ from postlake.operators.ranking import with_running_total
 from postlake.plans.enrich import download_and_archive
 from postlake.plans.post_files import unpack_post_files
 from postlake.plans.trainset import MANIFEST_SUFFIX
-from postlake.schemas import LABEL, POST, POST_COLUMNS
+from postlake.schemas import LABEL, POST_COLUMNS
 from postlake.sinks import post_files, tables, topics
 from postlake.sinks.objects import append_line_files
 from postlake.sources.datasets import LABEL_MODEL, load, load_fetcher, load_model
@@ -81,7 +81,8 @@ def union_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest the image communities and the other configured ones apart, then concatenate them."""
     sightings, listed = load(spark, data_dir, "submissions"), load(spark, data_dir, "communities")
     groups = (listed.where("crawl_images"), listed.where("NOT crawl_images"))
-    return posts.union_posts(*(submissions.top_posts(sightings, communities=group) for group in groups))
+    harvests = (submissions.top_posts(sightings, communities=group) for group in groups)
+    return posts.union_posts(*harvests)
 
 
 def post_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +198,7 @@ def archive_images(spark: SparkSession, data_dir: str) -> DataFrame:
     with_image = well_formed_lines(load(spark, data_dir, "post_lines")).where(posts.has_image())
     media = materialize(with_image.select("id", F.col("content").alias("url")).dropna())
     download_and_archive(media, load_fetcher(spark, data_dir), archive)
-    return list_objects(spark, archive).select(names.unescape(F.col("file_path")).alias("file_path"))
+    return list_objects(spark, archive).withColumn("file_path", names.unescape(F.col("file_path")))
 
 
 def write_training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +212,10 @@ def write_training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         unlabelled_line(names.training_uri(key)),
     )
     numbered = with_running_total(lines, ["file_name"], ["line_text"], F.lit(1))
-    append_line_files(numbered.select(*lines.columns, F.col("running_total").alias("line_no")), folder)
-    return read_numbered_lines(spark, folder).withColumn("file_name", names.unescape(F.col("file_name")))
+    line_no = F.col("running_total").alias("line_no")
+    append_line_files(numbered.select(*lines.columns, line_no), folder)
+    written = read_numbered_lines(spark, folder)
+    return written.withColumn("file_name", names.unescape(F.col("file_name")))
 
 
 def _labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:

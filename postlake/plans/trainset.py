@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,16 +73,22 @@ def run_trainset(
 
 
 def run_prefill(
-    lines: DataFrame, files: DataFrame, classifier: Classifier, output: str
+    lines: DataFrame,
+    files: DataFrame,
+    classifier: Classifier,
+    output: str,
+    cheap_model: bool = False,
 ) -> DataFrame:
-    """Write copies of manifests in which a model has filled in the empty labels; return the lines.
+    """Write copies of manifests whose empty labels a model has filled in, and return their lines.
 
-    Only files with an empty label and no conflict are classified. All other lines stay as they are.
+    Lines with a label, a conflict or no readable image stay as they are. A ``cheap_model`` may be
+    run on unwanted images as well, if that saves shuffling their bytes.
     """
     parsed = manifests.parse_manifest_lines(lines)
-    open_paths = manifests.open_paths(parsed)
-    wanted = lookup_join(files.select("file_path", "body"), open_paths, ["file_path"], "semi")
-    guesses = images.classify_images(wanted, classifier).withColumnRenamed("label", "guess")
+    classify = partial(images.classify_images, classifier=classifier)
+    guesses = images.describe_wanted(
+        files, manifests.open_paths(parsed), "file_path", classify, cheap_model
+    ).select("file_path", F.col("label").alias("guess"), "score")
     prefilled = F.col("label").isNull() & F.col("guess").isNotNull()
     uri = F.substring_index("line_text", manifests.SEPARATOR, 1)
     filled_in = F.concat(uri, F.lit(manifests.SEPARATOR), "guess")
@@ -99,18 +106,26 @@ def run_prefill(
 
 
 def compare_models(
-    lines: DataFrame, files: DataFrame, classifiers: Mapping[str, Classifier]
+    lines: DataFrame,
+    files: DataFrame,
+    classifiers: Mapping[str, Classifier],
+    cheap_models: bool = False,
 ) -> DataFrame:
-    """Return each model's precision and recall per label, against the labels that people agree on."""
-    examples = lookup_join(files, manifests.agreed_labels(lines), ["file_path"])
+    """Return each model's precision and recall per label, on the labels that people agree on."""
     answers = [
         F.struct(F.lit(name).alias("model_name"), classifier(F.col("body")).alias("answer"))
         for name, classifier in classifiers.items()
     ]
+
+    def classify(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("answers", F.array(*answers)).drop("body")
+
+    agreed = manifests.agreed_labels(lines)
     given, predicted = F.col("given"), F.coalesce("answer.label", F.lit(""))
     label = F.col("label")
     return (
-        examples.select(label.alias("given"), F.inline(F.array(*answers)))
+        images.describe_wanted(files, agreed, "file_path", classify, cheap_models)
+        .select(label.alias("given"), F.inline("answers"))
         .where(F.col("answer").isNotNull())
         .withColumn("label", F.explode(F.array_distinct(F.array(given, predicted))))
         .groupBy("model_name", "label")
@@ -157,11 +172,12 @@ def prefill_manifest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the empty labels of the manifests with the current custom model's predictions."""
     lines, files = load(spark, data_dir, "manifest_lines"), load(spark, data_dir, "image_files")
     model = load_model(spark, data_dir, datasets.CURRENT_CUSTOM_MODEL)
-    return run_prefill(lines, files, model.classify, new_folder(spark, "manifests"))
+    output = new_folder(spark, "manifests")
+    return run_prefill(lines, files, model.classify, output, cheap_model=True)
 
 
 def evaluate_custom_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all versions of the custom model on the hand-labelled images."""
     lines, files = load(spark, data_dir, "manifest_lines"), load(spark, data_dir, "image_files")
     models = {name: load_model(spark, data_dir, name).classify for name in datasets.CUSTOM_MODELS}
-    return compare_models(lines, files, models)
+    return compare_models(lines, files, models, cheap_models=True)

@@ -18,7 +18,6 @@ from postlake.workspace import materialize, new_folder
 
 TOP_LABELS = 10
 TOP_NEIGHBOURS = 5
-MIN_SHARED_IMAGES = 2
 # Two labels belong to one theme if at least one in this many images with either has both.
 THEME_OVERLAP_DIVISOR = 10
 
@@ -58,7 +57,7 @@ def typical_labels(labels: DataFrame, limit: int = TOP_LABELS) -> DataFrame:
     )
     top = top_per_group(counts, ["subreddit"], [F.desc("n_images"), "label"], limit, "label_rank")
     share = F.col("n_images") / F.col("n_in_community")
-    return lookup_join(top.join(sizes.rows, "subreddit"), overall, ["label"]).select(
+    return lookup_join(top.join(sizes.rows, "subreddit"), overall, ["label"], costly=True).select(
         "subreddit",
         "label_rank",
         "label",
@@ -105,7 +104,7 @@ def cooccurrence(labels: DataFrame) -> DataFrame:
     tagged = materialize(image_labels(labels).drop("score"))
     n_images = tagged.select(*POST_KEY).distinct().count()
     n_both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
-    return label_pairs(tagged, MIN_SHARED_IMAGES).withColumns(
+    return label_pairs(tagged).withColumns(
         {
             "jaccard": n_both / (n_a + n_b - n_both),
             "lift": n_both * float(n_images) / (n_a.cast("double") * n_b),
@@ -173,7 +172,7 @@ def themes(labels: DataFrame) -> DataFrame:
     """Join labels that often share images into themes, each named after its most frequent label."""
     tagged = materialize(image_labels(labels).drop("score"))
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    pairs = label_pairs(tagged, MIN_SHARED_IMAGES)
+    pairs = label_pairs(tagged)
     links = pairs.where(F.col("n_both") * THEME_OVERLAP_DIVISOR >= n_either)
     components = connected_components(links.select("label_a", "label_b")).toDF("label", "group")
     members = Lookup(

@@ -57,7 +57,9 @@ def id_collisions(posts: DataFrame) -> DataFrame:
     """
     image_url = F.when(is_media() & (F.col("content") != ""), F.col("content")).alias("image_url")
     linked = posts.dropna(subset=["id", "link"]).select("id", "link", "subreddit", image_url)
-    extremes = linked.groupBy("id").agg(F.min("link").alias("first_link"), F.max("link").alias("last"))
+    extremes = linked.groupBy("id").agg(
+        F.min("link").alias("first_link"), F.max("link").alias("last")
+    )
     shared = extremes.where(F.col("first_link") != F.col("last")).drop("last")
     return (
         lookup_join(linked, shared, ["id"])

@@ -31,7 +31,7 @@ def picture_reposts(posts: DataFrame, files: DataFrame) -> DataFrame:
     pictures = readable.select("id", _fingerprint(F.col("body")).alias("picture"))
     media = merge_copies(posts).where(is_media() & is_dated())
     post = ("date_iso", *POST_KEY, "upvotes")
-    showings = materialize(lookup_join(media.select(*post), pictures, ["id"]))
+    showings = materialize(lookup_join(media.select(*post), pictures, ["id"], costly=True))
     originals = (
         showings.groupBy("picture")
         .agg(F.min(F.struct(*post)).alias("original"), F.count("*").alias("n_posts"))

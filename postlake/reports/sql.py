@@ -131,7 +131,8 @@ FROM media JOIN {IMAGE_TAGS} USING (subreddit, id) GROUP BY label"""
 
 LABEL_COOCCURRENCE = f"""
 WITH tags AS (
-  SELECT *, count(*) OVER (PARTITION BY label) AS n, count(DISTINCT (subreddit, id)) OVER () AS n_all
+  SELECT *, count(*) OVER (PARTITION BY label) AS n,
+    count(DISTINCT (subreddit, id)) OVER () AS n_all
   FROM {IMAGE_TAGS})
 SELECT a.label AS label_a, b.label AS label_b, count(*) AS n_both, a.n AS n_a, b.n AS n_b,
   count(*) / (a.n + b.n - count(*)) AS jaccard, count(*) * a.n_all / (a.n * b.n) AS lift
@@ -221,7 +222,8 @@ edges AS MATERIALIZED (
     count(*) / sum(count(*)) OVER (PARTITION BY subreddit) AS part
   FROM kept WHERE subreddit <> origin GROUP BY subreddit, origin),
 nodes AS MATERIALIZED (
-  SELECT subreddit, count(*) OVER () AS n, subreddit NOT IN (SELECT subreddit FROM edges) AS dead_end
+  SELECT subreddit, count(*) OVER () AS n,
+    subreddit NOT IN (SELECT subreddit FROM edges) AS dead_end
   FROM kept GROUP BY subreddit),
 ranks(step, subreddit, n, dead_end, influence) AS (
   SELECT 0, subreddit, n, dead_end, 1 / n FROM nodes

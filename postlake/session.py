@@ -40,8 +40,14 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List many folders with a few tasks per core, where Spark would start one per folder."""
-    n_tasks = 2 * max(spark.sparkContext.defaultParallelism, 4)
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return default_settings(spark, {setting: str(n_tasks)})
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Suit a block to trees of small files.
+
+    Spark would start a task to list each folder, and another to read every 32 files.
+    """
+    n_listing_tasks = 2 * max(spark.sparkContext.defaultParallelism, 4)
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_listing_tasks),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return default_settings(spark, settings)

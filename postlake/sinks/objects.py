@@ -20,7 +20,9 @@ LINES_PER_PIECE = 100_000
 _Rows = Iterator[tuple[str, bytes]]
 
 
-def _for_each_task(files: DataFrame, root: str, write: Callable[[ObjectStore, _Rows], None]) -> None:
+def _for_each_task(
+    files: DataFrame, root: str, write: Callable[[ObjectStore, _Rows], None]
+) -> None:
     spark = files.sparkSession
     filesystem.make_folder(spark, root)
     root = filesystem.qualify(spark, root)

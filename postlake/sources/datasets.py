@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake import schemas
 from postlake.models.linear import LinearModel
 from postlake.sources.fetchers import Fetcher, recorded_fetcher
+from postlake.sources.file_streams import file_stream
 
 # The rows of ``image_models`` that label images, and the versions of the custom classifier.
 LABEL_MODEL = "general"
@@ -34,7 +35,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of a dataset as a stream."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches only it.
-    return spark.readStream.schema(TABLES[table]).parquet(f"{data_dir}/{table}[.]parquet")
+    return file_stream(spark).schema(TABLES[table]).parquet(f"{data_dir}/{table}[.]parquet")
 
 
 def load_fetcher(spark: SparkSession, data_dir: str) -> Fetcher:

@@ -1,7 +1,8 @@
 """Folder trees of binary files, listed and read by tasks. No name or size is skipped."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,24 @@ from postlake import filesystem
 from postlake.functions.names import unescape
 from postlake.objectstore import ObjectStore
 from postlake.operators.columns import one_row
-from postlake.operators.images import archive_path, archived_images
-from postlake.operators.joins import lookup_join
+from postlake.operators.images import archive_path, archived_images, describe_wanted
 from postlake.schemas import BOOLEAN, STORED_OBJECT, STRING, record
-from postlake.session import batched_listing, shuffle_partitions
+from postlake.session import many_small_files, shuffle_partitions
+from postlake.sources.file_streams import file_stream
 from postlake.sources.text_files import relative_file_name
 from postlake.workspace import materialize_measured
 
 FILES_PER_BATCH = 64
+NAMES_PER_BATCH = 10_000
 
 _ENTRY = record(file_path=STRING, is_folder=BOOLEAN)
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _spread(paths: DataFrame) -> DataFrame:
     """Fix the number of tasks, which Spark would otherwise size by the short paths."""
-    return paths.select("file_path").repartition(shuffle_partitions(paths.sparkSession), "file_path")
+    n_tasks = shuffle_partitions(paths.sparkSession)
+    return paths.select("file_path").repartition(n_tasks, "file_path")
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +40,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         store = ObjectStore(root)
         for batch in batches:
             for folder in batch["file_path"].to_pylist():
-                if children := store.children(folder):
+                for children in batched(store.children(folder), NAMES_PER_BATCH):
                     yield pa.record_batch([list(part) for part in zip(*children)], _ENTRY.names)
 
     levels = []
@@ -86,17 +90,35 @@ def read_photos(spark: SparkSession, folder: str) -> DataFrame:
 
     This is Spark's image source, so it skips empty files and names that start with ``_`` or ``.``.
     """
-    with batched_listing(spark):
+    with many_small_files(spark):
         photos = spark.read.format("image").load(folder, recursiveFileLookup=True)
     return photos.select(relative_file_name(spark, folder).alias("file_path"), "image")
 
 
-def read_archived_images(archive: str | DataFrame, ids: DataFrame) -> DataFrame:
-    """Return ``id`` and ``body`` for those of some distinct ids that an archive holds.
+def stream_image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``file_path``, ``modified_at`` and ``body`` of the files that appear in a folder tree.
 
-    A folder is not listed: only the wanted files are opened.
+    This is Spark's binary source, so it skips empty files and names that start with ``_`` or ``.``.
+    """
+    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
+    return reader.load(folder, recursiveFileLookup=True).select(
+        relative_file_name(spark, folder).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("body"),
+    )
+
+
+def describe_archived(
+    archive: str | DataFrame,
+    ids: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    cheap: bool,
+) -> DataFrame:
+    """Apply ``describe`` to ``id`` and ``body`` of those distinct ids that an archive holds.
+
+    A folder is not listed: only the wanted files are opened. For a table see ``describe_wanted``.
     """
     if isinstance(archive, DataFrame):
-        return lookup_join(archived_images(archive), ids.select("id"), ["id"], "semi")
+        return describe_wanted(archived_images(archive), ids, "id", describe, cheap)
     files = read_objects(ids.select(archive_path(F.col("id")).alias("file_path")), archive)
-    return archived_images(files).withColumn("id", unescape(F.col("id")))
+    return describe(archived_images(files).withColumn("id", unescape(F.col("id"))))

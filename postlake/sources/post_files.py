@@ -9,14 +9,14 @@ from pyspark.sql import types as T
 
 from postlake.functions.names import unescape
 from postlake.schemas import POST
-from postlake.session import batched_listing
+from postlake.session import many_small_files
 from postlake.sinks.post_files import ARRAY_FILE_SUFFIX, DELIMITED, DELIMITED_FORMAT
 from postlake.sources.text_files import read_whole_files
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = POST) -> DataFrame:
     """Read one record per line from all files below a path; by default, posts."""
-    with batched_listing(spark):
+    with many_small_files(spark):
         return spark.read.schema(schema).json(path, mode="FAILFAST", recursiveFileLookup=True)
 
 

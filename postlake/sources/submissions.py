@@ -1,18 +1,18 @@
 """Crawl dumps: one record for each time the crawler saw a submission."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from postlake.schemas import SUBMISSION
+from postlake.sources.file_streams import file_stream
 
 DUMP_FORMATS = ("parquet", "json")
 
 
-def _load(reader, source: str | DataFrame, dump_format: str) -> DataFrame:
-    if isinstance(source, DataFrame):
-        return source
+def _load(reader: DataFrameReader | DataStreamReader, path: str, dump_format: str) -> DataFrame:
     if dump_format not in DUMP_FORMATS:
         raise ValueError(f"dump format must be one of {DUMP_FORMATS}, not {dump_format!r}")
-    dumps = reader.schema(SUBMISSION).format(dump_format).load(source)
+    dumps = reader.schema(SUBMISSION).format(dump_format).load(path)
     # A broken JSON line reads as nulls, and without these fields it is no sighting of anything.
     return dumps.select(*SUBMISSION.fieldNames()).where(
         "permalink IS NOT NULL AND subreddit_name_prefixed IS NOT NULL"
@@ -23,11 +23,9 @@ def read_submissions(
     spark: SparkSession, source: str | DataFrame, dump_format: str = "parquet"
 ) -> DataFrame:
     """Read the Parquet or JSON-lines dumps at a path. A DataFrame is taken as it is."""
-    return _load(spark.read, source, dump_format)
+    return source if isinstance(source, DataFrame) else _load(spark.read, source, dump_format)
 
 
-def stream_submissions(
-    spark: SparkSession, source: str | DataFrame, dump_format: str = "parquet"
-) -> DataFrame:
-    """Read the dumps that land in a folder as a stream. An open stream is taken as it is."""
-    return _load(spark.readStream, source, dump_format)
+def stream_submissions(spark: SparkSession, folder: str, dump_format: str = "parquet") -> DataFrame:
+    """Read the dumps that land in a folder as a stream."""
+    return _load(file_stream(spark), folder, dump_format)

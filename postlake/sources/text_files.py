@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from postlake import filesystem
 from postlake.functions.names import unescape
 from postlake.operators.joins import lookup_join
-from postlake.session import batched_listing
+from postlake.session import many_small_files
+from postlake.sources.file_streams import file_stream
 from postlake.workspace import materialize
 
 PIECE_SUFFIX = ".piece-%06d"
@@ -34,7 +35,7 @@ def relative_file_name(spark: SparkSession, path: str) -> Column:
 
 
 def _read_text(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    with batched_listing(spark):
+    with many_small_files(spark):
         return spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True)
 
 
@@ -49,12 +50,11 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
     A file is never split between micro-batches, but ``files_per_batch`` may separate its pieces.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    # By default Spark ignores a new file whose modification time is a week behind the others.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream(spark, bounded=False).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(relative_file_name(spark, folder), F.col("value").alias("line_text"))
+    lines = reader.text(folder)
+    return lines.select(relative_file_name(spark, folder), F.col("value").alias("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from postlake import filesystem
 from postlake.schemas import DELIVERY
+from postlake.sources.file_streams import file_stream
 
 KAFKA_SCHEME = "kafka://"
+KAFKA_MESSAGES_PER_BATCH = 100_000_000
 
 # A Kafka message's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
-# By default Spark ignores a new file whose modification time is a week behind the others.
-_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def kafka_address(topic: str) -> tuple[str, str] | None:
@@ -25,7 +25,12 @@ def kafka_address(topic: str) -> tuple[str, str] | None:
 
 
 def _kafka_deliveries(spark: SparkSession, servers: str, name: str) -> DataFrame:
-    options = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": name,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": KAFKA_MESSAGES_PER_BATCH,
+    }
     message_id = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
     return spark.readStream.load(format="kafka", **options).select(
         message_id.alias("message_id"),
@@ -41,7 +46,7 @@ def stream_payloads(spark: SparkSession, topic: str | DataFrame) -> DataFrame:
     if address := kafka_address(topic):
         return _kafka_deliveries(spark, *address).select("payload")
     filesystem.make_folder(spark, topic)
-    return spark.readStream.options(**_ANY_AGE).text(topic).select(F.col("value").alias("payload"))
+    return file_stream(spark).text(topic).select(F.col("value").alias("payload"))
 
 
 def stream_deliveries(spark: SparkSession, topic: str) -> DataFrame:
@@ -51,4 +56,4 @@ def stream_deliveries(spark: SparkSession, topic: str) -> DataFrame:
     """
     if address := kafka_address(topic):
         return _kafka_deliveries(spark, *address)
-    return spark.readStream.schema(DELIVERY).options(**_ANY_AGE).parquet(topic)
+    return file_stream(spark).schema(DELIVERY).parquet(topic)

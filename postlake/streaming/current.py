@@ -50,7 +50,7 @@ def upserted_posts(spark: SparkSession, path: str) -> MergedTable:
 
 
 def store_starting_posts(posts: DataFrame, table: MergedTable) -> None:
-    """Fill a table from append-only posts. These rows have no message, so any message beats them."""
+    """Fill a new table from append-only posts. Having no message, these rows lose to any."""
     no_message = {
         "message_id": F.lit(None).cast(LONG),
         "published_at": F.lit(None).cast(TIMESTAMP),
@@ -62,7 +62,7 @@ def store_starting_posts(posts: DataFrame, table: MergedTable) -> None:
 def start_upserts(
     deliveries: DataFrame, table: MergedTable, checkpoint: str, *, until_drained: bool = False
 ) -> StreamingQuery:
-    """Upsert every valid message with a key. The table decides what is newer, so no state is kept."""
+    """Upsert each valid message with a key. The table knows what is newer, so no state is kept."""
     changes = valid_messages(deliveries).where(has_key())
     return start_batches(changes, checkpoint, table.merge, until_drained)
 
@@ -88,7 +88,8 @@ def start_conversion(
     late from bringing it back.
     """
     flagged = classify(sightings).withColumn("removed", F.col("drop_reason").isNotNull())
-    erased = {name: F.when(~F.col("removed"), F.col(name)) for name in POST_COLUMNS if name != "link"}
+    kept = ~F.col("removed")
+    erased = {name: F.when(kept, F.col(name)) for name in POST_COLUMNS if name != "link"}
     changes = project_posts(flagged, "fetched_at", "removed").withColumns(erased)
     return start_batches(changes, checkpoint, table.merge, until_drained)
 
@@ -105,7 +106,8 @@ def updated_top_lists(
     Unlisted, unchanged posts all rank below a list's last entry. So the table of all posts is read
     only for the communities whose last entry has become worse.
     """
-    merged = materialize(_rank(_latest_message(lists.drop("post_rank").unionByName(changed)), limit))
+    candidates = _latest_message(lists.drop("post_rank").unionByName(changed))
+    merged = materialize(_rank(candidates, limit))
 
     def last_entries(ranked: DataFrame, name: str) -> DataFrame:
         place = F.struct((-F.col("upvotes")).alias("falling_votes"), "id").alias(name)
@@ -115,7 +117,8 @@ def updated_top_lists(
     stale = Lookup(both.where(F.col("new") > F.col("old")).select("subreddit"), ["subreddit"])
     if not stale.n_rows:
         return merged
-    return stale.join(merged, "anti").unionByName(_rank(stale.join(all_posts.read(), "semi"), limit))
+    ranked_anew = _rank(stale.join(all_posts.read(), "semi"), limit)
+    return stale.join(merged, "anti").unionByName(ranked_anew)
 
 
 def top_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +170,7 @@ def stream_convert_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "conversion")
     table = sighted_posts(spark, f"{folder}/posts")
     sightings = load_stream(spark, data_dir, "submissions")
-    start_conversion(spark, sightings, table, folder, until_drained=True).awaitTermination()
+    start_conversion(sightings, table, folder, until_drained=True).awaitTermination()
     return visible_posts(table)
 
 

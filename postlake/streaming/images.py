@@ -26,7 +26,9 @@ log = logging.getLogger(__name__)
 SURE_SCORE = 0.5
 
 MESSAGE_LABEL = joined(record(message_id=LONG), LABEL)
-DAILY_PREDICTIONS = record(stored_on=DATE, label=STRING, n_files=LONG, mean_score=DOUBLE, n_unsure=LONG)
+DAILY_PREDICTIONS = record(
+    stored_on=DATE, label=STRING, n_files=LONG, mean_score=DOUBLE, n_unsure=LONG
+)
 
 
 def start_labelling(

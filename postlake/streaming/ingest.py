@@ -11,7 +11,7 @@ from postlake.operators.parsing import parse_messages
 from postlake.operators.submissions import DEFAULT_LIMIT, top_posts
 from postlake.plans.post_files import accepted_posts, unpack_post_files
 from postlake.schemas import DELIVERY, LONG, POST, POST_COLUMNS, STRING, TIMESTAMP, joined, record
-from postlake.session import batched_listing
+from postlake.session import many_small_files
 from postlake.sinks.tables import (
     append_table,
     create_database,
@@ -189,7 +189,7 @@ def stream_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "file-ingest")
     watched, table = f"{folder}/input", f"{folder}/posts"
     unpack_post_files(load(spark, data_dir, "post_lines"), watched)
-    with batched_listing(spark):
+    with many_small_files(spark):
         start_file_ingest(
             spark, watched, table, f"{folder}/refused", folder, until_drained=True
         ).awaitTermination()

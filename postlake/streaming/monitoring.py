@@ -16,8 +16,12 @@ from postlake.workspace import new_folder
 BURST_GAP_SECONDS = 600
 
 _HOURLY_COUNTS = ("n_deliveries", "n_valid", "n_invalid", "n_media", "total_upvotes")
-HOURLY_ACTIVITY = record(hour_start=TIMESTAMP, subreddit=STRING, **dict.fromkeys(_HOURLY_COUNTS, LONG))
-BURST = record(subreddit=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, n_messages=LONG, n_media=LONG)
+HOURLY_ACTIVITY = record(
+    hour_start=TIMESTAMP, subreddit=STRING, **dict.fromkeys(_HOURLY_COUNTS, LONG)
+)
+BURST = record(
+    subreddit=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, n_messages=LONG, n_media=LONG
+)
 
 
 def _add_up_hours(hours: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ WHERE least(date_iso, upvotes, num_comments) >= -2147483648
   AND greatest(date_iso, upvotes, num_comments) <= 2147483647"""
 
 INGEST_DEAD_LETTERS = f"""
-SELECT message_id, published_at, payload, reason FROM {PARSED_DELIVERIES} WHERE reason IS NOT NULL"""
+SELECT message_id, published_at, payload, reason
+FROM {PARSED_DELIVERIES} WHERE reason IS NOT NULL"""
 
 INGEST_DEDUPLICATED = f"SELECT message_id, published_at, {POST_LIST} FROM {VALID_MESSAGES}"
 

@@ -17,8 +17,8 @@ from postlake.sources.datasets import TABLES
 START = datetime(2024, 7, 1, tzinfo=UTC)
 
 COMMUNITIES = [
-    {"community": name, "crawl_images": crawl}
-    for name, crawl in {"pics": True, "_odd": True, "é b+c": True, "007": False, "mute": True}.items()
+    {"community": name, "crawl_images": name != "007"}
+    for name in ("pics", "_odd", "é b+c", "007", "mute")
 ]
 SUBREDDITS = ["r/pics"] * 8 + ["r/Pics", "pics", "r/_odd", "r/é b+c", "r/007", "r/r/x%41", "r/"]
 TEXTS = [
@@ -78,7 +78,7 @@ def submission(**changes) -> dict:
 
 def post(**changes) -> dict:
     """Return a plain link post, with some fields changed."""
-    values = (1710000000, "u1", "link", "Hello", "r/pics", "https://a.example/x", "/p/1", 2, 10, "a")
+    values = (1710000000, "u1", "link", "Hello", "r/pics", "https://a.example", "/p/1", 2, 10, "a")
     return dict(zip(POST_COLUMNS, values)) | changes
 
 
@@ -149,6 +149,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     urls += ["", "no-scheme.png", "http://:80/imgur", "https://a.example:8080?x", "null"]
     counts = [None, -3, 0, 1, 1, 2, 5, 40, 2**31 - 1, 2**31]
     dates = [None, -5, 0, 1, 1709251199, 1709251200, 1710047000, 1714521600, 1717200000]
+    fractions = [0, 0, 0.005, 0.125, 0.375, 0.5, 9.999]
+    statuses = [None, 404] + [200] * 8
     bodies = UNREADABLE_BODIES + [picture(n, 2 + n % 4, 2 + n % 3) for n in range(20)]
     bodies.append(picture(3, 2, 2).replace(b"2 2", b"02 002"))
 
@@ -165,7 +167,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             subreddit_name_prefixed=pick(SUBREDDITS),
             author=pick([None, {}] + [{"name": "u1"}] * 8),
             ups=pick(counts),
-            created=pick([None] + [1710000000 + n for n in (0, 0, 0.005, 0.125, 0.375, 0.5, 9.999)]),
+            created=pick([None] + [1710000000 + fraction for fraction in fractions]),
             num_comments=pick([None, 1, 1, 1]),
             pinned=pick([None, True] + [False] * 8),
             is_self=pick([None, True, False, False]),
@@ -208,7 +210,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     elements = [any_json() for _ in range(12)]
     arrays = ["[]"] + [f"[{', '.join(generator.choices(elements, k=4))}]" for _ in range(6)]
-    array_texts = arrays + [f" {pick(arrays)}{gap}{pick(arrays)}\n" for gap in ("", "", "\r\n", ",")]
+    gaps = ("", "", "\r\n", ",")
+    array_texts = arrays + [f" {pick(arrays)}{gap}{pick(arrays)}\n" for gap in gaps]
     array_texts += ["", " ", "{}", "[{}]", "[null]", "[[]]", "[]]", arrays[1] + arrays[2][:-1]]
     array_texts += [f"{arrays[1]}[{text}]" for text in mistyped]
 
@@ -235,7 +238,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ),
         "posts": with_repeats([any_post() for _ in range(480)]),
         "post_lines": file_lines(post_files),
-        "array_files": [{"file_name": f"{n}.json", "file_text": t} for n, t in enumerate(array_texts)],
+        "array_files": [
+            {"file_name": f"{n}.json", "file_text": text} for n, text in enumerate(array_texts)
+        ],
         "topic_messages": with_repeats(
             [
                 {"message_id": number - 5, "published_at": at(pick(moments)), "payload": payload}
@@ -255,12 +260,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             ]
         ),
         "url_responses": [
-            {"url": url, "http_status": pick([None, 404] + [200] * 8), "body": pick([None, *bodies])}
+            {"url": url, "http_status": pick(statuses), "body": pick([None, *bodies])}
             for url in urls[2:]
         ],
         "image_files": [
             {"file_path": path, "modified_at": at(pick(moments)), "body": pick(bodies)}
             for path in paths
         ],
-        "manifest_lines": file_lines({"b/1.csv": manifest_texts[::2], "_2.csv": manifest_texts[1::2]}),
+        "manifest_lines": file_lines(
+            {"b/1.csv": manifest_texts[::2], "_2.csv": manifest_texts[1::2]}
+        ),
     }

@@ -33,7 +33,8 @@ def test_distinct_authors(spark, request, dataset):
 def test_sketches_take_later_loads_once(spark, tmp_path):
     def posts_by(first, last):
         author = F.col("id").cast("string").alias("author")
-        return spark.range(first, last).select(author).selectExpr("*", "'r/a' subreddit", "1L date_iso")
+        authors = spark.range(first, last).select(author)
+        return authors.selectExpr("*", "'r/a' AS subreddit", "1L AS date_iso")
 
     sketches = estimates.author_sketches(spark, str(tmp_path))
     estimates.add_to_author_sketches(posts_by(0, 200_000), sketches, "monday")

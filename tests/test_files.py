@@ -48,8 +48,10 @@ def test_interrupted_write_leaves_no_file(tmp_path):
 
 
 def test_lines_keep_their_numbers_across_pieces_and_splits(spark, tmp_path):
-    lines = file_lines({"b/long.csv": [f"line {n}" * (n % 3) for n in range(250)], "c d+.csv": ["x"]})
-    write_line_files(frame(spark, "manifest_lines", lines[::-1]), str(tmp_path), lines_per_piece=100)
+    long_file = [f"line {n}" * (n % 3) for n in range(250)]
+    lines = file_lines({"b/long.csv": long_file, "c d+.csv": ["x"]})
+    backwards = frame(spark, "manifest_lines", lines[::-1])
+    write_line_files(backwards, str(tmp_path), lines_per_piece=100)
     pieces = {"b/long.csv", "b/long.csv.piece-000001", "b/long.csv.piece-000002", "c d+.csv"}
     assert set(read_files(tmp_path)) == pieces
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
@@ -60,7 +62,9 @@ def test_lines_keep_their_numbers_across_pieces_and_splits(spark, tmp_path):
 
 
 def test_appended_lines_follow_the_stored_ones(spark, tmp_path):
-    for files in ({"a": ["1", "2"], "_b": ["x"], "c": ["-"]}, {"a": ["3"], "_b": ["y"], "d": ["+"]}):
+    first = {"a": ["1", "2"], "_b": ["x"], "c": ["-"]}
+    second = {"a": ["3"], "_b": ["y"], "d": ["+"]}
+    for files in (first, second):
         append_line_files(frame(spark, "manifest_lines", file_lines(files)), str(tmp_path / "out"))
     expected = {"a": b"1\n2\n3\n", "%5Fb": b"x\ny\n", "c": b"-\n", "d": b"+\n"}
     assert read_files(tmp_path / "out") == expected
@@ -88,7 +92,8 @@ def test_delimited_export_has_a_header_and_standard_quoting(spark, tmp_path):
 
 
 def test_posts_survive_being_serialised(spark, awkward_dir):
-    restored = steps.posts_to_json(spark, awkward_dir).select(F.from_json("payload", POST).alias("p"))
+    serialised = steps.posts_to_json(spark, awkward_dir)
+    restored = serialised.select(F.from_json("payload", POST).alias("p"))
     assert_rows(restored.select("p.*"), rows_of(load(spark, awkward_dir, "posts")))
 
 

@@ -34,7 +34,7 @@ def test_created_text_has_twelve_significant_digits(spark):
     times = [generator.randrange(10**9, 10**10) + n / 1000 for n in range(1000)]
     times += [0.0, 1.5, -12.25, 999_999_999.9996, 9_999_999_999.999, 123_456_789_012.5]
     spelled = {time: f"{time:.12g}" for time in times}
-    expected = {time: digits if "." in digits else digits + ".0" for time, digits in spelled.items()}
+    expected = {time: digits + ("" if "." in digits else ".0") for time, digits in spelled.items()}
     _check(spark, posts.created_text, expected, "double")
 
 

@@ -6,11 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.operators.graphs import EDGES_PER_TASK, connected_components, page_rank
+from postlake.operators.graphs import (
+    COMPONENT_EDGES_PER_TASK,
+    RANK_EDGES_PER_TASK,
+    connected_components,
+    page_rank,
+)
 from tests.comparing import assert_rows
 
 
-@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 20, 0])
+@pytest.mark.parametrize("edges_per_task", [COMPONENT_EDGES_PER_TASK, 20, 0])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, edges_per_task):
     chain = random.Random(0).sample(range(300), 300)
     edges = list(zip(chain, chain[1:]))
@@ -23,7 +28,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, edges_per_task):
     assert_rows(named_by_member.select("nodes"), [(list(nodes),) for nodes in expected])
 
 
-@pytest.mark.parametrize(("edges_per_task", "damping"), [(EDGES_PER_TASK, 0.85), (0, 0.5)])
+@pytest.mark.parametrize(("edges_per_task", "damping"), [(RANK_EDGES_PER_TASK, 0.85), (0, 0.5)])
 def test_page_rank_solves_its_equations(spark, edges_per_task, damping):
     # Node 4 is a dead end and node 5 has no edge at all.
     edges = [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 4, 2), (3, 2, 5), (1, 3, 1)]

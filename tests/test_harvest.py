@@ -59,13 +59,15 @@ def test_first_matching_rule_decides_type_and_content(spark):
 
 
 def test_pinned_submission_uses_up_its_place(spark):
-    sightings = _sightings(spark, {"ups": 30, "pinned": True}, {"ups": 20}, {"ups": 20}, {"ups": None})
+    pinned = {"ups": 30, "pinned": True}
+    sightings = _sightings(spark, pinned, {"ups": 20}, {"ups": 20}, {"ups": None})
     assert_rows(top_posts(sightings, limit=2).select("link"), [("/p/1",)])
 
 
 def test_later_sighting_in_another_community_supersedes(spark):
     moved = {"permalink": "/p/0", "fetched_at": at(1), "subreddit_name_prefixed": "r/other"}
-    assert_rows(top_posts(_sightings(spark, {}, {}, moved), communities=["pics"]).select("link"), [("/p/1",)])
+    posts = top_posts(_sightings(spark, {}, {}, moved), communities=["pics"])
+    assert_rows(posts.select("link"), [("/p/1",)])
 
 
 def test_rerun_appends_lines_with_all_ten_fields(spark, tmp_path):
@@ -116,7 +118,8 @@ def test_bad_arguments_are_refused(spark, tmp_path):
 
 def test_daily_rerun_replaces_only_its_days(spark, tmp_path):
     def crawl(ups):
-        return _sightings(spark, *({"fetched_at": at(s), "ups": ups} for s in (86399, 86400, 172800)))
+        moments = (86399, 86400, 172800)
+        return _sightings(spark, *({"fetched_at": at(moment), "ups": ups} for moment in moments))
 
     day = date(2024, 7, 2)
     harvest.run_daily_harvests(spark, crawl(1), str(tmp_path))

@@ -54,7 +54,8 @@ def test_lookup_is_broadcast_by_its_uncompressed_size(spark):
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_per_group_equals_one_window(skewed, limit):
     order = F.desc_nulls_last("value")
-    ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(order)))
+    in_order = Window.partitionBy("key").orderBy(order)
+    ranked = skewed.withColumn("rank", F.row_number().over(in_order))
     expected = rows_of(ranked.where(F.col("rank") <= limit))
     assert_rows(top_per_group(skewed, ["key"], [order], limit, "rank"), expected)
 
@@ -76,8 +77,16 @@ def test_mean_of_middle_values_is_the_median(skewed):
     assert_rows(marked.groupBy("key").agg(F.avg("middle_value")), expected)
 
 
-def test_label_pairs_do_not_depend_on_the_shards(spark, awkward_dir):
+@pytest.mark.parametrize("max_expanded", [0, 3, 7])
+def test_label_pairs_do_not_depend_on_which_images_are_crowded(spark, awkward_dir, max_expanded):
     tagged = image_labels(load(spark, awkward_dir, "image_labels"))
-    expected = rows_of(label_pairs(tagged, 2))
+    expected = rows_of(label_pairs(tagged))
     assert expected
-    assert_rows(label_pairs(tagged, 2, labels_per_shard=4), expected)
+    assert_rows(label_pairs(tagged, max_expanded), expected)
+
+
+def test_image_with_a_billion_pairs_is_not_expanded(spark):
+    labels = spark.range(50_000).selectExpr("'r/a' AS subreddit", "string(id) AS label", "id AS n")
+    in_twos = labels.withColumn("id", F.expr("string(n div 2)"))
+    pairs = label_pairs(in_twos.union(labels.withColumn("id", F.lit("all"))))
+    assert_rows(pairs.groupBy("n_both", "n_a", "n_b").count(), [(2, 2, 2, 25_000)])

@@ -1,4 +1,4 @@
-"""Learned models are judged on held-out rows, which must not influence them."""
+"""Learned models are measured on held-out rows, which must not influence them."""
 
 import hashlib
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlake.learning import images, posts, topics
 from postlake.learning.splits import HOLD_OUT_FROM, in_held_out_quarter
 from postlake.operators.images import readable_features
+from postlake.operators.posts import merge_copies
 from postlake.operators.sql import ARCHIVED, MANIFEST_STATES, MERGED_POSTS, pictures
 from postlake.plans.labelling import run_predict
 from postlake.sources.datasets import load
@@ -84,7 +85,8 @@ def test_detector_ranks_test_images_without_seeing_their_labels(spark, sample_di
 
     wrong = F.when(in_held_out_quarter(F.col("id")), "wrong").otherwise(F.col("description"))
     labels = load(spark, sample_dir, "image_labels").withColumn("description", wrong)
-    again = images.run_detector_training(load(spark, sample_dir, "image_files"), labels, str(tmp_path))
+    files = load(spark, sample_dir, "image_files")
+    again = images.run_detector_training(files, labels, str(tmp_path))
     assert_rows(again.drop("split", "known"), rows_of(result.drop("split", "known")))
 
 
@@ -103,7 +105,8 @@ def test_clusters_are_tight_around_their_means(spark, sample_dir):
 @pytest.mark.parametrize("n_looks", [1, 3, 8, 9])
 def test_few_looks_fill_as_many_clusters_as_they_can(spark, tmp_path, n_looks):
     bodies = [picture(seed) for seed in range(n_looks)] + [picture(0)] * 200
-    files = frame(spark, "image_files", [{"file_path": str(n), "body": b} for n, b in enumerate(bodies)])
+    rows = [{"file_path": str(number), "body": body} for number, body in enumerate(bodies)]
+    files = frame(spark, "image_files", rows)
     clusters = images.run_clustering(files, str(tmp_path)).select("cluster_no").distinct()
     assert clusters.count() == min(n_looks, 8)
 
@@ -120,6 +123,10 @@ def test_vote_model_beats_the_mean_without_seeing_later_votes(spark, sample_dir,
     again = posts.run_vote_model(stored.withColumn("upvotes", inflated), str(tmp_path))
     assert_rows(again.drop("log_upvotes"), rows_of(result.drop("log_upvotes")))
 
+    served = posts.apply_vote_model(merge_copies(stored), str(tmp_path))
+    columns = ["subreddit", "id", "predicted"]
+    assert_rows(served.join(result, columns[:2], "semi")[columns], rows_of(result[columns]))
+
 
 def test_saved_community_model_beats_the_largest_community(spark, sample_dir, tmp_path):
     stored, communities = load(spark, sample_dir, "posts"), load(spark, sample_dir, "communities")

@@ -56,7 +56,7 @@ def _media(post_id, url, **changes):
 def test_enrich_downloads_each_url_once_and_reports_what_failed(
     spark, tmp_path, fetcher, n_requests, labeller
 ):
-    posts = [_media(*pair) for pair in [("1", "a.jpg")] * 2 + [("../2", "a.jpg"), ("3", "gone.jpg")]]
+    posts = [_media("1", "a.jpg")] * 2 + [_media("../2", "a.jpg"), _media("3", "gone.jpg")]
     posts += [_media("4", "empty.jpg"), _media(None, "b.jpg"), post(id="5", type="question")]
     # The second file's last line is broken on purpose.
     files = {
@@ -128,7 +128,8 @@ def test_label_backfill_reports_gaps_and_labels_no_post_twice(spark, tmp_path, l
     posts = frame(spark, "posts", [_media(post_id, None) for post_id in "1123"])
     table, skipped = f"{tmp_path}/labels", f"{tmp_path}/skipped"
     for n_added in (1, 0):
-        assert labelling.run_label_backfill(posts, table, archive, labeller, skipped).count() == n_added
+        added = labelling.run_label_backfill(posts, table, archive, labeller, skipped)
+        assert added.count() == n_added
     assert_rows(read_table(spark, table, LABEL), [("1", "r/pics", "cat", 0.75, 1.0)])
     reasons = VersionedTable(spark, skipped, labelling.SKIPPED_POST).read().select("id", "reason")
     assert_rows(reasons, [("2", "unreadable"), ("3", "missing")])
@@ -136,11 +137,14 @@ def test_label_backfill_reports_gaps_and_labels_no_post_twice(spark, tmp_path, l
 
 def test_trainset_appends_to_manifests_that_name_stored_files(spark, tmp_path, fetcher):
     urls = ("b.jpg", "a.jpg", "gone.jpg")
-    rows = [submission(permalink=f"/p/{n}", url=url, title="a/" * 150) for n, url in enumerate(urls)]
+    title = "a/" * 150
+    rows = [submission(permalink=f"/p/{n}", url=url, title=title) for n, url in enumerate(urls)]
     sightings = frame(spark, "submissions", rows)
     places = [f"{tmp_path}/{name}" for name in ("images", "manifests", "failures")]
     for _ in range(2):
-        trainset.run_trainset(spark, sightings, ["pics"], *places, fetcher=fetcher, uri_root="x://y")
+        trainset.run_trainset(
+            spark, sightings, ["pics"], *places, fetcher=fetcher, uri_root="x://y"
+        )
     ((path, body),) = read_files(tmp_path / "images").items()
     assert (len(path), body) == (len("pics/") + 200, b"dog")
     assert read_files(tmp_path / "manifests") == {"pics.csv": f"x://y/{path}|\n".encode() * 4}
@@ -156,7 +160,8 @@ def test_prefill_writes_each_manifest_in_order(spark, sample_dir, tmp_path):
 
 def test_merge_after_compaction_can_be_repeated(spark, tmp_path):
     target, keyless, quarantine = (f"{tmp_path}/{name}" for name in ("posts", "keyless", "bad"))
-    post_table.run_compaction(frame(spark, "posts", [post(), post(), post(id=None)]), target, keyless)
+    stored = frame(spark, "posts", [post(), post(), post(id=None)])
+    post_table.run_compaction(stored, target, keyless)
     assert VersionedTable(spark, keyless, POST).read().count() == 1
     texts = [json.dumps(post(upvotes=None)), json.dumps(post(id="b")), "{}", "{"]
     lines = frame(spark, "post_lines", file_lines({"x.json": texts}))

@@ -40,7 +40,8 @@ def test_own_model_classifies_a_folder_or_a_single_file(spark, tmp_path):
 
     folder = write_files(tmp_path, {"_a/.b c": "abc", "empty": ""})
     classifier = python_classifier(lambda: classify)
-    assert_rows(run_predict(spark, folder, classifier), [("_a/.b c", "", 3.0), ("empty", None, None)])
+    expected = [("_a/.b c", "", 3.0), ("empty", None, None)]
+    assert_rows(run_predict(spark, folder, classifier), expected)
     assert_rows(run_predict(spark, f"{folder}/_a/.b c", classifier), [(".b c", "", 3.0)])
 
 
@@ -84,9 +85,11 @@ def test_onnx_model_labels_png_and_jpeg_photos(spark, tmp_path):
     }
     folder = write_files(tmp_path / "photos", photos)
     image_io, java_file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
-    image_io.write(image_io.read(java_file(folder, "blue.png")), "jpg", java_file(folder, "blue.jpg"))
+    blue = image_io.read(java_file(folder, "blue.png"))
+    image_io.write(blue, "jpg", java_file(folder, "blue.jpg"))
     write_files(tmp_path, {"model.onnx": _channel_mean_network()})
-    model = OnnxModel(f"file:{tmp_path}/model.onnx", ["red", "green", "blue"], side=8, min_score=0.35)
+    channels = ["red", "green", "blue"]
+    model = OnnxModel(f"file:{tmp_path}/model.onnx", channels, side=8, min_score=0.35)
 
     labels = run_photo_labelling(spark, folder, model, f"{tmp_path}/labels")
     # ImageNet scaling leaves the blue of a white picture highest.

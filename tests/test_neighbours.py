@@ -45,7 +45,8 @@ def test_masses_of_copies_and_near_copies(spark, like_a_cluster, monkeypatch, re
 
 @pytest.mark.parametrize("n_points", [0, 1, 4, 9])
 def test_cells_with_fewer_points_than_wanted(spark, n_points):
-    points = {str(n): point for n, point in enumerate(np.random.default_rng(1).random((n_points, 12)))}
+    generator = np.random.default_rng(1)
+    points = {str(number): generator.random(12) for number in range(n_points)}
     result = neighbours.nearest_neighbours(_frame(spark, points), 5, points_per_cell=2)
     assert _share_of_true_neighbours(result, points) == 1
 
@@ -54,4 +55,5 @@ def test_cells_with_fewer_points_than_wanted(spark, n_points):
 def test_similar_images(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     features = readable_features(archived_images(load(spark, data_dir, "image_files")))
-    assert _share_of_true_neighbours(similar_images(spark, data_dir), dict(features.collect())) >= 0.9
+    result = similar_images(spark, data_dir)
+    assert _share_of_true_neighbours(result, dict(features.collect())) >= 0.9

@@ -146,7 +146,7 @@ def _is_well_formed(text: str) -> bool:
 
 @FEW_BIG_EXAMPLES
 @given(generator=st.randoms(use_true_random=True))
-def test_damaged_lines_are_judged_like_python_does(spark, generator):
+def test_damaged_lines_get_the_same_verdict_as_from_python(spark, generator):
     intact = '{"id": "a\\"1", "upvotes": -10, "x": [1.5e3, {"y": null}, true], "title": ""}'
     texts = set()
     for _ in range(1500):

@@ -10,7 +10,7 @@ from tests.comparing import assert_matches_sql
 
 
 def _queries_with_sql():
-    """Pair each function of ``(spark, data_dir)`` with the constant of its name, if there is one."""
+    """Pair each function of ``(spark, data_dir)`` with the constant of its name, if any."""
     for name in ("plans", "reports", "streaming"):
         package = importlib.import_module(f"postlake.{name}")
         statements = importlib.import_module(f"postlake.{name}.sql")

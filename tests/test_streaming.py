@@ -14,9 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from postlake.schemas import POST
 from postlake.sinks.tables import append_table, new_database, read_table
 from postlake.sources.datasets import TABLES, load, load_fetcher, load_model
+from postlake.sources.objects import stream_image_files
+from postlake.sources.submissions import stream_submissions
 from postlake.sources.topics import stream_deliveries
 from postlake.streaming import current, images, ingest, monitoring, sql
-from tests.builders import arrow_table, delivery, frame, post, write_files
+from postlake.streaming.steps import drain_to_table
+from tests.builders import START, arrow_table, delivery, frame, post, submission, write_files
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -139,8 +142,10 @@ def test_unlisted_post_returns_when_a_listed_one_falls(spark, tmp_path):
     for number, (deliveries, leaders) in enumerate(batches):
         pq.write_table(arrow_table("topic_messages", deliveries), tmp_path / f"topic/{number}")
         stream, folder = stream_deliveries(spark, f"{tmp_path}/topic"), str(tmp_path)
-        current.start_top_lists(stream, folder, folder, limit=2, until_drained=True).awaitTermination()
-        assert_rows(current.top_lists(spark, folder).select("post_rank", "id"), enumerate(leaders, 1))
+        query = current.start_top_lists(stream, folder, folder, limit=2, until_drained=True)
+        query.awaitTermination()
+        listed = current.top_lists(spark, folder).select("post_rank", "id")
+        assert_rows(listed, enumerate(leaders, start=1))
 
 
 def test_running_ingest_shares_its_table_with_batch_loads(spark, tmp_path, caplog):
@@ -177,3 +182,11 @@ def test_watched_files_load_once_and_whole(spark, tmp_path, run_with_crash):
     loaded = spark.read.parquet(places[1]).select("file_name")
     assert_rows(loaded, [("1/a.json",), ("1/a.json",), ("2/a.json",)])
     assert_rows(spark.read.parquet(places[2]).select("file_name"), [("1/b.json",)])
+
+
+def test_folders_of_dumps_and_images_can_be_streamed(spark, tmp_path):
+    line = json.dumps(submission(fetched_at="2024-07-01T00:00:00Z"))
+    dumps = stream_submissions(spark, write_files(tmp_path / "dumps", {"1.json": line}), "json")
+    assert_rows(drain_to_table(dumps).select("fetched_at", "author.name"), [(START, "u1")])
+    files = stream_image_files(spark, write_files(tmp_path / "store", {"images/a b.jpg": b"cat"}))
+    assert_rows(drain_to_table(files).drop("modified_at"), [("images/a b.jpg", b"cat")])

@@ -18,7 +18,7 @@ COUNTER = record(id=LONG, n=LONG)
 
 
 def _failing(rows):
-    return rows.withColumn("id", F.when(F.col("id") == 3, F.raise_error("stop")).otherwise(F.col("id")))
+    return rows.selectExpr("if(id = 3, raise_error('stop'), id) AS id")
 
 
 @pytest.mark.parametrize("in_catalog", [False, True])
