@@ -31,9 +31,11 @@ def created_text(created: Column) -> Column:
     """
     size = F.abs(created)
     whole = size.try_cast("long")
-    scale = F.pow(F.lit(10.0), ID_TIME_DIGITS - F.length(whole.cast("string")))
-    fraction = F.rint((size - whole) * scale) / scale
-    digits = (whole.cast("decimal(19,0)") + fraction.cast("decimal(12,11)")).cast("string")
+    n_decimals = ID_TIME_DIGITS - F.length(whole.cast("string"))
+    scale, step = F.pow(F.lit(10.0), n_decimals), F.pow(F.lit(10.0), -n_decimals)
+    fraction = (F.rint((size - whole) * scale) / scale).cast("decimal(12,11)")
+    in_steps = F.rint(size / step).cast("decimal(13,0)") * step.cast("decimal(8,0)")
+    digits = F.when(n_decimals > 0, whole + fraction).otherwise(in_steps).cast("string")
     sign = F.when(created < 0, "-").otherwise("")
     return F.concat(sign, F.regexp_replace(digits, r"(?<=\d)0+$", ""))
 

@@ -1,7 +1,8 @@
 """Topics of posts, learned from their titles, bodies and image labels."""
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,22 @@ def post_terms(posts: DataFrame, labels: DataFrame) -> DataFrame:
     return merge_copies(posts).join(label_terms, list(POST_KEY), "left").select(*POST_KEY, terms)
 
 
+def _topic_names(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """Name each topic by the terms that are both frequent in it and rare in the others."""
+    weights = model.topicsMatrix().toArray()
+    relevance = weights * (weights / weights.sum(axis=1, keepdims=True)) ** 2
+    leading = np.argsort(-relevance, axis=0)[:TERMS_PER_TOPIC].T
+    return [" ".join(vocabulary[index] for index in indexes) for indexes in leading]
+
+
 def _topic_mixes(
     documents: DataFrame, n_posts: int, n_topics: int, model_path: str
 ) -> tuple[DataFrame, list[str]]:
-    """Return the ``topic_mix`` of each post and the leading terms of each topic."""
+    """Return the ``topic_mix`` of each post and the name of each topic.
+
+    Nothing can be said about a post without known terms, so its mix is even.
+    """
+    even_mix = F.lit([1 / n_topics] * n_topics)
     counter = CountVectorizer(
         inputCol="terms",
         outputCol="features",
@@ -50,8 +63,7 @@ def _topic_mixes(
     ).fit(documents)
     vocabulary = counter.vocabulary
     if not vocabulary:
-        even_mix = F.lit([1 / n_topics] * n_topics).alias("topic_mix")
-        return documents.select(*POST_KEY, even_mix), [""] * n_topics
+        return documents.select(*POST_KEY, even_mix.alias("topic_mix")), [""] * n_topics
 
     topics = LDA(
         k=n_topics,
@@ -63,13 +75,10 @@ def _topic_mixes(
     ).fit(counter.transform(documents))
     model = PipelineModel([counter, topics])
     model.save(model_path)
-    described = sorted(topics.describeTopics(TERMS_PER_TOPIC).collect())
-    names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
     mix = vector_to_array("topicDistribution").alias("topic_mix")
     mixes = materialize(model.transform(documents).select(*POST_KEY, mix))
-    # MLlib answers with zeros for a post without known terms, about which nothing can be said.
-    known = F.when(F.array_max("topic_mix") > 0, F.col("topic_mix"))
-    return mixes.withColumn("topic_mix", known.otherwise(F.lit([1 / n_topics] * n_topics))), names
+    known = F.when(F.array_max("topic_mix") > 0, F.col("topic_mix")).otherwise(even_mix)
+    return mixes.withColumn("topic_mix", known), _topic_names(topics, vocabulary)
 
 
 def run_topic_model(

@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlake.models.pixels import N_FEATURES, as_matrix
 from postlake.operators.joins import lookup_join
 from postlake.operators.ranking import top_per_group
+from postlake.schemas import DOUBLE, LONG, STRING, joined, record
 from postlake.session import shuffle_partitions
 from postlake.workspace import materialize, materialize_measured
 
@@ -30,7 +32,15 @@ DEFAULT_REACH = 0.6
 
 # Cuts are made in a rotated space, where distinct points do not tie on any one coordinate.
 _ROTATION = np.linalg.qr(np.random.default_rng(0).normal(size=(N_FEATURES, N_FEATURES)))[0]
-_PAIRS = "id string, neighbour_id string, distance double"
+_NEIGHBOUR = record(neighbour_id=STRING, distance=DOUBLE)
+_PAIR = joined(record(id=STRING), _NEIGHBOUR)
+_HOME = record(
+    cell=LONG,
+    id=STRING,
+    features=T.ArrayType(DOUBLE),
+    radius=DOUBLE,
+    closest=T.ArrayType(_NEIGHBOUR),
+)
 
 
 class _Cells:
@@ -127,6 +137,10 @@ def _closest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarra
     return np.take_along_axis(found, order, 1), np.take_along_axis(distances, order, 1)
 
 
+def _ids(points: pa.Table) -> pa.Array:
+    return points["id"].combine_chunks().cast(pa.string())
+
+
 def _search_own_cells(placed: DataFrame, k: int) -> DataFrame:
     """Add the closest points of each point's cell, and ``radius``, which better ones lie within."""
 
@@ -135,15 +149,14 @@ def _search_own_cells(placed: DataFrame, k: int) -> DataFrame:
         found, distances = _closest(points, points, k + 1)
         radii = distances[:, k] if len(points) > k else np.full(len(points), np.inf)
         entries = pa.StructArray.from_arrays(
-            [cell["id"].combine_chunks().take(found.ravel()), distances.ravel()],
-            ["neighbour_id", "distance"],
+            [_ids(cell).take(found.ravel()), distances.ravel()], ["neighbour_id", "distance"]
         )
         offsets = np.arange(0, found.size + 1, found.shape[1], dtype=np.int32)
-        cell = cell.append_column("closest", pa.ListArray.from_arrays(offsets, entries))
-        return cell.append_column("radius", pa.array(radii))
+        closest = pa.ListArray.from_arrays(offsets, entries)
+        columns = [cell["cell"], _ids(cell), cell["features"], radii, closest]
+        return pa.table(columns, _HOME.names)
 
-    added = "closest array<struct<neighbour_id string, distance double>>, radius double"
-    return placed.groupBy("cell").applyInArrow(search, f"{placed.schema.toDDL()}, {added}")
+    return placed.groupBy("cell").applyInArrow(search, _HOME)
 
 
 def _search_other_cells(
@@ -168,8 +181,8 @@ def _search_other_cells(
         better = distances < probes["radius"].to_numpy()[:, None]
         return pa.table(
             {
-                "id": probes["id"].take(better.nonzero()[0]),
-                "neighbour_id": cell["id"].take(found[better]),
+                "id": _ids(probes).take(better.nonzero()[0]),
+                "neighbour_id": _ids(cell).take(found[better]),
                 "distance": distances[better],
             }
         )
@@ -178,7 +191,7 @@ def _search_other_cells(
     probes = points.mapInArrow(send_probes, points.schema)
     probes = probes.repartition(n_tasks, "cell").groupBy("cell")
     points = points.repartition(n_tasks, "cell").groupBy("cell")
-    return probes.cogroup(points).applyInArrow(search, _PAIRS)
+    return probes.cogroup(points).applyInArrow(search, _PAIR)
 
 
 def _surplus_copies(items: DataFrame, searched: DataFrame, k: int) -> DataFrame:

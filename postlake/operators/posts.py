@@ -92,6 +92,18 @@ def merge_copies(posts: DataFrame) -> DataFrame:
     return merged.select(*POST_COLUMNS, "n_rows")
 
 
+def merged_of_types(posts: DataFrame, *types: str) -> DataFrame:
+    """Merge copies and keep the posts whose merged type is one of ``types``.
+
+    A copy whose type sorts after all of them rules its post out whatever else it holds. Its text
+    is dropped before the shuffle, which so carries none of the long bodies of text posts.
+    """
+    rules_out = F.col("type") > max(types)
+    texts = ("author", "title", "content", "link")
+    slim = {name: F.when(rules_out, None).otherwise(F.col(name)) for name in texts}
+    return merge_copies(posts.withColumns(slim)).where(F.col("type").isin(*types))
+
+
 def community_pages(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Collect each community's posts, oldest first, into pages of ``page_size`` entries."""
     entries = posts.select("subreddit", *PAGE_ENTRY)

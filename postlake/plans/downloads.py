@@ -10,7 +10,7 @@ from postlake.operators import images
 from postlake.operators.joins import Lookup
 from postlake.operators.parsing import parse_lines
 from postlake.operators.posts import has_image
-from postlake.operators.ranking import first_per_key
+from postlake.operators.ranking import first_per_key, latest_per_key
 from postlake.operators.submissions import current_posts
 from postlake.schemas import BINARY, INT, LONG, STRING, record
 from postlake.sinks.objects import write_objects
@@ -26,6 +26,7 @@ URLS_PER_COMMIT = 2_000_000
 
 DOWNLOAD = record(
     url=STRING,
+    attempt=INT,
     outcome=STRING,
     http_status=INT,
     error=STRING,
@@ -35,30 +36,41 @@ DOWNLOAD = record(
 )
 
 
+def _last_attempts(spark: SparkSession, table: str) -> DataFrame:
+    return latest_per_key(read_table(spark, table, DOWNLOAD).drop("body"), ["url"], ["attempt"])
+
+
 def run_downloads(
-    posts: DataFrame, table: str, fetcher: Fetcher, urls_per_commit: int = URLS_PER_COMMIT
+    posts: DataFrame,
+    table: str,
+    fetcher: Fetcher,
+    *,
+    max_attempts: int = 1,
+    urls_per_commit: int = URLS_PER_COMMIT,
 ) -> DataFrame:
     """Store the outcome and body of each media URL that a table of downloads does not hold yet.
 
-    Returns every media URL of the posts with ``n_posts`` and its stored outcome, without the body.
+    A URL that has failed fewer than ``max_attempts`` times is tried once more. Returns every media
+    URL of the posts with ``n_posts`` and its last outcome, without the body.
     """
     spark = posts.sparkSession
     create_table(spark, table, DOWNLOAD)
-    known = read_table(spark, table, DOWNLOAD).select("url", F.lit(True).alias("known"))
-    is_new = F.col("known").isNull()
+    attempt = (F.coalesce("attempt", F.lit(0)) + 1).alias("attempt")
+    is_due = ~images.is_fetched().eqNullSafe(True) & (attempt <= max_attempts)
     urls, counts = materialize_measured(
         posts.where(has_image())
         .groupBy(F.col("content").alias("url"))
         .agg(F.count("*").alias("n_posts"))
-        .join(known, "url", "left"),
-        n_new=F.count_if(is_new),
+        .join(_last_attempts(spark, table), "url", "left")
+        .select("url", "n_posts", attempt, is_due.alias("is_due")),
+        n_due=F.count_if("is_due"),
     )
-    n_commits = math.ceil(counts["n_new"] / urls_per_commit)
+    n_commits = math.ceil(counts["n_due"] / urls_per_commit)
     for commit in range(n_commits):
-        in_commit = F.pmod(F.crc32("url"), F.lit(n_commits)) == commit
-        downloads = images.fetch(urls.where(is_new & in_commit).select("url"), fetcher)
+        in_commit = F.col("is_due") & (F.pmod(F.crc32("url"), F.lit(n_commits)) == commit)
+        downloads = images.fetch(urls.where(in_commit).select("url", "attempt"), fetcher)
         append_table(downloads.select("*", *images.body_summary()).select(*DOWNLOAD.names), table)
-    return urls.drop("known").join(read_table(spark, table, DOWNLOAD).drop("body"), "url")
+    return urls.select("url", "n_posts").join(_last_attempts(spark, table).drop("attempt"), "url")
 
 
 def run_archive_update(

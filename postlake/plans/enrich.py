@@ -92,20 +92,13 @@ def run_enrich(
 
     Posts and labels are appended to JSON-lines folders or, with ``to_tables``, to tables. A file
     with a malformed line loads nothing, and a failed download costs only that post's labels. Both
-    are recorded in a new subfolder of ``reports``. Runs that share a ``token`` append to the
-    tables only once between them, so a stopped run can simply be repeated.
+    are recorded in a new subfolder of ``reports``. Runs that share a ``token`` append only once
+    between them, so a stopped run can simply be repeated.
     """
     if not isinstance(to_tables, bool):
         raise TypeError(f"to_tables must be True or False, not {to_tables!r}")
-    if token and not to_tables:
-        raise ValueError("a token applies only to tables")
     folder = OwnFolder(spark, reports or shared_root(spark), "enrich-report").path
-
-    def append(rows: DataFrame, output: str) -> None:
-        if to_tables:
-            append_table(rows, output, token)
-        else:
-            append_json_lines(rows, output)
+    append = append_table if to_tables else append_json_lines
 
     with scratch_scope():
         with many_small_files(spark):

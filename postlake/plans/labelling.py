@@ -11,7 +11,8 @@ from postlake.models.linear import LinearModel
 from postlake.models.onnx import OnnxModel
 from postlake.operators import images
 from postlake.operators.columns import with_column_once
-from postlake.operators.joins import lookup_join
+from postlake.operators.joins import Lookup, lookup_join
+from postlake.operators.labels import named_labels
 from postlake.operators.posts import has_key, is_media
 from postlake.schemas import DOUBLE, INT, LABEL, LABEL_COLUMNS, POST_KEY, STRING, joined, record
 from postlake.session import many_small_files
@@ -119,6 +120,34 @@ def run_label_backfill(
     return added
 
 
+def label_agreement(files: DataFrame, labels: DataFrame, labeller: Labeller) -> DataFrame:
+    """Count per label how often a model and a labels table give it, and how often both do.
+
+    Only readable archived images with a named label in the table take part. Case does not matter.
+    """
+    answers = images.detect_labels(images.archived_images(files), labeller)
+    names = F.transform("labels", lambda label: F.lower(label["description"]))
+    by_model = F.array_distinct(F.filter(names, lambda name: name != "")).alias("by_model")
+    readable = Lookup(answers.select("id", by_model).dropna(), ["id"])
+    stored = readable.join(named_labels(labels).select("id", "label").distinct(), costly=True)
+
+    confirmed = F.array_contains("by_model", F.col("label")).alias("confirmed")
+    taking_part = readable.rows.join(named_labels(labels).select("id").distinct(), "id")
+    guessed = taking_part.select(F.explode("by_model").alias("label"))
+    n_either = F.col("n_stored") + F.col("n_model") - F.col("n_both")
+    return (
+        stored.select("label", confirmed)
+        .unionByName(guessed, allowMissingColumns=True)
+        .groupBy("label")
+        .agg(
+            F.count("confirmed").alias("n_stored"),
+            F.count_if(F.col("confirmed").isNull()).alias("n_model"),
+            F.count_if("confirmed").alias("n_both"),
+        )
+        .withColumn("agreement", F.col("n_both") / n_either)
+    )
+
+
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every stored file with the current custom model."""
     files, models = load(spark, data_dir, "image_files"), load(spark, data_dir, "image_models")
@@ -145,3 +174,9 @@ def backfill_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/skipped",
         cheap_model=True,
     )
+
+
+def compare_label_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the label model agrees with the stored labels, before it replaces them."""
+    files, labels = load(spark, data_dir, "image_files"), load(spark, data_dir, "image_labels")
+    return label_agreement(files, labels, load_model(spark, data_dir, LABEL_MODEL).detect)

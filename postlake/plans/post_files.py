@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import Lookup
-from postlake.operators.parsing import BLANK, MALFORMED, WELL_FORMED, parse_array_files, parse_lines
-from postlake.operators.posts import has_image, is_routed, route_posts
-from postlake.schemas import LONG, POST, POST_COLUMNS, STRING, joined, record
+from postlake.operators.parsing import (
+    BLANK,
+    MALFORMED,
+    WELL_FORMED,
+    parse_array_files,
+    parse_lines,
+    valid_messages,
+)
+from postlake.operators.posts import has_image, has_key, is_routed, route_posts
+from postlake.operators.ranking import latest_per_key
+from postlake.schemas import LONG, POST, POST_COLUMNS, POST_KEY, STRING, joined, record
 from postlake.sinks.objects import write_line_files
 from postlake.sinks.post_files import append_json_lines
 from postlake.sinks.tables import append_table, read_table
+from postlake.sinks.topics import publish_posts
 from postlake.sources.datasets import load
+from postlake.sources.post_files import read_json_lines
 from postlake.workspace import materialize, new_folder, scratch_scope
 
 POST_LINES_PER_PIECE = 10_000
@@ -98,6 +108,14 @@ def run_array_recovery(files: DataFrame, output: str, quarantine: str) -> DataFr
     return recovered
 
 
+def run_republishing(lines: DataFrame, deliveries: DataFrame, topic: str) -> None:
+    """Publish the last version of each post that files hold but no valid message ever carried."""
+    published = valid_messages(deliveries).select(*POST_KEY).distinct()
+    in_files = parse_lines(lines).where(has_key()).select(*LOADED_LINE.names)
+    latest = latest_per_key(in_files, POST_KEY, ["file_name", "line_no"])
+    publish_posts(latest.join(published, list(POST_KEY), "anti"), topic)
+
+
 def validate_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the waiting post files without loading them."""
     return file_verdicts(load(spark, data_dir, "post_lines"))
@@ -119,3 +137,11 @@ def recover_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "recovery")
     files = load(spark, data_dir, "array_files")
     return run_array_recovery(files, f"{folder}/posts", f"{folder}/quarantine")
+
+
+def republish_lost_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the posts whose messages were lost or damaged to a new topic, and return them."""
+    topic = new_folder(spark, "topic")
+    lines = load(spark, data_dir, "post_lines")
+    run_republishing(lines, load(spark, data_dir, "topic_messages"), topic)
+    return read_json_lines(spark, topic)

@@ -16,6 +16,7 @@ from postlake.operators.sql import (
     SIGHTINGS,
     TOP_POSTS,
     TYPED_FIELDS,
+    VALID_MESSAGES,
     WELL_TYPED,
     detected_labels,
     pictures,
@@ -144,6 +145,11 @@ good AS (
   QUALIFY bool_and({WELL_TYPED}) OVER (PARTITION BY file_name))
 SELECT {POST_LIST}, count(*) AS n_copies, min(file_name) AS first_file FROM good GROUP BY ALL"""
 
+REPUBLISH_LOST_POSTS = f"""
+SELECT {POST_LIST} FROM {PARSED_LINES} ANTI JOIN {VALID_MESSAGES} USING (subreddit, id)
+WHERE {KEYED}
+QUALIFY row_number() OVER (PARTITION BY subreddit, id ORDER BY file_name DESC, line_no DESC) = 1"""
+
 COMPACT_POSTS = f"SELECT {POST_LIST}, n_rows FROM {MERGED_POSTS}"
 
 MERGE_POST_FILES = f"""
@@ -211,6 +217,17 @@ FROM (SELECT subreddit, id FROM posts WHERE type = 'extMedia' AND {KEYED}
       EXCEPT SELECT subreddit, id FROM image_labels)
 JOIN {detected_labels(ARCHIVED, "id")} USING (id)"""
 
+COMPARE_LABEL_SOURCES = f"""
+WITH stored AS (
+  SELECT DISTINCT id, lower(description) AS label, 1 AS in_table
+  FROM image_labels SEMI JOIN {pictures(ARCHIVED, "id")} USING (id) WHERE description <> ''),
+guessed AS (
+  SELECT DISTINCT id, lower(description) AS label, 1 AS by_model
+  FROM {detected_labels(ARCHIVED, "id")} SEMI JOIN stored USING (id) WHERE description <> '')
+SELECT label, count(in_table) AS n_stored, count(by_model) AS n_model,
+  count(in_table + by_model) AS n_both, n_both / count(*) AS agreement
+FROM stored FULL JOIN guessed USING (id, label) GROUP BY label"""
+
 TRAINSET = f"""
 WITH stored AS (
   SELECT community, community || '/' || left(id || '_' || {SAFE_TITLE}, 200) AS path,

@@ -1,9 +1,10 @@
-"""Who posts where and when. Copies of a post count once."""
+"""Who posts where and when, and with what success. Copies of a post count once."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.calendar import utc_hour, utc_weekday
+from postlake.functions.calendar import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_hour, utc_weekday
+from postlake.functions.names import community_name
 from postlake.operators.columns import one_row
 from postlake.operators.posts import is_dated, merge_copies
 from postlake.operators.ranking import top_per_group, with_middle_value
@@ -11,6 +12,7 @@ from postlake.sources.datasets import load
 from postlake.workspace import materialize
 
 TOP_AUTHORS = 10
+TOP_RISERS = 10
 
 
 def summarise_communities(posts: DataFrame) -> DataFrame:
@@ -93,6 +95,32 @@ def leading_authors(posts: DataFrame, limit: int = TOP_AUTHORS) -> DataFrame:
     )
 
 
+def fastest_risers(submissions: DataFrame, limit: int = TOP_RISERS) -> DataFrame:
+    """Rank each community's submissions by the votes per hour that they gained while crawled.
+
+    The gain is that from the first to the last sighting with votes, which also gives the community.
+    """
+    first, last = F.col("first"), F.col("last")
+    sighting = F.struct("fetched_at", "ups", "subreddit_name_prefixed")
+    micros = F.unix_micros(last["fetched_at"]) - F.unix_micros(first["fetched_at"])
+    hours = micros / (SECONDS_PER_HOUR * MICROS_PER_SECOND)
+    gain = F.try_subtract(last["ups"], first["ups"])
+    risers = (
+        submissions.where(F.col("ups").isNotNull())
+        .groupBy("permalink")
+        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+        .where(gain > 0)
+        .select(
+            community_name(last["subreddit_name_prefixed"]).alias("community"),
+            "permalink",
+            gain.alias("ups_gained"),
+            (gain / hours).alias("ups_per_hour"),
+        )
+    )
+    order = [F.desc("ups_per_hour"), "permalink"]
+    return top_per_group(risers, ["community"], order, limit, "rise_rank")
+
+
 def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the posts table by community and type. A null key marks a subtotal."""
     return summarise_communities(load(spark, data_dir, "posts"))
@@ -106,3 +134,8 @@ def posting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_authors_per_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten authors with most votes in each community."""
     return leading_authors(load(spark, data_dir, "posts"))
+
+
+def rising_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten submissions per community that gain votes fastest, which a top list may miss."""
+    return fastest_risers(load(spark, data_dir, "submissions"))

@@ -9,9 +9,9 @@ from postlake.functions.names import prefixed_name
 from postlake.operators.graphs import connected_components
 from postlake.operators.joins import Lookup, lookup_join
 from postlake.operators.labels import image_labels, label_counts, label_pairs
-from postlake.operators.posts import is_dated, is_media, merge_copies
+from postlake.operators.posts import is_dated, merge_copies, merged_of_types
 from postlake.operators.ranking import top_per_group, with_middle_value
-from postlake.schemas import DOUBLE, LONG, POST_KEY, STRING, record
+from postlake.schemas import DOUBLE, LONG, MEDIA, POST_KEY, STRING, record
 from postlake.sinks.versioned import VersionedTable
 from postlake.sources.datasets import load
 from postlake.workspace import materialize, new_folder
@@ -38,8 +38,7 @@ def posts_with_labels(posts: DataFrame, labels: DataFrame) -> DataFrame:
     lists = image_labels(labels).groupBy(*POST_KEY)
     lists = lists.agg(best_first.alias("label_list"), F.max("score").alias("top_score"))
     return (
-        merge_copies(posts)
-        .where(is_media())
+        merged_of_types(posts, MEDIA)
         .join(lists, list(POST_KEY), "left")
         .withColumn("label_list", F.coalesce("label_list", F.array()))
         .select(*LABELLED_POST.names)
@@ -71,7 +70,7 @@ def typical_labels(labels: DataFrame, limit: int = TOP_LABELS) -> DataFrame:
 def engagement(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Show the votes and comments of each label's media posts, also against their communities."""
     upvotes = F.col("upvotes")
-    kept = merge_copies(posts).where(is_media() & upvotes.isNotNull())
+    kept = merged_of_types(posts, MEDIA).where(upvotes.isNotNull())
     media = materialize(kept.select(*POST_KEY, upvotes, "num_comments"))
     usual = media.groupBy("subreddit").agg(F.avg(upvotes).alias("usual_upvotes"))
     histogram = (

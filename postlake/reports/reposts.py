@@ -8,7 +8,7 @@ from postlake.operators.graphs import connected_components, page_rank
 from postlake.operators.images import archived_images, readable_features
 from postlake.operators.joins import lookup_join
 from postlake.operators.neighbours import nearest_neighbours
-from postlake.operators.posts import is_dated, is_media, merge_copies
+from postlake.operators.posts import is_dated, merged_of_types
 from postlake.schemas import LINK, MEDIA, POST_KEY
 from postlake.sources.datasets import load
 from postlake.workspace import materialize
@@ -16,10 +16,6 @@ from postlake.workspace import materialize
 SIMILAR_IMAGES = 5
 
 
-def _outbound_posts(posts: DataFrame) -> DataFrame:
-    return merge_copies(posts).where(F.col("type").isin(LINK, MEDIA))
-
-
 def _fingerprint(value: Column) -> Column:
     """Stand in for text or bytes of any length with their 32-byte SHA-256."""
     return F.unhex(F.sha2(value, 256))
@@ -29,7 +25,7 @@ def picture_reposts(posts: DataFrame, files: DataFrame) -> DataFrame:
     """Link each post whose archived picture was shown before to the post that showed it first."""
     readable = archived_images(files).where(is_readable(F.col("body")))
     pictures = readable.select("id", _fingerprint(F.col("body")).alias("picture"))
-    media = merge_copies(posts).where(is_media() & is_dated())
+    media = merged_of_types(posts, MEDIA).where(is_dated())
     post = ("date_iso", *POST_KEY, "upvotes")
     showings = materialize(lookup_join(media.select(*post), pictures, ["id"], costly=True))
     originals = (
@@ -65,9 +61,8 @@ def story_families(posts: DataFrame) -> DataFrame:
     title = tagged("title ", F.col("title"))
     itself = tagged("post ", F.to_json(F.struct(*POST_KEY)))
     node = F.coalesce(tagged("url ", F.col("content")), title, itself)
-    nodes = materialize(
-        _outbound_posts(posts).select(*POST_KEY, node.alias("node"), title.alias("title"))
-    )
+    outbound = merged_of_types(posts, LINK, MEDIA)
+    nodes = materialize(outbound.select(*POST_KEY, node.alias("node"), title.alias("title")))
     titled = nodes.select("title", "node").dropna()
     hubs = titled.groupBy("title").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     shared = hubs.where(F.col("hub") != F.col("last")).drop("last")
@@ -97,7 +92,7 @@ def story_families(posts: DataFrame) -> DataFrame:
 
 def repost_influence(posts: DataFrame) -> DataFrame:
     """Rank communities by PageRank over the reposts of URLs that another one showed first."""
-    kept = _outbound_posts(posts).where((F.col("content") != "") & is_dated())
+    kept = merged_of_types(posts, LINK, MEDIA).where((F.col("content") != "") & is_dated())
     showings = materialize(
         kept.select("subreddit", "date_iso", _fingerprint(F.col("content")).alias("url"))
     )

@@ -102,6 +102,18 @@ SELECT subreddit,
   n_posts / sum(n_posts) OVER (PARTITION BY subreddit) AS post_share, best_id
 FROM authors QUALIFY author_rank <= 10"""
 
+RISING_SUBMISSIONS = """
+WITH risers AS (
+  SELECT regexp_replace(max_by(subreddit_name_prefixed, fetched_at), '^r/', '') AS community,
+    permalink, max_by(ups, fetched_at) - min_by(ups, fetched_at) AS ups_gained,
+    ups_gained / ((epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 3600000000)
+      AS ups_per_hour
+  FROM submissions WHERE ups IS NOT NULL GROUP BY permalink HAVING ups_gained > 0)
+SELECT *,
+  CAST(row_number() OVER (PARTITION BY community ORDER BY ups_per_hour DESC, permalink) AS INT)
+    AS rise_rank
+FROM risers QUALIFY rise_rank <= 10"""
+
 LABELLED_POSTS = f"""
 SELECT subreddit, id, title, content, upvotes,
   coalesce(list(label ORDER BY score DESC, label) FILTER (label IS NOT NULL), []) AS label_list,

@@ -28,16 +28,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of some settings that the session does not set itself, for one block."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session for one block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(
+    spark: SparkSession, defaults: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Apply, for one block, those of some settings that the session does not set itself."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return overridden_settings(spark, unset)
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:

@@ -7,6 +7,7 @@ from postlake.functions.names import visible_segment
 from postlake.functions.posts import KEEP_NULL_FIELDS
 from postlake.schemas import LONG, POST_COLUMNS, STRING, record
 from postlake.sinks.objects import write_objects
+from postlake.sinks.tables import append_files
 
 ARRAY_FILE_SUFFIX = ".json"
 
@@ -27,9 +28,9 @@ DELIMITED_FORMAT = {"sep": "|", "header": True, "escape": '"', "lineSep": "\n"}
 DELIMITED_ROWS_PER_FILE = 1_000_000
 
 
-def append_json_lines(rows: DataFrame, folder: str) -> None:
-    """Append one JSON object per row, null fields included."""
-    rows.write.mode("append").options(**KEEP_NULL_FIELDS).json(folder)
+def append_json_lines(rows: DataFrame, folder: str, token: str | None = None) -> None:
+    """Append one JSON object per row, null fields included; with a token, exactly once."""
+    append_files(rows, folder, "json", token, **KEEP_NULL_FIELDS)
 
 
 def append_community_json_lines(posts: DataFrame, folder: str) -> None:

@@ -22,11 +22,6 @@ def check_token(token: str) -> None:
         raise ValueError(f"a token consists of letters, digits, '_' and '-', unlike {token!r}")
 
 
-def create_database(spark: SparkSession, database: str) -> None:
-    """Create a database at the catalog's default location unless it exists."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-
-
 def new_database(spark: SparkSession, location: str) -> str:
     """Create a database with an unused name whose tables lie in a given folder."""
     name = f"postlake_{uuid.uuid4().hex}"
@@ -41,13 +36,21 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
-    """Create an empty table unless it exists."""
+    """Create an empty table, and its database, unless it exists.
+
+    A session without a metastore forgets its tables, so a folder that one left is taken up again.
+    """
     if _is_folder(table):
         filesystem.make_folder(spark, table)
-    else:
-        columns = schema.toNullable().toDDL()
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
-        spark.sql(statement, {"name": table})
+    elif not spark.catalog.tableExists(table):
+        database, _, name = table.rpartition(".")
+        database = database or spark.catalog.currentDatabase()
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        folder = f"{spark.catalog.getDatabase(database).locationUri}/{name.lower()}"
+        left_behind = folder if filesystem.exists(spark, folder) else None
+        spark.catalog.createTable(table, left_behind, "parquet", schema.toNullable())
+        # That cached the empty listing, which appends from a stream's own session would not renew.
+        spark.catalog.refreshTable(table)
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -65,14 +68,14 @@ def append_table(rows: DataFrame, table: str, token: str | None = None) -> None:
     completes what an interrupted one began.
     """
     spark = rows.sparkSession
+    if _is_folder(table):
+        append_files(rows, table, "parquet", token)
+        return
+    create_table(spark, table, rows.schema)
     if token is None:
-        writer = rows.write.mode("append").format("parquet")
-        (writer.save if _is_folder(table) else writer.saveAsTable)(table)
-    elif _is_folder(table):
-        append_files_once(rows, table, token, "parquet")
+        rows.select(*spark.table(table).columns).write.insertInto(table)
     else:
-        create_table(spark, table, rows.schema)
-        append_files_once(rows, _parquet_folder(spark, table, rows.schema), token, "parquet")
+        append_files(rows, _parquet_folder(spark, table, rows.schema), "parquet", token)
         spark.catalog.refreshTable(table)
 
 
@@ -87,16 +90,21 @@ def _parquet_folder(spark: SparkSession, table: str, schema: T.StructType) -> st
     return details["Location"]
 
 
-def append_files_once(rows: DataFrame, folder: str, token: str, file_format: str) -> None:
-    """Add files to a folder exactly once per token, however often the call is interrupted.
+def append_files(
+    rows: DataFrame, folder: str, file_format: str, token: str | None = None, **options: str
+) -> None:
+    """Add files to a folder; with a token exactly once, however often the call is interrupted.
 
-    The files are written to a hidden subfolder, marked as complete and then moved up. Unlike
+    For that they are written to a hidden subfolder, marked as complete and then moved up. Unlike
     Spark's streaming file sink, this leaves an ordinary folder that other jobs can append to.
     """
-    check_token(token)
     spark = rows.sparkSession
-    record = f"{folder}/{_APPENDS_FOLDER}/{token}"
-    written = write_once(spark, record, rows.write.format(file_format).save)
+    writer = rows.write.format(file_format).options(**options)
+    if token is None:
+        writer.mode("append").save(folder)
+        return
+    check_token(token)
+    written = write_once(spark, f"{folder}/{_APPENDS_FOLDER}/{token}", writer.save)
     for name in filesystem.list_names(spark, written):
         if name.startswith("part-"):
             filesystem.move(spark, f"{written}/{name}", f"{folder}/{name}")

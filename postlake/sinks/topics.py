@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from postlake.functions.posts import post_json
-from postlake.sinks.tables import append_files_once
+from postlake.sinks.tables import append_files
 from postlake.sources.topics import kafka_address
 
 
@@ -16,7 +16,5 @@ def publish_posts(posts: DataFrame, topic: str, token: str | None = None) -> Non
     if address := kafka_address(topic):
         servers, name = address
         messages.write.save(format="kafka", topic=name, **{"kafka.bootstrap.servers": servers})
-    elif token is not None:
-        append_files_once(messages, topic, token, "text")
     else:
-        messages.write.mode("append").text(topic)
+        append_files(messages, topic, "text", token)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.operators.parsing import parse_messages
-from postlake.session import default_settings
+from postlake.session import default_settings, overridden_settings
 from postlake.workspace import materialize, run_token, scratch_scope
 
 # Gets a micro-batch and a token that is the same again only if that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # State is never expired, as messages may come arbitrarily late, so it has to live on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,9 +33,11 @@ def start_batches(
     """
     spark = stream.sparkSession
     stream_token = run_token(spark, checkpoint)
+    # Spark turns adaptive execution off for a stateful stream, and with it for its handler's jobs.
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
+        with overridden_settings(batch.sparkSession, adaptive), scratch_scope():
             handle(batch, f"{stream_token}-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)

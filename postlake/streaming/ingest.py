@@ -12,20 +12,14 @@ from postlake.operators.submissions import DEFAULT_LIMIT, top_posts
 from postlake.plans.post_files import accepted_posts, unpack_post_files
 from postlake.schemas import DELIVERY, LONG, POST, POST_COLUMNS, STRING, TIMESTAMP, joined, record
 from postlake.session import many_small_files
-from postlake.sinks.tables import (
-    append_table,
-    create_database,
-    create_table,
-    new_database,
-    read_table,
-)
+from postlake.sinks.tables import append_table, create_table, new_database, read_table
 from postlake.sinks.topics import publish_posts
 from postlake.sources.datasets import load, load_stream
 from postlake.sources.submissions import read_submissions
 from postlake.sources.text_files import stream_lines
 from postlake.sources.topics import stream_payloads
 from postlake.streaming.batches import new_valid_messages, start_batches, start_distinct_messages
-from postlake.workspace import materialize_measured, new_folder, run_token, shared_root
+from postlake.workspace import cached, new_folder, run_token, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +44,12 @@ def start_ingest_with_dead_letters(
     create_table(spark, dead_letter_table, parsed.select(*dead_letter_columns).schema)
 
     def handle(batch: DataFrame, token: str) -> None:
-        rows, counts = materialize_measured(batch, n_rejected=F.count_if(is_rejected))
-        append_table(rows.where(~is_rejected).select(*POST_COLUMNS), posts_table, token)
-        if counts["n_rejected"]:
-            rejected = rows.where(is_rejected).select(*dead_letter_columns)
-            append_table(rejected, dead_letter_table, token)
-            log.warning("dropped %d messages; see %s", counts["n_rejected"], dead_letter_table)
+        with cached(batch):
+            append_table(batch.where(~is_rejected).select(*POST_COLUMNS), posts_table, token)
+            rejected = batch.where(is_rejected).select(*dead_letter_columns)
+            if n_rejected := rejected.count():
+                append_table(rejected, dead_letter_table, token)
+                log.warning("dropped %d messages; see %s", n_rejected, dead_letter_table)
 
     return start_batches(parsed, checkpoint, handle, until_drained)
 
@@ -75,10 +69,10 @@ def start_ingest(
     log and kept, with their reason, in the folder ``dropped`` of the checkpoint. The checkpoint
     defaults to a fixed place for this table in the shared folder.
     """
-    if not isinstance(topic, DataFrame) and not topic or not database or not table:
+    has_topic = isinstance(topic, DataFrame) or bool(topic)
+    if not (has_topic and database and table):
         raise ValueError("ingest needs a topic, a database and a table")
     checkpoint = checkpoint or f"{shared_root(spark)}/ingest-{database}.{table}"
-    create_database(spark, database)
     return start_ingest_with_dead_letters(
         stream_payloads(spark, topic),
         f"{database}.{table}",

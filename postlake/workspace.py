@@ -80,6 +80,16 @@ def materialize_measured(
     return stored, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for one block. Lost parts must be safe to compute again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Return the subfolder that ``write`` filled, calling it only if no earlier call completed."""
     for name in filesystem.list_names(spark, folder):

@@ -11,10 +11,10 @@ from tests import builders
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone far from UTC, which no result may depend on."""
+    """A local session that retries a failed task once, in a time zone far from UTC."""
     folder = tmp_path_factory.mktemp("spark")
     return build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(folder / "shared space"),
             "spark.driver.memory": "4g",

@@ -35,7 +35,8 @@ def test_created_text_has_twelve_significant_digits(spark):
     times += [0.0, 1.5, -12.25, 999_999_999.9996, 9_999_999_999.999, 123_456_789_012.5]
     spelled = {time: f"{time:.12g}" for time in times}
     expected = {time: digits + ("" if "." in digits else ".0") for time, digits in spelled.items()}
-    _check(spark, posts.created_text, expected, "double")
+    expected |= {123_456_789_013.5: "123456789014.0", 1_710_000_000_125.0: "1710000000120.0"}
+    _check(spark, posts.created_text, expected | {1e300: None}, "double")
 
 
 def test_utc_text_ignores_the_session_zone_and_its_clock_changes(spark):

@@ -1,8 +1,10 @@
 """What the loading and download jobs leave on disk, and how they behave when run again."""
 
 import json
+import os
 
 import pytest
+from pyspark import TaskContext
 
 from postlake.models.interface import python_labeller
 from postlake.plans import downloads, enrich, labelling, post_files, post_table, trainset
@@ -77,6 +79,26 @@ def test_enrich_downloads_each_url_once_and_reports_what_failed(
     assert_rows(report.urls.select("url", "error").dropna(), [("gone.jpg", "HTTP 404")])
 
 
+def test_enrich_survives_tasks_that_die_half_way(spark, tmp_path, fetcher, labeller):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+    def flaky_fetcher(requests):
+        answers = fetcher(requests)
+        return answers.mapInArrow(die_once, answers.schema)
+
+    lines = [json.dumps(_media(str(n), url)) for n, url in enumerate(["a.jpg", "b.jpg"] * 20)]
+    source = write_files(tmp_path / "in", {"posts.json": "\n".join(lines)})
+    outputs = [f"{tmp_path}/{name}" for name in ("posts", "labels", "archive")]
+    report = enrich.run_enrich(spark, source, *outputs, fetcher=flaky_fetcher, labeller=labeller)
+    assert report.urls.count() == 2
+    assert read_json_lines(spark, outputs[1], LABEL).count() == 40
+    assert len(read_files(tmp_path / "archive")) == 40
+
+
 def test_table_switch_must_be_a_boolean(spark, fetcher, labeller):
     with pytest.raises(TypeError, match="True or False"):
         enrich.run_enrich(spark, *"abcd", fetcher=fetcher, labeller=labeller, to_tables="false")
@@ -100,8 +122,9 @@ def test_batch_route_resumes_without_harvesting_or_appending_again(
 
 def test_restarted_downloads_ask_only_for_new_urls(spark, tmp_path, fetcher, n_requests):
     posts = [_media("1", url) for url in ("a.jpg", "a.jpg", "gone.jpg", "unknown.jpg", "b.jpg")]
-    downloads.run_downloads(frame(spark, "posts", posts[:4]), str(tmp_path), fetcher, 2)
-    result = downloads.run_downloads(frame(spark, "posts", posts), str(tmp_path), fetcher)
+    earlier, later = frame(spark, "posts", posts[:4]), frame(spark, "posts", posts)
+    downloads.run_downloads(earlier, str(tmp_path), fetcher, urls_per_commit=2)
+    result = downloads.run_downloads(later, str(tmp_path), fetcher)
     expected = [
         ("a.jpg", 2, "ok"),
         ("b.jpg", 1, "ok"),
@@ -111,6 +134,11 @@ def test_restarted_downloads_ask_only_for_new_urls(spark, tmp_path, fetcher, n_r
     assert_rows(result.select("url", "n_posts", "outcome"), expected)
     assert n_requests.value == 4
 
+    for _ in range(2):
+        result = downloads.run_downloads(later, str(tmp_path), fetcher, max_attempts=2)
+    assert_rows(result.select("url", "n_posts", "outcome"), expected)
+    assert n_requests.value == 6
+
 
 def test_archive_update_stores_only_what_is_missing(spark, tmp_path, fetcher, n_requests):
     archive = write_files(tmp_path, {"images/1.jpg": "old"})

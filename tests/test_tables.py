@@ -30,6 +30,19 @@ def test_appends_repeat_unless_they_share_a_token(spark, tmp_path, in_catalog):
     assert_rows(read_table(spark, table, NUMBER), [(0,)] * 4)
 
 
+def test_table_that_the_catalog_forgot_is_taken_up_again(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    spark.range(1).write.parquet(f"{warehouse}/forgotten.db/numbers")
+    append_table(spark.range(1, 2), "forgotten.Numbers")
+    assert_rows(read_table(spark, "forgotten.numbers", NUMBER), [(0,), (1,)])
+
+
+def test_columns_are_matched_by_name(spark):
+    append_table(spark.range(1).selectExpr("1L AS id", "2L AS n"), "fresh.counters")
+    append_table(spark.range(1).selectExpr("2L AS n", "1L AS id"), "fresh.counters")
+    assert_rows(read_table(spark, "fresh.counters", COUNTER), [(1, 2)] * 2)
+
+
 def test_append_with_token_finishes_a_half_done_move(spark, tmp_path, monkeypatch):
     move = filesystem.move
 
