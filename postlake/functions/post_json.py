@@ -1,52 +1,85 @@
 """Exact checks of JSON posts, on top of Spark's JSON parser.
 
 On its own ``from_json`` ignores text after the first value and cannot tell ``12`` from ``"12"``.
-Two small rewrites of its input close both gaps:
+Nearly all posts are *plain*: one pattern shows that they have only post fields of the right types
+and nothing after them. For the others, two rewrites of the parser's input close both gaps:
 
 * Every string and number is *tagged* with a colon, ``"abc"`` as ``":abc"`` and ``12.0`` as
   ``"12.0:"``. Read as text, a field then shows its JSON type and keeps its exact spelling.
 * The text is parsed as the first element of an array whose second element is an end mark. The mark
   arrives there only if exactly one value precedes it, and being untagged it cannot be forged.
 
-A *tagged post* is the resulting struct of the ten fields. Files are held to their declared types,
-while messages are coerced where nothing is lost.
+Files are held to their declared types, while messages are coerced where nothing is lost.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake.schemas import BOOLEAN, POST_COLUMNS, POST_NUMBERS, POST_TEXTS, STRING, record
+from postlake.schemas import (
+    BOOLEAN,
+    POST,
+    POST_COLUMNS,
+    POST_NUMBERS,
+    POST_TEXTS,
+    STRING,
+    extended,
+    record,
+)
+
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# Counts in a plain post are below two billion, so they suit files and messages alike.
+_PLAIN_COUNT = rf'"(?:{"|".join(POST_NUMBERS)})": ?(?:-?1?\d{{1,9}}|null)'
+_PLAIN_TEXT = rf'"(?:{"|".join(POST_TEXTS)})": ?(?:"{_IN_STRING}"|null)'
+_PLAIN_POST = rf"\A\{{(?:(?:{_PLAIN_TEXT}|{_PLAIN_COUNT}),? ?)*+\}}\z"
 
 _TAG = ":"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # A number in the place of a key is left alone, so that the parser still refuses it.
-_SCALAR = rf"(?s){_STRING}|({_NUMBER})(?!\s*+:)"
+_SCALAR = rf'(?s)"({_IN_STRING})"?|({_NUMBER})(?!\s*+:)'
 # Text up to and including a closing bracket, outside strings, that an opening bracket follows.
-_ARRAY_TEXT = rf'(?s)(?:{_STRING}|[^"\]]++|\](?!\s*+\[))*+\]?'
-
+_ARRAY_TEXT = rf'(?s)(?:"{_IN_STRING}"?|[^"\]]++|\](?!\s*+\[))*+\]?'
 _END_MARK = '{"end":true}'
 _TAGGED_POST = record(**{_TAG + name: STRING for name in POST_COLUMNS}, end=BOOLEAN)
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+
+_Conversion = Callable[[Column], Column]
 
-def _let(value: Column, function: Callable[[Column], Column]) -> Column:
+
+def _let(value: Column, function: _Conversion) -> Column:
     """Apply a function that mentions its argument several times, evaluating the argument once."""
     return F.transform(F.array(value), function)[0]
 
 
+def _parse(text: Column, schema: T.StructType) -> Column:
+    """Parse an object, giving null where Spark would give the fields that it could salvage."""
+    return _let(
+        F.from_json(text, extended(schema, unparsed=STRING), _STANDARD_JSON),
+        lambda parsed: F.when(parsed["unparsed"].isNull(), parsed.dropFields("unparsed")),
+    )
+
+
+def _plain_post(text: Column) -> Column:
+    return F.when(text.rlike(_PLAIN_POST), _parse(text, POST))
+
+
 def _parse_before_mark(text: Column, kind: T.DataType, mark: str) -> Column:
     tagged = F.regexp_replace(text, _SCALAR, f'"$2{_TAG}$1"')
-    wrapped = F.concat(F.lit("["), tagged, F.lit(f",{mark}]"))
-    return F.from_json(wrapped, T.ArrayType(kind), _STANDARD_JSON)
+    wrapped = F.concat(F.lit('{"values":['), tagged, F.lit(f",{mark}]}}"))
+    return _parse(wrapped, record(values=T.ArrayType(kind)))["values"]
 
 
-def _from_object(text: Column, convert: Callable[[Column], Column]) -> Column:
+def _from_object(text: Column, convert: _Conversion) -> Column:
     """Convert the tagged post of text that is exactly one standard JSON object; else give null."""
     return _let(
         _parse_before_mark(text, _TAGGED_POST, _END_MARK),
@@ -56,7 +89,7 @@ def _from_object(text: Column, convert: Callable[[Column], Column]) -> Column:
     )
 
 
-def _from_array(text: Column, convert: Callable[[Column], Column]) -> Column:
+def _from_array(text: Column, convert: _Conversion) -> Column:
     """Convert each tagged post of text that is exactly one standard JSON array; else give null."""
     return _let(
         _parse_before_mark(text, T.ArrayType(_TAGGED_POST), f"[{_END_MARK}]"),
@@ -65,8 +98,7 @@ def _from_array(text: Column, convert: Callable[[Column], Column]) -> Column:
 
 
 def _string(value: Column) -> Column:
-    # Cutting bytes is a plain copy, while cutting text walks through all its characters.
-    return F.when(value.startswith(_TAG), F.substr(value.cast("binary"), F.lit(2)).cast("string"))
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
 
 
 def _literal(value: Column) -> Column:
@@ -74,8 +106,7 @@ def _literal(value: Column) -> Column:
 
 
 def _scalar_text(value: Column) -> Column:
-    is_nested = value.startswith("{") | value.startswith("[")
-    return F.coalesce(_string(value), F.when(~is_nested, _literal(value)))
+    return F.coalesce(_string(value), F.when(value.rlike(r"\A[^{\[]"), _literal(value)))
 
 
 def _integer(value: Column) -> Column:
@@ -89,7 +120,7 @@ def _whole_int32(value: Column) -> Column:
     return F.coalesce(text.try_cast("int"), whole).cast("long")
 
 
-def _converted(tagged: Column, number: Callable, text: Callable) -> Column:
+def _converted(tagged: Column, number: _Conversion, text: _Conversion) -> Column:
     """Return a struct of the ten post fields, with null where a conversion refuses a value."""
     fields = ((number if name in POST_NUMBERS else text, name) for name in POST_COLUMNS)
     return F.struct(*(convert(tagged[_TAG + name]).alias(name) for convert, name in fields))
@@ -106,13 +137,22 @@ def _typed_post(tagged: Column) -> Column:
     )
 
 
+def _with_flaw(tagged: Column, post: Column) -> Column:
+    flaw = F.when(_refused_any(tagged, post, POST_NUMBERS), "bad_number")
+    return post.withField("flaw", flaw.when(_refused_any(tagged, post, POST_TEXTS), "bad_text"))
+
+
+def _coerced_post(tagged: Column) -> Column:
+    return _let(_converted(tagged, _whole_int32, _scalar_text), partial(_with_flaw, tagged))
+
+
 def parse_line(text: Column) -> Column:
     """Return the post in a line of a file, or null unless the line is well-formed.
 
     That is exactly one JSON object in which each count is absent, null or a 64-bit integer, and
     each text absent, null or a string. Unknown keys are ignored.
     """
-    return _from_object(text, _typed_post)
+    return F.coalesce(_plain_post(text), _from_object(text, _typed_post))
 
 
 def parse_array_file(text: Column) -> Column:
@@ -125,19 +165,11 @@ def parse_array_file(text: Column) -> Column:
 
 
 def parse_message(payload: Column) -> Column:
-    """Return ``struct<flaw, post>`` for exactly one JSON object, and null for any other text.
+    """Return a post and its ``flaw`` for exactly one JSON object, and null for any other text.
 
     ``12.0`` and ``"12"`` count as 12, and a number or boolean in a text field becomes its text.
     ``flaw`` is ``bad_number`` if a count is no whole number within 32 bits, else ``bad_text`` if a
     text field holds an object or array, else null.
     """
-
-    def check(tagged: Column, post: Column) -> Column:
-        flaw = F.when(_refused_any(tagged, post, POST_NUMBERS), "bad_number")
-        flaw = flaw.when(_refused_any(tagged, post, POST_TEXTS), "bad_text")
-        return F.struct(flaw.alias("flaw"), post.alias("post"))
-
-    def coerce(tagged: Column) -> Column:
-        return _let(_converted(tagged, _whole_int32, _scalar_text), lambda p: check(tagged, p))
-
-    return _from_object(payload, coerce)
+    plain = _let(_plain_post(payload), lambda post: post.withField("flaw", F.lit(None)))
+    return F.coalesce(plain, _from_object(payload, _coerced_post))

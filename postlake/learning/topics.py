@@ -21,9 +21,9 @@ TERMS_PER_TOPIC = 8
 VOCABULARY = 20_000
 # A term in more than this share of all posts says nothing about their topic.
 MAX_TERM_SHARE = 0.2
-# Training draws this many batches of at most this many posts. All posts are then scored.
+# Training draws this many batches, which together are at least as large as the corpus.
 TRAINING_BATCHES = 20
-POSTS_PER_BATCH = 4000
+MIN_POSTS_PER_BATCH = 4000
 
 LABEL_TERM_PREFIX = "image:"
 
@@ -69,7 +69,7 @@ def _topic_mixes(
         k=n_topics,
         seed=0,
         maxIter=TRAINING_BATCHES,
-        subsamplingRate=min(1.0, POSTS_PER_BATCH / n_posts),
+        subsamplingRate=min(1.0, max(1 / TRAINING_BATCHES, MIN_POSTS_PER_BATCH / n_posts)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(counter.transform(documents))

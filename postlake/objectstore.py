@@ -8,14 +8,17 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from itertools import batched
 from urllib.parse import quote
 
 from pyarrow import fs
 
 # Files are written here, below the root, and then moved into place.
 INCOMING_FOLDER = "_incoming"
+REMOTE_THREADS = 16
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # On these an upload appears whole or not at all, and folders need not be created.
@@ -37,6 +40,15 @@ class ObjectStore:
             raise ValueError(f"{key!r} leads out of its store")
         return f"{self._root}/{key}".rstrip("/")
 
+    def map(self, action: Callable, items: Iterable) -> Iterator:
+        """Apply an action to items in order. On a remote store several wait for it at a time."""
+        if self._system.type_name == "local":
+            yield from map(action, items)
+            return
+        with ThreadPoolExecutor(REMOTE_THREADS) as pool:
+            for group in batched(items, 4 * REMOTE_THREADS):
+                yield from pool.map(action, group)
+
     def children(self, folder: str) -> Iterator[tuple[str, bool]]:
         """Yield the key of everything directly inside a folder, and whether it is a folder.
 

@@ -20,7 +20,7 @@ from postlake.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# The most edges that one task finishes on its own, in about a second and a few seconds.
+# The most edges that one task finishes on its own. Either takes it a few seconds at most.
 COMPONENT_EDGES_PER_TASK = 100_000
 RANK_EDGES_PER_TASK = 1_000_000
 
@@ -41,7 +41,8 @@ def _components_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
     def root(node):
         while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
+            parents[node] = parents[parent]
+            node = parent
         return node
 
     for batch in batches:
@@ -52,30 +53,37 @@ def _components_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
 
 
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Return each ``node`` with the ``target`` that it merges into, and the edges between those."""
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in ("a", "b"))
+    targets = Lookup(
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
+        .groupBy("node")
+        .agg(F.min("best")["to"].alias("target")),
+        ["node"],
+    )
+    for end in ("a", "b"):
+        moved = targets.join(edges.withColumnRenamed(end, "node"), costly=end == "b")
+        edges = moved.drop("node").withColumnRenamed("target", end)
+    return targets.rows, edges
+
+
 def connected_components(
     edges: DataFrame, edges_per_task: int = COMPONENT_EDGES_PER_TASK
 ) -> DataFrame:
     """Return ``node`` and ``component``, one of its nodes, for the two columns of an edge table.
 
-    Nodes without an edge to another node are left out. Each step merges every node into the
-    neighbour with the lowest hash, which shrinks any graph, also a long chain, by a constant
-    factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Nodes without an edge to another node are left out. Each step merges every node into whichever
+    of itself and its neighbours has the lowest hash. That shrinks any graph, also a long chain, by
+    a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     node_type = edges.schema[0].dataType
     edges, n_edges = _simple_edges(edges.toDF("a", "b"))
     merges: list[DataFrame] = []
     while n_edges > edges_per_task:
-        seed = F.lit(len(merges))
-        ends = (F.struct(F.xxhash64(seed, end), F.col(end).alias("to")) for end in ("a", "b"))
-        targets = Lookup(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-            .groupBy("node")
-            .agg(F.min("best")["to"].alias("target")),
-            ["node"],
-        )
-        half_moved = targets.join(edges.toDF("node", "b")).select("target", "b").toDF("a", "node")
-        edges, n_edges = _simple_edges(targets.join(half_moved).withColumnRenamed("target", "b"))
-        merges.append(targets.rows)
+        targets, contracted = _contract(edges, seed=len(merges))
+        edges, n_edges = _simple_edges(contracted)
+        merges.append(targets)
         log.info("%d edges remain after %d steps", n_edges, len(merges))
 
     schema = record(node=node_type, component=node_type)

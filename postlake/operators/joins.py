@@ -26,15 +26,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def _row_bytes(schema: T.StructType) -> str:
-    """Return an SQL expression for the uncompressed size of a row."""
-    terms = [f"{_FIELD_OVERHEAD * (len(schema) + 1)}L"]
-    for field in schema:
+def _total_bytes(fields: Sequence[T.StructField]) -> Column:
+    """Sum the uncompressed size of some columns over all rows."""
+    terms = [f"{_FIELD_OVERHEAD * (len(fields) + 1)}L"]
+    for field in fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             terms.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return " + ".join(terms)
+    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,28 +82,37 @@ def salted_join(
 class Lookup:
     """The side of a join that has few rows per key, computed once and measured.
 
-    It is broadcast if its measured size is within the session's broadcast threshold. Beyond that
-    it is shuffled, and the frequent keys of the other side are salted. ``totals`` are aggregates
-    to compute over its rows on the way.
+    It is broadcast if its measured size is within the session's broadcast threshold; for a semi or
+    anti join only its keys count. Beyond that it is shuffled, and the frequent keys of the other
+    side are salted. ``totals`` are aggregates to compute over its rows on the way.
     """
 
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], path: str | None = None, **totals: Column
     ):
-        n_bytes = F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0)")
         self.keys = list(keys)
-        self.rows, self.totals = materialize_measured(rows, path, n_bytes=n_bytes, **totals)
+        sizes = {
+            "n_bytes": _total_bytes(rows.schema.fields),
+            "n_key_bytes": _total_bytes([rows.schema[key] for key in keys]),
+        }
+        self.rows, self.totals = materialize_measured(rows, path, **sizes, **totals)
         self.n_rows = self.totals["n_rows"]
-        self.fits_broadcast = self.totals["n_bytes"] <= broadcast_limit(rows.sparkSession)
+        limit = broadcast_limit(rows.sparkSession)
+        self.fits_broadcast = self.totals["n_bytes"] <= limit
+        self.keys_fit_broadcast = self.totals["n_key_bytes"] <= limit
 
     def join(self, facts: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
         """Join to ``facts``, which is the left side: ``inner``, ``left``, ``semi`` or ``anti``.
 
         Salting reads the keys of the facts once more, so ``costly`` facts are then stored first.
         """
-        if self.fits_broadcast:
-            return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(materialize(facts) if costly else facts, self.rows, self.keys, how)
+        if how in ("semi", "anti"):
+            rows, fits = self.rows.select(*self.keys), self.keys_fit_broadcast
+        else:
+            rows, fits = self.rows, self.fits_broadcast
+        if fits:
+            return facts.join(F.broadcast(rows), self.keys, how)
+        return salted_join(materialize(facts) if costly else facts, rows, self.keys, how)
 
 
 def lookup_join(
@@ -115,3 +124,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join possibly skewed ``facts`` to a :class:`Lookup` that is used only once."""
     return Lookup(lookup, keys).join(facts, how, costly)
+
+
+def missing_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep those of some rows with distinct keys whose key a table lacks.
+
+    If they are few, the table is filtered as it is read, so its size costs no shuffle.
+    """
+    sought = Lookup(rows, keys)
+    present = table.select(*keys)
+    if sought.keys_fit_broadcast:
+        present = sought.join(present, "semi")
+    return sought.rows.join(present.distinct(), list(keys), "anti")

@@ -26,6 +26,12 @@ def image_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy(*POST_KEY, "label").agg(F.max("score").alias("score"))
 
 
+def labels_of_posts(labels: DataFrame, posts: DataFrame) -> DataFrame:
+    """Return each of some distinct posts once for every distinct ``label`` that it has."""
+    rows = named_labels(labels).select(*POST_KEY, "label").dropna()
+    return lookup_join(rows, posts, POST_KEY).distinct()
+
+
 def label_counts(tagged: DataFrame) -> DataFrame:
     """Return ``n_images`` for each label in a result of :func:`image_labels`."""
     return tagged.groupBy("label").agg(F.count("*").alias("n_images"))

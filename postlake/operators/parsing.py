@@ -49,7 +49,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     unparsed = F.when(payload.isNull() | is_blank(payload), "empty").otherwise("not_object")
     reason = F.when(message.isNull(), unparsed).otherwise(message["flaw"]).alias("reason")
     parsed = with_column_once(messages, "_message", post_json.parse_message(payload))
-    return parsed.select(*messages.columns, reason, "_message.post.*").fillna(0, POST_NUMBERS)
+    rows = parsed.select(*messages.columns, reason, "_message.*")
+    return rows.drop("flaw").fillna(0, POST_NUMBERS)
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import names
 from postlake.functions.calendar import floor_div
-from postlake.operators.ranking import with_running_total
+from postlake.operators.ranking import with_row_number
 from postlake.schemas import LINK, MEDIA, POST_COLUMNS, POST_KEY, SELF
 
 # The types that a batch load keeps. Questions reach the posts table only through the topic.
@@ -107,8 +107,8 @@ def merged_of_types(posts: DataFrame, *types: str) -> DataFrame:
 def community_pages(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Collect each community's posts, oldest first, into pages of ``page_size`` entries."""
     entries = posts.select("subreddit", *PAGE_ENTRY)
-    numbered = with_running_total(entries, ["subreddit"], PAGE_ENTRY, F.lit(1))
-    page_no = (floor_div(F.col("running_total") - 1, page_size) + 1).cast("int")
+    numbered = with_row_number(entries, ["subreddit"], PAGE_ENTRY, "place")
+    page_no = (floor_div(F.col("place") - 1, page_size) + 1).cast("int")
     return numbered.groupBy("subreddit", page_no.alias("page_no")).agg(
         F.count("*").cast("int").alias("n_entries"),
         F.sort_array(F.collect_list(F.struct(*PAGE_ENTRY))).alias("entries"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.calendar import floor_div
-from postlake.operators.joins import attach_bounded
+from postlake.operators.joins import attach_bounded, lookup_join
 from postlake.workspace import materialize
 
 # A group's candidates for a top list are first narrowed down in this many separate tasks.
@@ -14,20 +14,23 @@ RANKING_LANES = 64
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    """Pick by an aggregate, which leaves one row per key and input partition to shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    picked = pick(F.struct(*others), F.struct(*order)).alias("_picked")
+    """Pick by an aggregate, which leaves one row per key and input partition to shuffle.
+
+    The other columns break ties, so that a retried task picks the same row.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = pick(F.struct(*order, *others)).alias("_picked")
     return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*").select(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row of each key with the greatest ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row of each key with the smallest ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.min)
 
 
 def top_per_group(
@@ -49,6 +52,47 @@ def top_per_group(
     return first_rows(first_rows(in_lanes, *keys, "_lane").drop("_lane"), *keys)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut rows into ascending ranges of similar size, numbered in ``_range``."""
+    # The input partition breaks ties, so that a mass of equal rows can be cut as well.
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .withColumn("_range", F.spark_partition_id())
+        .drop("_origin")
+    )
+
+
+def number_in_place(
+    rows: DataFrame, keys: Sequence[str], part: Sequence[str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1, given that they lie in order already.
+
+    A group consists of parts, ordered by the ``part`` columns, that are each a run of rows in one
+    partition. Each part numbers its own rows and adds the length of the parts before it.
+    """
+    stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy(*keys).orderBy(*part)
+    shift = F.sum("_length").over(so_far) - F.col("_length") - F.col("_first") + 1
+    # As one struct, keys that are null match too.
+    whole_key = F.struct(*keys, *part).alias("_part")
+    shifts = (
+        stored.groupBy(*keys, *part)
+        .agg(F.count("*").alias("_length"), F.min("_serial").alias("_first"))
+        .select(whole_key, shift.alias("_shift"))
+    )
+    shifted = lookup_join(stored.select("*", whole_key), shifts, ["_part"])
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1 in ascending order, with one range shuffle."""
+    in_order = _in_ranges(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
+    return number_in_place(in_order, keys, ["_range"], name).drop("_range")
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:
@@ -57,13 +101,7 @@ def with_running_total(
     Rows are cut into ranges of similar size, each summed on its own. Only the first and the last
     group of a range can reach into another, so the broadcast carries are at most two per range.
     """
-    # The input partition breaks ties, so that a mass of equal rows can be cut as well.
-    in_ranges = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .withColumn("_range", F.spark_partition_id())
-        .drop("_origin")
-    )
+    in_ranges = materialize(_in_ranges(rows, [*keys, *order]))
     part = [*keys, "_range"]
     ranges = Window.partitionBy(*keys).orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)

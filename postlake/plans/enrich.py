@@ -17,7 +17,7 @@ from postlake.operators.submissions import DEFAULT_LIMIT
 from postlake.plans.harvest import run_harvest
 from postlake.plans.post_files import accepted_posts, unpack_post_files
 from postlake.schemas import LABEL, LABEL_COLUMNS, POST
-from postlake.session import many_small_files
+from postlake.session import many_small_files, shuffle_partitions
 from postlake.sinks.objects import write_objects
 from postlake.sinks.post_files import append_json_lines
 from postlake.sinks.tables import append_table, new_database, read_table
@@ -52,8 +52,7 @@ class EnrichReport:
 
 
 def download_and_archive(media: DataFrame, fetcher: Fetcher, archive: str) -> DataFrame:
-    """Download each distinct ``url`` once, store it for each ``id`` that uses it, and return the
-    stored downloads.
+    """Download each ``url`` once, archive it for each ``id`` that uses it; return the downloads.
 
     Most URLs belong to one post, whose id travels with the request, so their bytes reach the
     archive without a shuffle. Only reposted URLs are joined back to their posts.
@@ -64,11 +63,10 @@ def download_and_archive(media: DataFrame, fetcher: Fetcher, archive: str) -> Da
     downloads = materialize(images.fetch(requests, fetcher))
     fetched = downloads.where(images.is_fetched())
     is_reposted = F.col("only_id").isNull()
-    reposts = lookup_join(
-        media.select("url", "id").distinct(),
-        fetched.where(is_reposted).select("url", "body"),
-        ["url"],
-    )
+    # Each of these short rows may become a file, so Spark must not size the tasks by their bytes.
+    uses = media.select("url", "id").distinct()
+    uses = uses.repartition(shuffle_partitions(media.sparkSession), "id", "url")
+    reposts = lookup_join(uses, fetched.where(is_reposted).select("url", "body"), ["url"])
     bodies = reposts.select("id", "body")
     bodies = bodies.union(fetched.where(~is_reposted).select("only_id", "body"))
     write_objects(bodies.withColumn("file_path", images.archive_path(F.col("id"))), archive)
@@ -87,13 +85,15 @@ def run_enrich(
     to_tables: bool = False,
     reports: str | None = None,
     token: str | None = None,
+    strict: bool = False,
 ) -> EnrichReport:
     """Load the JSON-lines files at ``source`` and label the images of their media posts.
 
     Posts and labels are appended to JSON-lines folders or, with ``to_tables``, to tables. A file
     with a malformed line loads nothing, and a failed download costs only that post's labels. Both
-    are recorded in a new subfolder of ``reports``. Runs that share a ``token`` append only once
-    between them, so a stopped run can simply be repeated.
+    are recorded in a new subfolder of ``reports``, and with ``strict`` either one raises before
+    anything is appended. Runs that share a ``token`` append only once between them, so a stopped
+    run can simply be repeated.
     """
     if not isinstance(to_tables, bool):
         raise TypeError(f"to_tables must be True or False, not {to_tables!r}")
@@ -103,20 +103,21 @@ def run_enrich(
     with scratch_scope():
         with many_small_files(spark):
             routed, refused = accepted_posts(read_lines(spark, source), f"{folder}/refused_files")
-        append(unwrap_posts(routed), posts_output)
-
         with_id = filter_with_image(routed).where(F.col("id").isNotNull())
         media = with_id.select("id", "subreddit", F.col("image").alias("url"))
         downloads = download_and_archive(media, fetcher, archive)
-        n_failed = F.count_if(~images.is_fetched())
         answers = images.detect_labels(downloads, labeller)
-        urls = Lookup(answers, ["url"], f"{folder}/urls", n_failed=n_failed)
-        labels = images.explode_labels(urls.join(media), "id", "subreddit")
-        append(labels.select(*LABEL_COLUMNS), labels_output)
+        urls = Lookup(answers, ["url"], f"{folder}/urls", n_failed=F.count_if(~images.is_fetched()))
 
-    if refused.n_rows or urls.totals["n_failed"]:
-        message = "refused %d files and could not fetch %d URLs; see %s"
-        log.warning(message, refused.n_rows, urls.totals["n_failed"], folder)
+        if (n_failed := urls.totals["n_failed"]) or refused.n_rows:
+            trouble = f"{refused.n_rows} files refused and {n_failed} URLs failed; see {folder}"
+            if strict:
+                raise RuntimeError(trouble)
+            log.warning(trouble)
+
+        append(unwrap_posts(routed), posts_output, token)
+        labels = images.explode_labels(urls.join(media), "id", "subreddit")
+        append(labels.select(*LABEL_COLUMNS), labels_output, token)
     return EnrichReport(folder, refused.rows, urls.rows)
 
 

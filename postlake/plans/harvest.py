@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.calendar import to_epoch_seconds, utc_date
 from postlake.operators import submissions as ops
+from postlake.operators.joins import missing_from
 from postlake.operators.ranking import first_per_key
 from postlake.operators.submissions import DEFAULT_LIMIT, Communities
 from postlake.schemas import DATE, INT, POST, POST_COLUMNS, POST_KEY, joined, record
@@ -103,9 +104,9 @@ def run_incremental_harvest(
     The table itself is the record of what was added, so a rerun after any stop adds nothing twice.
     """
     create_table(spark, posts_table, POST)
-    known = read_table(spark, posts_table, POST).select(*POST_KEY).distinct()
     harvested = ops.top_posts(read_submissions(spark, source), limit).drop("community")
-    unknown = first_per_key(harvested, POST_KEY, ["link"]).join(known, list(POST_KEY), "anti")
+    distinct = first_per_key(harvested, POST_KEY, ["link"])
+    unknown = missing_from(distinct, read_table(spark, posts_table, POST), POST_KEY)
     added = materialize(unknown.select(*POST_COLUMNS))
     append_table(added, posts_table)
     return added

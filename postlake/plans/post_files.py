@@ -71,7 +71,7 @@ def accepted_posts(lines: DataFrame, refused_path: str | None = None) -> tuple[D
     refused = Lookup(bad_files, ["file_name"], refused_path)
     accepted = refused.join(parsed.drop("bad_line"), "anti")
     # Callers read the posts several times, which should not repeat a shuffle.
-    return route_posts(accepted if refused.fits_broadcast else materialize(accepted)), refused
+    return route_posts(accepted if refused.keys_fit_broadcast else materialize(accepted)), refused
 
 
 def run_lenient_load(lines: DataFrame, posts_table: str, quarantine: str) -> None:

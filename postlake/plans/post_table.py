@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.posts import digest
+from postlake.operators.joins import Lookup
 from postlake.operators.parsing import BLANK, MALFORMED, parse_lines
 from postlake.operators.posts import community_pages, has_key, is_routed, merge_copies
 from postlake.operators.ranking import latest_per_key
@@ -28,8 +29,7 @@ def run_compaction(posts: DataFrame, output: str, keyless_output: str) -> DataFr
     return table.read()
 
 
-def upsert_posts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Let each change replace or add the row with its key, and say which in ``merge_action``."""
+def _upsert_by_join(stored: DataFrame, changes: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in POST_COLUMNS if name not in POST_KEY))
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
@@ -42,6 +42,18 @@ def upsert_posts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def upsert_posts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Let each change replace or add the row with its key, and say which in ``merge_action``.
+
+    If the changes are few, the other stored rows are copied without being shuffled.
+    """
+    changed = Lookup(changes.select(*POST_COLUMNS), POST_KEY)
+    if not changed.keys_fit_broadcast:
+        return _upsert_by_join(stored, changed.rows)
+    untouched = changed.join(stored, "anti").withColumn("merge_action", F.lit("unchanged"))
+    return _upsert_by_join(changed.join(stored, "semi"), changed.rows).unionByName(untouched)
+
+
 def run_merge(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Upsert the routed posts of numbered file lines into a compacted table and return it.
 

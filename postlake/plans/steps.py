@@ -13,7 +13,7 @@ from postlake.operators.columns import stacked
 from postlake.operators.joins import lookup_join
 from postlake.operators.manifests import unlabelled_line
 from postlake.operators.parsing import well_formed_lines
-from postlake.operators.ranking import with_running_total
+from postlake.operators.ranking import with_row_number
 from postlake.plans.enrich import download_and_archive
 from postlake.plans.post_files import unpack_post_files
 from postlake.plans.trainset import MANIFEST_SUFFIX
@@ -211,9 +211,7 @@ def write_training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(names.parent_folder(key), F.lit(MANIFEST_SUFFIX)).alias("file_name"),
         unlabelled_line(names.training_uri(key)),
     )
-    numbered = with_running_total(lines, ["file_name"], ["line_text"], F.lit(1))
-    line_no = F.col("running_total").alias("line_no")
-    append_line_files(numbered.select(*lines.columns, line_no), folder)
+    append_line_files(with_row_number(lines, ["file_name"], ["line_text"], "line_no"), folder)
     written = read_numbered_lines(spark, folder)
     return written.withColumn("file_name", names.unescape(F.col("file_name")))
 

@@ -8,7 +8,7 @@ from postlake.functions.calendar import utc_month
 from postlake.functions.names import prefixed_name
 from postlake.operators.graphs import connected_components
 from postlake.operators.joins import Lookup, lookup_join
-from postlake.operators.labels import image_labels, label_counts, label_pairs
+from postlake.operators.labels import image_labels, label_counts, label_pairs, labels_of_posts
 from postlake.operators.posts import is_dated, merge_copies, merged_of_types
 from postlake.operators.ranking import top_per_group, with_middle_value
 from postlake.schemas import DOUBLE, LONG, MEDIA, POST_KEY, STRING, record
@@ -73,13 +73,14 @@ def engagement(posts: DataFrame, labels: DataFrame) -> DataFrame:
     kept = merged_of_types(posts, MEDIA).where(upvotes.isNotNull())
     media = materialize(kept.select(*POST_KEY, upvotes, "num_comments"))
     usual = media.groupBy("subreddit").agg(F.avg(upvotes).alias("usual_upvotes"))
+    is_above = (upvotes > F.col("usual_upvotes")).alias("is_above")
+    compared = lookup_join(media, usual, ["subreddit"]).select(*media.columns, is_above)
     histogram = (
-        lookup_join(media, usual, ["subreddit"])
-        .join(image_labels(labels), list(POST_KEY))
+        labels_of_posts(labels, compared)
         .groupBy("label", upvotes)
         .agg(
             F.count("*").alias("n_posts"),
-            F.count_if(upvotes > F.col("usual_upvotes")).alias("n_above"),
+            F.count_if("is_above").alias("n_above"),
             F.sum(F.col("num_comments").cast("double")).alias("comments"),
             F.count("num_comments").alias("n_counted"),
         )
@@ -116,7 +117,7 @@ def monthly_trend(posts: DataFrame, labels: DataFrame) -> DataFrame:
     month = F.col("month_start")
     dated = merge_copies(posts).where(is_dated())
     months = dated.select(*POST_KEY, utc_month(F.col("date_iso")).alias("month_start"))
-    tagged = materialize(image_labels(labels).drop("score").join(months, list(POST_KEY)))
+    tagged = materialize(labels_of_posts(labels, months))
     totals = tagged.groupBy(month).agg(F.count_distinct(*POST_KEY).alias("n_labelled"))
     counts = tagged.groupBy("label", month).agg(F.count("*").alias("n_posts"))
     by_month = Window.partitionBy("label").orderBy(month)
@@ -150,9 +151,10 @@ def nearest_communities(
         F.col("weight").alias("neighbour_weight"),
         F.col("norm").alias("neighbour_norm"),
     )
-    # Keeping a profile together lets its products be summed before they are shuffled.
+    # Ranges keep a profile together, so that its products are summed before they are shuffled,
+    # and still cut one that is very long.
     cosines = (
-        lookup_join(profiles.repartition("subreddit"), candidates, ["label"])
+        lookup_join(profiles.repartitionByRange("subreddit", "label"), candidates, ["label"])
         .where(F.col("subreddit") != F.col("neighbour"))
         .groupBy("subreddit", "neighbour", "neighbour_norm")
         .agg(

@@ -17,6 +17,7 @@ from postlake.sources.text_files import PIECE_SUFFIX, read_numbered_lines
 
 LINES_PER_PIECE = 100_000
 
+_REMEMBERED_KEYS = 100_000
 _Rows = Iterator[tuple[str, bytes]]
 
 
@@ -40,17 +41,32 @@ def _for_each_task(
     written.write.format("noop").mode("append").save()
 
 
+def _without_recent_repeats(rows: _Rows) -> _Rows:
+    seen: set[str] = set()
+    for key, body in rows:
+        if key not in seen:
+            if len(seen) == _REMEMBERED_KEYS:
+                seen.clear()
+            seen.add(key)
+            yield key, body
+
+
 def write_objects(objects: DataFrame, root: str, replace: bool = True) -> None:
     """Store the ``body`` of each row under its ``file_path`` below a root.
 
-    A retried task writes the same files again, or with ``replace`` off only the missing ones.
+    Of rows with the same path, any one is kept. A retried task writes the same files again, or
+    with ``replace`` off only the missing ones.
     """
 
     def write(store: ObjectStore, rows: _Rows) -> None:
-        for key, body in rows:
+        def write_one(row: tuple[str, bytes]) -> None:
+            key, body = row
             if replace or not store.info(key).is_file:
                 store.write(key, [body])
 
+        for _ in store.map(write_one, _without_recent_repeats(rows)):
+            pass
+
     _for_each_task(objects, root, write)
 
 

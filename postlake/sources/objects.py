@@ -7,6 +7,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from postlake import filesystem
 from postlake.functions.names import unescape
@@ -58,19 +59,20 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 def read_objects(paths: DataFrame, root: str) -> DataFrame:
     """Return ``file_path``, ``modified_at`` and ``body`` for those of the paths that exist."""
     root = filesystem.qualify(paths.sparkSession, root)
+    arrow_schema = to_arrow_schema(STORED_OBJECT)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = ObjectStore(root)
-        for batch in batches:
-            for start in range(0, len(batch), FILES_PER_BATCH):
-                keys = batch["file_path"][start : start + FILES_PER_BATCH].to_pylist()
-                found = {key: info.mtime for key in keys if (info := store.info(key)).is_file}
-                columns = [
-                    pa.array(list(found), pa.string()),
-                    pa.array(list(found.values()), pa.timestamp("us", "UTC")),
-                    pa.array([store.read(key) for key in found], pa.binary()),
-                ]
-                yield pa.record_batch(columns, STORED_OBJECT.names)
+
+        def read_one(key: str) -> dict | None:
+            info = store.info(key)
+            if not info.is_file:
+                return None
+            return {"file_path": key, "modified_at": info.mtime, "body": store.read(key)}
+
+        keys = (key for batch in batches for key in batch["file_path"].to_pylist())
+        for files in batched(filter(None, store.map(read_one, keys)), FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(files, arrow_schema)
 
     return _spread(paths).mapInArrow(read_files, STORED_OBJECT)
 

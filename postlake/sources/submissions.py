@@ -1,8 +1,11 @@
 """Crawl dumps: one record for each time the crawler saw a submission."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from postlake.functions.names import COMMUNITY_PREFIX
 from postlake.schemas import SUBMISSION
 from postlake.sources.file_streams import file_stream
 
@@ -20,10 +23,21 @@ def _load(reader: DataFrameReader | DataStreamReader, path: str, dump_format: st
 
 
 def read_submissions(
-    spark: SparkSession, source: str | DataFrame, dump_format: str = "parquet"
+    spark: SparkSession,
+    source: str | DataFrame,
+    dump_format: str = "parquet",
+    communities: Collection[str] | None = None,
 ) -> DataFrame:
-    """Read the Parquet or JSON-lines dumps at a path. A DataFrame is taken as it is."""
-    return source if isinstance(source, DataFrame) else _load(spark.read, source, dump_format)
+    """Read the Parquet or JSON-lines dumps at a path, or take a DataFrame of sightings.
+
+    ``communities`` is pushed into the scan. Unlike a harvest's own choice of communities, it also
+    hides a submission's later sightings elsewhere.
+    """
+    sightings = source if isinstance(source, DataFrame) else _load(spark.read, source, dump_format)
+    if communities is None:
+        return sightings
+    prefixed = [COMMUNITY_PREFIX + name for name in communities]
+    return sightings.where(sightings.subreddit_name_prefixed.isin(prefixed))
 
 
 def stream_submissions(spark: SparkSession, folder: str, dump_format: str = "parquet") -> DataFrame:

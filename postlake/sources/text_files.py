@@ -6,15 +6,14 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake import filesystem
 from postlake.functions.names import unescape
-from postlake.operators.joins import lookup_join
+from postlake.operators.ranking import number_in_place
 from postlake.session import many_small_files
 from postlake.sources.file_streams import file_stream
-from postlake.workspace import materialize
 
 PIECE_SUFFIX = ".piece-%06d"
 
@@ -58,29 +57,15 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Return ``file_name``, ``line_no`` from 1 and ``line_text``, without sorting any file.
-
-    Each split of a file numbers its own lines and adds the line count of the splits before it.
-    """
-    split = ["file_name", "_piece", "_offset"]
-    lines = materialize(
-        _read_text(spark, path).select(
-            relative_file_name(spark, path),
-            F.col("_metadata.file_name").alias("_piece"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    so_far = Window.partitionBy("file_name").orderBy("_piece", "_offset")
-    lines_before = F.sum("_n_lines").over(so_far) - F.col("_n_lines")
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("_n_lines"), F.min("_serial").alias("_first"))
-        .select(*split, (lines_before - F.col("_first") + 1).alias("_shift"))
+    """Return ``file_name``, ``line_no`` from 1 and ``line_text``, without sorting any file."""
+    lines = _read_text(spark, path).select(
+        relative_file_name(spark, path),
+        F.col("_metadata.file_name").alias("piece"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("value").alias("line_text"),
     )
-    line_no = (F.col("_serial") + F.col("_shift")).alias("line_no")
-    return lookup_join(lines, shifts, split).select("file_name", line_no, "line_text")
+    numbered = number_in_place(lines, ["file_name"], ["piece", "offset"], "line_no")
+    return numbered.select("file_name", "line_no", "line_text")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.checkpoint.dir": str(folder / "shared space"),
-            "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",

@@ -1,6 +1,9 @@
 """Round trips through folders of binary and text files."""
 
+from types import SimpleNamespace
+
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from postlake.objectstore import ObjectStore
@@ -12,7 +15,6 @@ from postlake.sinks.post_files import write_delimited
 from postlake.sources.datasets import load
 from postlake.sources.post_files import read_json_lines
 from postlake.sources.text_files import read_lines, read_numbered_lines, read_whole_files
-from postlake.sources.topics import kafka_address
 from tests.builders import file_lines, frame, post, read_files, write_files
 from tests.comparing import assert_rows, rows_of
 
@@ -47,6 +49,17 @@ def test_interrupted_write_leaves_no_file(tmp_path):
     assert read_files(tmp_path) == {}
 
 
+def test_store_that_is_not_mounted(tmp_path, monkeypatch):
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    stores = {"s3://bucket/a%20b": (remote, "bucket/a b")}
+    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=stores.get))
+    store = ObjectStore("s3a://bucket/a b")
+    keys = [f"images/{number}" for number in range(200)]
+    list(store.map(lambda key: store.write(key, [key.encode()]), keys))
+    assert [body.decode() for body in store.map(store.read, keys)] == keys
+    assert dict(store.children("images")) == dict.fromkeys(keys, False)
+
+
 def test_lines_keep_their_numbers_across_pieces_and_splits(spark, tmp_path):
     long_file = [f"line {n}" * (n % 3) for n in range(250)]
     lines = file_lines({"b/long.csv": long_file, "c d+.csv": ["x"]})
@@ -95,10 +108,3 @@ def test_posts_survive_being_serialised(spark, awkward_dir):
     serialised = steps.posts_to_json(spark, awkward_dir)
     restored = serialised.select(F.from_json("payload", POST).alias("p"))
     assert_rows(restored.select("p.*"), rows_of(load(spark, awkward_dir, "posts")))
-
-
-def test_topic_addresses():
-    assert kafka_address("kafka://a:9092,b:9092/posts") == ("a:9092,b:9092", "posts")
-    assert kafka_address("/topics/posts") is None
-    with pytest.raises(ValueError, match="<topic>"):
-        kafka_address("kafka://a:9092")

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from postlake.operators.joins import Lookup, broadcast_limit, salted_join
 from postlake.operators.labels import image_labels, label_pairs
-from postlake.operators.ranking import top_per_group, with_middle_value, with_running_total
+from postlake.operators.ranking import (
+    top_per_group,
+    with_middle_value,
+    with_row_number,
+    with_running_total,
+)
 from postlake.sources.datasets import load
 from tests.comparing import assert_rows, rows_of
 
@@ -48,7 +53,8 @@ def test_lookup_is_broadcast_by_its_uncompressed_size(spark):
     assert Lookup(spark.range(100), ["id"]).fits_broadcast
     padding = F.repeat(F.lit("x"), 20_000)
     for wide in (padding, F.array(padding)):
-        assert not Lookup(spark.range(100).withColumn("wide", wide), ["id"]).fits_broadcast
+        lookup = Lookup(spark.range(100).withColumn("wide", wide), ["id"])
+        assert lookup.keys_fit_broadcast and not lookup.fits_broadcast
 
 
 @pytest.mark.parametrize("limit", [3, 1200])
@@ -60,12 +66,14 @@ def test_top_per_group_equals_one_window(skewed, limit):
     assert_rows(top_per_group(skewed, ["key"], [order], limit, "rank"), expected)
 
 
-def test_running_total_equals_one_window(skewed):
+def test_running_total_and_row_number_equal_one_window(skewed):
     group = Window.partitionBy("key")
     expected = skewed.select(
         "*", F.row_number().over(group.orderBy("value")).alias("n"), F.count("*").over(group)
     )
     assert_rows(with_running_total(skewed, ["key"], ["value"], F.lit(1)), rows_of(expected))
+    numbered = with_row_number(skewed, ["key"], ["value"], "n")
+    assert_rows(numbered, rows_of(expected.select(*numbered.columns)))
 
 
 def test_mean_of_middle_values_is_the_median(skewed):

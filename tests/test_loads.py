@@ -78,6 +78,10 @@ def test_enrich_downloads_each_url_once_and_reports_what_failed(
     assert_rows(report.refused_files, [("sub/bad.json", 1, "{")])
     assert_rows(report.urls.select("url", "error").dropna(), [("gone.jpg", "HTTP 404")])
 
+    with pytest.raises(RuntimeError, match="1 files refused and 1 URLs failed"):
+        enrich.run_enrich(spark, source, *outputs, fetcher=fetcher, labeller=labeller, strict=True)
+    assert read_json_lines(spark, outputs[0]).count() == 6
+
 
 def test_enrich_survives_tasks_that_die_half_way(spark, tmp_path, fetcher, labeller):
     def die_once(batches):

@@ -57,6 +57,11 @@ REJECTED_MESSAGES = {
         '{"x":01}',
         '{"x":"\t"}',
         '{"x":"\\q"}',
+        '{"id":"\\q"}',
+        '{"id":"\t"}',
+        '{"id":"\\q},{"end"true}]}',
+        '{"id":"a" "title":"b"}',
+        '{"upvotes":01}',
     ],
     "bad_number": [
         '{"upvotes":1.5}',
@@ -144,10 +149,16 @@ def _is_well_formed(text: str) -> bool:
     )
 
 
+@pytest.mark.parametrize(
+    "intact",
+    [
+        '{"id": "a\\"1", "upvotes": -10, "date_iso": 1710000000, "link": null, "title": ""}',
+        '{"id": "a\\"1", "upvotes": -10, "x": [1.5e3, {"y": null}, true], "title": ""}',
+    ],
+)
 @FEW_BIG_EXAMPLES
 @given(generator=st.randoms(use_true_random=True))
-def test_damaged_lines_get_the_same_verdict_as_from_python(spark, generator):
-    intact = '{"id": "a\\"1", "upvotes": -10, "x": [1.5e3, {"y": null}, true], "title": ""}'
+def test_damaged_lines_get_the_same_verdict_as_from_python(spark, intact, generator):
     texts = set()
     for _ in range(1500):
         characters = list(intact)

@@ -10,6 +10,7 @@ from postlake.operators.submissions import top_posts
 from postlake.plans import crawl, labelling, post_files, post_table
 from postlake.reports import communities, estimates, quality
 from postlake.sources.datasets import load
+from postlake.sources.submissions import read_submissions
 
 
 @pytest.fixture
@@ -50,7 +51,7 @@ def test_query_stays_in_the_jvm_and_shuffles_no_more_than_needed(
 
 def test_top_lists_are_cut_before_each_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(top_posts(load(spark, sample_dir, "submissions")))
-    assert "partial_max_by" in plan
+    assert "partial_max(" in plan
     assert plan.count("200, Partial") == 2
 
 
@@ -58,7 +59,9 @@ def test_filters_do_not_repeat_parsing_or_inference(spark, sample_dir, plan_of):
     messages = valid_messages(load(spark, sample_dir, "topic_messages"))
     lines = well_formed_lines(load(spark, sample_dir, "post_lines"))
     for posts in (messages, lines):
-        assert plan_of(posts.where(has_image())).count("from_json") == 1
+        steps = plan_of(posts.where(has_image())).split("\n\n")
+        # One step holds both parses: that of plain posts and that of all other text.
+        assert [step.count("from_json") for step in steps if "from_json" in step] == [2]
     plan = plan_of(labelling.predict(spark, sample_dir).where("score > 0.5"))
     assert (_count(plan, "ArrowEvalPython"), _count(plan, "Exchange")) == (1, 0)
 
@@ -69,3 +72,8 @@ def test_reports_read_only_their_columns(spark, sample_dir, plan_of):
     assert "PushedFilters: [IsNotNull(subreddit), IsNotNull(id)]" in hours
     quantiles = plan_of(estimates.approx_upvote_quantiles(spark, sample_dir))
     assert _read_columns(quantiles) == {"permalink", "fetched_at", "subreddit_name_prefixed", "ups"}
+
+
+def test_chosen_communities_reach_the_scan(spark, sample_dir, plan_of):
+    sightings = read_submissions(spark, f"{sample_dir}/submissions.parquet", communities=["a", "b"])
+    assert "In(subreddit_name_prefixed, [r/a,r/b])" in plan_of(sightings)
