@@ -52,9 +52,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it can never be seen half written."""
+    """Create an empty file unless it exists. Having no content, it is never seen half written."""
     system, hadoop_path = _resolve(spark, path)
-    system.create(hadoop_path, False).close()
+    system.createNewFile(hadoop_path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

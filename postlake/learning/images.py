@@ -18,7 +18,7 @@ from postlake.learning.splits import in_held_out_quarter
 from postlake.models.linear import MAX_LABELS, LinearModel
 from postlake.models.pixels import N_FEATURES
 from postlake.operators.images import archived_images, describe_wanted, readable_features
-from postlake.operators.joins import attach_bounded
+from postlake.operators.joins import Lookup, attach_bounded
 from postlake.operators.labels import named_labels
 from postlake.operators.manifests import agreed_labels
 from postlake.schemas import DOUBLE, INT, LONG, MODEL_ROW, record
@@ -88,18 +88,18 @@ def run_detector_training(
     Returns, for every readable archived image and target label, the image's ``split``, whether it
     is ``known`` to have the label, and the saved model's ``probability`` that it does.
     """
-    features = materialize(readable_features(archived_images(files)))
-    known = named_labels(labels).select("id", "label").distinct()
+    features = Lookup(readable_features(archived_images(files)), ["id"])
+    known = named_labels(labels).select("id", "label")
     is_test = in_held_out_quarter(F.col("id"))
-    frequencies = known.where(~is_test).join(features, "id", "semi").groupBy("label").count()
+    frequencies = features.join(known.where(~is_test), "semi").distinct().groupBy("label").count()
     targets = [row.label for row in frequencies.orderBy(F.desc("count"), "label").take(n_targets)]
 
     target = F.when(F.col("label").isin(targets), F.col("label"))
-    target_sets = named_labels(labels).groupBy("id").agg(F.collect_set(target).alias("labels"))
+    target_sets = known.groupBy("id").agg(F.collect_set(target).alias("labels"))
     split = F.when(F.col("labels").isNull(), "new").when(is_test, "test").otherwise("train")
     is_training = F.col("split") == "train"
     images, counts = materialize_measured(
-        features.join(target_sets, "id", "left").withColumn("split", split),
+        features.rows.join(target_sets, "id", "left").withColumn("split", split),
         n_training=F.count_if(is_training),
     )
 
@@ -158,11 +158,11 @@ def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_label_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the twenty most frequent past labels, so that new images need no outside service."""
+    """Train a local stand-in for the outside service's twenty most frequent labels."""
     files, labels = load(spark, data_dir, "image_files"), load(spark, data_dir, "image_labels")
     return run_detector_training(files, labels, new_folder(spark, "detector"))
 
 
 def cluster_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort all stored images into eight groups of similar look."""
+    """Give an overview of the image store as eight clusters of like colours."""
     return run_clustering(load(spark, data_dir, "image_files"), new_folder(spark, "clusters"))

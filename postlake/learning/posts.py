@@ -125,7 +125,7 @@ def run_community_model(
 
 
 def predict_upvotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each post's votes from what is known when it is made."""
+    """Estimate the votes that each post could expect, before anyone had voted on it."""
     return run_vote_model(load(spark, data_dir, "posts"), new_folder(spark, "vote-model"))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.text import words
-from postlake.operators.labels import image_labels
+from postlake.operators.joins import lookup_join
+from postlake.operators.labels import image_labels, label_counts
 from postlake.operators.posts import merge_copies
 from postlake.schemas import POST_KEY, SELF
 from postlake.sources.datasets import load
@@ -29,8 +30,13 @@ LABEL_TERM_PREFIX = "image:"
 
 
 def post_terms(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Return each post's ``terms``: all words of its title and body, and its image's labels."""
-    label_terms = image_labels(labels).groupBy(*POST_KEY)
+    """Return each post's ``terms``: all words of its title and body, and its image's labels.
+
+    Labels that are too rare to reach the vocabulary are left out, which bounds a post's list.
+    """
+    tagged = materialize(image_labels(labels).drop("score"))
+    frequent = label_counts(tagged).orderBy(F.desc("n_images"), "label").limit(VOCABULARY)
+    label_terms = lookup_join(tagged, frequent, ["label"], "semi").groupBy(*POST_KEY)
     label_terms = label_terms.agg(
         F.collect_list(F.concat(F.lit(LABEL_TERM_PREFIX), "label")).alias("label_terms")
     )

@@ -69,7 +69,7 @@ def classify(submissions: DataFrame) -> DataFrame:
         .when(is_outbound & url.isNull(), "no_content")
         .when(F.col("author").isNull(), "no_author")
         .when(F.col("title").isNull(), "no_title")
-        .when(F.col("created").isNull(), "no_created")
+        .when(epoch_seconds(F.col("created")).isNull(), "no_created")
     )
     return submissions.select(
         "permalink",

@@ -19,7 +19,7 @@ from postlake.session import many_small_files
 from postlake.sinks.tables import append_table, create_table, read_table
 from postlake.sinks.versioned import VersionedTable
 from postlake.sources.datasets import CURRENT_CUSTOM_MODEL, LABEL_MODEL, load, load_model
-from postlake.sources.objects import describe_archived, read_image_files, read_photos
+from postlake.sources.objects import describe_archived, read_archive, read_image_files, read_photos
 from postlake.workspace import materialize, materialize_measured, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def run_relabelling(
     table = VersionedTable(spark, output, ARCHIVE_LABEL)
     is_unreadable = F.col("labels").isNull()
     with scratch_scope():
-        archived = images.archived_images(read_image_files(spark, archive))
+        archived = read_archive(spark, archive)
         answers, counts = materialize_measured(
             images.detect_labels(archived, labeller), n_unreadable=F.count_if(is_unreadable)
         )
@@ -155,7 +155,7 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every archived image again with the label model and return the new table."""
+    """Rebuild all labels from the archive, as after a change of model, and return their table."""
     folder = new_folder(spark, "relabelling")
     labeller = load_model(spark, data_dir, LABEL_MODEL).detect
     files = load(spark, data_dir, "image_files")

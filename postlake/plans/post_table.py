@@ -94,7 +94,7 @@ def merge_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_posts_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the posts table as pipe-delimited text and return what the files hold."""
+    """Write all posts as delimited files for other tools, and return what those files hold."""
     folder = new_folder(spark, "export")
     write_delimited(load(spark, data_dir, "posts"), folder)
     return read_delimited(spark, folder)

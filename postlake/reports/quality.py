@@ -23,7 +23,7 @@ def _fails(condition: Column) -> Column:
 
 
 def post_flaws(posts: DataFrame) -> DataFrame:
-    """Count repeats, unverifiable ids, odd types and missing values per community.
+    """Count per community the repeated rows, and those with a doubtful id, type, date or count.
 
     Rows are compared by their SHA-256, so finding repeats does not shuffle their text.
     """
@@ -179,7 +179,7 @@ def route_differences(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def audit_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the data quality of the posts table per community."""
+    """Show in which communities earlier loads left flawed rows."""
     return post_flaws(load(spark, data_dir, "posts"))
 
 

@@ -22,7 +22,7 @@ def _fingerprint(value: Column) -> Column:
 
 
 def picture_reposts(posts: DataFrame, files: DataFrame) -> DataFrame:
-    """Link each post whose archived picture was shown before to the post that showed it first."""
+    """Link each post to the earliest one whose archived picture has the very same bytes."""
     readable = archived_images(files).where(is_readable(F.col("body")))
     pictures = readable.select("id", _fingerprint(F.col("body")).alias("picture"))
     media = merged_of_types(posts, MEDIA).where(is_dated())

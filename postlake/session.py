@@ -54,11 +54,13 @@ def default_settings(
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Suit a block to trees of small files.
 
-    Spark would start a task to list each folder, and another to read every 32 files.
+    Spark would start a task to list each folder and another to read every 32 files, but leave the
+    writing of hundreds of files to one task if their bytes are few.
     """
     n_listing_tasks = 2 * max(spark.sparkContext.defaultParallelism, 4)
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_listing_tasks),
         "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
     return default_settings(spark, settings)

@@ -27,6 +27,7 @@ NO_TOKEN = "none"
 _FULL, _CHANGES = "full", "changes"
 _FOLDER_NAME = re.compile(rf"(\d+)\.({_FULL}|{_CHANGES})\.(.+)-[0-9a-f]+")
 _MARKER_PREFIX = "_ROWS-"
+_OLD_TOKENS = "_applied"
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,18 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._own_live: list[OwnFolder] = []
-        self._own_previous: list[OwnFolder] = []
+        self._own_live: list[tuple[OwnFolder, str]] = []
+        self._own_previous: list[tuple[OwnFolder, str]] = []
 
     def exists(self) -> bool:
         """Tell whether any write has completed."""
         return next(self._newest_first(), None) is not None
 
     def has_applied(self, token: str) -> bool:
-        """Tell whether a write with this token is among the versions that are kept."""
-        return next(self._newest_first(token), None) is not None
+        """Tell whether a write with this token has completed."""
+        if next(self._newest_first(token), None):
+            return True
+        return filesystem.exists(self.spark, f"{self.path}/{_OLD_TOKENS}/{token}")
 
     def read(self) -> DataFrame:
         """Return the current rows; none before the first write."""
@@ -96,12 +99,15 @@ class VersionedTable:
         _, size = materialize_measured(rows.select(*self.schema.fieldNames()), folder.path)
         filesystem.make_marker(self.spark, f"{folder.path}/{_MARKER_PREFIX}{size['n_rows']}")
         if kind == _FULL:
-            # The version just replaced stays for its readers. Of those before it, only the ones
-            # that this object wrote are removed.
-            for outdated in self._own_previous:
-                outdated.remove()
-            self._own_previous, self._own_live = self._own_live, []
-        self._own_live.append(folder)
+            self._remove_outdated()
+        self._own_live.append((folder, token))
+
+    def _remove_outdated(self) -> None:
+        """Remove own versions older than the one just replaced, which may still have readers."""
+        for folder, token in self._own_previous:
+            filesystem.make_marker(self.spark, f"{self.path}/{_OLD_TOKENS}/{token}")
+            folder.remove()
+        self._own_previous, self._own_live = self._own_live, []
 
 
 class MergedTable(VersionedTable):

@@ -62,6 +62,9 @@ class HttpFetcher:
     A host's URLs are split into ``lanes_per_host`` groups that each get their part of the rate.
     That keeps to the rate across the cluster without coordination, and no task gets a whole large
     host. Requests that redirects send to another host are paced only within their task.
+
+    Hosts with a private address are refused. The connection looks its host up again, so this stops
+    careless URLs but does not replace a firewall.
     """
 
     requests_per_second: float = 20.0

@@ -1,4 +1,4 @@
-"""Folder trees of binary files, listed and read by tasks. No name or size is skipped."""
+"""Image stores: folder trees of binary files, or tables with a row per file."""
 
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from postlake import filesystem
-from postlake.functions.names import unescape
+from postlake.functions.names import is_archive_key, unescape
 from postlake.objectstore import ObjectStore
 from postlake.operators.columns import one_row
 from postlake.operators.images import archive_path, archived_images, describe_wanted
@@ -34,7 +34,10 @@ def _spread(paths: DataFrame) -> DataFrame:
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Return the ``file_path`` of every file below a root, with one job per level of folders."""
+    """Return the ``file_path`` of every file below a root, with one job per level of folders.
+
+    Tasks do the listing, and no file is skipped for its name or size.
+    """
     root = filesystem.qualify(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,6 +113,18 @@ def stream_image_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _read_archive_files(paths: DataFrame, folder: str) -> DataFrame:
+    return archived_images(read_objects(paths, folder)).withColumn("id", unescape(F.col("id")))
+
+
+def read_archive(spark: SparkSession, archive: str | DataFrame) -> DataFrame:
+    """Return ``id`` and ``body`` of every archived image in a folder tree or a table of files."""
+    if isinstance(archive, DataFrame):
+        return archived_images(archive)
+    paths = list_objects(spark, archive).where(is_archive_key(F.col("file_path")))
+    return _read_archive_files(paths, archive)
+
+
 def describe_archived(
     archive: str | DataFrame,
     ids: DataFrame,
@@ -122,5 +137,5 @@ def describe_archived(
     """
     if isinstance(archive, DataFrame):
         return describe_wanted(archived_images(archive), ids, "id", describe, cheap)
-    files = read_objects(ids.select(archive_path(F.col("id")).alias("file_path")), archive)
-    return describe(archived_images(files).withColumn("id", unescape(F.col("id"))))
+    paths = ids.select(archive_path(F.col("id")).alias("file_path"))
+    return describe(_read_archive_files(paths, archive))

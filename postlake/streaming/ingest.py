@@ -65,8 +65,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append every valid message of a topic to ``database.table``, which is created if needed.
 
-    Redelivered and late messages are appended like any other. Dropped messages are counted in the
-    log and kept, with their reason, in the folder ``dropped`` of the checkpoint. The checkpoint
+    Every delivery counts, also a repeated or late one. Dropped messages are counted in the log
+    and kept, with their reason, in the folder ``dropped`` of the checkpoint. The checkpoint
     defaults to a fixed place for this table in the shared folder.
     """
     has_topic = isinstance(topic, DataFrame) or bool(topic)

@@ -10,7 +10,7 @@ from postlake.plans import harvest
 from postlake.plans.crawl import run_conversion
 from postlake.schemas import POST, POST_COLUMNS
 from postlake.sinks.tables import append_table, read_table
-from postlake.sources.post_files import read_delimited
+from postlake.sources.post_files import read_delimited, read_json_lines
 from tests.builders import at, frame, post, read_files, submission, write_files
 from tests.comparing import assert_rows, rows_of
 
@@ -41,6 +41,7 @@ DROPPED = [
     {"author": None},
     {"title": None},
     {"created": None},
+    {"created": float("nan")},
 ]
 
 
@@ -87,6 +88,12 @@ def test_rerun_appends_lines_with_all_ten_fields(spark, tmp_path):
     assert_rows(read_delimited(spark, f"{tmp_path}/export").select("title"), [("é",)] * 2)
 
 
+def test_overlong_community_name_does_not_stop_a_harvest(spark, tmp_path):
+    name = "r/" + ":" * 300
+    harvest.run_harvest(spark, _sightings(spark, {"subreddit_name_prefixed": name}), str(tmp_path))
+    assert_rows(read_json_lines(spark, str(tmp_path)).select("subreddit"), [(name,)])
+
+
 def test_rerun_leaves_one_array_per_listed_community(spark, tmp_path):
     sightings = _sightings(spark, {"ups": None}, {"ups": -1}, {"subreddit_name_prefixed": "r/b"})
     for _ in range(2):

@@ -167,6 +167,14 @@ def test_label_backfill_reports_gaps_and_labels_no_post_twice(spark, tmp_path, l
     assert_rows(reasons, [("2", "unreadable"), ("3", "missing")])
 
 
+def test_relabelling_a_folder_reports_unreadable_files(spark, tmp_path, labeller):
+    files = {"images/a%2Fb.jpg": "cat", "images/2.jpg": "", "training/x": "dog"}
+    archive, unreadable = write_files(tmp_path / "archive", files), f"{tmp_path}/unreadable"
+    labels = labelling.run_relabelling(spark, archive, labeller, f"{tmp_path}/labels", unreadable)
+    assert_rows(labels, [("a/b", 1, "cat", 0.75, 1.0)])
+    assert_rows(VersionedTable(spark, unreadable, labelling.UNREADABLE_IMAGE).read(), [("2",)])
+
+
 def test_trainset_appends_to_manifests_that_name_stored_files(spark, tmp_path, fetcher):
     urls = ("b.jpg", "a.jpg", "gone.jpg")
     title = "a/" * 150

@@ -77,12 +77,13 @@ def test_failed_replace_leaves_the_old_rows(spark, tmp_path):
     assert_rows(table.read(), [(5,)])
 
 
-def test_only_own_outdated_versions_are_removed(spark, tmp_path):
+def test_only_own_outdated_versions_are_removed_and_their_tokens_stay(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), NUMBER).replace(spark.range(1))
     table = VersionedTable(spark, str(tmp_path), NUMBER)
-    for _ in range(4):
-        table.replace(spark.range(1))
-    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [1, 4, 5]
+    for token in "abcd":
+        table.replace(spark.range(1), token)
+    assert sorted(int(path.name[:10]) for path in tmp_path.glob("*.full.*")) == [1, 4, 5]
+    assert [table.has_applied(token) for token in "abcde"] == [True] * 4 + [False]
 
 
 def test_large_table_collects_small_changes_before_it_is_rewritten(spark, tmp_path):
