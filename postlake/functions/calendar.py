@@ -10,7 +10,7 @@ MICROS_PER_SECOND = 1_000_000
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Divide whole numbers exactly, towards minus infinity."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
 def to_epoch_seconds(timestamp: Column) -> Column:

@@ -100,8 +100,15 @@ def visible_segment(name: Column) -> Column:
 
 
 def visible_path(path: Column) -> Column:
-    """Escape every segment of a relative path."""
-    return F.array_join(F.transform(F.split(path, "/"), visible_segment), "/")
+    """Escape every segment of a relative path, and a suffix for which Spark would decompress it."""
+    escaped = F.array_join(F.transform(F.split(path, "/"), visible_segment), "/")
+    return F.regexp_replace(escaped, r"\.(?=(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z)", "%2E")
+
+
+def partition_value(name: Column) -> Column:
+    """Replace text by its SHA-256 if Spark's own escaping could not make a folder name of it."""
+    is_unfit = (3 * F.octet_length(name) > _MAX_SEGMENT_BYTES) | name.contains("\0")
+    return F.when(is_unfit, F.sha2(name, 256)).otherwise(name)
 
 
 def unescape(name: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.names import visible_segment
+from postlake.functions.names import partition_value, visible_segment
 from postlake.functions.posts import KEEP_NULL_FIELDS
 from postlake.schemas import LONG, POST_COLUMNS, STRING, record
 from postlake.session import many_small_files
@@ -11,8 +11,6 @@ from postlake.sinks.objects import write_objects
 from postlake.sinks.tables import append_files
 
 ARRAY_FILE_SUFFIX = ".json"
-# Once Spark has escaped it, a longer name might not fit a folder name, so its hash is used.
-_MAX_FOLDER_BYTES = 80
 
 # The columns of the delimited export, in order. ``date`` is a post's ``date_iso``.
 DELIMITED = record(
@@ -38,9 +36,7 @@ def append_json_lines(rows: DataFrame, folder: str, token: str | None = None) ->
 
 def append_community_json_lines(posts: DataFrame, folder: str) -> None:
     """Append posts as JSON lines to the subfolder of their ``community``."""
-    community = F.col("community")
-    too_long = F.octet_length(community) > _MAX_FOLDER_BYTES
-    name = F.when(too_long, F.sha2(community, 256)).otherwise(community).alias("community")
+    name = partition_value(F.col("community")).alias("community")
     writer = posts.select(name, *POST_COLUMNS).write.partitionBy("community")
     with many_small_files(posts.sparkSession):
         writer.mode("append").options(**KEEP_NULL_FIELDS).json(folder)

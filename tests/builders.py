@@ -203,7 +203,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for value in ("12", 12.0, 1.5, "many", "", True, [], {"a": 1}, 2**63)
     ]
     harmless = ["", " \t", "{}", " {} "]
-    file_names = ["b/pics.json", "b/Pics.json", "_b/.x.json", "b/é +%41:[1].json", "top.json"]
+    file_names = ["b/pics.json", "b/Pics.json", "_b/.x.json", "b/é +%41:[1].json", "plain.gz"]
     post_files = {name: [any_json() for _ in range(30)] + harmless for name in file_names}
     post_files |= {f"bad/{n}.json": [any_json(), text] for n, text in enumerate(broken + mistyped)}
     post_files["b/blank.json"] = [""]

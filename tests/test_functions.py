@@ -42,7 +42,7 @@ def test_created_text_has_twelve_significant_digits(spark):
 def test_utc_text_ignores_the_session_zone_and_its_clock_changes(spark):
     seconds = [0, -1, 1709251199, *range(1710028800, 1710057600, 1799)]
     expected = {n: f"{datetime.fromtimestamp(n, UTC):%Y-%m-%d %H:%M:%S}" for n in seconds}
-    _check(spark, calendar.utc_text, expected | {None: None, 2**62: None}, "long")
+    _check(spark, calendar.utc_text, expected | dict.fromkeys([None, 2**62, -(2**63)]), "long")
 
 
 @pytest.mark.parametrize("times", [1, 2])

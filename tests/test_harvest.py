@@ -88,8 +88,8 @@ def test_rerun_appends_lines_with_all_ten_fields(spark, tmp_path):
     assert_rows(read_delimited(spark, f"{tmp_path}/export").select("title"), [("é",)] * 2)
 
 
-def test_overlong_community_name_does_not_stop_a_harvest(spark, tmp_path):
-    name = "r/" + ":" * 300
+@pytest.mark.parametrize("name", ["r/" + ":" * 300, "r/a\0b"], ids=["overlong", "nul"])
+def test_name_that_no_folder_can_have_does_not_stop_a_harvest(spark, tmp_path, name):
     harvest.run_harvest(spark, _sightings(spark, {"subreddit_name_prefixed": name}), str(tmp_path))
     assert_rows(read_json_lines(spark, str(tmp_path)).select("subreddit"), [(name,)])
 
