@@ -9,7 +9,7 @@ from postlake.functions.names import archive_key, archived_id, escape_segment, i
 from postlake.models.interface import Classifier, Labeller
 from postlake.models.pixels import colour_features
 from postlake.operators.columns import with_column_once
-from postlake.operators.joins import Lookup
+from postlake.operators.joins import Lookup, never_broadcast
 from postlake.sources.fetchers import Fetcher
 
 OK = "ok"
@@ -74,9 +74,8 @@ def describe_wanted(
     listed = Lookup(wanted, [key])
     if listed.fits_broadcast:
         return describe(listed.join(files))
-    if cheap:
-        return describe(files).join(listed.rows, key)
-    return describe(files.join(listed.rows, key))
+    rows = never_broadcast(listed.rows)
+    return describe(files).join(rows, key) if cheap else describe(files.join(rows, key))
 
 
 def summarise_bodies(files: DataFrame) -> DataFrame:

@@ -45,6 +45,11 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
     return joined.drop(*aliases.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting rows because their files are small, as repeats compress well."""
+    return rows.hint("merge")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -69,14 +74,13 @@ def salted_join(
     )
     hot_keys, size = materialize_measured(hot_keys)
     if not size["n_rows"]:
-        return facts.join(lookup, list(keys), how)
+        return facts.join(never_broadcast(lookup), list(keys), how)
 
     lane = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_n_lanes")
     every_lane = F.sequence(F.lit(0), F.coalesce("_n_lanes", F.lit(1)) - 1)
     spread = attach_bounded(facts, hot_keys, keys).withColumn("_lane", F.coalesce(lane, F.lit(0)))
     copied = attach_bounded(lookup, hot_keys, keys).withColumn("_lane", F.explode(every_lane))
-    joined = spread.drop("_n_lanes").join(copied.drop("_n_lanes"), [*keys, "_lane"], how)
-    return joined.drop("_lane")
+    return spread.join(never_broadcast(copied), [*keys, "_lane"], how).drop("_lane", "_n_lanes")
 
 
 class Lookup:

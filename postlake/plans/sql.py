@@ -191,6 +191,10 @@ FROM (SELECT content AS url, count(*) AS n_posts FROM ({CONVERT_SUBMISSIONS})
       WHERE type = 'extMedia' AND content IS NOT NULL GROUP BY content)
 LEFT JOIN url_responses USING (url)"""
 
+STORED_MEDIA_URLS = """
+SELECT content AS url, count(*) AS n_posts FROM posts
+WHERE type = 'extMedia' AND content IS NOT NULL GROUP BY content"""
+
 ARCHIVE_NEW_IMAGES = f"""
 WITH wanted AS (
   SELECT id, 'images/' || id || '.jpg' AS file_path, min(url) AS new_url,

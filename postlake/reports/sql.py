@@ -5,6 +5,7 @@ from postlake.operators.sql import (
     FETCHED,
     IMAGE_TAGS,
     KEYED,
+    LATEST_SIGHTINGS,
     MERGED_POSTS,
     PARSED_LINES,
     VALID_MESSAGES,
@@ -252,6 +253,14 @@ SELECT subreddit,
   influence
 FROM ranks WHERE step = 200"""
 
+EXACT_AUTHORS = """
+SELECT subreddit, CAST(date_trunc('month', make_timestamp(date_iso * 1000000)) AS DATE) AS month,
+  count(*) AS n_rows, count(DISTINCT author) AS n_authors
+FROM posts WHERE subreddit IS NOT NULL AND author IS NOT NULL AND date_iso > 0
+GROUP BY CUBE (subreddit, month)"""
+
+LATEST_VOTES = f"SELECT community, upvotes FROM {LATEST_SIGHTINGS} WHERE upvotes IS NOT NULL"
+
 APPROX_FREQUENT_TITLE_PHRASES = f"""
 WITH titles AS (
   SELECT subreddit, id, count(*) OVER () AS n_titles, regexp_extract_all(title, '[A-Za-z0-9]+') AS w

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.operators.joins import never_broadcast
+
 # Takes rows with distinct values of ``url`` and returns each once, with its columns and three more:
 # ``http_status`` and ``body``, null without an answer, and ``error``, which then says why.
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -17,7 +19,7 @@ def recorded_fetcher(responses: DataFrame) -> Fetcher:
 
     def fetch(requests: DataFrame) -> DataFrame:
         unrecorded = F.when(F.col("http_status").isNull(), "no recorded response")
-        answered = requests.join(answers, "url", "left")
+        answered = requests.join(never_broadcast(answers), "url", "left")
         return answered.withColumn("error", F.coalesce("error", unrecorded))
 
     return fetch

@@ -5,16 +5,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.operators.sql import LATEST_SIGHTINGS
 from postlake.reports import estimates
+from postlake.reports.sql import EXACT_AUTHORS, LATEST_VOTES
 from tests.comparing import open_dataset
 
-EXACT_AUTHORS = """
-    SELECT subreddit, CAST(date_trunc('month', make_timestamp(date_iso * 1000000)) AS DATE) AS m,
-      count(*), count(DISTINCT author)
-    FROM posts WHERE subreddit IS NOT NULL AND author IS NOT NULL AND date_iso > 0
-    GROUP BY CUBE (subreddit, m)"""
-
 on_every_dataset = pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 
 
@@ -49,8 +43,7 @@ def test_sketches_take_later_loads_once(spark, tmp_path):
 def test_vote_quantiles(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     votes = defaultdict(list, {None: []})
-    latest = f"SELECT community, upvotes FROM {LATEST_SIGHTINGS} WHERE upvotes IS NOT NULL"
-    for community, upvotes in open_dataset(data_dir).execute(latest).fetchall():
+    for community, upvotes in open_dataset(data_dir).execute(LATEST_VOTES).fetchall():
         votes[community].append(upvotes)
         votes[None].append(upvotes)
     rows = estimates.approx_upvote_quantiles(spark, data_dir).collect()

@@ -10,6 +10,7 @@ import pytest
 
 from postlake.operators.images import fetch
 from postlake.plans.downloads import fetch_images_live
+from postlake.plans.sql import STORED_MEDIA_URLS
 from postlake.sources.http import HttpFetcher, send_request
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -68,11 +69,9 @@ def test_live_download_covers_every_media_url(spark, sample_dir):
     fetcher = HttpFetcher(
         1e6, send=lambda url, *_: (200, None, url.encode()), resolve=lambda host: [PUBLIC_ADDRESS]
     )
-    result = fetch_images_live(spark, sample_dir, fetcher).select("url", "n_posts", "body_md5")
-    expected = """
-        SELECT content AS url, count(*) AS n_posts, md5(nullif(content, '')) AS body_md5
-        FROM posts WHERE type = 'extMedia' AND content IS NOT NULL GROUP BY content"""
-    assert_matches_sql(result, expected, sample_dir)
+    result = fetch_images_live(spark, sample_dir, fetcher)
+    assert_matches_sql(result.select("url", "n_posts"), STORED_MEDIA_URLS, sample_dir)
+    assert_rows(result.where("NOT body_md5 <=> md5(nullif(url, ''))"), [])
 
 
 @pytest.fixture

@@ -7,45 +7,22 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from postlake.learning import images, posts, topics
+from postlake.learning import images, posts, sql, topics
 from postlake.learning.splits import HOLD_OUT_FROM, in_held_out_quarter
 from postlake.operators.images import readable_features
 from postlake.operators.posts import merge_copies
-from postlake.operators.sql import ARCHIVED, MANIFEST_STATES, MERGED_POSTS, pictures
 from postlake.plans.labelling import run_predict
 from postlake.sources.datasets import load
 from tests.builders import frame, picture, post
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
-# The columns of each result that do not depend on its model.
 FIXED_COLUMNS = {
-    images.train_image_classifier: f"""
-        SELECT DISTINCT file_path, label, md5(file_path)[1] IN ('0', '1', '2', '3') AS held_out
-        FROM {MANIFEST_STATES} WHERE state = 'ok'""",
-    images.learn_label_detector: f"""
-        WITH known AS (
-          SELECT id, list(DISTINCT lower(description)) AS labels FROM image_labels
-          WHERE description <> '' GROUP BY id),
-        images AS (
-          SELECT id, labels, CASE WHEN labels IS NULL THEN 'new'
-            WHEN md5(id)[1] IN ('0', '1', '2', '3') THEN 'test' ELSE 'train' END AS split
-          FROM {pictures(ARCHIVED, "id")} LEFT JOIN known USING (id)),
-        targets AS (
-          SELECT label FROM (SELECT unnest(labels) AS label FROM images WHERE split = 'train')
-          GROUP BY label ORDER BY count(*) DESC, label LIMIT 20)
-        SELECT id, label, split, list_contains(labels, label) AS known FROM images, targets""",
-    images.cluster_images: f"SELECT file_path FROM {pictures('image_files', 'file_path')}",
-    posts.predict_upvotes: f"""
-        SELECT subreddit, id, date_iso >= 1717200000 AS held_out,
-          ln(1 + greatest(upvotes, 0)) AS log_upvotes
-        FROM {MERGED_POSTS} WHERE upvotes IS NOT NULL AND date_iso > 0""",
-    posts.suggest_community: f"""
-        SELECT subreddit, id, date_iso >= 1717200000 AS held_out
-        FROM {MERGED_POSTS} JOIN communities ON subreddit = 'r/' || community
-        WHERE title IS NOT NULL AND date_iso > 0""",
-    topics.discover_post_topics: f"""
-        SELECT 'post' AS kind, subreddit, id FROM {MERGED_POSTS}
-        UNION SELECT 'community', subreddit, NULL FROM {MERGED_POSTS}""",
+    images.train_image_classifier: sql.CLASSIFIER_EXAMPLES,
+    images.learn_label_detector: sql.DETECTOR_EXAMPLES,
+    images.cluster_images: sql.CLUSTERED_FILES,
+    posts.predict_upvotes: sql.VOTE_EXAMPLES,
+    posts.suggest_community: sql.COMMUNITY_EXAMPLES,
+    topics.discover_post_topics: sql.TOPIC_SUBJECTS,
 }
 LEARNED_COLUMNS = {
     *("predicted", "confidence", "probability", "cluster_no", "distance", "suggested"),

@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from postlake.operators.joins import lookup_join
 from postlake.operators.parsing import valid_messages, well_formed_lines
 from postlake.operators.posts import has_image
 from postlake.operators.submissions import top_posts
 from postlake.plans import crawl, labelling, post_files, post_table
 from postlake.reports import communities, estimates, quality
 from postlake.sources.datasets import load
+from postlake.sources.fetchers import recorded_fetcher
 from postlake.sources.submissions import read_submissions
+from postlake.workspace import materialize
 
 
 @pytest.fixture
@@ -77,3 +81,11 @@ def test_reports_read_only_their_columns(spark, sample_dir, plan_of):
 def test_chosen_communities_reach_the_scan(spark, sample_dir, plan_of):
     sightings = read_submissions(spark, f"{sample_dir}/submissions.parquet", communities=["a", "b"])
     assert "In(subreddit_name_prefixed, [r/a,r/b])" in plan_of(sightings)
+
+
+def test_large_rows_in_small_files_are_not_broadcast(spark, plan_of):
+    copies = spark.range(200).selectExpr("string(id) AS url", "200 AS http_status")
+    responses = materialize(copies.withColumn("body", F.lit(bytes(100_000))))
+    urls = spark.range(100).selectExpr("string(id) AS url")
+    for joined in (recorded_fetcher(responses)(urls), lookup_join(urls, responses, ["url"])):
+        assert "Broadcast" not in plan_of(joined)
