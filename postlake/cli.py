@@ -70,6 +70,8 @@ def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
         labeller=_model(spark, args, "detect"),
         to_tables=args.tables,
         reports=args.reports,
+        token=args.token,
+        strict=args.strict,
     )
 
 
@@ -155,6 +157,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("archive", help="folder that gets images/<id>.jpg")
     command.add_argument("--tables", action="store_true", help="append to tables, not JSON lines")
     command.add_argument("--reports", help="folder for refused files and download outcomes")
+    command.add_argument("--token", help="runs with the same token append only once")
+    command.add_argument("--strict", action="store_true", help="fail on a bad file or download")
     _add_fetch_options(command)
     _add_model_options(command)
 

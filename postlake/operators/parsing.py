@@ -1,12 +1,13 @@
 """Posts out of file lines, array files and messages. Bad input is marked, never raised."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions import post_json
 from postlake.functions.text import is_blank
 from postlake.operators.columns import with_column_once
 from postlake.schemas import POST_NUMBERS
+from postlake.session import built_once
 
 # Values of ``line_state``.
 BLANK = "blank"
@@ -14,6 +15,16 @@ MALFORMED = "malformed"
 WELL_FORMED = "well_formed"
 
 
+@built_once
+def _post_of_line() -> Column:
+    return post_json.parse_line(F.col("line_text"))
+
+
+@built_once
+def _post_of_message() -> Column:
+    return post_json.parse_message(F.col("payload"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_state`` and the ten post columns to rows with ``line_text``.
 
@@ -22,7 +33,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text, post = F.col("line_text"), F.col("_post")
     state = F.when(post.isNotNull(), WELL_FORMED).when(is_blank(text), BLANK).otherwise(MALFORMED)
-    parsed = with_column_once(lines, "_post", post_json.parse_line(text))
+    parsed = with_column_once(lines, "_post", _post_of_line())
     return parsed.select(*lines.columns, state.alias("line_state"), "_post.*")
 
 
@@ -48,7 +59,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     payload, message = F.col("payload"), F.col("_message")
     unparsed = F.when(payload.isNull() | is_blank(payload), "empty").otherwise("not_object")
     reason = F.when(message.isNull(), unparsed).otherwise(message["flaw"]).alias("reason")
-    parsed = with_column_once(messages, "_message", post_json.parse_message(payload))
+    parsed = with_column_once(messages, "_message", _post_of_message())
     rows = parsed.select(*messages.columns, reason, "_message.*")
     return rows.drop("flaw").fillna(0, POST_NUMBERS)
 

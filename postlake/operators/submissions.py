@@ -5,7 +5,7 @@ The crawler sees a submission many times. Each row is one *sighting*, and the la
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.names import community_name
@@ -20,6 +20,7 @@ from postlake.operators.columns import one_row
 from postlake.operators.joins import lookup_join
 from postlake.operators.ranking import latest_per_key, top_per_group
 from postlake.schemas import LINK, MEDIA, QUESTION, SELF
+from postlake.session import built_once
 
 # Submissions per community that a harvest takes unless told otherwise.
 DEFAULT_LIMIT = 200
@@ -41,11 +42,9 @@ def community_table(spark: SparkSession, communities: Communities) -> DataFrame:
     return one_row(spark, community=F.explode(names))
 
 
-def classify(submissions: DataFrame) -> DataFrame:
-    """Give each sighting its ``rule_no``, ``type``, ``content`` and ``drop_reason``.
-
-    The raw body, media and preview fields are left behind, so later shuffles do not carry them.
-    """
+@built_once
+def _verdict() -> tuple[Column, ...]:
+    """Return the outcome of the first rule that a sighting matches, and any reason to drop it."""
     is_self, url, preview = F.col("is_self"), F.col("url"), F.col("preview")
     has_preview = url.isNotNull() & preview["images"].isNotNull()
     rules = [
@@ -71,6 +70,19 @@ def classify(submissions: DataFrame) -> DataFrame:
         .when(F.col("title").isNull(), "no_title")
         .when(epoch_seconds(F.col("created")).isNull(), "no_created")
     )
+    return (
+        rule_no.otherwise(len(rules) + 1).alias("rule_no"),
+        post_type.otherwise(NO_TYPE).alias("type"),
+        content.alias("content"),
+        drop_reason.alias("drop_reason"),
+    )
+
+
+def classify(submissions: DataFrame) -> DataFrame:
+    """Give each sighting its ``rule_no``, ``type``, ``content`` and ``drop_reason``.
+
+    The raw body, media and preview fields are left behind, so later shuffles do not carry them.
+    """
     return submissions.select(
         "permalink",
         "fetched_at",
@@ -80,10 +92,7 @@ def classify(submissions: DataFrame) -> DataFrame:
         "created",
         "ups",
         "num_comments",
-        rule_no.otherwise(len(rules) + 1).alias("rule_no"),
-        post_type.otherwise(NO_TYPE).alias("type"),
-        content.alias("content"),
-        drop_reason.alias("drop_reason"),
+        *_verdict(),
     )
 
 

@@ -50,7 +50,7 @@ def run_harvest(
         raise ValueError("publishing needs a topic")
     with scratch_scope():
         posts = ops.top_posts(read_submissions(spark, source, dump_format), limit, communities)
-        if publish or delimited_output:
+        if publish or delimited_output or (json_array and communities is None):
             posts = materialize(posts)
         if json_array:
             listed = posts.select("community").distinct() if communities is None else communities

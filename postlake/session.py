@@ -1,10 +1,13 @@
 """A Spark session with the settings that suit these jobs. They also run on any other session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from functools import lru_cache, wraps
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -22,9 +25,30 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks of a session run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of tasks into which the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Return the number of tasks for a shuffle that Spark cannot size by itself.
+
+    This is the session's setting, except that an untuned local session gets one task per core.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def built_once[Built](build: Callable[[], Built]) -> Callable[[], Built]:
+    """Keep large column expressions for as long as Spark runs, as each part costs a JVM call."""
+    for_application = lru_cache(maxsize=1)(lambda application_id: build())
+
+    @wraps(build)
+    def get() -> Built:
+        return for_application(SparkSession.active().sparkContext.applicationId)
+
+    return get
 
 
 @contextmanager

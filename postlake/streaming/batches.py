@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.operators.parsing import parse_messages
-from postlake.session import default_settings, overridden_settings
+from postlake.session import (
+    SHUFFLE_PARTITIONS,
+    default_settings,
+    overridden_settings,
+    shuffle_partitions,
+)
 from postlake.workspace import materialize, run_token, scratch_scope
 
 # Gets a micro-batch and a token that is the same again only if that batch is replayed.
@@ -44,7 +49,8 @@ def start_batches(
     if until_drained:
         writer = writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with default_settings(spark, _STATE_DEFAULTS):
+    defaults = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **_STATE_DEFAULTS}
+    with default_settings(spark, defaults):
         return writer.start(checkpointLocation=f"{checkpoint}/query")
 
 

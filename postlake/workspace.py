@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlake import filesystem
 from postlake.filesystem import OwnFolder
+from postlake.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="postlake-"))
     return context.getCheckpointDir()
