@@ -109,7 +109,7 @@ def fastest_risers(submissions: DataFrame, limit: int = TOP_RISERS) -> DataFrame
         submissions.where(F.col("ups").isNotNull())
         .groupBy("permalink")
         .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
-        .where(gain > 0)
+        .where((gain > 0) & (micros > 0))
         .select(
             community_name(last["subreddit_name_prefixed"]).alias("community"),
             "permalink",

@@ -132,6 +132,8 @@ class _Client:
         host = parts.hostname
         if parts.scheme not in ("http", "https") or not host:
             raise ValueError("not an http or https URL")
+        if "@" in parts.netloc:
+            raise ValueError("a user name in a URL hides its host")
         valid_until, addresses = self._lookups.get(host, (0.0, []))
         if time.monotonic() >= valid_until:
             addresses = self._settings.resolve(host)

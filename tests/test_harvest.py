@@ -8,6 +8,7 @@ import pytest
 from postlake.operators.submissions import current_posts, top_posts
 from postlake.plans import harvest
 from postlake.plans.crawl import run_conversion
+from postlake.reports.communities import fastest_risers
 from postlake.schemas import POST, POST_COLUMNS
 from postlake.sinks.tables import append_table, read_table
 from postlake.sources.post_files import read_delimited, read_json_lines
@@ -71,6 +72,12 @@ def test_later_sighting_in_another_community_supersedes(spark):
     assert_rows(posts.select("link"), [("/p/1",)])
 
 
+def test_differing_sightings_at_one_moment_give_one_post_and_no_rise(spark):
+    sightings = _sightings(spark, {"ups": 2}, {"permalink": "/p/0", "ups": 1})
+    assert_rows(current_posts(sightings).select("upvotes"), [(2,)])
+    assert_rows(fastest_risers(sightings), [])
+
+
 def test_rerun_appends_lines_with_all_ten_fields(spark, tmp_path):
     sightings = _sightings(spark, {"ups": None, "title": "é"}, {"subreddit_name_prefixed": "r/b"})
     for _ in range(2):

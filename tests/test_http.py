@@ -46,6 +46,7 @@ def test_redirects_failures_and_forbidden_targets(spark):
         "http://a.example/gone": ("HTTP 404", None),
         "http://a.example/slow": ("TimeoutError: timed out", None),
         "http://b.example/": ("OSError: unknown host b.example", None),
+        "http://x@a.example/ok": ("ValueError: a user name in a URL hides its host", None),
         "": ("ValueError: not an http or https URL", None),
     }
     fetcher = HttpFetcher(1e6, send=send, resolve=lambda host: addresses.get(host, []))

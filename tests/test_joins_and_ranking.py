@@ -1,6 +1,7 @@
 """The skew-safe building blocks give plain results, and really spread a hot key."""
 
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -47,6 +48,15 @@ def test_salted_join_spreads_exact_copies_and_null_keys(skewed, colours):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_rows_take_the_same_lanes_when_lost_shuffle_output_is_rebuilt(spark, skewed, colours):
+    joined = salted_join(skewed, colours, ["key"], "left", rows_per_lane=50)
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = Counter(placed.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(placed.collect()) == before
+
+
 def test_lookup_is_broadcast_by_its_uncompressed_size(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
     assert broadcast_limit(spark) == 1 << 20
