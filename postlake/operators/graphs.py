@@ -1,63 +1,45 @@
 """Connected components and PageRank over edge tables.
 
-Both work by joins and partial aggregation, so a node with a huge share of the edges is harmless.
-Once a graph is counted to be small, its many remaining steps run in one task instead of as many
-jobs.
+Both work by joins and partial aggregation at every size, and spread the edges of a node that has
+a huge share of them over many tasks.
 """
 
 import logging
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import Lookup, lookup_join
-from postlake.schemas import DOUBLE, record
-from postlake.workspace import materialize, materialize_measured
+from postlake.operators.joins import ROWS_PER_LANE, Lookup, lookup_join
+from postlake.session import overridden_settings, shuffle_partitions
+from postlake.workspace import LatestResult, cached, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# The most edges that one task finishes on its own. Either takes it a few seconds at most.
-COMPONENT_EDGES_PER_TASK = 100_000
-RANK_EDGES_PER_TASK = 1_000_000
-
 DAMPING = 0.85
 # Bound on the summed error of all ranks.
 RANK_TOLERANCE = 1e-12
+# PageRank steps that run as one job, after which the ranks are stored and their error is checked.
+STEPS_PER_JOB = 8
+LINKS_PER_TASK = 500_000
 
 
-def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store edges without loops, repeats or direction, and count them."""
+def _simple_edges(edges: DataFrame) -> DataFrame:
+    """Drop the loops, the repeats and the direction of edges."""
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    stored, size = materialize_measured(edges.where("a != b").select(*ends).distinct())
-    return stored, size["n_rows"]
-
+    return edges.where("a != b").select(*ends).distinct()
 
-def _components_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict = {}
 
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            smaller, larger = sorted((root(a), root(b)))
-            parents[larger] = smaller
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """Return each ``node`` with the ``target`` that it merges into, and the edges between those."""
 
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("to"))
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Return each ``node`` with the ``target`` that it merges into, and the edges between those."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in ("a", "b"))
+    best = F.least(ranked("a"), ranked("b"))
     targets = Lookup(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
         .groupBy("node")
         .agg(F.min("best")["to"].alias("target")),
         ["node"],
@@ -68,66 +50,88 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return targets.rows, edges
 
 
-def connected_components(
-    edges: DataFrame, edges_per_task: int = COMPONENT_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node`` and ``component``, one of its nodes, for the two columns of an edge table.
 
     Nodes without an edge to another node are left out. Each step merges every node into whichever
     of itself and its neighbours has the lowest hash. That shrinks any graph, also a long chain, by
-    a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis"). The
+    first step goes by the nodes themselves, which settles every star around its smallest node.
     """
-    node_type = edges.schema[0].dataType
-    edges, n_edges = _simple_edges(edges.toDF("a", "b"))
+    remaining = LatestResult()
+    edges, size = remaining.store(_simple_edges(edges.toDF("a", "b")))
     merges: list[DataFrame] = []
-    while n_edges > edges_per_task:
-        targets, contracted = _contract(edges, seed=len(merges))
-        edges, n_edges = _simple_edges(contracted)
+    while size["n_rows"]:
+        targets, contracted = _contract(edges, step=len(merges))
+        edges, size = remaining.store(_simple_edges(contracted))
         merges.append(targets)
-        log.info("%d edges remain after %d steps", n_edges, len(merges))
+        log.info("%d edges remain after %d steps", size["n_rows"], len(merges))
 
-    schema = record(node=node_type, component=node_type)
-    components = edges.coalesce(1).mapInPandas(_components_in_task, schema)
+    components = (merges.pop() if merges else edges).toDF("node", "component")
     for merged in reversed(merges):
         resolved = lookup_join(merged, components.toDF("target", "component"), ["target"], "left")
         components = resolved.select("node", F.coalesce("component", "target").alias("component"))
     return components
 
 
-def _visits_in_task(edges: DataFrame, damping: float, n_steps: int) -> DataFrame:
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (parts := list(batches)):
-            return
-        graph = pd.concat(parts)
-        codes, nodes = pd.factorize(pd.concat([graph["source"], graph["target"]]))
-        sources, targets = np.split(codes, 2)
-        weights = graph["weight"].to_numpy(dtype=float)
-        passed_on = damping * weights / np.bincount(sources, weights)[sources]
-        visits = np.zeros(len(nodes))
-        for _ in range(n_steps):
-            visits = np.bincount(targets, passed_on * (1 + visits[sources]), len(nodes))
-        yield pd.DataFrame({"node": nodes, "visits": visits})
-
-    schema = record(node=edges.schema["source"].dataType, visits=DOUBLE)
-    return edges.coalesce(1).mapInPandas(walk, schema)
-
-
-def _visits_by_joins(edges: DataFrame, damping: float, n_steps: int, tolerance: float) -> DataFrame:
-    totals = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("total")), ["source"])
-    passed_on = (damping * F.col("weight") / F.col("total")).alias("passed_on")
-    links = materialize(totals.join(edges).select("source", "target", passed_on))
-    arriving = F.sum(F.col("passed_on") * (1 + F.coalesce("visits", F.lit(0.0)))).alias("visits")
-
-    current, previous_sum = links.withColumn("visits", F.lit(0.0)), 0.0
-    for _ in range(n_steps):
-        updated = current.groupBy("target").agg(arriving).toDF("source", "visits")
-        visits = Lookup(updated, ["source"], visits=F.sum("visits"))
-        # Visits only grow, and each step adds at most ``damping`` times what the last one did.
-        still_missing = (visits.totals["visits"] - previous_sum) * damping / (1 - damping)
-        if still_missing <= tolerance * totals.n_rows:
-            break
-        current, previous_sum = visits.join(links, "left"), visits.totals["visits"]
-    return visits.rows.toDF("node", "visits")
+def _links(edges: DataFrame, sources: Lookup, damping: float) -> DataFrame:
+    """Give each edge its share of what its source passes on, and a lane among the source's edges.
+
+    ``target_lanes`` tells to how many lanes the visits of its target must be copied.
+    """
+    outgoing = sources.join(edges).select(
+        F.col("source").alias("origin"),
+        F.pmod(F.xxhash64("target"), "n_lanes").alias("lane"),
+        F.col("target").alias("source"),
+        (damping * F.col("weight") / F.col("total")).alias("passed_on"),
+    )
+    return sources.join(outgoing, "left", costly=True).select(
+        F.col("origin").alias("source"),
+        "lane",
+        F.col("source").alias("target"),
+        F.coalesce("n_lanes", F.lit(1)).alias("target_lanes"),
+        "passed_on",
+    )
+
+
+def _arrivals(links: DataFrame, visits: DataFrame | None) -> DataFrame:
+    """Return the visits that walks of one more step pay to each node."""
+    earlier = F.lit(0.0)
+    if visits is not None:
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
+        copied = visits.select("source", every_lane, "visits")
+        links = links.join(copied.hint("merge"), ["source", "lane"], "left")
+        earlier = F.coalesce("visits", earlier)
+    arriving = F.sum(F.col("passed_on") * (1 + earlier))
+    return links.groupBy("target", "target_lanes").agg(arriving).toDF("source", "n_lanes", "visits")
+
+
+def _visits(edges: DataFrame, damping: float, tolerance: float, edges_per_lane: int) -> DataFrame:
+    spark = edges.sparkSession
+    edges, size = materialize_measured(edges)
+    n_lanes = F.ceil(F.count("*") / edges_per_lane).alias("n_lanes")
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"), n_lanes)
+    sources = Lookup(totals, ["source"])
+    links = materialize(_links(edges, sources, damping))
+
+    # The links are partitioned and sorted once. With fixed partitions, only visits move after that.
+    n_tasks = min(shuffle_partitions(spark), size["n_rows"] // LINKS_PER_TASK + 2)
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_tasks)}
+    placed = links.repartition(n_tasks, "source", "lane").sortWithinPartitions("source", "lane")
+    n_steps = math.ceil(math.log(tolerance * (1 - damping), damping))
+    fading = damping**STEPS_PER_JOB
+    latest, visits, previous_sum = LatestResult(), None, 0.0
+    with overridden_settings(spark, fixed), cached(placed):
+        for _ in range(0, n_steps, STEPS_PER_JOB):
+            for _ in range(STEPS_PER_JOB):
+                visits = _arrivals(placed, visits)
+            visits, measured = latest.store(visits, total=F.coalesce(F.sum("visits"), F.lit(0.0)))
+            # Visits only grow, and each job adds at most ``fading`` times what the last one did.
+            still_missing = (measured["total"] - previous_sum) * fading / (1 - fading)
+            if still_missing <= tolerance * sources.n_rows:
+                break
+            previous_sum = measured["total"]
+    return visits.select(F.col("source").alias("node"), "visits")
 
 
 def page_rank(
@@ -135,7 +139,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = DAMPING,
     tolerance: float = RANK_TOLERANCE,
-    edges_per_task: int = RANK_EDGES_PER_TASK,
+    edges_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """Return ``node`` and ``rank`` for distinct nodes and edges of source, target and weight.
 
@@ -143,12 +147,7 @@ def page_rank(
     share of all visits, which equals PageRank where dead ends pass their rank to all nodes. In
     this form the nodes without edges take no part in the iteration.
     """
-    edges, size = materialize_measured(edges.toDF("source", "target", "weight"))
-    n_steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    if size["n_rows"] <= edges_per_task:
-        arrivals = _visits_in_task(edges, damping, n_steps)
-    else:
-        arrivals = _visits_by_joins(edges, damping, n_steps, tolerance)
+    arrivals = _visits(edges.toDF("source", "target", "weight"), damping, tolerance, edges_per_lane)
     starts = nodes.toDF("node").withColumn("visits", F.lit(1.0))
     visits, totals = materialize_measured(
         starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits")),

@@ -26,8 +26,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether all tasks of a session run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether all tasks of a session run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -88,3 +88,10 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
     return default_settings(spark, settings)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the disk space of each query's shuffles as it ends, in a block that stores results."""
+    return default_settings(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    )

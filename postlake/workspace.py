@@ -39,12 +39,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, shared_root(spark), purpose).path
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, shared_root(spark), "scratch")
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -66,7 +66,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once, store them at a new ``path`` or in scratch space, and read them back."""
     spark = rows.sparkSession
-    path = path or _scratch_folder(spark)
+    path = path or _scratch_folder(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -81,6 +81,21 @@ def materialize_measured(
     return stored, observation.get
 
 
+class LatestResult:
+    """The current result of an iteration. Storing the next one removes the one before."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Materialize and measure rows, which may be computed from the previous result."""
+        previous, self._folder = self._folder, _scratch_folder(rows.sparkSession)
+        stored = materialize_measured(rows, self._folder.path, **metrics)
+        if previous:
+            previous.remove()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for one block. Lost parts must be safe to compute again."""

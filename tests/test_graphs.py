@@ -1,4 +1,4 @@
-"""Components and PageRank, on the path for small graphs and on the path for large ones."""
+"""Components and PageRank."""
 
 import random
 
@@ -6,39 +6,51 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.operators.graphs import (
-    COMPONENT_EDGES_PER_TASK,
-    RANK_EDGES_PER_TASK,
-    connected_components,
-    page_rank,
-)
+from postlake import filesystem
+from postlake.operators.graphs import connected_components, page_rank
+from postlake.workspace import shared_root
 from tests.comparing import assert_rows
 
+# Node 4 is a dead end and node 5 has no edge at all.
+WEIGHTED_EDGES = [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 4, 2), (3, 2, 5), (1, 3, 1)]
 
-@pytest.mark.parametrize("edges_per_task", [COMPONENT_EDGES_PER_TASK, 20, 0])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, edges_per_task):
+
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = list(zip(chain, chain[1:]))
-    edges += [(1000, spoke) for spoke in range(1001, 1200)] * 2
+    edges += [(1100, spoke) for spoke in range(1000, 1200)] * 2
     edges += [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]
-    found = connected_components(spark.createDataFrame(edges, "x long, y long"), edges_per_task)
+    found = connected_components(spark.createDataFrame(edges, "x long, y long"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     expected = [range(300), range(1000, 1200), range(2000, 2003)]
     named_by_member = members.where(F.array_contains("nodes", F.col("component")))
     assert_rows(named_by_member.select("nodes"), [(list(nodes),) for nodes in expected])
 
 
-@pytest.mark.parametrize(("edges_per_task", "damping"), [(RANK_EDGES_PER_TASK, 0.85), (0, 0.5)])
-def test_page_rank_solves_its_equations(spark, edges_per_task, damping):
-    # Node 4 is a dead end and node 5 has no edge at all.
-    edges = [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 4, 2), (3, 2, 5), (1, 3, 1)]
+def test_graph_without_edges_has_no_components(spark):
+    assert_rows(connected_components(spark.createDataFrame([(1, 1)], "x long, y long")), [])
+
+
+@pytest.mark.parametrize("edges_per_lane", [1000, 1])
+def test_page_rank_solves_its_equations(spark, like_a_cluster, edges_per_lane):
     moves = np.zeros((6, 6))
-    for source, target, weight in edges:
+    for source, target, weight in WEIGHTED_EDGES:
         moves[target, source] = weight
     moves[:, 4:] = 1
     moves /= moves.sum(axis=0)
-    expected = np.linalg.solve(np.eye(6) - damping * moves, np.full(6, (1 - damping) / 6))
+    expected = np.linalg.solve(np.eye(6) - 0.85 * moves, np.full(6, 0.15 / 6))
 
-    graph = spark.createDataFrame(edges, "x long, y long, weight long")
-    ranks = page_rank(spark.range(6), graph, damping, 1e-9, edges_per_task)
+    graph = spark.createDataFrame(WEIGHTED_EDGES, "x long, y long, weight long")
+    ranks = page_rank(spark.range(6), graph, 0.85, 1e-9, edges_per_lane)
     assert np.abs([row.rank for row in ranks.orderBy("node").collect()] - expected).sum() < 2e-9
+
+
+def test_scratch_space_does_not_grow_with_the_steps(spark):
+    graph = spark.createDataFrame(WEIGHTED_EDGES, "x long, y long, weight long")
+
+    def folders_left(tolerance):
+        before = len(filesystem.list_names(spark, shared_root(spark)))
+        page_rank(spark.range(6), graph, tolerance=tolerance)
+        return len(filesystem.list_names(spark, shared_root(spark))) - before
+
+    assert folders_left(1e-3) == folders_left(0.9)
