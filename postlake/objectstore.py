@@ -14,12 +14,14 @@ from contextlib import suppress
 from itertools import batched
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 
 # Files are written here, below the root, and then moved into place.
 INCOMING_FOLDER = "_incoming"
 REMOTE_THREADS = 16
 
+_CHUNK_BYTES = 4 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # On these an upload appears whole or not at all, and folders need not be created.
 _ATOMIC_UPLOADS = ("s3", "gcs")
@@ -65,19 +67,38 @@ class ObjectStore:
         """Return the kind, size and modification time of a key, which need not exist."""
         return self._system.get_file_info(self._path(key))
 
+    def mounted_path(self, key: str) -> str | None:
+        """Return the path of a file in the operating system, or None if the store is remote."""
+        return self._path(key) if self._system.type_name == "local" else None
+
+    def open(self, key: str, compression: str | None = None) -> pa.NativeFile:
+        """Open a file for reading from its start."""
+        return self._system.open_input_stream(self._path(key), compression=compression)
+
     def read(self, key: str) -> bytes:
         """Return the bytes of a file."""
-        with self._system.open_input_stream(self._path(key), compression=None) as stream:
+        with self.open(key) as stream:
             return stream.read()
 
+    def chunks(self, key: str) -> Iterator[bytes]:
+        """Yield the bytes of a file of any size."""
+        with self.open(key) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                yield chunk
+
     def write(self, key: str, chunks: Iterable[bytes]) -> None:
-        """Store a file so that readers see all of it or none, also if the task is lost."""
+        """Store a file so that readers see all of it or none, also if the task is lost.
+
+        Chunks that are still being produced are streamed to a temporary name, never held whole.
+        """
         target = self._path(key)
-        if self._system.type_name in _ATOMIC_UPLOADS:
-            self._upload(target, [b"".join(chunks)])
+        is_bucket = self._system.type_name in _ATOMIC_UPLOADS
+        if is_bucket and isinstance(chunks, list):
+            self._upload(target, chunks)
             return
         incoming = self._path(f"{INCOMING_FOLDER}/{uuid.uuid4().hex}")
-        for folder in set(map(posixpath.dirname, (incoming, target))) - self._known_folders:
+        folders = set() if is_bucket else set(map(posixpath.dirname, (incoming, target)))
+        for folder in folders - self._known_folders:
             self._system.create_dir(folder)
             self._known_folders.add(folder)
         try:
