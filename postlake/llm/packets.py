@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from postlake.llm.arrays import bounds_of, groups
 from postlake.llm.batches import to_table
-from postlake.schemas import BINARY, LONG, record
-from postlake.session import shuffle_partitions
+from postlake.schemas import BINARY, INT, LONG, record
 
-PACKET = record(bucket=LONG, n_records=LONG, payload=BINARY)
+PACKET = record(bucket=INT, n_records=LONG, payload=BINARY)
 
 # The most packets into which a task splits a slice of records.
 FAN_OUT = 4096
@@ -50,13 +49,12 @@ class Route:
         while span > 1:
             packets = self._split(packets, span)
             span //= self.fan_out
-        empty = packets.sparkSession.range(0, self.n_buckets, 1, 1).select(
-            F.col("id").alias("bucket"), F.lit(0).alias("n_records"), F.lit(b"").alias("payload")
+        empty = packets.sparkSession.range(0, self.n_buckets, 1, 1).selectExpr(
+            "int(id) AS bucket", "0L AS n_records", "X'' AS payload"
         )
-        # Packets are dense, so Spark would give a task far too many of them for their bytes.
-        n_tasks = max(shuffle_partitions(packets.sparkSession), min(self.n_buckets, self.fan_out))
+        # Packets are dense, and hashing would give some tasks several buckets. Each gets just one.
         together = packets.select(*PACKET.names).unionByName(empty)
-        return together.repartition(min(n_tasks, 2 * self.n_buckets), "bucket").groupBy("bucket")
+        return together.repartitionById(self.n_buckets, "bucket").groupBy("bucket")
 
     def unpack(self, packets: pa.Table) -> np.ndarray:
         """Return the records of one bucket, in no particular order."""
