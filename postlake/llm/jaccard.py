@@ -6,8 +6,8 @@ shingles. A candidate must pass that test under several orders before its inters
 
 The first order, rarest first, also decides where sets meet. The *hub* of a shingle is the most
 typical set that has it in its prefix, and sets that link have a hub in common. The sets around a
-hub are cut into blocks, and a task compares at most two blocks at a time. Joins on a hot hub or
-shingle are left in the form that Spark's adaptive execution splits.
+hub are cut into blocks, and a task compares at most two blocks at a time. Joins on a hot hub,
+shingle or group are salted.
 
 Shingles and sets are compared by 64-bit hashes; apart from that, nothing is approximate.
 """
@@ -23,7 +23,7 @@ from postlake.llm.jaccard_sets import JoinSettings, index_sets
 from postlake.llm.jaccard_tiles import Tile
 from postlake.llm.rows import columns_except, document_key, join_notes, unused_name
 from postlake.operators.graphs import connected_components
-from postlake.operators.joins import Lookup, never_broadcast
+from postlake.operators.joins import Lookup, lookup_join, never_broadcast
 from postlake.schemas import LONG, record
 from postlake.workspace import materialize, materialize_measured
 
@@ -57,7 +57,7 @@ def _with_hubs(sets: DataFrame, percent: int) -> DataFrame:
         .where("n_sets > 1 AND smallest <= widest_reach")
     )
     hubs = (
-        postings.join(never_broadcast(lists), "shingle")
+        lookup_join(postings, lists, ["shingle"])
         .where("smallest <= reach AND n_shingles <= widest_reach")
         .groupBy("set_id")
         .agg(F.collect_set("hub").alias("hubs"))
@@ -96,7 +96,7 @@ def _tiles_around_best_hubs(sets: DataFrame, block_shingles: int) -> DataFrame:
         .otherwise(F.array(own))
     )
     members = sets.withColumn("hub", F.explode(F.array_distinct(F.array(best, "priority"))))
-    placed = never_broadcast(members).join(blocks, "hub").withColumn("block", F.explode(visited))
+    placed = lookup_join(members, blocks, ["hub"]).withColumn("block", F.explode(visited))
     return _as_tiles(placed.withColumn("label", F.col("set_id")), "block")
 
 
@@ -105,7 +105,7 @@ def _tiles_across_labels(sets: DataFrame, block_shingles: int) -> DataFrame:
 
     The blocks of a hub's heaviest label never meet each other, only the blocks of the rest.
     """
-    members = sets.withColumn("hub", F.explode("hubs"))
+    members = sets.withColumn("hub", F.explode("hubs")).drop("hubs")
     hubs = (
         members.groupBy("hub", "label")
         .agg(_weight().alias("weight"))
@@ -121,8 +121,7 @@ def _tiles_across_labels(sets: DataFrame, block_shingles: int) -> DataFrame:
     block = F.when(is_main, n_rest + _block("n_main")).otherwise(_block("n_rest"))
     n_partners = F.when(is_main, n_rest).otherwise(n_rest + F.col("n_main"))
     placed = (
-        never_broadcast(members)
-        .join(hubs, "hub")
+        lookup_join(members, hubs, ["hub"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .where("block != partner")
@@ -130,7 +129,7 @@ def _tiles_across_labels(sets: DataFrame, block_shingles: int) -> DataFrame:
     return _as_tiles(placed, F.least("block", "partner"), F.greatest("block", "partner"))
 
 
-def _merged_labels(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
+def _merged_labels(tiles: DataFrame, settings: JoinSettings) -> Lookup:
     """Return each ``label`` that a link within some tile touches, and its ``merged`` label."""
 
     def merge(rows: pa.Table) -> pa.Table:
@@ -138,14 +137,14 @@ def _merged_labels(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
         return to_table(_EDGE, list(merged), list(merged.values()))
 
     edges = tiles.groupBy("tile").applyInArrow(merge, _EDGE)
-    return connected_components(edges).toDF("label", "merged")
+    return Lookup(connected_components(edges).toDF("label", "merged"), ["label"])
 
 
-def _relabelled(rows: DataFrame, *steps: DataFrame) -> DataFrame:
+def _relabelled(rows: DataFrame, *steps: Lookup) -> DataFrame:
     """Label rows by their ``set_id`` and take the labels through some steps of merging."""
 
-    def apply(labelled: DataFrame, step: DataFrame) -> DataFrame:
-        joined = labelled.join(step, "label", "left")
+    def apply(labelled: DataFrame, step: Lookup) -> DataFrame:
+        joined = step.join(labelled, "left")
         return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
     return reduce(apply, steps, rows.withColumn("label", F.col("set_id")))
@@ -165,7 +164,7 @@ def _components(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     labelled = materialize(_relabelled(documents.where(has_words), first, second))
     groups = labelled.groupBy("label").agg(F.min(doc_id).alias("first_id"), F.count("*").alias("n"))
     return (
-        labelled.join(groups.where("n > 1"), "label", "left")
+        lookup_join(labelled, groups.where("n > 1"), ["label"], "left")
         .unionByName(documents.where(~has_words), allowMissingColumns=True)
         .select("document", "n_shingles", F.coalesce("first_id", doc_id).alias("component_id"))
     )
@@ -209,7 +208,7 @@ def jaccard_links(
         .join(classes.toDF("a", "id_a"), "a")
         .join(classes.toDF("b", "id_b"), "b")
     )
-    members = documents.join(classes.toDF("set_id", "class_id"), "set_id")
+    members = lookup_join(documents, classes.toDF("set_id", "class_id"), ["set_id"])
     return members.select("document.doc_id", "class_id"), links.select(
         F.least("id_a", "id_b").alias("class_a"),
         F.greatest("id_a", "id_b").alias("class_b"),
