@@ -28,12 +28,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a folder."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.isDirectory(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names directly inside a folder, or none if it is missing."""
     system, hadoop_path = _resolve(spark, folder)
     if not system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
+    # One joined string crosses to Python, instead of two calls for each name.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(hadoop_path))
+    joined = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def find_name(spark: SparkSession, folder: str, prefix: str) -> str | None:

@@ -11,7 +11,8 @@ from postlake.operators.ranking import latest_per_key
 from postlake.plans.post_files import QUARANTINED_LINE
 from postlake.schemas import LONG, POST, POST_COLUMNS, POST_KEY, STRING, extended
 from postlake.sinks.post_files import write_delimited
-from postlake.sinks.versioned import MergedTable, VersionedTable
+from postlake.sinks.tables import append_table, read_table
+from postlake.sinks.versioned import MergedTable, replace_table
 from postlake.sources.datasets import load
 from postlake.sources.post_files import read_delimited
 from postlake.workspace import materialize, new_folder, scratch_scope
@@ -22,11 +23,8 @@ MERGED_POST = extended(POST, merge_action=STRING)
 
 def run_compaction(posts: DataFrame, output: str, keyless_output: str) -> DataFrame:
     """Write one row per post to ``output`` and return it. Rows without a key go to a side table."""
-    spark = posts.sparkSession
-    VersionedTable(spark, keyless_output, POST).replace(posts.where(~has_key()))
-    table = VersionedTable(spark, output, COMPACTED_POST)
-    table.replace(merge_copies(posts))
-    return table.read()
+    replace_table(posts.where(~has_key()).select(*POST_COLUMNS), keyless_output)
+    return replace_table(merge_copies(posts).select(*COMPACTED_POST.names), output)
 
 
 def _upsert_by_join(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def run_merge(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     spark = lines.sparkSession
     state = F.col("line_state")
     flaw = F.when(state == MALFORMED, MALFORMED).when(~has_key(), "no_key")
-    table = VersionedTable(spark, target, MERGED_POST)
+    stored = read_table(spark, target, POST)
     with scratch_scope():
         parsed = materialize(
             parse_lines(lines)
@@ -75,8 +73,7 @@ def run_merge(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
         set_aside.merge(parsed.where(~has_key()))
         usable = parsed.where(has_key() & is_routed()).drop("outcome", "raw_line")
         changes = latest_per_key(usable, POST_KEY, ["file_name", "line_no"])
-        table.replace(upsert_posts(table.read(), changes))
-    return table.read()
+        return replace_table(upsert_posts(stored, changes), target)
 
 
 def compact_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +86,7 @@ def merge_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the compacted posts table, merge the waiting post files into it and return it."""
     folder = new_folder(spark, "merge")
     target = f"{folder}/posts"
-    VersionedTable(spark, target, POST).replace(merge_copies(load(spark, data_dir, "posts")))
+    append_table(merge_copies(load(spark, data_dir, "posts")).select(*POST_COLUMNS), target)
     return run_merge(load(spark, data_dir, "post_lines"), target, f"{folder}/quarantine")
 
 

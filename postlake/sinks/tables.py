@@ -1,18 +1,22 @@
-"""Append-only Parquet tables. A table is a catalog name, or a folder if its name has a ``/``."""
+"""Reading and appending to tables: catalog names, or Parquet folders if the name has a ``/``."""
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from postlake import filesystem
+from postlake.objectstore import REMOTE_THREADS
+from postlake.sinks.layout import current_folder, table_root
 from postlake.workspace import write_once
 
 _APPENDS_FOLDER = "_appends"
 
 
-def _is_folder(table: str) -> bool:
+def is_folder_table(table: str) -> bool:
+    """Tell whether a table is named by its folder rather than in the catalog."""
     return "/" in table
 
 
@@ -40,7 +44,7 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
 
     A session without a metastore forgets its tables, so a folder that one left is taken up again.
     """
-    if _is_folder(table):
+    if is_folder_table(table):
         filesystem.make_folder(spark, table)
     elif not spark.catalog.tableExists(table):
         database, _, name = table.rpartition(".")
@@ -54,9 +58,9 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Read the rows that a table holds now."""
-    if _is_folder(table):
-        return spark.read.schema(schema).parquet(table)
+    """Read the rows that a table holds now, whichever job wrote it; raise if that is impossible."""
+    if is_folder_table(table):
+        return spark.read.schema(schema).parquet(current_folder(spark, table))
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*schema.fieldNames())
 
@@ -68,18 +72,18 @@ def append_table(rows: DataFrame, table: str, token: str | None = None) -> None:
     completes what an interrupted one began.
     """
     spark = rows.sparkSession
-    if _is_folder(table):
-        append_files(rows, table, "parquet", token)
+    if is_folder_table(table):
+        append_files(rows, current_folder(spark, table), "parquet", token)
         return
     create_table(spark, table, rows.schema)
     if token is None:
         rows.select(*spark.table(table).columns).write.insertInto(table)
     else:
-        append_files(rows, _parquet_folder(spark, table, rows.schema), "parquet", token)
+        append_files(rows, parquet_folder(spark, table, rows.schema), "parquet", token)
         spark.catalog.refreshTable(table)
 
 
-def _parquet_folder(spark: SparkSession, table: str, schema: T.StructType) -> str:
+def parquet_folder(spark: SparkSession, table: str, schema: T.StructType) -> str:
     """Return the folder of a catalog table to which Parquet files with this schema may be added."""
     description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": table})
     details = {row.col_name: row.data_type for row in description.collect()}
@@ -104,7 +108,11 @@ def append_files(
         writer.mode("append").save(folder)
         return
     check_token(token)
-    written = write_once(spark, f"{folder}/{_APPENDS_FOLDER}/{token}", writer.save)
-    for name in filesystem.list_names(spark, written):
-        if name.startswith("part-"):
-            filesystem.move(spark, f"{written}/{name}", f"{folder}/{name}")
+    written = write_once(spark, f"{table_root(folder)}/{_APPENDS_FOLDER}/{token}", writer.save)
+
+    def move(name: str) -> None:
+        filesystem.move(spark, f"{written}/{name}", f"{folder}/{name}")
+
+    parts = [name for name in filesystem.list_names(spark, written) if name.startswith("part-")]
+    with ThreadPoolExecutor(REMOTE_THREADS) as pool:
+        list(pool.map(move, parts))

@@ -1,19 +1,17 @@
 """Tables that are replaced or merged into, so that a stopped job leaves the old or the new rows.
 
-Every write goes to a new numbered Parquet folder, which counts only once its marker exists. One
-job at a time may write to a table.
+One job at a time may write to a table.
 """
 
-import re
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from postlake import filesystem
 from postlake.filesystem import OwnFolder
-from postlake.sinks.tables import check_token, empty_table
+from postlake.sinks import layout, tables
+from postlake.sinks.layout import CHANGES, FULL, MARKER_PREFIX, NO_TOKEN, Version
 from postlake.workspace import materialize_measured
 
 # A table up to this size is rewritten by every merge.
@@ -22,22 +20,9 @@ ALWAYS_REWRITE_ROWS = 1_000_000
 REWRITE_AT_SHARE = 0.25
 REWRITE_AT_CHANGE_SETS = 200
 
-NO_TOKEN = "none"
-
-_FULL, _CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)\.({_FULL}|{_CHANGES})\.(.+)-[0-9a-f]+")
-_MARKER_PREFIX = "_ROWS-"
 _OLD_TOKENS = "_applied"
 
 
-@dataclass(frozen=True)
-class _Version:
-    path: str
-    kind: str
-    token: str
-    n_rows: int
-
-
 class VersionedTable:
     """A table whose rows are replaced as a whole."""
 
@@ -50,11 +35,11 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Tell whether any write has completed."""
-        return next(self._newest_first(), None) is not None
+        return bool(self._live())
 
     def has_applied(self, token: str) -> bool:
         """Tell whether a write with this token has completed."""
-        if next(self._newest_first(token), None):
+        if next(layout.newest_first(self.spark, self.path, token), None):
             return True
         return filesystem.exists(self.spark, f"{self.path}/{_OLD_TOKENS}/{token}")
 
@@ -64,41 +49,24 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, token: str = NO_TOKEN) -> None:
         """Make ``rows``, which may derive from this table, its new content."""
-        self._write(rows, _FULL, token)
-
-    def _folders(self) -> list[re.Match]:
-        names = filesystem.list_names(self.spark, self.path)
-        return [match for match in map(_FOLDER_NAME.fullmatch, names) if match]
-
-    def _newest_first(self, token: str | None = None) -> Iterator[_Version]:
-        for folder in reversed(self._folders()):
-            if token not in (None, folder[3]):
-                continue
-            path = f"{self.path}/{folder[0]}"
-            if marker := filesystem.find_name(self.spark, path, _MARKER_PREFIX):
-                yield _Version(path, folder[2], folder[3], int(marker.removeprefix(_MARKER_PREFIX)))
-
-    def _live(self) -> list[_Version]:
-        """Return the last full version and the changes after it, oldest first."""
-        live = []
-        for version in self._newest_first():
-            live.insert(0, version)
-            if version.kind == _FULL:
-                break
-        return live
-
-    def _read(self, versions: list[_Version]) -> DataFrame:
+        self._write(rows, FULL, token)
+
+    def _live(self) -> list[Version]:
+        return layout.live_versions(self.spark, self.path)
+
+    def _read(self, versions: list[Version]) -> DataFrame:
         if not versions:
-            return empty_table(self.spark, self.schema)
+            return tables.empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, token: str) -> None:
-        check_token(token)
-        number = max((int(folder[1]) for folder in self._folders()), default=0) + 1
+        tables.check_token(token)
+        earlier = map(layout.VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+        number = max((int(match[1]) for match in earlier if match), default=0) + 1
         folder = OwnFolder(self.spark, self.path, f"{number:010d}.{kind}.{token}")
         _, size = materialize_measured(rows.select(*self.schema.fieldNames()), folder.path)
-        filesystem.make_marker(self.spark, f"{folder.path}/{_MARKER_PREFIX}{size['n_rows']}")
-        if kind == _FULL:
+        filesystem.make_marker(self.spark, f"{folder.path}/{MARKER_PREFIX}{size['n_rows']}")
+        if kind == FULL:
             self._remove_outdated()
         self._own_live.append((folder, token))
 
@@ -142,16 +110,40 @@ class MergedTable(VersionedTable):
         changes = changes.select(*self.schema.fieldNames())
         live = self._live()
         if not live:
-            self._write(self._combine(changes), _FULL, token)
+            self._write(self._combine(changes), FULL, token)
         elif self._is_worth_rewriting(live):
-            self._write(self._combine(self._read(live).unionByName(changes)), _FULL, token)
+            self._write(self._combine(self._read(live).unionByName(changes)), FULL, token)
         else:
-            self._write(self._combine(changes), _CHANGES, token)
+            self._write(self._combine(changes), CHANGES, token)
 
-    def _is_worth_rewriting(self, live: list[_Version]) -> bool:
+    def compact(self) -> None:
+        """Merge in the stored changes, after which any job can read the table."""
+        if len(self._live()) > 1:
+            self.replace(self.read())
+
+    def _is_worth_rewriting(self, live: list[Version]) -> bool:
         full, *change_sets = live
         return (
             full.n_rows <= self._always_rewrite_rows
             or sum(version.n_rows for version in change_sets) >= REWRITE_AT_SHARE * full.n_rows
             or len(change_sets) >= REWRITE_AT_CHANGE_SETS
         )
+
+
+def replace_table(rows: DataFrame, table: str) -> DataFrame:
+    """Make ``rows``, which may derive from it, the content of any table; return them as stored.
+
+    A catalog table keeps its columns and is pointed at the new files, so ``spark.table`` sees them.
+    """
+    spark, in_catalog = rows.sparkSession, not tables.is_folder_table(table)
+    root = table
+    if in_catalog:
+        tables.create_table(spark, table, rows.schema)
+        shape = rows.select(*spark.table(table).columns).schema
+        root = layout.table_root(tables.parquet_folder(spark, table, shape))
+    versions = VersionedTable(spark, root, rows.schema)
+    versions.replace(rows)
+    if in_catalog:
+        statement = "ALTER TABLE IDENTIFIER({table}) SET LOCATION {location}"
+        spark.sql(statement, table=table, location=layout.current_folder(spark, root))
+    return versions.read()

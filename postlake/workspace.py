@@ -47,6 +47,11 @@ def _scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """Return an unused path for intermediate files, which a surrounding scope removes."""
+    return _scratch_folder(spark).path
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the intermediate results made inside the block when it ends.
@@ -66,7 +71,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once, store them at a new ``path`` or in scratch space, and read them back."""
     spark = rows.sparkSession
-    path = path or _scratch_folder(spark).path
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

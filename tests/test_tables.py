@@ -10,7 +10,7 @@ from postlake import filesystem, workspace
 from postlake.schemas import DATE, LONG, record
 from postlake.sinks.daily import DailyTable
 from postlake.sinks.tables import append_table, new_database, read_table
-from postlake.sinks.versioned import MergedTable, VersionedTable
+from postlake.sinks.versioned import MergedTable, VersionedTable, replace_table
 from tests.comparing import assert_rows
 
 NUMBER = record(id=LONG)
@@ -100,6 +100,31 @@ def test_large_table_collects_small_changes_before_it_is_rewritten(spark, tmp_pa
     assert kinds == ["full", "changes", "changes", "full"]
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_appends_and_replacements_see_each_other(spark, tmp_path, in_catalog):
+    folder = f"{tmp_path}/it's 100% odd"
+    table = f"{new_database(spark, folder)}.numbers" if in_catalog else folder
+    append_table(spark.range(1), table, "first")
+    for step in (10, 100):
+        replace_table(read_table(spark, table, NUMBER).selectExpr(f"id + {step} AS id"), table)
+        append_table(spark.range(1), table, "first")
+        append_table(spark.range(1, 2), table)
+    assert_rows(read_table(spark, table, NUMBER), [(110,), (101,), (1,)])
+
+
+def test_a_table_that_cannot_be_read_is_never_empty(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/unknown/some folder")
+    merged = MergedTable(spark, f"{tmp_path}/merged", NUMBER, lambda rows: rows.distinct(), 0)
+    for _ in range(2):
+        merged.merge(spark.range(2))
+    errors = {"unknown": "no table", "merged": "unmerged changes", "missing": "PATH_NOT_FOUND"}
+    for name, error in errors.items():
+        with pytest.raises(Exception, match=error):
+            read_table(spark, f"{tmp_path}/{name}", NUMBER)
+    merged.compact()
+    assert_rows(read_table(spark, merged.path, NUMBER), [(0,), (1,)])
+
+
 def test_daily_table_replaces_and_empties_single_days(spark, tmp_path):
     schema = record(day=DATE, id=LONG)
     table = DailyTable(spark, str(tmp_path), schema, "day")
