@@ -17,8 +17,10 @@ TRAINING_NAME_LENGTH = 200
 
 # Characters that cannot stand in one segment of a Spark path. The escape character comes first.
 _UNSAFE_IN_SEGMENT = "%/\\:\0\r\n"
-# File systems allow 255 bytes per name; this leaves room for a suffix.
-_MAX_SEGMENT_BYTES = 235
+# Characters that Spark turns into three when it names the folder of a partition.
+_ESCAPED_IN_PARTITION = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+# File systems allow 255 bytes per name; this leaves room for a suffix or for ``community=``.
+_MAX_SEGMENT_BYTES = 245
 
 
 def community_name(subreddit: Column) -> Column:
@@ -83,7 +85,7 @@ def parent_folder(file_path: Column) -> Column:
 def escape_segment(name: Column) -> Column:
     """Percent-escape text from the data, so that as a file name it stays inside its folder.
 
-    Text too long for a file name is replaced by its SHA-256, which cannot be undone.
+    Text too long for a file name is replaced by its SHA-256. An archive's index restores such ids.
     """
     escaped = name
     for character in _UNSAFE_IN_SEGMENT:
@@ -107,7 +109,8 @@ def visible_path(path: Column) -> Column:
 
 def partition_value(name: Column) -> Column:
     """Replace text by its SHA-256 if Spark's own escaping could not make a folder name of it."""
-    is_unfit = (3 * F.octet_length(name) > _MAX_SEGMENT_BYTES) | name.contains("\0")
+    n_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_PARTITION))
+    is_unfit = (n_bytes > _MAX_SEGMENT_BYTES) | name.contains("\0")
     return F.when(is_unfit, F.sha2(name, 256)).otherwise(name)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.names import community_name
+from postlake.functions.names import COMMUNITY_PREFIX, community_name
 from postlake.functions.posts import (
     epoch_seconds,
     is_image_url,
@@ -17,7 +17,7 @@ from postlake.functions.posts import (
     preview_url,
 )
 from postlake.operators.columns import one_row
-from postlake.operators.joins import lookup_join
+from postlake.operators.joins import Lookup, lookup_join
 from postlake.operators.ranking import latest_per_key, top_per_group
 from postlake.schemas import LINK, MEDIA, QUESTION, SELF
 from postlake.session import built_once
@@ -25,6 +25,11 @@ from postlake.session import built_once
 # Submissions per community that a harvest takes unless told otherwise.
 DEFAULT_LIMIT = 200
 
+# A longer list of communities is joined instead of being pushed into the scan.
+MAX_PUSHED_COMMUNITIES = 10_000
+
+_STANDING = ("fetched_at", "subreddit", "ups")
+
 NO_TYPE = "none"
 PINNED = "pinned"
 
@@ -146,23 +151,54 @@ def current_posts(submissions: DataFrame) -> DataFrame:
     return project_posts(drop_unusable(latest_sightings(classify(submissions).drop("rule_no"))))
 
 
-def _latest_in(classified: DataFrame, communities: Communities | None) -> DataFrame:
-    """Keep the latest sighting of each submission if that sighting lies in a chosen community."""
-    if communities is None:
-        return latest_sightings(classified)
-    chosen = community_table(classified.sparkSession, communities).withColumn("chosen", F.lit(True))
-    marked = lookup_join(with_community(classified), chosen, ["community"], "left")
-    # A sighting elsewhere can still supersede one here, but it needs no text for that.
-    texts = {name: F.when(F.col("chosen"), F.col(name)) for name in ("author", "title", "content")}
-    latest = latest_sightings(marked.withColumns(texts).drop("community"))
-    return latest.where("chosen").drop("chosen")
+def in_communities(submissions: DataFrame, communities: Communities) -> DataFrame:
+    """Keep the sightings in some communities: if those are few, by a filter in the scan."""
+    subreddit = F.col("subreddit_name_prefixed")
+    chosen = community_table(submissions.sparkSession, communities).dropna()
+    names = [row.community for row in chosen.limit(MAX_PUSHED_COMMUNITIES + 1).collect()]
+    if len(names) > MAX_PUSHED_COMMUNITIES:
+        named = submissions.withColumn("community", community_name(subreddit))
+        return lookup_join(named, chosen, ["community"], "semi").drop("community")
+    unprefixed = [name for name in names if not name.startswith(COMMUNITY_PREFIX)]
+    return submissions.where(subreddit.isin([COMMUNITY_PREFIX + n for n in names] + unprefixed))
+
+
+def _not_superseded(latest: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Drop the sightings that a later one anywhere replaces, reading two columns of all."""
+    candidates = Lookup(latest, ["permalink"])
+    moments = candidates.join(submissions.select("permalink", "fetched_at"), "semi")
+    last_seen = moments.groupBy("permalink").agg(F.max("fetched_at").alias("last_seen"))
+    is_last = F.col("fetched_at").eqNullSafe(F.col("last_seen"))
+    return candidates.rows.join(last_seen, "permalink").where(is_last).drop("last_seen")
+
+
+def latest_standings(classified: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Return just the columns that rank each submission, from its latest sighting."""
+    return latest_sightings(classified.select(*per, "permalink", *_STANDING), per)
+
+
+def fill_top_lists(
+    standings: DataFrame, classified: DataFrame, limit: int, per: Sequence[str] = ()
+) -> DataFrame:
+    """Rank standings and fetch the winners' other columns, so that no other text is shuffled."""
+    standing = F.struct(*_STANDING)
+    winners = top_per_community(standings, limit, per).select(
+        "permalink", standing.alias("standing"), "community", "list_rank"
+    )
+    found = lookup_join(classified, winners, ["permalink"]).where(standing == F.col("standing"))
+    return latest_sightings(found.drop("standing"), per)
 
 
 def top_submissions(
     submissions: DataFrame, limit: int = DEFAULT_LIMIT, communities: Communities | None = None
 ) -> DataFrame:
     """Return the top list of some or all communities, classified, with nothing dropped yet."""
-    return top_per_community(_latest_in(classify(submissions).drop("rule_no"), communities), limit)
+    chosen = submissions if communities is None else in_communities(submissions, communities)
+    classified = classify(chosen).drop("rule_no")
+    standings = latest_standings(classified)
+    if communities is not None:
+        standings = _not_superseded(standings, submissions)
+    return fill_top_lists(standings, classified, limit)
 
 
 def top_posts(

@@ -56,7 +56,8 @@ def run_harvest(
             listed = posts.select("community").distinct() if communities is None else communities
             write_json_arrays(posts, ops.community_table(spark, listed), output)
         else:
-            append_community_json_lines(posts, output)
+            # A top list bounds each community, so one task may write its file.
+            append_community_json_lines(posts.repartition("community"), output)
         if publish:
             publish_posts(posts, topic)
         if delimited_output:
@@ -79,7 +80,8 @@ def run_daily_harvests(
 ) -> None:
     """Harvest each UTC crawl day in a range from that day's sightings alone, all in one pass.
 
-    The days that have sightings are replaced in the table at ``output``. Other days stay.
+    Every day of the range is replaced in the table at ``output``, also one that now has no
+    sightings. An open range ends with the first or last sighting. Other days stay.
     """
     sightings = read_submissions(spark, source)
     fetched_at = F.col("fetched_at")
@@ -89,11 +91,17 @@ def run_daily_harvests(
         end = datetime.combine(last_day + timedelta(days=1), time(), UTC)
         sightings = sightings.where(fetched_at < end)
     dated = ops.classify(sightings).withColumn("run_date", utc_date(to_epoch_seconds(fetched_at)))
-    days = [row.run_date for row in dated.select("run_date").distinct().collect()]
-    latest = ops.latest_sightings(dated.drop("rule_no"), per=["run_date"])
-    listed = ops.top_per_community(latest, limit, per=["run_date"])
+    dated = dated.drop("rule_no")
+    table = daily_lists(spark, output)
+    stored_days = table.days()
+    if stored_days and not (first_day and last_day):
+        first_seen, last_seen = dated.agg(F.min("run_date"), F.max("run_date")).first()
+        bounds = [day for day in (first_day, first_seen, last_seen, last_day) if day]
+        first_day, last_day = min(bounds, default=date.max), max(bounds, default=date.min)
+    standings = ops.latest_standings(dated, ["run_date"])
+    listed = ops.fill_top_lists(standings, dated, limit, ["run_date"])
     posts = ops.project_posts(ops.drop_unusable(listed), "run_date", "list_rank")
-    daily_lists(spark, output).replace_days(posts, days)
+    table.replace_days(posts, (day for day in stored_days if first_day <= day <= last_day))
 
 
 def run_incremental_harvest(

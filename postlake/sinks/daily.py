@@ -31,6 +31,12 @@ class DailyTable:
             filesystem.make_folder(self.spark, f"{folder}/{self.day_column}={day.isoformat()}")
         filesystem.make_marker(self.spark, f"{folder}/{_MARKER}")
 
+    def days(self) -> set[date]:
+        """Return the days that any write has touched."""
+        folders = (f"{self.path}/{write}" for write in self._writes())
+        names = (name for folder in folders for name in filesystem.list_names(self.spark, folder))
+        return {date.fromisoformat(name.partition("=")[2]) for name in names if "=" in name}
+
     def read(self) -> DataFrame:
         """Return the current rows. Filters on the day prune partitions."""
         rows = empty_table(self.spark, self.schema)

@@ -1,45 +1,59 @@
 """Crawl dumps: one record for each time the crawler saw a submission."""
 
-from collections.abc import Collection
+import logging
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from postlake.functions.names import COMMUNITY_PREFIX
-from postlake.schemas import SUBMISSION
+from postlake.schemas import STRING, SUBMISSION, extended
 from postlake.sources.file_streams import file_stream
+from postlake.workspace import materialize_measured, new_folder
+
+log = logging.getLogger(__name__)
 
 DUMP_FORMATS = ("parquet", "json")
 
+# Without these fields a record is no sighting of anything. A broken JSON line reads as nulls.
+_IS_SIGHTING = "permalink IS NOT NULL AND subreddit_name_prefixed IS NOT NULL"
+
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, dump_format: str) -> DataFrame:
     if dump_format not in DUMP_FORMATS:
         raise ValueError(f"dump format must be one of {DUMP_FORMATS}, not {dump_format!r}")
-    dumps = reader.schema(SUBMISSION).format(dump_format).load(path)
-    # A broken JSON line reads as nulls, and without these fields it is no sighting of anything.
-    return dumps.select(*SUBMISSION.fieldNames()).where(
-        "permalink IS NOT NULL AND subreddit_name_prefixed IS NOT NULL"
-    )
+    reader = reader.schema(extended(SUBMISSION, raw_line=STRING)).format(dump_format)
+    return reader.load(path, columnNameOfCorruptRecord="raw_line")
+
+
+def _parsed_once(dumps: DataFrame) -> DataFrame:
+    """Store JSON dumps as Parquet, so that jobs can read single columns; report broken lines."""
+    is_broken = ~F.expr(_IS_SIGHTING)
+    located = dumps.withColumn("file_name", F.col("_metadata.file_path"))
+    parsed, counts = materialize_measured(located, n_broken=F.count_if(is_broken))
+    if counts["n_broken"]:
+        report = new_folder(dumps.sparkSession, "broken-dump-lines")
+        line = F.coalesce("raw_line", F.to_json(F.struct(*SUBMISSION.names))).alias("raw_line")
+        parsed.where(is_broken).select("file_name", line).write.parquet(report)
+        log.warning("skipped %d broken dump lines; see %s", counts["n_broken"], report)
+    return parsed
 
 
 def read_submissions(
-    spark: SparkSession,
-    source: str | DataFrame,
-    dump_format: str = "parquet",
-    communities: Collection[str] | None = None,
+    spark: SparkSession, source: str | DataFrame, dump_format: str = "parquet"
 ) -> DataFrame:
     """Read the Parquet or JSON-lines dumps at a path, or take a DataFrame of sightings.
 
-    ``communities`` is pushed into the scan. Unlike a harvest's own choice of communities, it also
-    hides a submission's later sightings elsewhere.
+    JSON lines that are no sighting are counted in the log and kept in the shared folder.
     """
-    sightings = source if isinstance(source, DataFrame) else _load(spark.read, source, dump_format)
-    if communities is None:
-        return sightings
-    prefixed = [COMMUNITY_PREFIX + name for name in communities]
-    return sightings.where(sightings.subreddit_name_prefixed.isin(prefixed))
+    if isinstance(source, DataFrame):
+        return source
+    dumps = _load(spark.read, source, dump_format)
+    dumps = _parsed_once(dumps) if dump_format == "json" else dumps
+    return dumps.where(_IS_SIGHTING).select(*SUBMISSION.names)
 
 
 def stream_submissions(spark: SparkSession, folder: str, dump_format: str = "parquet") -> DataFrame:
-    """Read the dumps that land in a folder as a stream."""
-    return _load(file_stream(spark), folder, dump_format)
+    """Stream the dumps that land in a folder. The progress reports count ``broken_dump_lines``."""
+    n_broken = F.count_if(~F.expr(_IS_SIGHTING)).alias("n")
+    dumps = _load(file_stream(spark), folder, dump_format).observe("broken_dump_lines", n_broken)
+    return dumps.where(_IS_SIGHTING).select(*SUBMISSION.names)

@@ -142,6 +142,28 @@ def test_daily_rerun_replaces_only_its_days(spark, tmp_path):
     assert_rows(lists, [(date(2024, 7, 1), 1), (day, 2), (date(2024, 7, 3), 1)])
 
 
+def test_requested_day_without_sightings_becomes_empty(spark, tmp_path):
+    day = date(2024, 7, 2)
+    two_days = _sightings(spark, {}, {"fetched_at": at(86400)})
+    harvest.run_daily_harvests(spark, two_days, str(tmp_path))
+    rerun = _sightings(spark, {"ups": 1})
+    harvest.run_daily_harvests(spark, rerun, str(tmp_path), first_day=day, last_day=day)
+    lists = harvest.daily_lists(spark, str(tmp_path)).read().select("run_date", "upvotes")
+    assert_rows(lists, [(date(2024, 7, 1), 10)])
+
+
+def test_long_plain_community_keeps_its_folder_name(spark, tmp_path):
+    sightings = _sightings(spark, {"subreddit_name_prefixed": "r/" + "a" * 245})
+    harvest.run_harvest(spark, sightings, str(tmp_path))
+    assert (tmp_path / ("community=" + "a" * 245)).is_dir()
+
+
+def test_a_long_list_of_communities_is_joined(spark, monkeypatch):
+    monkeypatch.setattr("postlake.operators.submissions.MAX_PUSHED_COMMUNITIES", 1)
+    sightings = _sightings(spark, {}, {"subreddit_name_prefixed": "r/other"})
+    assert_rows(top_posts(sightings, communities=["pics", "aww"]).select("link"), [("/p/0",)])
+
+
 def test_incremental_rerun_adds_nothing(spark, tmp_path):
     table = str(tmp_path)
     append_table(frame(spark, "posts", [post()]), table)
@@ -152,9 +174,11 @@ def test_incremental_rerun_adds_nothing(spark, tmp_path):
     assert read_table(spark, table, POST).count() == 3
 
 
-def test_json_dumps_are_converted_despite_a_broken_line(spark, tmp_path):
+def test_json_dumps_are_converted_despite_a_broken_line(spark, tmp_path, caplog):
     line = json.dumps(submission(preview=TWO_PREVIEWS, fetched_at="2024-07-01T00:00:00Z"))
     # The second line is cut short on purpose.
     dumps = write_files(tmp_path / "dumps", {"1.json": f"{line}\n{line[:40]}\n"})
     run_conversion(spark, dumps, f"{tmp_path}/posts", "json")
     assert_rows(read_table(spark, f"{tmp_path}/posts", POST).select("content"), [("p1",)])
+    report = caplog.messages[-1].removeprefix("skipped 1 broken dump lines; see ")
+    assert_rows(spark.read.parquet(report).select("raw_line"), [(line[:40],)])

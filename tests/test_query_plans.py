@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from postlake.operators.joins import lookup_join
 from postlake.operators.parsing import valid_messages, well_formed_lines
 from postlake.operators.posts import has_image
-from postlake.operators.submissions import top_posts
 from postlake.plans import crawl, labelling, post_files, post_table
+from postlake.plans.harvest import run_harvest
+from postlake.plans.trainset import run_trainset
 from postlake.reports import communities, estimates, quality
-from postlake.sources.datasets import load
+from postlake.sources.datasets import load, load_fetcher
 from postlake.sources.fetchers import recorded_fetcher
-from postlake.sources.submissions import read_submissions
 from postlake.workspace import materialize
 
 
@@ -53,10 +53,28 @@ def test_query_stays_in_the_jvm_and_shuffles_no_more_than_needed(
     assert _count(plan, "Exchange") == n_shuffles
 
 
-def test_top_lists_are_cut_before_each_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(top_posts(load(spark, sample_dir, "submissions")))
-    assert "partial_max(" in plan
-    assert plan.count("200, Partial") == 2
+@pytest.fixture
+def plans_on_submissions(spark, monkeypatch, plan_of):
+    """Collect the plan of everything that a job writes from the submissions."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def record(rows):
+        if "submissions.parquet" in (plan := plan_of(rows)):
+            plans.append(plan)
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(record))
+    return plans
+
+
+def test_harvest_ranks_without_text(spark, sample_dir, tmp_path, plans_on_submissions):
+    run_harvest(spark, f"{sample_dir}/submissions.parquet", str(tmp_path))
+    ranking, writing = plans_on_submissions
+    assert _read_columns(ranking) == {"permalink", "fetched_at", "subreddit_name_prefixed", "ups"}
+    assert "partial_max(" in ranking
+    assert ranking.count("200, Partial") == 2
+    assert writing.index(") BroadcastHashJoin") < writing.index(") Exchange")
 
 
 def test_filters_do_not_repeat_parsing_or_inference(spark, sample_dir, plan_of):
@@ -78,9 +96,18 @@ def test_reports_read_only_their_columns(spark, sample_dir, plan_of):
     assert _read_columns(quantiles) == {"permalink", "fetched_at", "subreddit_name_prefixed", "ups"}
 
 
-def test_chosen_communities_reach_the_scan(spark, sample_dir, plan_of):
-    sightings = read_submissions(spark, f"{sample_dir}/submissions.parquet", communities=["a", "b"])
-    assert "In(subreddit_name_prefixed, [r/a,r/b])" in plan_of(sightings)
+def test_chosen_communities_reach_the_scans(spark, sample_dir, tmp_path, plans_on_submissions):
+    dumps, chosen = f"{sample_dir}/submissions.parquet", ["a", "b"]
+    output, *folders = (f"{tmp_path}/{number}" for number in range(4))
+    run_harvest(spark, dumps, output, communities=chosen)
+    run_trainset(spark, dumps, chosen, *folders, fetcher=load_fetcher(spark, sample_dir))
+    pushed = "In(subreddit_name_prefixed, [a,b,r/a,r/b])"
+    unfiltered = [plan for plan in plans_on_submissions if pushed not in plan]
+    assert len(plans_on_submissions) == 6
+    assert len(unfiltered) == 2
+    for plan in unfiltered:
+        [scan] = [step for step in plan.split("\n\n") if "submissions.parquet" in step]
+        assert _read_columns(scan) == {"permalink", "fetched_at", "subreddit_name_prefixed"}
 
 
 def test_large_rows_in_small_files_are_not_broadcast(spark, plan_of):
