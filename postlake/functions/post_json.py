@@ -33,6 +33,7 @@ from postlake.schemas import (
 
 _IN_STRING = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NUMBER_PARTS = r"(\d++)\.?(\d*+)[eE]?(.*)"
 
 # Counts in a plain post are below two billion, so they suit files and messages alike.
 _PLAIN_COUNT = rf'"(?:{"|".join(POST_NUMBERS)})": ?(?:-?1?\d{{1,9}}|null)'
@@ -113,10 +114,18 @@ def _integer(value: Column) -> Column:
     return _literal(value).try_cast("long")
 
 
+def _is_whole(number: Column) -> Column:
+    """Tell from its digits, which a double would round, whether a JSON number has no fraction."""
+    integer, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, n) for n in (1, 2, 3))
+    n_digits = F.length(F.rtrim(F.concat(integer, fraction), F.lit("0")))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return (n_digits == 0) | (n_digits <= F.length(integer) + shift)
+
+
 def _whole_int32(value: Column) -> Column:
     text = _scalar_text(value)
     number = F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
-    whole = F.when(number == F.rint(number), number.try_cast("int"))
+    whole = F.when(_is_whole(text), number.try_cast("int"))
     return F.coalesce(text.try_cast("int"), whole).cast("long")
 
 

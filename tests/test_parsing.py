@@ -31,6 +31,9 @@ ACCEPTED_MESSAGES = {
     '{"id":"::","end":true}': ("::", 0),
     '{"upvotes":"12"}': (None, 12),
     '{"upvotes":12.0}': (None, 12),
+    '{"upvotes":1200e-2}': (None, 12),
+    '{"upvotes":0.05E+2}': (None, 5),
+    '{"upvotes":0.0e-400}': (None, 0),
     '{"upvotes":"-1.2e1"}': (None, -12),
     '{"upvotes":-2147483648}': (None, -(2**31)),
     '{"id":7}': ("7", 0),
@@ -71,6 +74,9 @@ REJECTED_MESSAGES = {
         '{"upvotes":true}',
         '{"upvotes":[1]}',
         '{"upvotes":1e400}',
+        '{"upvotes":1e-400}',
+        '{"upvotes":12.0000000000000001}',
+        '{"upvotes":2147483647.0000001}',
         '{"date_iso":2147483648}',
         '{"upvotes":1.5,"id":[]}',
     ],
