@@ -52,30 +52,51 @@ def _pairs_by_expansion(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_on_crowded_images(crowded: DataFrame, known_pairs: DataFrame) -> DataFrame:
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumnsRenamed({"label": f"label_{name}", "n_crowded": f"n_{name}"})
+
+
+def _pairs_within_overlaps(scarce: DataFrame) -> DataFrame:
+    """Pair the labels of each image only within what it has in common with one other image.
+
+    The labels are on few images each, which bounds the overlaps. If those of an image would give
+    more pairs than all of its labels do, they count as one.
+    """
+    witnesses = scarce.select("label", F.xxhash64(*POST_KEY).alias("overlap"))
+    shared = scarce.join(witnesses, "label").where(F.col("overlap") != F.xxhash64(*POST_KEY))
+    shared = materialize(shared)
+    overlaps = shared.groupBy(*POST_KEY, "overlap").count()
+    costs = overlaps.groupBy(*POST_KEY).agg(F.sum(F.pow("count", 2)).alias("cost"))
+    costs = costs.join(scarce.groupBy(*POST_KEY).count(), list(POST_KEY))
+    overlap = F.when(F.col("cost") < F.pow("count", 2), F.col("overlap")).otherwise(0)
+    members = lookup_join(shared, costs, POST_KEY).withColumn("overlap", overlap)
+    keys = [*POST_KEY, "overlap"]
+    members = materialize(members.select(*keys, "label").distinct())
+    both = salted_join(_side(members, "a"), _side(members, "b"), keys, "inner", MAX_EXPANDED_LABELS)
+    return both.where("label_a < label_b")
+
+
+def _pairs_on_crowded_images(crowded: DataFrame, known_pairs: DataFrame, few: int) -> DataFrame:
     """Return a row per crowded image and pair on it, except pairs that no other image can have.
 
-    A label on just one crowded image can only repeat a pair that is known from ordinary images, so
-    those pairs are looked up. Only labels on several crowded images are paired with each other.
+    A label on a ``few`` crowded images repeats a pair only if ordinary images have it too, and
+    those pairs are looked up, or where two crowded images overlap. Only a label on more than that
+    is paired with all recurring labels of its images.
     """
-    spread = crowded.groupBy("label").agg((F.count("*") > 1).alias("recurs"))
+    spread = crowded.groupBy("label").agg(F.count("*").alias("n_crowded"))
     marked = materialize(lookup_join(crowded, spread, ["label"]))
-
-    def side(name: str) -> DataFrame:
-        return marked.withColumnsRenamed({"label": f"label_{name}", "recurs": f"{name}_recurs"})
-
-    a, b = side("a"), side("b")
-    on_image_of_a = lookup_join(known_pairs, a.where("NOT a_recurs"), ["label_a"])
-    on_image_of_b = lookup_join(known_pairs, b.where("NOT b_recurs"), ["label_b"])
-    recurring = salted_join(
-        a.where("a_recurs"), b.where("b_recurs"), POST_KEY, "inner", MAX_EXPANDED_LABELS
-    )
+    a, b = _side(marked, "a"), _side(marked, "b")
+    on_image_of_a = lookup_join(known_pairs, a.where(f"n_a <= {few}"), ["label_a"])
+    on_image_of_b = lookup_join(known_pairs, b.where("n_b = 1"), ["label_b"])
     found = (
         lookup_join(on_image_of_a, b, [*POST_KEY, "label_b"]),
-        lookup_join(on_image_of_b, a.where("a_recurs"), [*POST_KEY, "label_a"]),
-        recurring.where("label_a < label_b"),
+        lookup_join(on_image_of_b, a.where(f"n_a > {few}"), [*POST_KEY, "label_a"]),
+        _pairs_within_overlaps(marked.where(F.col("n_crowded").between(2, few)).drop("n_crowded")),
+        salted_join(a.where("n_a > 1"), b.where(f"n_b > {few}"), POST_KEY, "inner", few),
     )
-    return reduce(DataFrame.union, (pairs.select(*_PAIR) for pairs in found))
+    in_order = F.least(*_PAIR).alias("label_a"), F.greatest(*_PAIR).alias("label_b")
+    pairs = reduce(DataFrame.union, (some.select(*POST_KEY, *in_order) for some in found))
+    return pairs.where("label_a != label_b").distinct().select(*_PAIR)
 
 
 def label_pairs(tagged: DataFrame, max_expanded: int = MAX_EXPANDED_LABELS) -> DataFrame:
@@ -90,7 +111,8 @@ def label_pairs(tagged: DataFrame, max_expanded: int = MAX_EXPANDED_LABELS) -> D
     crowded = Lookup(sizes.where(F.col("n_labels") > max_expanded), POST_KEY)
     if crowded.n_rows:
         ordinary = materialize(_pairs_by_expansion(crowded.join(tagged, "anti")))
-        more = _pairs_on_crowded_images(crowded.join(tagged, "semi"), ordinary)
+        on_crowded = crowded.join(tagged, "semi")
+        more = _pairs_on_crowded_images(on_crowded, ordinary, max(max_expanded, 1))
         both = ordinary.union(more.withColumn("n_both", F.lit(1)))
         pairs = both.groupBy(*_PAIR).agg(F.sum("n_both").alias("n_both"))
     else:

@@ -108,3 +108,10 @@ def test_image_with_a_billion_pairs_is_not_expanded(spark):
     in_twos = labels.withColumn("id", F.expr("string(n div 2)"))
     pairs = label_pairs(in_twos.union(labels.withColumn("id", F.lit("all"))))
     assert_rows(pairs.groupBy("n_both", "n_a", "n_b").count(), [(2, 2, 2, 25_000)])
+
+
+def test_huge_image_whose_labels_recur_on_different_crowded_images_is_not_expanded(spark):
+    labels = spark.range(50_000).selectExpr("'r/a' AS subreddit", "string(id) AS label", "id AS n")
+    in_fives = labels.withColumn("id", F.expr("string(n div 5)"))
+    pairs = label_pairs(in_fives.union(labels.withColumn("id", F.lit("all"))), max_expanded=4)
+    assert_rows(pairs.groupBy("n_both", "n_a", "n_b").count(), [(2, 2, 2, 100_000)])
