@@ -10,7 +10,7 @@ from postlake.models.interface import Classifier, Labeller
 from postlake.models.pixels import colour_features
 from postlake.operators.columns import with_column_once
 from postlake.operators.joins import Lookup, never_broadcast
-from postlake.sources.fetchers import Fetcher
+from postlake.sources.fetchers import TOO_LARGE, Fetcher
 
 OK = "ok"
 
@@ -20,6 +20,12 @@ def is_fetched() -> Column:
     return F.col("outcome") == OK
 
 
+def is_transient_failure() -> Column:
+    """Tell whether a download got no answer, or one that asks to come back later."""
+    status = F.col("http_status")
+    return status.isNull() | status.isin(408, 425, 429) | (status >= 500)
+
+
 def fetch(requests: DataFrame, fetcher: Fetcher) -> DataFrame:
     """Download the distinct ``url`` of each row; adds ``outcome``, ``http_status``, ``error``
     and ``body``, which is null unless the outcome is ``ok``.
@@ -30,6 +36,7 @@ def fetch(requests: DataFrame, fetcher: Fetcher) -> DataFrame:
     outcome = (
         F.when(status.isNull(), "unreachable")
         .when(status != 200, "http_error")
+        .when(F.col("error") == TOO_LARGE, TOO_LARGE)
         .when(F.col("body").isNull(), "no_body")
         .otherwise(OK)
     )

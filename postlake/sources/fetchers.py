@@ -11,6 +11,9 @@ from postlake.operators.joins import never_broadcast
 # ``http_status`` and ``body``, null without an answer, and ``error``, which then says why.
 Fetcher = Callable[[DataFrame], DataFrame]
 
+# The error, and the outcome, of a body beyond a limit that the user has set.
+TOO_LARGE = "too_large"
+
 
 def recorded_fetcher(responses: DataFrame) -> Fetcher:
     """Answer from a table with at most one ``http_status`` and ``body`` per ``url``."""

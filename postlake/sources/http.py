@@ -7,28 +7,35 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 from http.client import HTTPException
+from types import SimpleNamespace
 from urllib import request
 from urllib.parse import quote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from postlake.functions.names import url_host
-from postlake.schemas import BINARY, INT, STRING, extended
+from postlake.schemas import BINARY, INT, STRING, joined, record
 from postlake.session import shuffle_partitions
+from postlake.sources.fetchers import TOO_LARGE
+from postlake.workspace import materialize_measured
 
 USER_AGENT = "postlake"
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 URLS_PER_BATCH = 32
 
-# Status, ``Location`` header and body.
-Answer = tuple[int, str | None, bytes]
+_ANSWER = record(http_status=INT, body=BINARY, error=STRING, _redirect=STRING)
 
+# Status, ``Location`` header and body, which is None if it is larger than allowed.
+Answer = tuple[int, str | None, bytes | None]
 
-def send_request(url: str, timeout: float, max_bytes: int) -> Answer:
-    """Send one GET without following redirects. ``timeout`` also bounds a slowly sent body."""
+
+def send_request(url: str, timeout: float, max_bytes: int | None) -> Answer:
+    """Send one GET without following redirects. A body gets ``timeout`` for each megabyte."""
     opener = request.OpenerDirector()
     opener.addheaders = [("User-Agent", USER_AGENT)]
     for handler in (request.ProxyHandler, request.HTTPHandler, request.HTTPSHandler):
@@ -38,9 +45,9 @@ def send_request(url: str, timeout: float, max_bytes: int) -> Answer:
         body = bytearray()
         while chunk := response.read1(1 << 16):
             body += chunk
-            if len(body) > max_bytes:
-                raise ValueError(f"body is larger than {max_bytes} bytes")
-            if time.monotonic() > deadline:
+            if max_bytes is not None and len(body) > max_bytes:
+                return response.status, response.headers.get("Location"), None
+            if time.monotonic() > deadline + timeout * len(body) / 1e6:
                 raise TimeoutError("body took too long")
         if response.length:
             raise HTTPException(f"body ended {response.length} bytes early")
@@ -57,11 +64,11 @@ def resolve_host(host: str) -> list[str]:
 
 @dataclass(frozen=True)
 class HttpFetcher:
-    """Download URLs with timeouts, redirects, a size limit and a request rate per host.
+    """Download URLs with timeouts, redirects, a request rate per host and, if set, a size limit.
 
     A host's URLs are split into ``lanes_per_host`` groups that each get their part of the rate.
     That keeps to the rate across the cluster without coordination, and no task gets a whole large
-    host. Requests that redirects send to another host are paced only within their task.
+    host. Redirects are dealt out anew by the host that they lead to, so they keep its rate too.
 
     Hosts with a private address are refused. The connection looks its host up again, so this stops
     careless URLs but does not replace a firewall.
@@ -72,34 +79,51 @@ class HttpFetcher:
     threads_per_task: int = 8
     timeout: float = 20.0
     max_redirects: int = 5
-    max_bytes: int = 32 << 20
+    max_bytes: int | None = None
     allow_private_hosts: bool = False
     send: Callable[[str, float, int], Answer] = send_request
     resolve: Callable[[str], list[str]] = resolve_host
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        is_redirected = F.col("_redirect").isNotNull()
+        waiting, finished = requests.withColumn("_target", F.col("url")), []
+        for hop in range(self.max_redirects + 1):
+            answers, counts = materialize_measured(
+                self._ask(waiting, hop), n_redirected=F.count_if(is_redirected)
+            )
+            finished.append(answers.where(~is_redirected).drop("_redirect"))
+            if not counts["n_redirected"]:
+                break
+            target = F.col("_redirect").alias("_target")
+            waiting = answers.where(is_redirected).select(*requests.columns, target)
+        return reduce(DataFrame.union, finished)
+
+    def _ask(self, requests: DataFrame, hop: int) -> DataFrame:
+        """Send one request to the ``_target`` of each row."""
         url = F.col("url")
         n_tasks = shuffle_partitions(requests.sparkSession)
         in_lanes = requests.withColumn("_lane", F.pmod(F.xxhash64(url), F.lit(self.lanes_per_host)))
         # Mixing the hosts within a task lets one host's waits overlap with another's downloads.
-        placed = in_lanes.repartition(n_tasks, url_host(url), "_lane")
+        placed = in_lanes.repartition(n_tasks, url_host(F.col("_target")), "_lane")
         mixed = placed.sortWithinPartitions(F.hash(url))
-        schema = extended(in_lanes.schema, http_status=INT, body=BINARY, error=STRING)
-        return mixed.mapInArrow(self._fetch_batches, schema).drop("_lane")
-
-    def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = _Client(self)
-        with ThreadPoolExecutor(self.threads_per_task) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), URLS_PER_BATCH):
-                    part = batch.slice(start, URLS_PER_BATCH)
-                    urls, lanes = part["url"].to_pylist(), part["_lane"].to_pylist()
-                    statuses, bodies, errors = zip(*pool.map(client.fetch, urls, lanes))
-                    yield (
-                        part.append_column("http_status", pa.array(statuses, pa.int32()))
-                        .append_column("body", pa.array(bodies, pa.binary()))
-                        .append_column("error", pa.array(errors, pa.string()))
-                    )
+        schema = joined(in_lanes.schema, _ANSWER)
+        ask = partial(_fetch_batches, SimpleNamespace(**vars(self)), hop)
+        return mixed.mapInArrow(ask, schema).drop("_lane", "_target")
+
+
+def _fetch_batches(
+    settings: SimpleNamespace, hop: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    client = _Client(settings, hop)
+    with ThreadPoolExecutor(settings.threads_per_task) as pool:
+        for batch in batches:
+            for start in range(0, len(batch), URLS_PER_BATCH):
+                part = batch.slice(start, URLS_PER_BATCH)
+                urls, lanes = part["_target"].to_pylist(), part["_lane"].to_pylist()
+                answers = zip(*pool.map(client.fetch, urls, lanes))
+                for field, values in zip(to_arrow_schema(_ANSWER), answers):
+                    part = part.append_column(field, pa.array(values, field.type))
+                yield part
 
 
 class _Client:
@@ -107,25 +131,28 @@ class _Client:
 
     LOOKUP_SECONDS = 60
 
-    def __init__(self, settings: HttpFetcher):
-        self._settings = settings
+    def __init__(self, settings: SimpleNamespace, hop: int):
+        self._settings, self._hop = settings, hop
+        self._interval = settings.lanes_per_host / settings.requests_per_second
+        # Any lane may have asked at the very end of the hop before.
+        self._first_turn = time.monotonic() + (self._interval if hop else 0)
         self._lock = threading.Lock()
         self._next_turn: dict[tuple[str, int], float] = {}
         self._lookups: dict[str, tuple[float, list[str]]] = {}
 
-    def fetch(self, url: str, lane: int) -> tuple[int | None, bytes | None, str | None]:
-        """Return the status, body and error of a URL after following its redirects."""
+    def fetch(self, url: str, lane: int) -> tuple[int | None, bytes | None, str | None, str | None]:
+        """Return the status, body and error of one request, and the URL that it redirects to."""
         settings = self._settings
         try:
-            for _ in range(settings.max_redirects + 1):
-                self._wait_for_turn(self._allowed_host(url), lane)
-                status, location, body = settings.send(url, settings.timeout, settings.max_bytes)
-                if status not in REDIRECT_STATUSES or not location:
-                    return status, body, None
-                url = urljoin(url, location)
-            return status, None, "too many redirects"
+            self._wait_for_turn(self._allowed_host(url), lane)
+            status, location, body = settings.send(url, settings.timeout, settings.max_bytes)
+            if status not in REDIRECT_STATUSES or not location:
+                return status, body, TOO_LARGE if body is None else None, None
+            if self._hop == settings.max_redirects:
+                return status, None, "too many redirects", None
+            return status, None, None, urljoin(url, location)
         except (OSError, HTTPException, ValueError, OverflowError) as error:
-            return None, None, f"{type(error).__name__}: {error}"
+            return None, None, f"{type(error).__name__}: {error}", None
 
     def _allowed_host(self, url: str) -> str:
         parts = urlsplit(url)
@@ -146,9 +173,8 @@ class _Client:
         return host
 
     def _wait_for_turn(self, host: str, lane: int) -> None:
-        interval = self._settings.lanes_per_host / self._settings.requests_per_second
         with self._lock:
             now = time.monotonic()
-            turn = max(now, self._next_turn.get((host, lane), now))
-            self._next_turn[host, lane] = turn + interval
+            turn = max(now, self._next_turn.get((host, lane), self._first_turn))
+            self._next_turn[host, lane] = turn + self._interval
         time.sleep(turn - now)

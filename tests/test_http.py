@@ -29,6 +29,7 @@ def test_redirects_failures_and_forbidden_targets(spark):
         "http://a.example/inside": (302, "http://private.example/", b""),
         "http://a.example/disk": (302, "file:///etc/hostname", b""),
         "http://a.example/gone": (404, None, b"page"),
+        "http://a.example/huge": (200, None, None),
     }
     addresses = {"a.example": [PUBLIC_ADDRESS], "private.example": [PUBLIC_ADDRESS, "10.0.0.1"]}
 
@@ -44,6 +45,7 @@ def test_redirects_failures_and_forbidden_targets(spark):
         "http://a.example/inside": ("ValueError: private.example has a private address", None),
         "http://a.example/disk": ("ValueError: not an http or https URL", None),
         "http://a.example/gone": ("HTTP 404", None),
+        "http://a.example/huge": ("too_large", None),
         "http://a.example/slow": ("TimeoutError: timed out", None),
         "http://b.example/": ("OSError: unknown host b.example", None),
         "http://x@a.example/ok": ("ValueError: a user name in a URL hides its host", None),
@@ -66,6 +68,18 @@ def test_all_tasks_together_keep_to_the_rate_of_a_host(spark):
     assert max(moments) - min(moments) >= 0.95 * (44 - 4) / 20
 
 
+def test_redirects_keep_to_the_rate_of_the_host_that_they_lead_to(spark):
+    def send(url, timeout, max_bytes):
+        if "//cdn." in url:
+            return 200, None, str(time.time()).encode()
+        return 302, "http://cdn.example/picture", b""
+
+    fetcher = HttpFetcher(20, lanes_per_host=4, send=send, resolve=lambda host: [PUBLIC_ADDRESS])
+    answers = fetcher(_urls(spark, [f"http://host{n}.example/" for n in range(44)])).collect()
+    moments = [float(row.body) for row in answers]
+    assert max(moments) - min(moments) >= 0.95 * (44 - 4) / 20
+
+
 def test_live_download_covers_every_media_url(spark, sample_dir):
     fetcher = HttpFetcher(
         1e6, send=lambda url, *_: (200, None, url.encode()), resolve=lambda host: [PUBLIC_ADDRESS]
@@ -97,7 +111,11 @@ def test_one_request_leaves_redirects_to_its_caller(answer_with):
 
 def test_oversized_and_cut_bodies_are_errors(answer_with):
     answer_with(b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\n12345")
-    with pytest.raises(ValueError, match="larger than 4"):
-        send_request("http://a.example/", 5, 4)
+    assert send_request("http://a.example/", 5, 4) == (200, None, None)
     with pytest.raises(HTTPException, match="early"):
         send_request("http://a.example/", 5, 100)
+
+
+def test_a_large_body_is_kept_unless_a_limit_is_set(answer_with):
+    answer_with(b"HTTP/1.1 200 OK\r\n\r\n" + bytes(40 << 20))
+    assert len(send_request("http://a.example/", 5, HttpFetcher().max_bytes)[2]) == 40 << 20
