@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TERM_BUCKETS = 1 << 17
+
 
 def is_blank(text: Column) -> Column:
     """Tell whether text holds nothing but spaces and tabs."""
@@ -18,6 +20,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_only, " "), "")
 
 
+def words_in_any_script(text: Column) -> Column:
+    """Return the runs of letters, marks and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def hashed_term(term: Column) -> Column:
+    """Name the bucket of a term. A model over buckets has a bounded size, yet drops no term."""
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("string")
+
+
 def word_pairs(word_list: Column) -> Column:
     """Join each word to the next one with a space."""
     n_pairs = F.greatest(F.size(word_list) - 1, F.lit(0))

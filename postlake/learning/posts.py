@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.calendar import utc_hour
 from postlake.functions.names import prefixed_name
-from postlake.functions.text import words
+from postlake.functions.text import TERM_BUCKETS, hashed_term, words_in_any_script
 from postlake.learning.splits import HOLD_OUT_FROM
 from postlake.operators.columns import one_row
 from postlake.operators.joins import Lookup, lookup_join
@@ -25,8 +25,6 @@ log = logging.getLogger(__name__)
 # no effect as if it had this many more posts that the earlier factors explain fully.
 VOTE_FACTORS = {"subreddit": 1.0, "post_type": 10.0, "hour": 50.0}
 
-# The community model knows this many of the most frequent title words, which bounds its size.
-TITLE_VOCABULARY = 50_000
 WORD_SMOOTHING = 0.1
 
 
@@ -81,18 +79,19 @@ def apply_vote_model(posts: DataFrame, model_path: str) -> DataFrame:
 
 
 def with_title_words(posts: DataFrame) -> DataFrame:
-    """Add ``words``, the input of the community model.
+    """Add ``words``, the hashed words of the title that the community model takes.
 
     Every title also gets the empty word, so that the vocabulary is never empty.
     """
-    return posts.withColumn("words", F.array_append(words(F.col("title")), ""))
+    words = F.array_append(words_in_any_script(F.col("title")), "")
+    return posts.withColumn("words", F.transform(words, hashed_term))
 
 
 def _fit_community_model(training: DataFrame) -> PipelineModel:
     stages = [
         StringIndexer(inputCol="subreddit", outputCol="label"),
         CountVectorizer(
-            inputCol="words", outputCol="features", binary=True, vocabSize=TITLE_VOCABULARY
+            inputCol="words", outputCol="features", binary=True, vocabSize=TERM_BUCKETS
         ),
         NaiveBayes(smoothing=WORD_SMOOTHING, probabilityCol="", rawPredictionCol=""),
     ]

@@ -8,9 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.text import words
-from postlake.operators.joins import lookup_join
-from postlake.operators.labels import image_labels, label_counts
+from postlake.functions.text import TERM_BUCKETS, hashed_term, words_in_any_script
+from postlake.operators.labels import named_labels
 from postlake.operators.posts import merge_copies
 from postlake.schemas import POST_KEY, SELF
 from postlake.sources.datasets import load
@@ -18,13 +17,10 @@ from postlake.workspace import materialize, materialize_measured, new_folder
 
 N_TOPICS = 10
 TERMS_PER_TOPIC = 8
-# The model knows this many of the most frequent terms, which bounds its size.
-VOCABULARY = 20_000
 # A term in more than this share of all posts says nothing about their topic.
 MAX_TERM_SHARE = 0.2
-# Training draws this many batches, which together are at least as large as the corpus.
-TRAINING_BATCHES = 20
-MIN_POSTS_PER_BATCH = 4000
+# Every pass of training sees every post.
+TRAINING_PASSES = 20
 
 LABEL_TERM_PREFIX = "image:"
 
@@ -32,25 +28,45 @@ LABEL_TERM_PREFIX = "image:"
 def post_terms(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Return each post's ``terms``: all words of its title and body, and its image's labels.
 
-    Labels that are too rare to reach the vocabulary are left out, which bounds a post's list.
+    The model takes their ``buckets``. A post lists one label per bucket, which bounds its list.
     """
-    tagged = materialize(image_labels(labels).drop("score"))
-    frequent = label_counts(tagged).orderBy(F.desc("n_images"), "label").limit(VOCABULARY)
-    label_terms = lookup_join(tagged, frequent, ["label"], "semi").groupBy(*POST_KEY)
-    label_terms = label_terms.agg(
-        F.collect_list(F.concat(F.lit(LABEL_TERM_PREFIX), "label")).alias("label_terms")
+    label = F.concat(F.lit(LABEL_TERM_PREFIX), "label")
+    label_terms = (
+        named_labels(labels)
+        .groupBy(*POST_KEY, hashed_term(label))
+        .agg(F.min(label).alias("term"))
+        .groupBy(*POST_KEY)
+        .agg(F.collect_list("term").alias("label_terms"))
     )
     text = F.concat_ws(" ", "title", F.when(F.col("type") == SELF, F.col("content")))
-    terms = F.concat(words(text), F.coalesce("label_terms", F.array())).alias("terms")
-    return merge_copies(posts).join(label_terms, list(POST_KEY), "left").select(*POST_KEY, terms)
+    terms = F.concat(words_in_any_script(text), F.coalesce("label_terms", F.array()))
+    return (
+        merge_copies(posts)
+        .join(label_terms, list(POST_KEY), "left")
+        .select(*POST_KEY, terms.alias("terms"))
+        .withColumn("buckets", F.transform("terms", hashed_term))
+    )
+
 
+def _topic_names(model: LDAModel, buckets: list[str], documents: DataFrame) -> list[str]:
+    """Name each topic by the buckets that are both frequent in it and rare in the others.
 
-def _topic_names(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """Name each topic by the terms that are both frequent in it and rare in the others."""
+    A bucket is spelled as its most frequent term.
+    """
     weights = model.topicsMatrix().toArray()
     relevance = weights * (weights / weights.sum(axis=1, keepdims=True)) ** 2
-    leading = np.argsort(-relevance, axis=0)[:TERMS_PER_TOPIC].T
-    return [" ".join(vocabulary[index] for index in indexes) for indexes in leading]
+    leading = np.array(buckets)[np.argsort(-relevance, axis=0)[:TERMS_PER_TOPIC].T]
+    bucket = hashed_term(F.col("term"))
+    spelling = dict(
+        documents.select(F.explode("terms").alias("term"))
+        .where(bucket.isin(leading.ravel().tolist()))
+        .groupBy("term")
+        .count()
+        .groupBy(bucket)
+        .agg(F.max(F.struct("count", "term"))["term"])
+        .collect()
+    )
+    return [" ".join(map(spelling.get, of_topic)) for of_topic in leading.tolist()]
 
 
 def _topic_mixes(
@@ -62,9 +78,9 @@ def _topic_mixes(
     """
     even_mix = F.lit([1 / n_topics] * n_topics)
     counter = CountVectorizer(
-        inputCol="terms",
+        inputCol="buckets",
         outputCol="features",
-        vocabSize=VOCABULARY,
+        vocabSize=TERM_BUCKETS,
         maxDF=max(2.0, MAX_TERM_SHARE * n_posts),
     ).fit(documents)
     vocabulary = counter.vocabulary
@@ -74,8 +90,8 @@ def _topic_mixes(
     topics = LDA(
         k=n_topics,
         seed=0,
-        maxIter=TRAINING_BATCHES,
-        subsamplingRate=min(1.0, max(1 / TRAINING_BATCHES, MIN_POSTS_PER_BATCH / n_posts)),
+        maxIter=TRAINING_PASSES,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(counter.transform(documents))
@@ -84,7 +100,7 @@ def _topic_mixes(
     mix = vector_to_array("topicDistribution").alias("topic_mix")
     mixes = materialize(model.transform(documents).select(*POST_KEY, mix))
     known = F.when(F.array_max("topic_mix") > 0, F.col("topic_mix")).otherwise(even_mix)
-    return mixes.withColumn("topic_mix", known), _topic_names(topics, vocabulary)
+    return mixes.withColumn("topic_mix", known), _topic_names(topics, vocabulary, documents)
 
 
 def run_topic_model(
@@ -93,20 +109,22 @@ def run_topic_model(
     """Fit online LDA, save it at a new path and return the topic mix of posts and communities.
 
     ``kind`` is ``post`` or ``community``; a community's mix is the mean of its posts' mixes and
-    its ``id`` is null. ``main_topic`` indexes the mix from 0 and ``topic_terms`` describes it.
+    its ``id`` is null. ``main_topic`` indexes the mix from 0 and ``topic_terms`` describes it;
+    both are null where there is no known term to tell by.
     """
     documents, size = materialize_measured(post_terms(posts, labels))
     mixes, names = _topic_mixes(documents, size["n_rows"], n_topics, model_path)
     mix = F.col("topic_mix")
     mean_mix = F.array(*(F.avg(mix[index]) for index in range(n_topics))).alias("topic_mix")
     both = mixes.unionByName(mixes.groupBy("subreddit").agg(mean_mix), allowMissingColumns=True)
-    main_topic = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
+    largest = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
+    main_topic = F.when(F.array_max(mix) > F.array_min(mix), largest)
     return both.select(
         F.when(F.col("id").isNull(), "community").otherwise("post").alias("kind"),
         *POST_KEY,
         mix,
         main_topic.alias("main_topic"),
-        F.lit(names)[main_topic].alias("topic_terms"),
+        F.get(F.lit(names), main_topic).alias("topic_terms"),
     )
 
 

@@ -125,12 +125,15 @@ def test_topics_separate_communities_with_different_words(spark, tmp_path):
             id=str(number),
             title=" ".join(f"{name}{word}" for word in generator.choice(30, 8, replace=False)),
         )
-        for name in ("cats", "cars")
+        for name in ("cats", "коты")
         for number in range(150)
     ]
+    rows.append(post(subreddit="r/cats", id="wordless", title="?"))
     no_labels = frame(spark, "image_labels", [])
     result = topics.run_topic_model(frame(spark, "posts", rows), no_labels, f"{tmp_path}/model", 2)
     for community in result.where("kind = 'community'").collect():
         assert sum(community.topic_mix) == pytest.approx(1)
         assert max(community.topic_mix) > 0.8
         assert {term[:4] for term in community.topic_terms.split()} == {community.subreddit[2:]}
+    wordless = result.where("id = 'wordless'").select("main_topic", "topic_terms")
+    assert_rows(wordless, [(None, None)])
