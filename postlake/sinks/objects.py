@@ -1,7 +1,7 @@
 """Writers for files whose names matter. Tasks write them, each file whole or not at all."""
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -12,10 +12,12 @@ from postlake import filesystem
 from postlake.functions.calendar import floor_div
 from postlake.functions.names import unescape, visible_path
 from postlake.objectstore import ObjectStore
-from postlake.operators.joins import lookup_join
-from postlake.sources.text_files import PIECE_SUFFIX, read_numbered_lines
+from postlake.operators.joins import Lookup, lookup_join
+from postlake.session import shuffle_partitions
+from postlake.sources.text_files import read_numbered_lines
+from postlake.workspace import scratch_path, scratch_scope
 
-LINES_PER_PIECE = 100_000
+LINES_PER_PART = 100_000
 
 _REMEMBERED_KEYS = 100_000
 _Rows = Iterator[tuple[str, bytes]]
@@ -70,26 +72,51 @@ def write_objects(objects: DataFrame, root: str, replace: bool = True) -> None:
     _for_each_task(objects, root, write)
 
 
-def write_line_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write ``file_name``, ``line_no`` and ``line_text`` as the text files that they describe.
-
-    A file with more than ``lines_per_piece`` lines continues in numbered pieces, each written by
-    its own task. Names that Spark could not read back are percent-escaped.
-    """
-
+def _write_sorted(lines: DataFrame, root: str) -> None:
     def write(store: ObjectStore, rows: _Rows) -> None:
         for key, file_rows in groupby(rows, itemgetter(0)):
             store.write(key, map(itemgetter(1), file_rows))
 
-    piece = floor_div(F.col("line_no") - 1, lines_per_piece)
-    suffix = F.when(piece > 0, F.format_string(PIECE_SUFFIX, piece)).otherwise("")
-    pieces = lines.select(
-        F.concat(visible_path(F.col("file_name")), suffix).alias("file_path"),
+    in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    _for_each_task(in_order, root, write)
+
+
+def _write_in_parts(lines: DataFrame, files: Lookup, root: str, lines_per_part: int) -> None:
+    """Let many tasks sort the parts of long files, and one task per file stream them together."""
+    scratch = filesystem.qualify(lines.sparkSession, scratch_path(lines.sparkSession))
+    parts_folder = F.sha2("file_path", 256)
+    part = F.greatest(floor_div(F.col("line_no") - 1, lines_per_part), F.lit(0))
+    part_path = F.format_string("%s/%019d", parts_folder, part)
+    _write_sorted(lines.withColumn("file_path", part_path), scratch)
+
+    def concatenate(store: ObjectStore, rows: _Rows) -> None:
+        parts = ObjectStore(scratch)
+        for key, folder in rows:
+            in_order = sorted(name for name, _ in parts.children(folder.decode()))
+            store.write(key, chain.from_iterable(map(parts.chunks, in_order)))
+
+    by_file = files.rows.repartition(shuffle_partitions(lines.sparkSession), "file_path")
+    _for_each_task(by_file.withColumn("body", parts_folder.cast("binary")), root, concatenate)
+
+
+def write_line_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write ``file_name``, ``line_no`` and ``line_text`` as one text file per name.
+
+    No task sorts more than ``lines_per_part`` lines of one file. Names that Spark could not read
+    back are percent-escaped.
+    """
+    rows = lines.select(
+        visible_path(F.col("file_name")).alias("file_path"),
         "line_no",
         F.concat("line_text", F.lit("\n")).cast("binary").alias("body"),
     )
-    in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    _for_each_task(in_order, folder, write)
+    with scratch_scope():
+        beyond_first_part = rows.where(F.col("line_no") > lines_per_part).select("file_path")
+        long_files = Lookup(beyond_first_part.distinct(), ["file_path"])
+        if long_files.n_rows:
+            _write_in_parts(long_files.join(rows, "semi"), long_files, folder, lines_per_part)
+            rows = long_files.join(rows, "anti")
+        _write_sorted(rows, folder)
 
 
 def append_line_files(lines: DataFrame, folder: str) -> None:

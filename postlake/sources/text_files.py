@@ -1,7 +1,6 @@
 """Folders of text files, read with the name of the file that each row comes from.
 
-``file_name`` is relative to the folder. A long file may continue in *pieces* named
-``<name>.piece-000001`` and so on, which are all read under the name of the first.
+``file_name`` is relative to the folder.
 """
 
 import re
@@ -15,9 +14,6 @@ from postlake.operators.ranking import number_in_place
 from postlake.session import many_small_files
 from postlake.sources.file_streams import file_stream
 
-PIECE_SUFFIX = ".piece-%06d"
-
-_PIECE_PATTERN = r"\.piece-[0-9]{6,}\z"
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 _FROM_FIRST_WILDCARD = r"/[^/]*[*?\[{].*"
 
@@ -29,8 +25,7 @@ def relative_file_name(spark: SparkSession, path: str) -> Column:
         root = root.rpartition("/")[0]
     root = re.sub(_FROM_FIRST_WILDCARD, "", root).rstrip("/")
     full_path = unescape(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
-    relative = F.substr(full_path, F.lit(len(root) + 2))
-    return F.regexp_replace(relative, _PIECE_PATTERN, "").alias("file_name")
+    return F.substr(full_path, F.lit(len(root) + 2)).alias("file_name")
 
 
 def _read_text(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
@@ -47,9 +42,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files that appear in a folder as a stream of ``file_name`` and ``line_text``.
 
-    A file is never split between micro-batches, but ``files_per_batch`` may separate its pieces.
+    A file is never split between micro-batches, which are bounded by bytes or by files.
     """
-    reader = file_stream(spark, bounded=False).option("recursiveFileLookup", True)
+    reader = file_stream(spark, bounded=not files_per_batch).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.text(folder)
@@ -60,11 +55,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Return ``file_name``, ``line_no`` from 1 and ``line_text``, without sorting any file."""
     lines = _read_text(spark, path).select(
         relative_file_name(spark, path),
-        F.col("_metadata.file_name").alias("piece"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )
-    numbered = number_in_place(lines, ["file_name"], ["piece", "offset"], "line_no")
+    numbered = number_in_place(lines, ["file_name"], ["offset"], "line_no")
     return numbered.select("file_name", "line_no", "line_text")
 
 
