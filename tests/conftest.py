@@ -43,6 +43,8 @@ def like_a_cluster(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample dataset at a hundredth of full size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample datasets")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
