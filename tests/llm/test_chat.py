@@ -48,7 +48,8 @@ def test_typed_parts_become_ordered_placeholders(spark):
     assert plan_of(result).count("Exchange") == 1
     [row] = result.collect()
     assert row.formatted == (
-        "<|im_start|>user\nSee <\\|image|>: <|image|><|audio|><|document|><|attachment|><|im_end|>\n"
+        "<|im_start|>user\nSee <\\|image|>: <|image|><|audio|><|document|><|attachment|>"
+        "<|im_end|>\n"
         "<|im_start|>assistant\n😀 ok<|image|><|audio|><|im_end|>\n"
         "<|im_start|>user\n<|im_end|>\n"
     )

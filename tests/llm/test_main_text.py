@@ -11,7 +11,7 @@ from tests.comparing import assert_rows
 
 FIRST = "The first paragraph of the article is long enough to be taken for real prose by anyone."
 SECOND = "The second paragraph goes on about the same matter, and at much the same length again."
-NOISE = "This is no part of the article, although it is a whole sentence and not a short one either."
+NOISE = "This is no part of the article, although it is a whole sentence and no short one either."
 LINKS = "<ul>" + '<li><a href="/x">Another page</a></li>' * 6 + "</ul>"
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 EXPECTED = f"Title {FIRST} Yes. {SECOND}"
