@@ -25,7 +25,7 @@ from postlake.streaming.ingest import start_ingest
 def _fetcher(spark: SparkSession, args: argparse.Namespace) -> Fetcher:
     if args.responses:
         return recorded_fetcher(read_table(spark, args.responses, URL_RESPONSE))
-    return HttpFetcher(requests_per_second=args.requests_per_second)
+    return HttpFetcher(requests_per_second=args.requests_per_second, max_bytes=args.max_bytes)
 
 
 def _model(spark: SparkSession, args: argparse.Namespace, method: str):
@@ -69,6 +69,7 @@ def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
         fetcher=_fetcher(spark, args),
         labeller=_model(spark, args, "detect"),
         to_tables=args.tables,
+        downloads_table=args.downloads,
         reports=args.reports,
         token=args.token,
         strict=args.strict,
@@ -125,6 +126,7 @@ def _add_fetch_options(command: argparse.ArgumentParser) -> None:
         default=HttpFetcher.requests_per_second,
         help="limit for each host",
     )
+    command.add_argument("--max-bytes", type=int, help="record larger bodies as too_large")
 
 
 def _add_model_options(command: argparse.ArgumentParser) -> None:
@@ -156,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("labels_output", help="folder, or table with --tables")
     command.add_argument("archive", help="folder that gets images/<id>.jpg")
     command.add_argument("--tables", action="store_true", help="append to tables, not JSON lines")
+    command.add_argument("--downloads", help="table that keeps answers for later runs")
     command.add_argument("--reports", help="folder for refused files and download outcomes")
     command.add_argument("--token", help="runs with the same token append only once")
     command.add_argument("--strict", action="store_true", help="fail on a bad file or download")

@@ -19,6 +19,8 @@ from pyarrow import fs
 
 # Files are written here, below the root, and then moved into place.
 INCOMING_FOLDER = "_incoming"
+# The table of its own files that an archive keeps below its root.
+INDEX_FOLDER = "_index"
 REMOTE_THREADS = 16
 
 _CHUNK_BYTES = 4 << 20

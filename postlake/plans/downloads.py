@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.archive import describe_archived, store_images
 from postlake.functions.names import archive_key
 from postlake.operators import images
 from postlake.operators.joins import Lookup
@@ -13,16 +14,15 @@ from postlake.operators.posts import has_image
 from postlake.operators.ranking import first_per_key, latest_per_key
 from postlake.operators.submissions import current_posts
 from postlake.schemas import BINARY, INT, LONG, STRING, record
-from postlake.sinks.objects import write_objects
 from postlake.sinks.tables import append_table, create_table, read_table
 from postlake.sources.datasets import load, load_fetcher
 from postlake.sources.fetchers import Fetcher
 from postlake.sources.http import HttpFetcher
-from postlake.sources.objects import describe_archived
-from postlake.workspace import materialize, materialize_measured, new_folder
+from postlake.workspace import materialize, new_folder, scratch_scope
 
 # Downloads are committed in groups of about this many URLs, which is the most a crash can lose.
 URLS_PER_COMMIT = 2_000_000
+MAX_ATTEMPTS = 3
 
 DOWNLOAD = record(
     url=STRING,
@@ -40,37 +40,52 @@ def _last_attempts(spark: SparkSession, table: str) -> DataFrame:
     return latest_per_key(read_table(spark, table, DOWNLOAD).drop("body"), ["url"], ["attempt"])
 
 
-def run_downloads(
-    posts: DataFrame,
+def store_downloads(
+    requests: DataFrame,
     table: str,
     fetcher: Fetcher,
-    *,
-    max_attempts: int = 1,
+    max_attempts: int = MAX_ATTEMPTS,
     urls_per_commit: int = URLS_PER_COMMIT,
-) -> DataFrame:
-    """Store the outcome and body of each media URL that a table of downloads does not hold yet.
+) -> Lookup:
+    """Commit an answer for each distinct ``url`` to a table of downloads, unless it has one.
 
-    A URL that has failed fewer than ``max_attempts`` times is tried once more. Returns every media
-    URL of the posts with ``n_posts`` and its last outcome, without the body.
+    A URL whose failure may pass is asked again, once per call and ``max_attempts`` times in all.
+    Returns the requests, keyed by ``url`` and the ``attempt`` that is now their last.
     """
-    spark = posts.sparkSession
+    spark = requests.sparkSession
     create_table(spark, table, DOWNLOAD)
-    attempt = (F.coalesce("attempt", F.lit(0)) + 1).alias("attempt")
-    is_due = ~images.is_fetched().eqNullSafe(True) & (attempt <= max_attempts)
-    urls, counts = materialize_measured(
-        posts.where(has_image())
-        .groupBy(F.col("content").alias("url"))
-        .agg(F.count("*").alias("n_posts"))
-        .join(_last_attempts(spark, table), "url", "left")
-        .select("url", "n_posts", attempt, is_due.alias("is_due")),
-        n_due=F.count_if("is_due"),
+    tried = F.coalesce("attempt", F.lit(0))
+    is_due = (tried == 0) | (images.is_transient_failure() & (tried < max_attempts))
+    planned = requests.join(_last_attempts(spark, table), "url", "left").select(
+        *requests.columns, (tried + is_due.cast("int")).alias("attempt"), is_due.alias("is_due")
     )
-    n_commits = math.ceil(counts["n_due"] / urls_per_commit)
+    urls = Lookup(planned, ["url", "attempt"], n_due=F.count_if("is_due"))
+    n_commits = math.ceil(urls.totals["n_due"] / urls_per_commit)
     for commit in range(n_commits):
         in_commit = F.col("is_due") & (F.pmod(F.crc32("url"), F.lit(n_commits)) == commit)
-        downloads = images.fetch(urls.where(in_commit).select("url", "attempt"), fetcher)
-        append_table(downloads.select("*", *images.body_summary()).select(*DOWNLOAD.names), table)
-    return urls.select("url", "n_posts").join(_last_attempts(spark, table).drop("attempt"), "url")
+        with scratch_scope():
+            answers = images.fetch(urls.rows.where(in_commit).select(*urls.keys), fetcher)
+            append_table(answers.select("*", *images.body_summary()).select(*DOWNLOAD.names), table)
+    return urls
+
+
+def run_downloads(
+    posts: DataFrame,
+    table: str,
+    fetcher: Fetcher,
+    *,
+    max_attempts: int = MAX_ATTEMPTS,
+    urls_per_commit: int = URLS_PER_COMMIT,
+) -> DataFrame:
+    """Store the outcome and body of each media URL as :func:`store_downloads` does.
+
+    Returns every media URL of the posts with ``n_posts`` and its last outcome, without the body.
+    """
+    media = posts.where(has_image()).groupBy(F.col("content").alias("url"))
+    requests = media.agg(F.count("*").alias("n_posts"))
+    urls = store_downloads(requests, table, fetcher, max_attempts, urls_per_commit)
+    outcomes = _last_attempts(posts.sparkSession, table).drop("attempt")
+    return urls.rows.select("url", "n_posts").join(outcomes, "url")
 
 
 def run_archive_update(
@@ -96,8 +111,7 @@ def run_archive_update(
     fetched = Lookup(downloads.select("url", "body", *images.body_summary()), ["url"])
     chosen = fetched.join(missing, "semi").groupBy("id").agg(F.min("url").alias("url"))
     stored = fetched.join(materialize(chosen))
-    new_files = stored.withColumn("file_path", images.archive_path(F.col("id")))
-    write_objects(new_files, archive, replace=False)
+    store_images(stored, archive, replace=False)
 
     found = stored.drop("body").withColumn("outcome", F.lit("stored"))
     found = found.unionByName(

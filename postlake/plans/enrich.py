@@ -1,29 +1,30 @@
 """Enrich: post files are loaded, and their images are fetched, archived and labelled."""
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake import filesystem
+from postlake.archive import list_archive, store_images
 from postlake.filesystem import OwnFolder
-from postlake.functions.names import archived_id, is_archive_key, unescape
 from postlake.models.interface import Labeller
 from postlake.operators import images
 from postlake.operators.columns import stacked
 from postlake.operators.joins import Lookup, lookup_join
 from postlake.operators.posts import filter_with_image, is_media, unwrap_posts
 from postlake.operators.submissions import DEFAULT_LIMIT
+from postlake.plans.downloads import DOWNLOAD, store_downloads
 from postlake.plans.harvest import run_harvest
 from postlake.plans.post_files import accepted_posts, unpack_post_files
 from postlake.schemas import LABEL, LABEL_COLUMNS, POST
 from postlake.session import many_small_files, shuffle_partitions
-from postlake.sinks.objects import write_objects
 from postlake.sinks.post_files import append_json_lines
 from postlake.sinks.tables import append_table, new_database, read_table
 from postlake.sources.datasets import LABEL_MODEL, load, load_fetcher, load_model
 from postlake.sources.fetchers import Fetcher
-from postlake.sources.objects import list_objects
 from postlake.sources.post_files import read_json_lines
 from postlake.sources.text_files import read_lines
 from postlake.workspace import (
@@ -51,25 +52,36 @@ class EnrichReport:
     urls: DataFrame
 
 
-def download_and_archive(media: DataFrame, fetcher: Fetcher, archive: str) -> DataFrame:
+def download_and_archive(
+    media: DataFrame, fetcher: Fetcher, archive: str, table: str | None = None
+) -> DataFrame:
     """Download each ``url`` once, archive it for each ``id`` that uses it; return the downloads.
 
-    Most URLs belong to one post, whose id travels with the request, so their bytes reach the
-    archive without a shuffle. Only reposted URLs are joined back to their posts.
+    Answers are committed to a ``table`` as they come, by default a fixed one for this archive in
+    the shared folder, so no later run asks for a stored URL again. Most URLs belong to one post,
+    whose id stays with the request. Only reposted URLs are joined back to their posts.
     """
+    spark = media.sparkSession
+    name = hashlib.sha256(filesystem.qualify(spark, archive).encode()).hexdigest()[:32]
+    table = table or f"{shared_root(spark)}/downloads-{name}"
     requests = media.groupBy("url").agg(
         F.when(F.min("id") == F.max("id"), F.min("id")).alias("only_id")
     )
-    downloads = materialize(images.fetch(requests, fetcher))
+    wanted = store_downloads(requests, table, fetcher)
+    downloads = wanted.join(read_table(spark, table, DOWNLOAD)).select(
+        *requests.columns, "outcome", "http_status", "error", "body"
+    )
+    # The bodies are read where they lie, unless picking them took a shuffle.
+    downloads = downloads if wanted.fits_broadcast else materialize(downloads)
     fetched = downloads.where(images.is_fetched())
     is_reposted = F.col("only_id").isNull()
     # Each of these short rows may become a file, so Spark must not size the tasks by their bytes.
     uses = media.select("url", "id").distinct()
-    uses = uses.repartition(shuffle_partitions(media.sparkSession), "id", "url")
+    uses = uses.repartition(shuffle_partitions(spark), "id", "url")
     reposts = lookup_join(uses, fetched.where(is_reposted).select("url", "body"), ["url"])
     bodies = reposts.select("id", "body")
     bodies = bodies.union(fetched.where(~is_reposted).select("only_id", "body"))
-    write_objects(bodies.withColumn("file_path", images.archive_path(F.col("id"))), archive)
+    store_images(bodies, archive)
     return downloads.drop("only_id")
 
 
@@ -83,6 +95,7 @@ def run_enrich(
     fetcher: Fetcher,
     labeller: Labeller,
     to_tables: bool = False,
+    downloads_table: str | None = None,
     reports: str | None = None,
     token: str | None = None,
     strict: bool = False,
@@ -92,8 +105,8 @@ def run_enrich(
     Posts and labels are appended to JSON-lines folders or, with ``to_tables``, to tables. A file
     with a malformed line loads nothing, and a failed download costs only that post's labels. Both
     are recorded in a new subfolder of ``reports``, and with ``strict`` either one raises before
-    anything is appended. Runs that share a ``token`` append only once between them, so a stopped
-    run can simply be repeated.
+    anything is appended. Runs that share a ``token`` append only once between them, and none
+    asks for a URL that the ``downloads_table`` holds, so a stopped run can simply be repeated.
     """
     if not isinstance(to_tables, bool):
         raise TypeError(f"to_tables must be True or False, not {to_tables!r}")
@@ -105,7 +118,7 @@ def run_enrich(
             routed, refused = accepted_posts(read_lines(spark, source), f"{folder}/refused_files")
         with_id = filter_with_image(routed).where(F.col("id").isNotNull())
         media = with_id.select("id", "subreddit", F.col("image").alias("url"))
-        downloads = download_and_archive(media, fetcher, archive)
+        downloads = download_and_archive(media, fetcher, archive, downloads_table)
         answers = images.detect_labels(downloads, labeller)
         urls = Lookup(answers, ["url"], f"{folder}/urls", n_failed=F.count_if(~images.is_fetched()))
 
@@ -186,12 +199,10 @@ def enrich_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "enrich")
     posts, labels = f"{folder}/posts", f"{folder}/labels"
     _enrich_dataset(spark, data_dir, folder, posts, labels, to_tables=False)
-    path = F.col("file_path")
-    archived = list_objects(spark, f"{folder}/archive").where(is_archive_key(path))
     return stacked(
         post=read_json_lines(spark, posts),
         label=read_json_lines(spark, labels, LABEL),
-        image=archived.select(unescape(archived_id(path)).alias("id")),
+        image=list_archive(spark, f"{folder}/archive").select("id"),
     )
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.archive import describe_archived, read_archive, read_image_files
 from postlake.models.interface import Classifier, Labeller
 from postlake.models.linear import LinearModel
 from postlake.models.onnx import OnnxModel
@@ -14,19 +15,16 @@ from postlake.operators.columns import with_column_once
 from postlake.operators.joins import Lookup, lookup_join
 from postlake.operators.labels import named_labels
 from postlake.operators.posts import has_key, is_media
-from postlake.schemas import DOUBLE, INT, LABEL, LABEL_COLUMNS, POST_KEY, STRING, joined, record
+from postlake.schemas import LABEL, LABEL_COLUMNS, POST_KEY, STRING, record
 from postlake.session import many_small_files
 from postlake.sinks.tables import append_table, create_table, read_table
-from postlake.sinks.versioned import VersionedTable
+from postlake.sinks.versioned import replace_table
 from postlake.sources.datasets import CURRENT_CUSTOM_MODEL, LABEL_MODEL, load, load_model
-from postlake.sources.objects import describe_archived, read_archive, read_image_files, read_photos
+from postlake.sources.photos import read_photos
 from postlake.workspace import materialize, materialize_measured, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_RANKED_LABEL = record(position=INT, description=STRING, score=DOUBLE, topicality=DOUBLE)
-ARCHIVE_LABEL = joined(record(id=STRING), _RANKED_LABEL)
-PHOTO_LABEL = joined(record(file_path=STRING), _RANKED_LABEL)
 UNREADABLE_IMAGE = record(id=STRING)
 SKIPPED_POST = record(subreddit=STRING, id=STRING, reason=STRING)
 
@@ -50,6 +48,18 @@ def run_predict(
     return images.classify_images(files, model)
 
 
+def _store_answers(answers: DataFrame, key: str, output: str, unreadable: str) -> DataFrame:
+    """Replace one table by the ``labels`` of each key, and another by the keys that got none."""
+    is_unreadable = F.col("labels").isNull()
+    answers, counts = materialize_measured(
+        answers.select(key, "labels"), n_unreadable=F.count_if(is_unreadable)
+    )
+    replace_table(answers.where(is_unreadable).select(key), unreadable)
+    if counts["n_unreadable"]:
+        log.warning("could not read %d images; see %s", counts["n_unreadable"], unreadable)
+    return replace_table(images.explode_labels(answers, key), output)
+
+
 def run_relabelling(
     spark: SparkSession, archive: str | DataFrame, labeller: Labeller, output: str, unreadable: str
 ) -> DataFrame:
@@ -57,29 +67,22 @@ def run_relabelling(
 
     The ids of files that the model could not read replace the table at ``unreadable``.
     """
-    table = VersionedTable(spark, output, ARCHIVE_LABEL)
-    is_unreadable = F.col("labels").isNull()
     with scratch_scope():
-        archived = read_archive(spark, archive)
-        answers, counts = materialize_measured(
-            images.detect_labels(archived, labeller), n_unreadable=F.count_if(is_unreadable)
-        )
-        VersionedTable(spark, unreadable, UNREADABLE_IMAGE).replace(answers.where(is_unreadable))
-        table.replace(images.explode_labels(answers, "id"))
-    if counts["n_unreadable"]:
-        log.warning("could not read %d images; see %s", counts["n_unreadable"], unreadable)
-    return table.read()
+        answers = images.detect_labels(read_archive(spark, archive), labeller)
+        return _store_answers(answers, "id", output, unreadable)
 
 
 def run_photo_labelling(
-    spark: SparkSession, folder: str, model: OnnxModel, output: str
+    spark: SparkSession, folder: str, model: OnnxModel, output: str, unreadable: str
 ) -> DataFrame:
-    """Replace a table by a pretrained model's labels for a folder tree of JPEG and PNG files."""
-    answers = with_column_once(read_photos(spark, folder), "labels", model.detect_decoded("image"))
-    table = VersionedTable(spark, output, PHOTO_LABEL)
-    with many_small_files(spark):
-        table.replace(images.explode_labels(answers, "file_path"))
-    return table.read()
+    """Replace a table by a pretrained model's labels for a folder tree of JPEG and PNG files.
+
+    The paths of empty and undecodable files replace the table at ``unreadable``.
+    """
+    with scratch_scope(), many_small_files(spark):
+        photos = read_photos(spark, folder)
+        answers = with_column_once(photos, "labels", model.detect_decoded("image"))
+        return _store_answers(answers, "file_path", output, unreadable)
 
 
 def run_label_backfill(
@@ -111,7 +114,7 @@ def run_label_backfill(
     )
     reason = F.when(F.col("found"), "unreadable").otherwise("missing")
     left_out = answers.where(is_skipped).withColumn("reason", reason)
-    VersionedTable(spark, skipped, SKIPPED_POST).replace(left_out)
+    replace_table(left_out.select(*SKIPPED_POST.names), skipped)
     if counts["n_skipped"]:
         log.warning("%d posts have no readable image; see %s", counts["n_skipped"], skipped)
 

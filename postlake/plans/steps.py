@@ -3,16 +3,19 @@
 They show what one step takes, keeps or writes, which helps to explain a surprising result.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.archive import list_archive
 from postlake.functions import names
 from postlake.functions import posts as fields
 from postlake.operators import images, posts, submissions
 from postlake.operators.columns import stacked
 from postlake.operators.joins import lookup_join
 from postlake.operators.manifests import unlabelled_line
-from postlake.operators.parsing import well_formed_lines
+from postlake.operators.parsing import MALFORMED, WELL_FORMED, parse_lines, well_formed_lines
 from postlake.operators.ranking import with_row_number
 from postlake.plans.enrich import download_and_archive
 from postlake.plans.post_files import unpack_post_files
@@ -21,11 +24,12 @@ from postlake.schemas import LABEL, POST_COLUMNS
 from postlake.sinks import post_files, tables, topics
 from postlake.sinks.objects import append_line_files
 from postlake.sources.datasets import LABEL_MODEL, load, load_fetcher, load_model
-from postlake.sources.objects import list_objects
 from postlake.sources.post_files import read_json_lines
 from postlake.sources.submissions import read_submissions
 from postlake.sources.text_files import read_lines, read_numbered_lines
-from postlake.workspace import materialize, new_folder
+from postlake.workspace import materialize, materialize_measured, new_folder
+
+log = logging.getLogger(__name__)
 
 
 def scan_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,12 @@ def scan_posts_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "post-files")
     unpack_post_files(load(spark, data_dir, "post_lines"), folder)
     file_name = names.unescape(F.col("file_name")).alias("file_name")
-    return well_formed_lines(read_lines(spark, folder)).select(file_name, *POST_COLUMNS)
+    state = F.col("line_state")
+    parsed = parse_lines(read_lines(spark, folder)).drop("line_text")
+    parsed, counts = materialize_measured(parsed, n_malformed=F.count_if(state == MALFORMED))
+    if counts["n_malformed"]:
+        log.warning("skipped %d malformed lines; see validate_post_files", counts["n_malformed"])
+    return parsed.where(state == WELL_FORMED).select(file_name, *POST_COLUMNS)
 
 
 def top_per_community(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +207,7 @@ def archive_images(spark: SparkSession, data_dir: str) -> DataFrame:
     with_image = well_formed_lines(load(spark, data_dir, "post_lines")).where(posts.has_image())
     media = materialize(with_image.select("id", F.col("content").alias("url")).dropna())
     download_and_archive(media, load_fetcher(spark, data_dir), archive)
-    return list_objects(spark, archive).withColumn("file_path", names.unescape(F.col("file_path")))
+    return list_archive(spark, archive).select(names.archive_key(F.col("id")).alias("file_path"))
 
 
 def write_training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.archive import read_image_files
 from postlake.functions import names
 from postlake.functions.pictures import is_readable, picture_size
 from postlake.functions.posts import post_json
@@ -13,7 +14,6 @@ from postlake.operators.parsing import parse_lines, valid_messages
 from postlake.operators.posts import has_key, is_dated, is_media, storage_keys
 from postlake.schemas import POST_KEY, POST_TYPES
 from postlake.sources.datasets import load
-from postlake.sources.objects import read_image_files
 from postlake.workspace import materialize
 
 

@@ -1,6 +1,6 @@
 """Image stores: folder trees of binary files, or tables with a row per file."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
@@ -10,33 +10,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from postlake import filesystem
-from postlake.functions.names import is_archive_key, unescape
-from postlake.objectstore import ObjectStore
+from postlake.objectstore import INCOMING_FOLDER, INDEX_FOLDER, ObjectStore
 from postlake.operators.columns import one_row
-from postlake.operators.images import archive_path, archived_images, describe_wanted
-from postlake.schemas import BOOLEAN, STORED_OBJECT, STRING, record
-from postlake.session import many_small_files, shuffle_partitions
-from postlake.sources.file_streams import file_stream
-from postlake.sources.text_files import relative_file_name
+from postlake.schemas import BINARY, BOOLEAN, LONG, STRING, TIMESTAMP, extended, record
+from postlake.session import shuffle_partitions
 from postlake.workspace import materialize_measured
 
 FILES_PER_BATCH = 64
 NAMES_PER_BATCH = 10_000
 
 _ENTRY = record(file_path=STRING, is_folder=BOOLEAN)
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _spread(paths: DataFrame) -> DataFrame:
     """Fix the number of tasks, which Spark would otherwise size by the short paths."""
-    n_tasks = shuffle_partitions(paths.sparkSession)
-    return paths.select("file_path").repartition(n_tasks, "file_path")
+    return paths.repartition(shuffle_partitions(paths.sparkSession), "file_path")
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Return the ``file_path`` of every file below a root, with one job per level of folders.
 
-    Tasks do the listing, and no file is skipped for its name or size.
+    Tasks do the listing, one per folder. No file is skipped for its name or size, but the store's
+    own unfinished files and index are.
     """
     root = filesystem.qualify(spark, root)
 
@@ -47,95 +42,46 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
                 for children in batched(store.children(folder), NAMES_PER_BATCH):
                     yield pa.record_batch([list(part) for part in zip(*children)], _ENTRY.names)
 
+    is_housekeeping = F.col("is_folder") & F.col("file_path").isin(INCOMING_FOLDER, INDEX_FOLDER)
     levels = []
     folders = one_row(spark, file_path=F.lit(""))
     while True:
-        entries, counts = materialize_measured(
-            folders.mapInArrow(list_folders, _ENTRY), n_folders=F.count_if("is_folder")
-        )
+        listed = folders.mapInArrow(list_folders, _ENTRY).where(~is_housekeeping)
+        entries, counts = materialize_measured(listed, n_folders=F.count_if("is_folder"))
         levels.append(entries.where(~F.col("is_folder")).select("file_path"))
         if not counts["n_folders"]:
             return reduce(DataFrame.union, levels)
         folders = _spread(entries.where("is_folder"))
 
 
-def read_objects(paths: DataFrame, root: str) -> DataFrame:
-    """Return ``file_path``, ``modified_at`` and ``body`` for those of the paths that exist."""
+def _open_objects(paths: DataFrame, root: str, with_body: bool) -> DataFrame:
     root = filesystem.qualify(paths.sparkSession, root)
-    arrow_schema = to_arrow_schema(STORED_OBJECT)
+    schema = extended(paths.schema, modified_at=TIMESTAMP, n_bytes=LONG, body=BINARY)
+    arrow_schema = to_arrow_schema(schema)
+    batch_size = FILES_PER_BATCH if with_body else NAMES_PER_BATCH
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = ObjectStore(root)
 
-        def read_one(key: str) -> dict | None:
-            info = store.info(key)
+        def read_one(row: dict) -> dict | None:
+            info = store.info(row["file_path"])
             if not info.is_file:
                 return None
-            return {"file_path": key, "modified_at": info.mtime, "body": store.read(key)}
+            body = store.read(row["file_path"]) if with_body else None
+            return row | {"modified_at": info.mtime, "n_bytes": info.size, "body": body}
 
-        keys = (key for batch in batches for key in batch["file_path"].to_pylist())
-        for files in batched(filter(None, store.map(read_one, keys)), FILES_PER_BATCH):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for files in batched(filter(None, store.map(read_one, rows)), batch_size):
             yield pa.RecordBatch.from_pylist(files, arrow_schema)
 
-    return _spread(paths).mapInArrow(read_files, STORED_OBJECT)
-
-
-def read_image_files(spark: SparkSession, images: str | DataFrame) -> DataFrame:
-    """Return ``file_path`` and ``body`` of a folder tree, a single file or a table of files."""
-    if isinstance(images, DataFrame):
-        return images
-    if filesystem.is_file(spark, images):
-        folder, _, name = filesystem.qualify(spark, images).rpartition("/")
-        return read_objects(one_row(spark, file_path=F.lit(name)), folder)
-    return read_objects(list_objects(spark, images), images)
-
-
-def read_photos(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``file_path`` and the decoded ``image`` of the photos in a folder tree.
-
-    This is Spark's image source, so it skips empty files and names that start with ``_`` or ``.``.
-    """
-    with many_small_files(spark):
-        photos = spark.read.format("image").load(folder, recursiveFileLookup=True)
-    return photos.select(relative_file_name(spark, folder).alias("file_path"), "image")
-
+    return _spread(paths).mapInArrow(read_files, schema)
 
-def stream_image_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream ``file_path``, ``modified_at`` and ``body`` of the files that appear in a folder tree.
-
-    This is Spark's binary source, so it skips empty files and names that start with ``_`` or ``.``.
-    """
-    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
-    return reader.load(folder, recursiveFileLookup=True).select(
-        relative_file_name(spark, folder).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("body"),
-    )
-
-
-def _read_archive_files(paths: DataFrame, folder: str) -> DataFrame:
-    return archived_images(read_objects(paths, folder)).withColumn("id", unescape(F.col("id")))
-
-
-def read_archive(spark: SparkSession, archive: str | DataFrame) -> DataFrame:
-    """Return ``id`` and ``body`` of every archived image in a folder tree or a table of files."""
-    if isinstance(archive, DataFrame):
-        return archived_images(archive)
-    paths = list_objects(spark, archive).where(is_archive_key(F.col("file_path")))
-    return _read_archive_files(paths, archive)
 
+def read_objects(paths: DataFrame, root: str) -> DataFrame:
+    """Keep the rows whose ``file_path`` exists below a root; add ``modified_at`` and ``body``."""
+    return _open_objects(paths, root, with_body=True).drop("n_bytes")
 
-def describe_archived(
-    archive: str | DataFrame,
-    ids: DataFrame,
-    describe: Callable[[DataFrame], DataFrame],
-    cheap: bool,
-) -> DataFrame:
-    """Apply ``describe`` to ``id`` and ``body`` of those distinct ids that an archive holds.
 
-    A folder is not listed: only the wanted files are opened. For a table see ``describe_wanted``.
-    """
-    if isinstance(archive, DataFrame):
-        return describe_wanted(archived_images(archive), ids, "id", describe, cheap)
-    paths = ids.select(archive_path(F.col("id")).alias("file_path"))
-    return describe(_read_archive_files(paths, archive))
+def measure_objects(paths: DataFrame, root: str) -> DataFrame:
+    """Keep the rows whose ``file_path`` exists below a root; add ``n_bytes`` without reading."""
+    return _open_objects(paths, root, with_body=False).drop("modified_at", "body")

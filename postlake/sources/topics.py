@@ -49,11 +49,21 @@ def stream_payloads(spark: SparkSession, topic: str | DataFrame) -> DataFrame:
     return file_stream(spark).text(topic).select(F.col("value").alias("payload"))
 
 
-def stream_deliveries(spark: SparkSession, topic: str) -> DataFrame:
+def stream_deliveries(spark: SparkSession, topic: str, text_files: bool = False) -> DataFrame:
     """Read a stream of ``message_id``, ``published_at`` and ``payload``.
 
-    The topic is in Kafka, or is a folder of Parquet files with those columns.
+    The topic is in Kafka, or is a folder of Parquet files with those columns. With ``text_files``
+    it is a folder that posts are published to: a message then has the time of its file, and an id
+    that is hashed from its file and its text.
     """
     if address := kafka_address(topic):
         return _kafka_deliveries(spark, *address)
-    return file_stream(spark).schema(DELIVERY).parquet(topic)
+    if not text_files:
+        return file_stream(spark).schema(DELIVERY).parquet(topic)
+    filesystem.make_folder(spark, topic)
+    lines = file_stream(spark).text(topic)
+    return lines.select(
+        F.xxhash64("_metadata.file_name", "value").alias("message_id"),
+        F.col("_metadata.file_modification_time").alias("published_at"),
+        F.col("value").alias("payload"),
+    )

@@ -13,6 +13,7 @@ from postlake.operators.sql import (
     detected_labels,
     predictions,
 )
+from postlake.plans.sql import COMPACT_POSTS, HARVEST_NEW_POSTS, MERGE_POST_FILES
 
 INGEST = f"SELECT {POST_LIST} FROM {PARSED_DELIVERIES} WHERE reason IS NULL"
 
@@ -90,3 +91,10 @@ STREAM_MESSAGES = "SELECT payload FROM topic_messages"
 STREAM_PARSE_POSTS = f"SELECT message_id, reason FROM {PARSED_DELIVERIES}"
 
 STREAM_TO_ROWS = f"SELECT message_id, {POST_LIST} FROM {PARSED_DELIVERIES} WHERE reason IS NULL"
+
+MAINTAIN_POSTS_TABLE = f"""
+WITH ingested AS (SELECT {POST_LIST} FROM posts UNION ALL {INGEST}),
+compacted AS (WITH posts AS (FROM ingested) SELECT {POST_LIST} FROM ({COMPACT_POSTS})),
+harvested AS (WITH posts AS (FROM compacted) FROM posts UNION ALL FROM ({HARVEST_NEW_POSTS})),
+merged AS (WITH posts AS (FROM harvested) SELECT {POST_LIST} FROM ({MERGE_POST_FILES}))
+FROM merged"""

@@ -135,8 +135,8 @@ def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
 
 
 def read_files(folder: Path) -> dict[str, bytes]:
-    """Return every file below a folder by its relative path."""
-    files = (path for path in folder.rglob("*") if path.is_file())
+    """Return every file below a folder by its relative path, except an archive's index."""
+    files = (path for path in folder.rglob("*") if path.is_file() and path.parent.name != "_index")
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 

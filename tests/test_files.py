@@ -6,6 +6,7 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+from postlake import archive
 from postlake.objectstore import ObjectStore
 from postlake.plans import steps
 from postlake.reports.quality import file_inventory, scan_image_files
@@ -60,13 +61,31 @@ def test_store_that_is_not_mounted(tmp_path, monkeypatch):
     assert dict(store.children("images")) == dict.fromkeys(keys, False)
 
 
-def test_lines_keep_their_numbers_across_pieces_and_splits(spark, tmp_path):
+def test_long_manifest_is_one_file_and_a_shorter_rerun_leaves_nothing_old(spark, tmp_path):
+    for n_lines in (100_005, 10):
+        lines = spark.range(1, n_lines + 1)
+        lines = lines.selectExpr("'m.csv' file_name", "id line_no", "string(id) line_text")
+        write_line_files(lines, str(tmp_path))
+        text = "".join(f"{number + 1}\n" for number in range(n_lines))
+        assert read_files(tmp_path) == {"m.csv": text.encode()}
+
+
+def test_archive_is_enumerated_from_its_index_with_long_ids_restored(spark, tmp_path, monkeypatch):
+    folder, long_id = write_files(tmp_path, {"images/old.jpg": "cat"}), "é" * 300
+    archive.store_images(spark.createDataFrame([(long_id, b"dog")], ["id", "body"]), folder)
+    monkeypatch.setattr(archive, "list_objects", None)
+    archive.store_images(spark.createDataFrame([("a/b", b"")], ["id", "body"]), folder)
+    stored = [("old", b"cat"), (long_id, b"dog"), ("a/b", b"")]
+    assert_rows(archive.read_archive(spark, folder), stored)
+    assert_rows(archive.list_archive(spark, folder).select("id"), [row[:1] for row in stored])
+
+
+def test_lines_keep_their_numbers_across_parts_and_splits(spark, tmp_path):
     long_file = [f"line {n}" * (n % 3) for n in range(250)]
     lines = file_lines({"b/long.csv": long_file, "c d+.csv": ["x"]})
     backwards = frame(spark, "manifest_lines", lines[::-1])
-    write_line_files(backwards, str(tmp_path), lines_per_piece=100)
-    pieces = {"b/long.csv", "b/long.csv.piece-000001", "b/long.csv.piece-000002", "c d+.csv"}
-    assert set(read_files(tmp_path)) == pieces
+    write_line_files(backwards, str(tmp_path), lines_per_part=20)
+    assert set(read_files(tmp_path)) == {"b/long.csv", "c d+.csv"}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     try:
         assert_rows(read_numbered_lines(spark, str(tmp_path)), lines)

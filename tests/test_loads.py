@@ -103,6 +103,19 @@ def test_enrich_survives_tasks_that_die_half_way(spark, tmp_path, fetcher, label
     assert len(read_files(tmp_path / "archive")) == 40
 
 
+def test_enrich_asks_for_no_stored_url_after_its_labeller_crashed(
+    spark, tmp_path, fetcher, n_requests, labeller
+):
+    lines = [json.dumps(_media(url, url)) for url in ("a.jpg", "b.jpg")]
+    source = write_files(tmp_path / "in", {"posts.json": "\n".join(lines)})
+    places = [source, *(f"{tmp_path}/{name}" for name in ("posts", "labels", "archive"))]
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        enrich.run_enrich(spark, *places, fetcher=fetcher, labeller=python_labeller(lambda: 1 / 0))
+    enrich.run_enrich(spark, *places, fetcher=fetcher, labeller=labeller)
+    assert n_requests.value == 2
+    assert read_json_lines(spark, places[2], LABEL).count() == 2
+
+
 def test_table_switch_must_be_a_boolean(spark, fetcher, labeller):
     with pytest.raises(TypeError, match="True or False"):
         enrich.run_enrich(spark, *"abcd", fetcher=fetcher, labeller=labeller, to_tables="false")
@@ -124,7 +137,7 @@ def test_batch_route_resumes_without_harvesting_or_appending_again(
     assert_rows(read_table(spark, places[2], LABEL).select("description"), [("cat",)])
 
 
-def test_restarted_downloads_ask_only_for_new_urls(spark, tmp_path, fetcher, n_requests):
+def test_restarted_downloads_ask_only_for_open_urls(spark, tmp_path, fetcher, n_requests):
     posts = [_media("1", url) for url in ("a.jpg", "a.jpg", "gone.jpg", "unknown.jpg", "b.jpg")]
     earlier, later = frame(spark, "posts", posts[:4]), frame(spark, "posts", posts)
     downloads.run_downloads(earlier, str(tmp_path), fetcher, urls_per_commit=2)
@@ -136,10 +149,11 @@ def test_restarted_downloads_ask_only_for_new_urls(spark, tmp_path, fetcher, n_r
         ("unknown.jpg", 1, "unreachable"),
     ]
     assert_rows(result.select("url", "n_posts", "outcome"), expected)
-    assert n_requests.value == 4
+    # Only the URL without an answer is asked again, until it has had three attempts.
+    assert n_requests.value == 5
 
     for _ in range(2):
-        result = downloads.run_downloads(later, str(tmp_path), fetcher, max_attempts=2)
+        result = downloads.run_downloads(later, str(tmp_path), fetcher)
     assert_rows(result.select("url", "n_posts", "outcome"), expected)
     assert n_requests.value == 6
 

@@ -10,6 +10,8 @@ from postlake.models.interface import python_classifier
 from postlake.models.onnx import OnnxModel
 from postlake.models.pixels import quarter_means
 from postlake.plans.labelling import run_photo_labelling, run_predict
+from postlake.schemas import STRING, record
+from postlake.sinks.tables import read_table
 from tests.builders import UNREADABLE_BODIES, frame, model_rows, picture, write_files
 from tests.comparing import assert_rows
 
@@ -78,10 +80,11 @@ def _channel_mean_network() -> bytes:
 def test_onnx_model_labels_png_and_jpeg_photos(spark, tmp_path):
     photos = {
         "large red.png": _png((255, 0, 0), 50),
-        "more/small green.png": _png((0, 255, 0, 255), 3),
+        "_more/small green.png": _png((0, 255, 0, 255), 3),
         "blue.png": _png((0, 0, 255), 16),
-        "white.png": _png((255,), 9),
+        ".white.png": _png((255,), 9),
         "page.jpg": "<html>",
+        "empty.jpg": "",
     }
     folder = write_files(tmp_path / "photos", photos)
     image_io, java_file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
@@ -91,7 +94,10 @@ def test_onnx_model_labels_png_and_jpeg_photos(spark, tmp_path):
     channels = ["red", "green", "blue"]
     model = OnnxModel(f"file:{tmp_path}/model.onnx", channels, side=8, min_score=0.35)
 
-    labels = run_photo_labelling(spark, folder, model, f"{tmp_path}/labels")
+    unreadable = f"{tmp_path}/unreadable"
+    labels = run_photo_labelling(spark, folder, model, f"{tmp_path}/labels", unreadable)
+    reported = read_table(spark, unreadable, record(file_path=STRING))
+    assert_rows(reported, [("page.jpg",), ("empty.jpg",)])
     # ImageNet scaling leaves the blue of a white picture highest.
     expected = dict(zip(photos, ("red", "green", "blue", "blue"))) | {"blue.jpg": "blue"}
     assert_rows(labels.select("file_path", "description"), expected.items())

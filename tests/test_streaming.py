@@ -5,21 +5,33 @@ batch is first handled completely and then lost before Spark records it, so it i
 """
 
 import json
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from postlake.plans.post_files import unpack_post_files
 from postlake.schemas import POST
 from postlake.sinks.tables import append_table, new_database, read_table
-from postlake.sources.datasets import TABLES, load, load_fetcher, load_model
-from postlake.sources.objects import stream_image_files
+from postlake.sinks.topics import publish_posts
+from postlake.sources.datasets import TABLES, load, load_fetcher, load_model, load_stream
+from postlake.sources.photos import stream_image_files, watch_folder
 from postlake.sources.submissions import stream_submissions
 from postlake.sources.topics import stream_deliveries
-from postlake.streaming import current, images, ingest, monitoring, sql
+from postlake.streaming import current, images, ingest, maintenance, monitoring, sql
 from postlake.streaming.steps import drain_to_table
-from tests.builders import START, arrow_table, delivery, frame, post, submission, write_files
+from tests.builders import (
+    START,
+    arrow_table,
+    delivery,
+    file_lines,
+    frame,
+    post,
+    submission,
+    write_files,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -188,5 +200,46 @@ def test_folders_of_dumps_and_images_can_be_streamed(spark, tmp_path):
     line = json.dumps(submission(fetched_at="2024-07-01T00:00:00Z"))
     dumps = stream_submissions(spark, write_files(tmp_path / "dumps", {"1.json": line}), "json")
     assert_rows(drain_to_table(dumps).select("fetched_at", "author.name"), [(START, "u1")])
-    files = stream_image_files(spark, write_files(tmp_path / "store", {"images/a b.jpg": b"cat"}))
-    assert_rows(drain_to_table(files).drop("modified_at"), [("images/a b.jpg", b"cat")])
+    stored = {"images/a b.jpg": b"cat", "_b": b"dog", ".c": b"cow", "empty": b""}
+    folder, arrivals = write_files(tmp_path / "store", stored), f"{tmp_path}/arrivals"
+    files = stream_image_files(spark, folder, arrivals)
+
+    write_files(tmp_path / "store", {"later": b"hen"})
+    watch = watch_folder(spark, folder, arrivals)
+    while watch.isActive and not watch.recentProgress:
+        time.sleep(0.2)
+    watch.stop()
+    assert_rows(drain_to_table(files).drop("modified_at"), [*stored.items(), ("later", b"hen")])
+
+
+def test_long_file_with_a_bad_last_line_loads_nothing(spark, tmp_path):
+    places = [f"{tmp_path}/{name}" for name in ("watched", "posts", "refused", "checkpoint")]
+    # The last line is broken on purpose.
+    lines = file_lines({"a.json": [json.dumps(post())] * 10_000 + ["{"]})
+    unpack_post_files(frame(spark, "post_lines", lines), places[0])
+    query = ingest.start_file_ingest(spark, *places, files_per_batch=1, until_drained=True)
+    query.awaitTermination()
+    assert_rows(read_table(spark, places[1], POST), [])
+
+
+def test_published_folder_topic_can_be_read_as_deliveries(spark, tmp_path):
+    topic, table = f"{tmp_path}/topic", f"{tmp_path}/posts"
+    publish_posts(frame(spark, "posts", [post(), post(id="b")]), topic)
+    deliveries = stream_deliveries(spark, topic, text_files=True)
+    query = ingest.start_deduplicated_ingest(deliveries, table, str(tmp_path), until_drained=True)
+    query.awaitTermination()
+    assert_rows(read_table(spark, table, POST), [post(), post(id="b")])
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_four_jobs_share_one_table_across_a_stop(spark, awkward_dir, tmp_path, in_catalog):
+    folder = f"{tmp_path}/all tables"
+    table = f"{new_database(spark, folder)}.posts" if in_catalog else folder
+    append_table(load(spark, awkward_dir, "posts"), table)
+    topic = load_stream(spark, awkward_dir, "topic_messages")
+    submissions, lines = (load(spark, awkward_dir, name) for name in ("submissions", "post_lines"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        maintenance.run_maintenance(spark, table, topic, "/no/such/dumps", lines, f"{tmp_path}/run")
+    result = maintenance.run_maintenance(spark, table, topic, submissions, lines, f"{tmp_path}/run")
+    result = spark.table(table) if in_catalog else result
+    assert_matches_sql(result, sql.MAINTAIN_POSTS_TABLE, awkward_dir)
