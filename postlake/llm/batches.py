@@ -1,12 +1,13 @@
 """Running array code over a column, in slices small enough to keep a task's memory flat."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,10 +18,21 @@ from postlake.llm.rows import columns_except, unused_name
 # A slice ends with the text that takes it over this size. No text is ever cut.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Turns a slice of a column into one array or list for each new field.
 SliceFunction = Callable[[pa.Array], Sequence]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let a session hand Python about a slice at a time, unless it has its own limit.
+
+    By default a batch takes up to 64 MB, in several buffers outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
+
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """Return the UTF-8 bytes of all texts in a row, and their bounds. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -73,6 +85,10 @@ def with_fields(
             function = function or start_task()
             for part in _slices(values):
                 yield to_batch(schema, function(values[part])).to_struct_array()
+        # The worker lives on for other tasks, which should not inherit this one's memory.
+        del function
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     kept, result = columns_except(rows, fields.names), unused_name(rows, "result")
     return rows.select(*kept, compute(source).alias(result)).select(*kept, f"{result}.*")
