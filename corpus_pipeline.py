@@ -6,6 +6,7 @@ Null, empty, repeated and very long rows are treated as each operator describes.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.llm.batches import use_small_batches
 from postlake.llm.bpe import encode_texts
 from postlake.llm.corpus import load
 from postlake.llm.decontamination import drop_contaminated
@@ -18,22 +19,26 @@ from postlake.workspace import materialize, new_folder, scratch_scope
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop all that the classifier rejects."""
+    use_small_batches(spark)
     measured = with_statistics(docs.select("doc_id", "text"))
     return QualityModel.fit(measured, training_labels(spark, sf_dir)).drop_rejected(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
+    use_small_batches(spark)
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's token ``ids``, with checksums of them and of their decoding."""
+    use_small_batches(spark)
     encoded = encode_texts(docs.select("doc_id", "text"), default_vocabulary(), decode=True)
     return encoded.select("doc_id", *token_digests(), "ids")
 
