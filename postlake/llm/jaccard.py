@@ -23,7 +23,7 @@ from postlake.llm.jaccard_sets import JoinSettings, index_sets
 from postlake.llm.jaccard_tiles import Tile
 from postlake.llm.rows import columns_except, document_key, join_notes, unused_name
 from postlake.operators.graphs import connected_components
-from postlake.operators.joins import Lookup, lookup_join, never_broadcast
+from postlake.operators.joins import Lookup, lookup_join
 from postlake.schemas import LONG, record
 from postlake.workspace import materialize, materialize_measured
 
@@ -62,7 +62,7 @@ def _with_hubs(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("set_id")
         .agg(F.collect_set("hub").alias("hubs"))
     )
-    return materialize(never_broadcast(sets).join(hubs, "set_id"))
+    return materialize(join_notes(sets, Lookup(hubs, ["set_id"])))
 
 
 def _weight() -> Column:
@@ -144,7 +144,7 @@ def _relabelled(rows: DataFrame, *steps: Lookup) -> DataFrame:
     """Label rows by their ``set_id`` and take the labels through some steps of merging."""
 
     def apply(labelled: DataFrame, step: Lookup) -> DataFrame:
-        joined = step.join(labelled, "left")
+        joined = join_notes(labelled, step, "left")
         return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
     return reduce(apply, steps, rows.withColumn("label", F.col("set_id")))

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import Lookup, broadcast_limit, never_broadcast
+from postlake.operators.joins import Lookup, broadcast_limit
 
 # To spare a corpus the shuffle of all its text, a measured table is broadcast up to this size.
 NOTES_BROADCAST_BYTES = 32 << 20
@@ -32,8 +32,11 @@ def document_key() -> Column:
 
 
 def join_notes(wide: DataFrame, notes: Lookup, how: str = "inner") -> DataFrame:
-    """Join wide rows to narrow notes on some of them, without moving the rows if the notes fit."""
+    """Join wide rows to narrow notes on some of them, without moving the rows if the notes fit.
+
+    Larger notes are joined by a shuffle in which frequent keys are salted.
+    """
     limit = broadcast_limit(wide.sparkSession)
-    fits = limit >= 0 and notes.totals["n_bytes"] <= max(limit, NOTES_BROADCAST_BYTES)
-    side = F.broadcast(notes.rows) if fits else never_broadcast(notes.rows)
-    return wide.join(side, notes.keys, how)
+    if limit >= 0 and notes.totals["n_bytes"] <= NOTES_BROADCAST_BYTES:
+        return wide.join(F.broadcast(notes.rows), notes.keys, how)
+    return notes.join(wide, how)
