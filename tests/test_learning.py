@@ -35,7 +35,13 @@ LEARNED_COLUMNS = {
 def test_every_example_gets_an_answer(spark, like_a_cluster, request, dataset, query):
     data_dir = request.getfixturevalue(dataset)
     result = query(spark, data_dir)
-    answered = result.dropna(subset=list(LEARNED_COLUMNS.intersection(result.columns)))
+    # A post without a known term has an even mix of topics, and so no main one.
+    required = LEARNED_COLUMNS.intersection(result.columns) - {"main_topic", "topic_terms"}
+    answered = result.dropna(subset=list(required))
+    if "main_topic" in result.columns:
+        is_even = F.size(F.array_distinct("topic_mix")) == 1
+        answered = answered.where(F.isnull("main_topic") == is_even)
+        answered = answered.where(F.isnull("topic_terms") == is_even)
     assert answered.count() == result.count()
     assert_matches_sql(result.drop(*LEARNED_COLUMNS), FIXED_COLUMNS[query], data_dir)
 
