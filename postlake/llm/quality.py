@@ -2,7 +2,7 @@
 
 Each class is a normal distribution whose covariance is shrunk towards the pooled covariance and
 towards the variances of the whole sample (Friedman, "Regularized discriminant analysis"). Spark
-sums the moments of all labelled rows; only those sums reach the driver.
+sums the moments of all labelled rows; only those sums are collected.
 """
 
 from collections.abc import Iterator

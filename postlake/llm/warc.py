@@ -50,7 +50,7 @@ UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 # Unless told otherwise, aim at this many shards, within these sizes before compression.
 _FEW_SHARDS, _SMALLEST_SHARD, _LARGEST_SHARD = 24, 2 << 20, 8 << 30
-# Sampled keys per shard. They even out the shards, and are all that reaches the driver.
+# Sampled keys per shard. They even out the shards, and are all that is collected.
 _MARKS_PER_SHARD = 16
 _HEADER_BYTES = 600
 
