@@ -50,6 +50,16 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[T.StructField]) -> Column:
+    """Hash some columns as the given types, so that equal keys of two tables hash alike."""
+
+    def typed(key: T.StructField) -> Column:
+        is_same = rows.schema[key.name].dataType.simpleString() == key.dataType.simpleString()
+        return F.col(key.name) if is_same else F.col(key.name).try_cast(key.dataType)
+
+    return F.xxhash64(*map(typed, keys))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -61,25 +71,32 @@ def salted_join(
 
     Only the lookup rows of those keys are copied, once per lane. A fact's lane depends on its
     values and its input partition, so exact copies spread too and a retried task picks the same.
+    Keys are counted and broadcast as hashes, which bounds their bytes however long they are. Two
+    keys with one hash are merely spread alike.
     """
+    key_fields = [facts.schema[key] for key in keys]
     n_tasks = shuffle_partitions(facts.sparkSession)
     n_lanes = F.least(F.ceil(F.col("_n_rows") / rows_per_lane), F.lit(4 * n_tasks))
     hot_keys = (
-        facts.groupBy(*keys)
+        facts.groupBy(_key_hash(facts, key_fields).alias("_hot_key"))
         .agg(F.count("*").alias("_n_rows"))
         .where(F.col("_n_rows") > rows_per_lane)
-        .orderBy(F.desc("_n_rows"), *keys)
+        .orderBy(F.desc("_n_rows"), "_hot_key")
         .limit(MAX_HOT_KEYS)
-        .select(*keys, n_lanes.alias("_n_lanes"))
+        .select("_hot_key", n_lanes.alias("_n_lanes"))
     )
     hot_keys, size = materialize_measured(hot_keys)
     if not size["n_rows"]:
         return facts.join(never_broadcast(lookup), list(keys), how)
 
+    def with_lane_count(rows: DataFrame) -> DataFrame:
+        is_hot = _key_hash(rows, key_fields) == F.col("_hot_key")
+        return rows.join(F.broadcast(hot_keys), is_hot, "left").drop("_hot_key")
+
     lane = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_n_lanes")
     every_lane = F.sequence(F.lit(0), F.coalesce("_n_lanes", F.lit(1)) - 1)
-    spread = attach_bounded(facts, hot_keys, keys).withColumn("_lane", F.coalesce(lane, F.lit(0)))
-    copied = attach_bounded(lookup, hot_keys, keys).withColumn("_lane", F.explode(every_lane))
+    spread = with_lane_count(facts).withColumn("_lane", F.coalesce(lane, F.lit(0)))
+    copied = with_lane_count(lookup).withColumn("_lane", F.explode(every_lane))
     return spread.join(never_broadcast(copied), [*keys, "_lane"], how).drop("_lane", "_n_lanes")
 
 

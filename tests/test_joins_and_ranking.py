@@ -42,6 +42,19 @@ def test_salted_join_equals_a_plain_join(skewed, colours, how):
     assert_rows(salted, rows_of(skewed.join(colours, "key", how)))
 
 
+def test_salted_join_matches_keys_of_different_types(spark, skewed):
+    narrow = spark.createDataFrame([(1, "one"), (3, "three")], "value int, name string")
+    salted = salted_join(skewed, narrow, ["value"], "inner", rows_per_lane=50)
+    assert_rows(salted, rows_of(skewed.join(narrow, "value")))
+
+
+def test_salted_join_broadcasts_no_key(skewed, colours, capsys):
+    salted_join(skewed, colours, ["key"], "left", rows_per_lane=50).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    broadcasts = [step for step in steps if ") BroadcastExchange" in step]
+    assert broadcasts and all("Input [2]: [_hot_key#" in step for step in broadcasts)
+
+
 def test_salted_join_spreads_exact_copies_and_null_keys(skewed, colours):
     joined = salted_join(skewed, colours, ["key"], "left", rows_per_lane=50)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
