@@ -11,7 +11,7 @@ from postlake.sinks.tables import append_table, read_table
 from postlake.sinks.versioned import VersionedTable
 from postlake.sources.datasets import load
 from postlake.sources.submissions import read_submissions
-from postlake.workspace import new_folder
+from postlake.workspace import materialize, new_folder
 
 HISTORY = record(
     permalink=STRING,
@@ -34,7 +34,10 @@ def run_conversion(
 def funnel(
     submissions: DataFrame, communities: DataFrame, limit: int = ops.DEFAULT_LIMIT
 ) -> DataFrame:
-    """Count, per community, the submissions that each stage of harvest and load lets through."""
+    """Count, per community, the submissions that each stage of harvest and load lets through.
+
+    The sightings are read once, and reduced to a narrow row per submission and community.
+    """
     fate = (
         F.when(F.col("drop_reason") == ops.PINNED, "pinned")
         .when(F.col("drop_reason").isNotNull(), "unusable")
@@ -42,24 +45,26 @@ def funnel(
         .when(has_image(), "image")
         .otherwise("text")
     )
-    sightings = ops.classify(submissions).select(
-        "permalink", "fetched_at", "subreddit", "ups", fate.alias("fate")
+    last_sighting = F.max(F.struct("fetched_at", "ups", "fate")).alias("last")
+    seen = materialize(
+        ops.classify(submissions)
+        .withColumn("fate", fate)
+        .groupBy("permalink", "subreddit")
+        .agg(last_sighting, F.count("*").alias("n_sightings"))
+        .select("permalink", "subreddit", "last.*", "n_sightings")
     )
-    latest = ops.latest_sightings(sightings)
-
-    def count_rows(rows: DataFrame, name: str) -> DataFrame:
-        return ops.with_community(rows).select("community", F.lit(name).alias("fate"))
+    latest = ops.latest_sightings(seen.drop("n_sightings"))
 
     def count(*fates: str) -> Column:
-        return F.count_if(F.col("fate").isin(*fates))
+        return F.sum(F.when(F.col("fate").isin(*fates), F.col("n")).otherwise(0))
 
-    listed = ("pinned", "unusable", "question", "image", "text")
+    listed, one = ("pinned", "unusable", "question", "image", "text"), F.lit(1).alias("n")
     return (
         ops.top_per_community(latest, limit)
-        .select("community", "fate")
-        .union(count_rows(sightings, "seen"))
-        .union(count_rows(latest, "latest"))
-        .union(communities.select("community", F.lit("configured")))
+        .select("community", "fate", one)
+        .union(ops.with_community(seen).select("community", F.lit("seen"), "n_sightings"))
+        .union(ops.with_community(latest).select("community", F.lit("latest"), one))
+        .union(communities.select("community", F.lit("configured"), one))
         .groupBy("community")
         .agg(
             (count("configured") > 0).alias("listed"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlake.functions.calendar import utc_month
 from postlake.functions.names import community_name
 from postlake.functions.text import word_pairs, words
-from postlake.operators.columns import with_column_once
+from postlake.operators.columns import one_row, with_column_once
 from postlake.operators.posts import is_dated, merge_copies
 from postlake.operators.submissions import latest_sightings
 from postlake.schemas import BINARY, DATE, LONG, STRING, record
@@ -68,12 +68,19 @@ def vote_quantiles(submissions: DataFrame) -> DataFrame:
     community = community_name(F.col("subreddit_name_prefixed")).alias("community")
     levels = F.percentile_approx("ups", list(QUANTILES.values()), QUANTILE_ACCURACY)
     latest = latest_sightings(submissions.select("permalink", "fetched_at", community, "ups"))
-    votes = latest.where(F.col("ups").isNotNull())
-    return _with_grand_total(
-        votes.groupBy("community"),
-        votes,
-        F.count("*").alias("n_submissions"),
-        *(levels[index].alias(name) for index, name in enumerate(QUANTILES)),
+    # This row counts for nothing, but gives the total its row also where there are no votes.
+    no_vote = one_row(submissions.sparkSession, community=F.lit(None), ups=F.lit(None))
+    return (
+        latest.select("community", "ups")
+        .union(no_vote)
+        .rollup("community")
+        .agg(
+            F.count("ups").alias("n_submissions"),
+            *(levels[index].alias(name) for index, name in enumerate(QUANTILES)),
+            F.grouping("community").alias("is_total"),
+        )
+        .where("n_submissions > 0 OR is_total = 1")
+        .drop("is_total")
     )
 
 

@@ -77,6 +77,12 @@ def test_harvest_ranks_without_text(spark, sample_dir, tmp_path, plans_on_submis
     assert writing.index(") BroadcastHashJoin") < writing.index(") Exchange")
 
 
+@pytest.mark.parametrize("query", [crawl.harvest_funnel, estimates.approx_upvote_quantiles])
+def test_submissions_are_read_once(spark, sample_dir, plans_on_submissions, query):
+    materialize(query(spark, sample_dir))
+    assert [plan.count("submissions.parquet") for plan in plans_on_submissions] == [1]
+
+
 def test_filters_do_not_repeat_parsing_or_inference(spark, sample_dir, plan_of):
     messages = valid_messages(load(spark, sample_dir, "topic_messages"))
     lines = well_formed_lines(load(spark, sample_dir, "post_lines"))
