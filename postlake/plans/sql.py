@@ -351,3 +351,21 @@ LEFT JOIN answers USING (file_path)"""
 EXPLODE_LABELS = f"""
 SELECT file_path, position, description, score, topicality
 FROM {detected_labels("image_files", "file_path")}"""
+
+PURGE_DELETED_POSTS = f"""
+WITH withdrawn AS (
+  SELECT permalink AS link FROM submissions
+  GROUP BY permalink HAVING arg_max(author IS NULL, fetched_at)),
+removed AS (SELECT * FROM posts SEMI JOIN withdrawn USING (link)),
+remaining AS (SELECT * FROM posts ANTI JOIN withdrawn USING (link)),
+freed_ids AS (SELECT id FROM removed EXCEPT SELECT id FROM remaining),
+freed_keys AS (SELECT subreddit, id FROM removed EXCEPT SELECT subreddit, id FROM remaining),
+judged AS (
+  SELECT 'posts' AS store, id, true AS goes FROM removed
+  UNION ALL SELECT 'posts', id, false FROM remaining
+  UNION ALL SELECT 'labels', id, EXISTS (FROM freed_ids f WHERE f.id = l.id)
+    OR EXISTS (FROM freed_keys f WHERE f.id = l.id AND f.subreddit = l.subreddit)
+    FROM image_labels l
+  UNION ALL SELECT 'archive', id, EXISTS (FROM freed_ids f WHERE f.id = a.id) FROM {ARCHIVED} a)
+SELECT store, id, count(*) FILTER (goes) AS n_removed, count(*) FILTER (NOT goes) AS n_left
+FROM judged GROUP BY ALL"""

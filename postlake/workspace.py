@@ -87,19 +87,32 @@ def materialize_measured(
 
 
 class LatestResult:
-    """The current result of an iteration. Storing the next one removes the one before."""
+    """The current result of an iteration. Storing the next one removes the one before.
 
-    def __init__(self):
+    With a ``purpose``, which names their folders, results outlive any surrounding scratch scope.
+    """
+
+    def __init__(self, purpose: str | None = None):
+        self._purpose = purpose
         self._folder: OwnFolder | None = None
 
     def store(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-        """Materialize and measure rows, which may be computed from the previous result."""
-        previous, self._folder = self._folder, _scratch_folder(rows.sparkSession)
-        stored = materialize_measured(rows, self._folder.path, **metrics)
+        """Materialize and measure rows, which may be computed from the previous result.
+
+        If that fails, the previous result stays the current one.
+        """
+        folder = self._next_folder(rows.sparkSession)
+        stored = materialize_measured(rows, folder.path, **metrics)
+        previous, self._folder = self._folder, folder
         if previous:
             previous.remove()
         return stored
 
+    def _next_folder(self, spark: SparkSession) -> OwnFolder:
+        if self._purpose:
+            return OwnFolder(spark, shared_root(spark), self._purpose)
+        return _scratch_folder(spark)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
