@@ -10,7 +10,6 @@ import hashlib
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -26,8 +25,8 @@ START, UNKNOWN, FIRST_WORD = range(3)
 VOCABULARY = "vocabulary"
 
 _END_HASH = 0
-# Each mapping holds a file handle.
-_OPEN_SHARDS = 512
+# Linux allows a process 65,530 mappings by default.
+_MAPPED_SHARDS = 50_000
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,17 +63,29 @@ class ShardFiles:
     def __init__(self, root: str):
         self._root = root
         self._store = ObjectStore(root)
-        self.load = lru_cache(_OPEN_SHARDS)(self._load)
+        self._mapped: dict[str, list[np.ndarray]] = {}
 
     def save(self, table: str, shard: int, *arrays: np.ndarray) -> None:
         """Store a shard whole or not at all. A repeated task stores the same bytes."""
         parts = [np.array([len(arrays), *map(len, arrays)]), *arrays]
         self._store.write(f"{table}/{shard:08d}", [part.astype("<u8").tobytes() for part in parts])
 
-    def _load(self, table: str, shard: int) -> list[np.ndarray]:
+    def load(self, table: str, shard: int) -> list[np.ndarray]:
+        """Return the arrays of a shard.
+
+        Every slice of texts visits the shards in the same order, so evicting the oldest mapping
+        would always drop the next one needed. The first ones stay instead.
+        """
         key = f"{table}/{shard:08d}"
-        path = self._store.mounted_path(key) or self._download(key)
-        data = np.asarray(np.memmap(path, "<u8", "r"))
+        arrays = self._mapped.get(key) or self._map(key)
+        if len(self._mapped) < _MAPPED_SHARDS:
+            self._mapped[key] = arrays
+        return arrays
+
+    def _map(self, key: str) -> list[np.ndarray]:
+        # Unlike NumPy's, Arrow's mapping outlives its file handle.
+        with pa.memory_map(self._store.mounted_path(key) or self._download(key)) as file:
+            data = np.frombuffer(file.read_buffer(), "<u8")
         first = int(data[0]) + 1
         return np.split(data[first:], np.cumsum(data[1 : first - 1], dtype=np.int64))
 

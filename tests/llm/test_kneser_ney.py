@@ -1,11 +1,14 @@
 """The language model against a plain one that keeps its counts in dictionaries."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
 from postlake.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, load_model, train_model
 from postlake.llm.ngram_store import ShardFiles
@@ -109,4 +112,18 @@ def test_shards_are_memory_mapped(spark, tmp_path, monkeypatch, mounted):
         monkeypatch.setattr(files._store, "mounted_path", lambda key: None)
     arrays = files.load("table", 0)
     assert [each.tolist() for each in arrays] == [[0, 1, 2], [], [0, 1]]
-    assert arrays[0].base.base.filename.startswith(str(tmp_path)) == mounted
+    folder = tmp_path if mounted else Path(SparkFiles.getRootDirectory())
+    [mapped] = folder.rglob("table/00000000")
+    np.memmap(mapped, "<u8", "r+")[-1] = 7
+    assert arrays[-1].tolist() == [0, 7]
+
+
+def test_thousands_of_shards_stay_mapped_without_open_files(tmp_path):
+    files, shards = ShardFiles(f"file:{tmp_path}"), range(3000)
+    for shard in shards:
+        files.save("table", shard, np.array([shard]))
+    n_open = len(os.listdir("/dev/fd"))
+    mapped = [files.load("table", shard) for shard in shards]
+    assert len(os.listdir("/dev/fd")) <= n_open
+    assert [arrays[0].item() for arrays in mapped] == list(shards)
+    assert all(files.load("table", shard) is mapped[shard] for shard in shards)
