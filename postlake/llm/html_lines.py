@@ -6,7 +6,9 @@ One pass reads any input, however broken, in time proportional to its length.
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?
@@ -44,6 +46,8 @@ _FURNITURE_NAMES = frozenset(
     "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login "
     "share sharing social comment comments reply replies discussion responses".split()
 )
+# What follows these in a name, as in "has-comments" or "tag-social", is not what the element is.
+_QUALIFIERS = frozenset("has with without no tag category".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -69,22 +73,29 @@ class Line:
     block: Element
 
 
+def _declared_names(class_and_id: str) -> Iterator[str]:
+    """Yield, in lower case, the parts of each name up to any qualifier."""
+    for name in class_and_id.split():
+        parts = map(str.lower, _NAME_PART.findall(name))
+        yield from takewhile(lambda part: part not in _QUALIFIERS, parts)
+
+
 def _describe(tag: str, attribute_text: str) -> tuple[str, bool]:
     """Return an element's class, and whether it declares itself to be no part of an article."""
     if not attribute_text:
         return "", tag in _FURNITURE
     found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     css_class = found.get("class", "")
-    # The classes of the outermost elements describe the whole page, as in "has-sidebar".
+    # The classes of the outermost elements describe the whole page, as in "sidebar-left".
     is_named = tag in _BLOCKS and tag not in ("html", "body", "main")
-    names = _NAME_PART.findall(f"{css_class} {found.get('id', '')}") if is_named else ()
+    names = _declared_names(f"{css_class} {found.get('id', '')}") if is_named else ()
     return css_class, (
         tag in _FURNITURE
         or "hidden" in found
         or found.get("aria-hidden") == "true"
         or found.get("role") in _FURNITURE_ROLES
         or "display:none" in found.get("style", "").replace(" ", "").lower()
-        or not _FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+        or not _FURNITURE_NAMES.isdisjoint(names)
     )
 
 

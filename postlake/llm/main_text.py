@@ -34,6 +34,8 @@ class _Place(NamedTuple):
     is_furniture: bool
     container: Element
     article: Element | None
+    # In an article's own header only the headline is text.
+    in_article_header: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,11 +63,13 @@ def _places(page: Page) -> dict[Element, _Place]:
         wraps_page = element.has_headline and 2 * element.n_chars > root.n_chars
         excused = wraps_page and (element.tag in CONTAINERS or element.tag == "form")
         is_article = element.tag == "article"
+        heads_article = element.tag == "header" and outer.article is not None
         contains = element.tag in CONTAINERS and (element.n_lines > 1 or element.tag == "main")
         places[element] = _Place(
-            outer.is_furniture or (element.is_furniture and not excused),
+            outer.is_furniture or (element.is_furniture and not (excused or heads_article)),
             element if contains or is_article else outer.container,
             element if is_article else outer.article,
+            outer.in_article_header or heads_article,
         )
     return places
 
@@ -83,7 +87,7 @@ def _laid_out(page: Page, places: dict[Element, _Place]) -> list[Line | None]:
     for line in page.lines:
         place = places[line.block]
         is_link = 2 * line.n_link_chars > len(line.text) and line.block.tag not in ("p", "h1")
-        if place.is_furniture or is_link:
+        if place.is_furniture or is_link or (place.in_article_header and line.block.tag != "h1"):
             continue
         if lines and places[lines[-1].block].container is not place.container:
             lines += [None] * WINDOW_LINES

@@ -34,6 +34,12 @@ LAYOUTS = {
     f'<div class="part"><p>Yes.</p><p>{SECOND}</p></div>',
     "headline apart": f"<div><h1>Title</h1><div><p>{FIRST}<p>Yes.<p>{SECOND}</div></div>",
     "wrapped in a form": f'<form><div class="with-sidebar">{STORY}</div></form>',
+    "classes that only describe": f'<article class="post has-comments tag-social">{STORY}</article>'
+    f'<div class="comments has-replies">{COMMENT * 20}</div>',
+    "wrapper named for its neighbour": f'<div id="contentWithSidebar">{STORY}</div>'
+    f'<div class="sidebar-with-ads">{NOISE * 20}</div>',
+    "header of the article": f"<header><h1>Site</h1></header><article><header><h1>Title</h1>"
+    f"<p>By a writer</p></header><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></article>",
     "comments as articles": f"<article>{STORY}<article><p>{NOISE * 9}</p></article></article>",
     "code and hidden text": f'<title>{NOISE}</title><script>a = "</p>{NOISE}"</script>'
     f'<!-- <p>{NOISE} --><article title="a > b">{STORY}<p hidden>{NOISE}</p>'
