@@ -13,6 +13,11 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These jobs add no classes to a session. With isolation on, every compilation of generated code
+    # still asks for some over RPC, and each stream compiles the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One job of several steps generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
