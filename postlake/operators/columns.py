@@ -24,3 +24,16 @@ def stacked(**outputs: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
+
+
+def named_column(name: str) -> Column:
+    """Refer to a column by its exact name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """Return a name for a working column that no column has yet."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

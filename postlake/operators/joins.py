@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlake.operators.columns import named_column, unused_name
 from postlake.session import shuffle_partitions
 from postlake.workspace import materialize, materialize_measured
 
@@ -60,6 +61,11 @@ def _key_hash(rows: DataFrame, keys: Sequence[T.StructField]) -> Column:
     return F.xxhash64(*map(typed, keys))
 
 
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """Return the columns that hold no map or variant, which Spark refuses to hash."""
+    return [named_column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -89,15 +95,17 @@ def salted_join(
     if not size["n_rows"]:
         return facts.join(never_broadcast(lookup), list(keys), how)
 
+    hot_key, width, lane = (unused_name(facts, name) for name in (*hot_keys.columns, "_lane"))
+
     def with_lane_count(rows: DataFrame) -> DataFrame:
-        is_hot = _key_hash(rows, key_fields) == F.col("_hot_key")
-        return rows.join(F.broadcast(hot_keys), is_hot, "left").drop("_hot_key")
-
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_n_lanes")
-    every_lane = F.sequence(F.lit(0), F.coalesce("_n_lanes", F.lit(1)) - 1)
-    spread = with_lane_count(facts).withColumn("_lane", F.coalesce(lane, F.lit(0)))
-    copied = with_lane_count(lookup).withColumn("_lane", F.explode(every_lane))
-    return spread.join(never_broadcast(copied), [*keys, "_lane"], how).drop("_lane", "_n_lanes")
+        is_hot = _key_hash(rows, key_fields) == F.col(hot_key)
+        return rows.join(F.broadcast(hot_keys.toDF(hot_key, width)), is_hot, "left").drop(hot_key)
+
+    own_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(facts)), width)
+    every_lane = F.sequence(F.lit(0), F.coalesce(width, F.lit(1)) - 1)
+    spread = with_lane_count(facts).withColumn(lane, F.coalesce(own_lane, F.lit(0)))
+    copied = with_lane_count(lookup).withColumn(lane, F.explode(every_lane))
+    return spread.join(never_broadcast(copied), [*keys, lane], how).drop(lane, width)
 
 
 class Lookup:

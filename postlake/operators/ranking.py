@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.calendar import floor_div
-from postlake.operators.joins import attach_bounded, lookup_join
+from postlake.operators.joins import lookup_join
 from postlake.workspace import materialize
 
 # A group's candidates for a top list are first narrowed down in this many separate tasks.
@@ -99,10 +99,11 @@ def with_running_total(
     """Add ``running_total`` and ``group_total`` of a weight, per group in ascending order.
 
     Rows are cut into ranges of similar size, each summed on its own. Only the first and the last
-    group of a range can reach into another, so the broadcast carries are at most two per range.
+    group of a range can reach into another, so there are at most two carries per range.
     """
     in_ranges = materialize(_in_ranges(rows, [*keys, *order]))
     part = [*keys, "_range"]
+    whole_key = F.struct(*part).alias("_part")
     ranges = Window.partitionBy(*keys).orderBy("_range")
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole_group = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -113,12 +114,12 @@ def with_running_total(
         .withColumn("_total", F.sum("_weight").over(whole_group))
         .withColumn("_n_ranges", F.count("*").over(whole_group))
         .where(F.col("_n_ranges") > 1)
-        .select(*part, "_before", "_total")
+        .select(whole_key, "_before", "_total")
     )
     in_order = Window.partitionBy(*part).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return attach_bounded(in_ranges, carries, part).select(
+    return lookup_join(in_ranges.select("*", whole_key), carries, ["_part"], "left").select(
         *rows.columns,
         (F.coalesce("_before", F.lit(0)) + F.sum(weight).over(so_far)).alias("running_total"),
         F.coalesce("_total", F.sum(weight).over(whole_part)).alias("group_total"),

@@ -99,6 +99,21 @@ def test_running_total_and_row_number_equal_one_window(skewed):
     assert_rows(numbered, rows_of(expected.select(*numbered.columns)))
 
 
+def test_running_total_broadcasts_nothing_beyond_the_threshold(skewed):
+    totals = with_running_total(skewed, ["key"], ["value"], F.lit(1))
+    assert "Broadcast" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_salted_join_carries_columns_of_any_name_and_type(skewed, colours):
+    odd = ["1 `a.b`", "2 _lane", "3 _N_LANES", "4 _hot_key", "map('x', value) notes"]
+    facts = skewed.selectExpr("*", *odd, "parse_json('[1]') extra")
+    salted = salted_join(facts, colours, ["key"], "left", rows_per_lane=100)
+    plain = facts.join(colours, "key", "left")
+    assert salted.columns == plain.columns
+    as_text = F.to_json(F.struct("*"))
+    assert_rows(salted.select(as_text), rows_of(plain.select(as_text)))
+
+
 def test_mean_of_middle_values_is_the_median(skewed):
     values = {}
     for key, value in rows_of(skewed.dropna(subset="value")):
