@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from postlake.llm.arrays import bounds_of, runs
-from postlake.llm.rows import columns_except, unused_name
+from postlake.llm.rows import columns_except
+from postlake.operators.columns import unused_name
 
 # A slice ends with the text that takes it over this size. No text is ever cut.
 SLICE_BYTES = 2 << 20

@@ -2,28 +2,34 @@
 
 Texts are normalised to their words, which are runs of ASCII letters, digits and any non-ASCII
 characters, with A-Z in lower case. The automaton holds every window of the benchmark and reads
-each document once. Nothing is shuffled.
+each document once. Nothing is shuffled. A benchmark whose automaton would not fit a worker is
+searched part by part, with the same result; then only the hits are shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.llm.arrays import bounds_of, ranges
 from postlake.llm.batches import with_fields
 from postlake.llm.characters import character_bounds
-from postlake.llm.rows import columns_except
+from postlake.llm.rows import columns_except, join_notes
 from postlake.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from postlake.schemas import LONG, record
+from postlake.operators.columns import unused_name
+from postlake.operators.joins import Lookup
+from postlake.operators.ranking import with_running_total
+from postlake.schemas import LONG, extended, record
+from postlake.workspace import materialize, materialize_measured
 
 WINDOW_WORDS = 10
 # Every worker holds the automaton, which takes up to 400 bytes per byte of benchmark text.
@@ -79,10 +85,11 @@ def _build_automaton(items: pa.Table, window_words: int) -> ahocorasick.Automato
 
 
 def _scan_rows(automaton: ahocorasick.Automaton, texts: _Normalised) -> Iterator[tuple]:
+    """Yield each text's words, hit words, items, and runs of hits in code points and in words."""
     for row, (first, end) in enumerate(pairwise(texts.words.bounds.tolist())):
         matches = list(automaton.iter(texts.between(first, end))) if len(automaton) else []
         if not matches:
-            yield end - first, 0, [], []
+            yield end - first, 0, [], [], []
             continue
         last_spaces, windows = zip(*matches)
         lengths, holders = zip(*windows)
@@ -90,13 +97,90 @@ def _scan_rows(automaton: ahocorasick.Automaton, texts: _Normalised) -> Iterator
         ends = np.searchsorted(spaces, spaces[0] + np.array(last_spaces))
         opened, closed = (np.bincount(at, minlength=len(spaces)) for at in (ends - lengths, ends))
         is_hit = np.cumsum(opened - closed) > 0
-        edges = first + np.flatnonzero(np.diff(is_hit, prepend=False))
-        spans = texts.original_spans(row, edges[::2], edges[1::2])
-        yield end - first, is_hit.sum(), sorted(frozenset().union(*set(holders))), spans
+        runs = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
+        spans = texts.original_spans(row, *(first + runs.T))
+        item_ids = sorted(frozenset().union(*set(holders)))
+        yield end - first, is_hit.sum(), item_ids, spans, list(map(tuple, runs.tolist()))
 
 
-def _scan(automaton: ahocorasick.Automaton, texts: pa.Array) -> list[tuple]:
-    return list(zip(*_scan_rows(automaton, _Normalised.of(texts))))
+def _scan(automaton: ahocorasick.Automaton, n_fields: int, texts: pa.Array) -> list[tuple]:
+    return list(zip(*_scan_rows(automaton, _Normalised.of(texts))))[:n_fields]
+
+
+def _scanned(docs: DataFrame, automaton: Broadcast, fields: T.StructType) -> DataFrame:
+    return with_fields(
+        docs, F.col("text"), fields, lambda: partial(_scan, automaton.value, len(fields))
+    )
+
+
+def _shared_automaton(items: DataFrame, window_words: int) -> Broadcast:
+    automaton = _build_automaton(items.select("item_id", "text").toArrow(), window_words)
+    return items.sparkSession.sparkContext.broadcast(automaton)
+
+
+def _item_bytes() -> Column:
+    return F.octet_length(F.concat_ws("", F.col("item_id").cast("string"), "text"))
+
+
+def _parts(items: DataFrame, part_bytes: int) -> Iterator[DataFrame]:
+    """Cut a benchmark into parts that exceed a size by less than one item."""
+    summed = with_running_total(items.withColumn("all", F.lit(0)), ["all"], ["text"], _item_bytes())
+    part = F.expr(f"(running_total - 1) div {part_bytes}")
+    numbered, totals = materialize_measured(summed.withColumn("part", part), last=F.max("part"))
+    return (numbered.where(F.col("part") == number) for number in range(totals["last"] + 1))
+
+
+def _united(hits: DataFrame) -> DataFrame:
+    """Unite what several passes found for each ``digest``. Runs that overlap or touch become one.
+
+    With their starts and their ends sorted apart, a gap shows as a start beyond the end before it.
+    """
+
+    def gathered(name: str) -> Column:
+        return F.sort_array(F.flatten(F.collect_list(name)))
+
+    edges = hits.groupBy("digest").agg(
+        F.array_distinct(gathered("item_ids")).alias("item_ids"),
+        gathered("hit_words.start").alias("first"),
+        gathered("hit_words.end").alias("after"),
+        gathered("hit_spans.start").alias("start"),
+        gathered("hit_spans.end").alias("end"),
+    )
+
+    def gap_before(at: Column) -> Column:
+        return F.coalesce(F.get("first", at) > F.get("after", at - 1), F.lit(True))
+
+    opening = F.filter(F.arrays_zip("first", "start"), lambda _, at: gap_before(at))
+    closing = F.filter(F.arrays_zip("after", "end"), lambda _, at: gap_before(at + 1))
+    lengths = F.zip_with(opening, closing, lambda a, b: b["after"] - a["first"])
+    spans = F.zip_with(opening, closing, lambda a, b: F.struct(a["start"], b["end"]).cast(SPAN))
+    n_hit = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
+    found = F.struct(n_hit.alias("n_hit"), "item_ids", spans.alias("hit_spans"))
+    return edges.select("digest", found.alias("found"))
+
+
+def _scanned_in_passes(
+    docs: DataFrame, items: DataFrame, fields: T.StructType, window_words: int, part_bytes: int
+) -> DataFrame:
+    """Read the documents once for each part of a benchmark, holding one automaton at a time."""
+    text_digest = F.unhex(F.sha2("text", 256))
+    texts = docs.select(text_digest.alias("digest"), "text")
+
+    def hits_of(part: DataFrame) -> DataFrame:
+        automaton = _shared_automaton(part, window_words)
+        hits = _scanned(texts, automaton, extended(fields, hit_words=T.ArrayType(SPAN)))
+        stored = materialize(hits.where("n_hit > 0").drop("text").distinct())
+        automaton.destroy()
+        return stored
+
+    hits = reduce(DataFrame.union, map(hits_of, _parts(items, part_bytes)))
+    digest, found = unused_name(docs, "digest"), unused_name(docs, "found")
+    notes = Lookup(_united(hits).toDF(digest, found), [digest])
+    clean = _scanned(docs, _shared_automaton(items.limit(0), window_words), fields)
+    noted = join_notes(clean.withColumn(digest, text_digest), notes, "left")
+    hit_columns = ("n_hit", "item_ids", "hit_spans")
+    filled = noted.withColumns({name: F.coalesce(F.col(found)[name], name) for name in hit_columns})
+    return filled.select(*columns_except(clean))
 
 
 def find_contamination(
@@ -116,25 +200,25 @@ def find_contamination(
 
     A null text has no words, on either side. Rows with one ``item_id`` are one item; an item with
     a null id hits words but is not listed. Repeated documents each get their row. An empty
-    benchmark hits nothing, and one beyond ``max_benchmark_bytes`` is refused.
+    benchmark hits nothing. The documents are read once more for each ``max_benchmark_bytes`` of a
+    larger benchmark; only a single text beyond that size is refused.
     """
     if window_words < 1:
         raise ValueError(f"window_words must be at least 1, not {window_words}")
     items = benchmark.select("item_id", F.explode(F.array(*text_columns)).alias("text"))
     items = items.where(F.col("text") != "").distinct()
-    row_bytes = F.octet_length(F.concat_ws("", F.col("item_id").cast("string"), "text"))
-    n_bytes = items.agg(F.sum(row_bytes)).first()[0] or 0
-    if n_bytes > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {n_bytes} bytes; split it or raise the limit")
-    automaton = _build_automaton(items.toArrow(), window_words)
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    n_bytes, longest = items.agg(F.sum(_item_bytes()), F.max(_item_bytes())).first()
+    if (longest or 0) > max_benchmark_bytes:
+        raise ValueError(f"one benchmark text has {longest} bytes; split it or raise the limit")
     fields = record(
         n_words=LONG,
         n_hit=LONG,
         item_ids=T.ArrayType(items.schema["item_id"].dataType),
         hit_spans=T.ArrayType(SPAN),
     )
-    return with_fields(docs, F.col("text"), fields, lambda: partial(_scan, shared.value))
+    if (n_bytes or 0) > max_benchmark_bytes:
+        return _scanned_in_passes(docs, items, fields, window_words, max_benchmark_bytes)
+    return _scanned(docs, _shared_automaton(items, window_words), fields)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from postlake.llm.batches import to_table
 from postlake.llm.jaccard_sets import JoinSettings, index_sets
 from postlake.llm.jaccard_tiles import Tile
-from postlake.llm.rows import columns_except, document_key, join_notes, unused_name
+from postlake.llm.rows import columns_except, document_key, join_notes
+from postlake.operators.columns import unused_name
 from postlake.operators.graphs import connected_components
 from postlake.operators.joins import Lookup, lookup_join
 from postlake.schemas import LONG, record

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlake.operators.columns import named_column
 from postlake.operators.joins import Lookup, broadcast_limit
 
 # To spare a corpus the shuffle of all its text, a measured table is broadcast up to this size.
@@ -14,16 +15,7 @@ NOTES_BROADCAST_BYTES = 32 << 20
 def columns_except(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     """Return the columns that have none of some names, in any case of letters."""
     excluded = {name.lower() for name in names}
-    kept = (name.replace("`", "``") for name in rows.columns if name.lower() not in excluded)
-    return [F.col(f"`{name}`") for name in kept]
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """Return a name for a working column that no column has yet."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
+    return [named_column(name) for name in rows.columns if name.lower() not in excluded]
 
 
 def document_key() -> Column:

@@ -62,3 +62,26 @@ def test_clean_documents_stay_unchanged(spark):
     assert_rows(drop_contaminated(docs.where("doc_id < 0"), benchmark), [])
     with pytest.raises(ValueError):
         drop_contaminated(docs, benchmark, max_benchmark_bytes=3)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_benchmark_beyond_one_automaton_gives_the_same_result(spark):
+    rng = random.Random(7)
+    words = [f"wé{number}" for number in range(60)]
+    # Items that overlap, touch, nest and stand apart, so that runs of different passes meet.
+    places = [(0, 12), (8, 20), (20, 31), (3, 5), (32, 44), (45, 57), (50, 60)]
+    items = [(item_id, " ".join(words[a:b])) for item_id, (a, b) in enumerate(places)]
+    items += [(None, "no id"), (0, "same id"), (9, items[0][1]), (10, None), items[2]]
+    texts = [None, "", "clean", "No id, same id", ", ".join(words * 2)]
+    texts += [" - ".join(words[rng.randint(0, 25) : rng.randint(25, 60)]) for _ in range(40)]
+    rows = [*enumerate(texts), (None, texts[4]), (4, texts[4])]
+    docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
+    docs = docs.selectExpr("*", "1 n_hit", "2 digest", "3 found", "4 hit_words", "5 `a.b`")
+    benchmark = spark.createDataFrame(items, ITEMS).coalesce(2)
+    at_once = find_contamination(docs, benchmark)
+    in_passes = find_contamination(docs, benchmark, max_benchmark_bytes=150)
+    assert in_passes.dtypes == at_once.dtypes
+    assert sorted(map(repr, in_passes.collect())) == sorted(map(repr, at_once.collect()))
+    expected = [(doc_id, 4, *expected_overlap(text, items)) for doc_id, text in rows]
+    assert_rows(in_passes.select("doc_id", "hit_words", "n_words", "n_hit", "item_ids"), expected)
+    assert_rows(drop_contaminated(docs.where("doc_id < 0"), benchmark, max_benchmark_bytes=400), [])
