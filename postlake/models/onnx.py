@@ -1,8 +1,9 @@
 """A pretrained vision model in ONNX format as a labeller of real photos."""
 
 import io
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -31,15 +32,25 @@ def _spark_image_pixels(image: dict) -> np.ndarray | None:
     if image["height"] < 1:
         return None
     pixels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-    return pixels[:, :, [2, 1, 0] if image["nChannels"] > 1 else [0, 0, 0]]
+    return pixels[:, :, 2::-1] if image["nChannels"] > 1 else pixels.repeat(3, axis=2)
+
+
+@lru_cache(maxsize=1024)
+def _spans(length: int, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the first of the rows that make each of ``side`` new ones, and how many they are."""
+    edges = np.arange(side + 1) * length // side
+    return edges[:-1], np.diff(edges)[:, None, None]
 
 
 def _resize(pixels: np.ndarray, side: int) -> np.ndarray:
     """Scale to a square, averaging pixels where it shrinks and repeating them where it grows."""
     for _ in range(2):
-        edges = np.arange(side + 1) * len(pixels) // side
-        sums = np.add.reduceat(pixels, edges[:-1], dtype=np.float64)
-        pixels = (sums / np.diff(edges).clip(1)[:, None, None]).swapaxes(0, 1)
+        starts, sizes = _spans(len(pixels), side)
+        if len(pixels) > side:
+            pixels = np.add.reduceat(pixels, starts, dtype=np.float64) / sizes
+        else:
+            pixels = pixels.take(starts, axis=0)
+        pixels = pixels.swapaxes(0, 1)
     return pixels
 
 
@@ -78,27 +89,31 @@ class OnnxModel:
         session = onnxruntime.InferenceSession(ObjectStore(folder).read(name), options)
 
         def label(images: list) -> list:
-            inputs = [self._prepare(decode(image)) for image in images]
-            readable = [pixels for pixels in inputs if pixels is not None]
+            decoded = map(decode, images)
+            squares = [None if pixels is None else _resize(pixels, self.side) for pixels in decoded]
+            readable = [pixels for pixels in squares if pixels is not None]
             if not readable:
-                return inputs
-            logits = iter(session.run(None, {session.get_inputs()[0].name: np.stack(readable)})[0])
-            return [None if pixels is None else self._answer(next(logits)) for pixels in inputs]
+                return squares
+            logits = session.run(None, {session.get_inputs()[0].name: self._prepare(readable)})[0]
+            answers = self._answers(logits)
+            return [None if pixels is None else next(answers) for pixels in squares]
 
         return label
 
-    def _prepare(self, pixels: np.ndarray | None) -> np.ndarray | None:
-        if pixels is None:
-            return None
-        scaled = (_resize(pixels, self.side) / 255 - self.mean) / self.std
-        return scaled.transpose(2, 0, 1).astype(np.float32)
+    def _prepare(self, squares: list[np.ndarray]) -> np.ndarray:
+        planes = np.array([pixels.transpose(2, 0, 1) for pixels in squares], np.float64)
+        mean, std = (np.reshape(values, (-1, 1, 1)) for values in (self.mean, self.std))
+        return ((planes / 255 - mean) / std).astype(np.float32)
 
-    def _answer(self, logits: np.ndarray) -> list[tuple]:
+    def _answers(self, logits: np.ndarray) -> Iterator[list[tuple]]:
         logits = logits.astype(np.float64)
         if self.multi_label:
             scores = logistic(logits)
         else:
-            scores = np.exp(logits - np.logaddexp.reduce(logits))
-        best = np.argsort(-scores, kind="stable")[: np.count_nonzero(scores >= self.min_score)]
-        total = scores[best].sum()
-        return [(self.descriptions[index], scores[index], scores[index] / total) for index in best]
+            scores = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+        ranking = np.argsort(-scores, axis=1, kind="stable")
+        counts = np.count_nonzero(scores >= self.min_score, axis=1)
+        for row, ranked, count in zip(scores, ranking, counts):
+            best = ranked[:count]
+            total = row[best].sum()
+            yield [(self.descriptions[index], row[index], row[index] / total) for index in best]

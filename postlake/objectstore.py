@@ -38,6 +38,8 @@ class ObjectStore:
         self._system, root_path = fs.FileSystem.from_uri(uri)
         self._root = root_path.rstrip("/")
         self._known_folders: set[str] = set()
+        # Writers that start their files in the same folder wait for each other's lock on it.
+        self._incoming = f"{INCOMING_FOLDER}/{uuid.uuid4().hex[:2]}"
 
     def _path(self, key: str) -> str:
         if ".." in key.split("/"):
@@ -98,7 +100,7 @@ class ObjectStore:
         if is_bucket and isinstance(chunks, list):
             self._upload(target, chunks)
             return
-        incoming = self._path(f"{INCOMING_FOLDER}/{uuid.uuid4().hex}")
+        incoming = self._path(f"{self._incoming}/{uuid.uuid4().hex}")
         folders = set() if is_bucket else set(map(posixpath.dirname, (incoming, target)))
         for folder in folders - self._known_folders:
             self._system.create_dir(folder)

@@ -79,10 +79,12 @@ def run_photo_labelling(
 
     The paths of empty and undecodable files replace the table at ``unreadable``.
     """
+
+    def label(photos: DataFrame) -> DataFrame:
+        return with_column_once(photos, "labels", model.detect_decoded("image")).drop("image")
+
     with scratch_scope(), many_small_files(spark):
-        photos = read_photos(spark, folder)
-        answers = with_column_once(photos, "labels", model.detect_decoded("image"))
-        return _store_answers(answers, "file_path", output, unreadable)
+        return _store_answers(read_photos(spark, folder, label), "file_path", output, unreadable)
 
 
 def run_label_backfill(

@@ -3,10 +3,16 @@
 Spark's own file sources pass over empty files and names that start with ``_`` or ``.``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlake import filesystem
 from postlake.operators.joins import Lookup, missing_from
 from postlake.schemas import STRING, record
 from postlake.session import many_small_files
@@ -14,39 +20,113 @@ from postlake.sinks.objects import write_objects
 from postlake.sinks.tables import append_table, create_table, read_table
 from postlake.sources.file_streams import file_stream
 from postlake.sources.objects import list_objects, measure_objects, read_objects
+from postlake.sources.png import IMAGE, SMALL_BYTES, decode_small_png
 from postlake.sources.text_files import relative_file_name
-from postlake.workspace import materialize_measured, scratch_path, scratch_scope
+from postlake.workspace import materialize, materialize_measured, scratch_path, scratch_scope
 
 ARRIVAL = record(file_path=STRING)
 
-_HIDDEN_FROM_SPARK = r"(?:\A|/)[_.]|\._COPYING_(?:/|\z)"
+# Spark's image source keeps every file of a load in the driver's memory.
+FILES_PER_LOAD = 50_000
+
+# Names that Spark would skip, or take for a pattern or a scheme.
+_HIDDEN_FROM_SPARK = r"(?:\A|/)[_.]|\._COPYING_(?:/|\z)|[*?\[\]{}\\:]"
+
+# How the files start that each of Java's own image readers accepts.
+_SIGNATURES = {
+    "image/bmp": [b"BM"],
+    "image/gif": [b"GIF8"],
+    "image/jpeg": [b"\xff\xd8"],
+    "image/png": [b"\x89PNG"],
+    "image/x-png": [b"\x89PNG"],
+    "image/tiff": [b"II", b"MM"],
+    "image/vnd.wap.wbmp": [b"\0"],
+}
+# What Spark's image source gives for a file that it cannot decode.
+_UNDECODABLE = "struct('', -1, -1, -1, -1, X'')"
+
+
+def _may_be_image(spark: SparkSession, body: Column) -> Column:
+    """Tell whether a reader of the JVM could accept some bytes. An added format may be anything."""
+    formats = spark._jvm.javax.imageio.ImageIO.getReaderMIMETypes()
+    starts = {start for name in formats for start in _SIGNATURES.get(name, [b""])}
+    return reduce(or_, (F.startswith(body, F.lit(start)) for start in sorted(starts)))
+
 
+def _decode_small(paths: DataFrame, folder: str) -> DataFrame:
+    """Add the ``image`` of each file, which is null where it takes Spark's image source to tell."""
+    body, undecodable = F.col("body"), F.expr(_UNDECODABLE).cast(IMAGE)
+    image = F.when(_may_be_image(paths.sparkSession, body), decode_small_png(body))
+    files = read_objects(paths, folder)
+    return files.select("file_path", image.otherwise(undecodable).alias("image"))
 
-def _decode(spark: SparkSession, folder: str) -> DataFrame:
+
+def _decode(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     with many_small_files(spark):
-        photos = spark.read.format("image").load(folder, recursiveFileLookup=True)
+        photos = spark.read.format("image").load(paths, recursiveFileLookup=True)
     return photos.select(relative_file_name(spark, folder), "image")
 
 
-def read_photos(spark: SparkSession, folder: str) -> DataFrame:
+def _decode_load(paths: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Decode files with Spark's image source, which gets copies of those it could not name."""
+    spark, is_hidden = paths.sparkSession, F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
+    if visible := [f"{folder}/{row.file_path}" for row in paths.where(~is_hidden).collect()]:
+        yield _decode(spark, folder, visible).withColumnRenamed("file_name", "file_path")
+    renamed = paths.where(is_hidden).withColumn("file_name", F.sha2("file_path", 256))
+    hidden = Lookup(renamed, ["file_name"])
+    if hidden.n_rows:
+        copied = read_objects(hidden.rows, folder).withColumn("file_path", F.col("file_name"))
+        copies = scratch_path(spark)
+        write_objects(copied, copies)
+        yield hidden.join(_decode(spark, copies, [copies])).drop("file_name")
+
+
+def _loads(paths: DataFrame, files_per_load: int) -> Iterator[DataFrame]:
+    """Deal paths into stored groups of about ``files_per_load`` each."""
+    spark, n_loads = paths.sparkSession, math.ceil(paths.count() / files_per_load)
+    if not n_loads:
+        return
+    folder = scratch_path(spark)
+    dealt = paths.withColumn("load", F.pmod(F.xxhash64("file_path"), F.lit(n_loads)))
+    dealt.repartition("load").write.partitionBy("load").parquet(folder)
+    for name in filesystem.list_names(spark, folder):
+        if name.startswith("load="):
+            yield spark.read.schema(paths.schema).parquet(f"{folder}/{name}")
+
+
+def read_photos(
+    spark: SparkSession,
+    folder: str,
+    describe: Callable[[DataFrame], DataFrame] = lambda photos: photos,
+    files_per_load: int = FILES_PER_LOAD,
+) -> DataFrame:
     """Return ``file_path`` and the decoded ``image``, null if empty, of every file in a tree.
 
-    Spark's image source decodes them. It gets copies of the files whose names it would skip.
+    Small files that are PNG or no image at all are settled by the tasks that read them. Spark's
+    image source gets all others, one bounded load after another. The result of each load is
+    stored, so pass ``describe`` to first reduce the pixels of every row to what is needed of them.
     """
-    paths, copies = list_objects(spark, folder), scratch_path(spark)
-    is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
-    renamed = paths.where(is_hidden).withColumn("file_name", F.sha2("file_path", 256))
-    hidden = Lookup(renamed, ["file_name"])
-    copied = read_objects(hidden.rows, folder).withColumn("file_path", F.col("file_name"))
-    write_objects(copied, copies)
-    empty = measure_objects(paths, folder).where("n_bytes = 0").select("file_path")
-    return (
-        _decode(spark, folder)
-        .withColumnRenamed("file_name", "file_path")
-        .where(~is_hidden)
-        .unionByName(hidden.join(_decode(spark, copies)).drop("file_name"))
-        .unionByName(empty, allowMissingColumns=True)
-    )
+    folder = filesystem.qualify(spark, folder)
+
+    def described(photos: DataFrame) -> DataFrame:
+        image = F.col("image").withField("origin", F.concat(F.lit(f"{folder}/"), "file_path"))
+        return describe(photos.select("file_path", image.alias("image")))
+
+    files = materialize(measure_objects(list_objects(spark, folder), folder))
+    empty = files.where("n_bytes = 0").select("file_path")
+    small = files.where(F.col("n_bytes").between(1, SMALL_BYTES)).select("file_path")
+    large = files.where(F.col("n_bytes") > SMALL_BYTES).select("file_path")
+    tried = materialize(_decode_small(small, folder))
+    is_decoded = F.col("image.height").isNotNull()
+    result = described(tried.where(is_decoded).unionByName(empty, allowMissingColumns=True))
+
+    loaded = scratch_path(spark)
+    filesystem.make_folder(spark, loaded)
+    for paths in _loads(large.union(tried.where(~is_decoded).select("file_path")), files_per_load):
+        with scratch_scope():
+            for photos in _decode_load(paths, folder):
+                described(photos).write.mode("append").parquet(loaded)
+    return result.unionByName(spark.read.schema(result.schema).parquet(loaded))
 
 
 def record_arrivals(spark: SparkSession, folder: str, arrivals: str) -> None:
