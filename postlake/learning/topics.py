@@ -2,13 +2,14 @@
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.text import TERM_BUCKETS, hashed_term, words_in_any_script
+from postlake.learning.lda import fit_lda
 from postlake.operators.labels import named_labels
 from postlake.operators.posts import merge_copies
 from postlake.schemas import POST_KEY, SELF
@@ -19,7 +20,7 @@ N_TOPICS = 10
 TERMS_PER_TOPIC = 8
 # A term in more than this share of all posts says nothing about their topic.
 MAX_TERM_SHARE = 0.2
-# Every pass of training sees every post.
+# Every pass of training draws, with replacement, as many posts as there are.
 TRAINING_PASSES = 20
 
 LABEL_TERM_PREFIX = "image:"
@@ -87,14 +88,7 @@ def _topic_mixes(
     if not vocabulary:
         return documents.select(*POST_KEY, even_mix.alias("topic_mix")), [""] * n_topics
 
-    topics = LDA(
-        k=n_topics,
-        seed=0,
-        maxIter=TRAINING_PASSES,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(counter.transform(documents))
+    topics = fit_lda(counter.transform(documents), n_topics, TRAINING_PASSES)
     model = PipelineModel([counter, topics])
     model.save(model_path)
     mix = vector_to_array("topicDistribution").alias("topic_mix")
