language_model_scores: find each n-gram and its context in one search

Symptom: Training and scoring 0.51 GB of text took 1032 CPU seconds a GB, and the scoring stage alone 303 task seconds.
Evidence: In a profile, two thirds of scoring went into working out each context's statistics again for every slice, by up to nine binary searches per n-gram in three arrays.
Fix: Training stores one sorted key array per shard, as Arrow, with each key's count and context statistics; scoring searches once per distinct word or n-gram. Scores are unchanged. load_model asks for models in the earlier layout to be trained again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 772 -> 642 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12238 -> 7386 s, shuffle 11.78 -> 11.78 GB, spill 0.00 -> 0.00 GB, read 31.33 -> 31.33 GB, longest task 197 -> 90 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 299 -> 309 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -84,6 +85,19 @@ def find(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, at[found]
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct values, unsorted, and for each value its position among them."""
+    numbers, distinct = pd.factorize(values)
+    return distinct, numbers
+
+
+def combination_numbers(numbers: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Number the distinct rows of several columns of natural numbers; return each row's number."""
+    for column in others:
+        _, numbers = numbered(numbers * (column.max(initial=0) + 1) + column)
+    return numbers
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, by a step of SplitMix64."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake import filesystem
-from postlake.llm.arrays import sums
+from postlake.llm.arrays import numbered, sums
 from postlake.llm.batches import with_fields
 from postlake.llm.ngram_counts import count_ngrams, count_vocabulary
 from postlake.llm.ngram_store import NgramTable, ShardFiles, Vocabulary, ngrams_of, tokens_of
@@ -34,6 +34,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 SCORES = record(n_tokens=LONG, n_known=LONG, base_score=DOUBLE, score=DOUBLE, perplexity=DOUBLE)
 
 _DESCRIPTION = "model.json"
+# The layout of the shards. Descriptions of the first one name none.
+_LAYOUT = 2
 
 
 def estimate_discounts(frequencies: Sequence[int]) -> tuple[float, ...]:
@@ -73,17 +75,25 @@ class KneserNeyModel:
     def _score(self, files: ShardFiles, texts: pa.Array) -> tuple[np.ndarray, ...]:
         vocabulary = self.vocabulary
         hashes, bounds = tokens_of(texts)
-        counts, ids = vocabulary.look_up(files, hashes)
-        base = (counts + 1.0) / (vocabulary.n_tokens + vocabulary.n_distinct + 1)
-        probabilities = self._probabilities(files, ngrams_of(ids, bounds, len(self.tables)))
+        words, word_of = numbered(hashes)
+        counts, ids = vocabulary.look_up(files, words)
+        base = np.log10((counts + 1.0) / (vocabulary.n_tokens + vocabulary.n_distinct + 1))
+        probabilities = self._probabilities(files, ids, word_of, bounds)
         n_tokens, scores = np.diff(bounds), sums(np.log10(probabilities), bounds)
-        n_known, base_scores = sums(counts > 0, bounds), sums(np.log10(base), bounds)
+        n_known, base_scores = sums((counts > 0)[word_of], bounds), sums(base[word_of], bounds)
         return n_tokens, n_known, base_scores, scores, 10 ** (-scores / n_tokens)
 
-    def _probabilities(self, files: ShardFiles, ngrams: np.ndarray) -> np.ndarray:
-        """Start from equal chances for all tokens and the unknown one; mix in each order."""
-        probabilities = np.full(ngrams.shape[1], 1 / (self.vocabulary.n_distinct + 1))
-        for table, discounts in zip(self.tables, self.discounts):
+    def _probabilities(
+        self, files: ShardFiles, ids: np.ndarray, word_of: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """Start from equal chances for all tokens and the unknown one; mix in each order.
+
+        ``ids`` are those of the distinct words, which is all that the lowest order depends on.
+        """
+        shares, left = self.tables[0].weights(files, ids[np.newaxis], self.discounts[0])
+        probabilities = (shares + left * (1 / (self.vocabulary.n_distinct + 1)))[word_of]
+        ngrams = ngrams_of(ids[word_of], bounds, len(self.tables))
+        for table, discounts in zip(self.tables[1:], self.discounts[1:]):
             shares, left = table.weights(files, ngrams[-table.order :], discounts)
             probabilities = shares + left * probabilities
         return probabilities
@@ -109,7 +119,8 @@ def train_model(
         counted = list(count_ngrams(texts, root, vocabulary, order, shard_size))
     tables, frequencies = zip(*reversed(counted))
     model = KneserNeyModel(root, tables, tuple(map(estimate_discounts, frequencies)))
-    ObjectStore(root).write(_DESCRIPTION, [json.dumps(asdict(model)).encode()])
+    description = json.dumps(asdict(model) | {"layout": _LAYOUT})
+    ObjectStore(root).write(_DESCRIPTION, [description.encode()])
     return model
 
 
@@ -117,6 +128,8 @@ def load_model(spark: SparkSession, folder: str) -> KneserNeyModel:
     """Open a model whose training has completed."""
     root = filesystem.qualify(spark, folder)
     stored = json.loads(ObjectStore(root).read(_DESCRIPTION))
+    if stored.get("layout") != _LAYOUT:
+        raise ValueError(f"the model in {root} is stored in another layout; train it again")
     tables = tuple(
         NgramTable(**table | {"vocabulary": Vocabulary(**table["vocabulary"])})
         for table in stored["tables"]

@@ -131,18 +131,20 @@ def _count_shard(
     counts, firsts = sums(records[-1, order], bounds), order[bounds[:-1]]
     ngrams, contexts, keys = records[:-1].take(firsts, axis=1), contexts[firsts], keys[firsts]
     del records, order, bounds, firsts
+    spread = table.is_spread(ngrams)
+    contexts = contexts[spread]
 
     if shorter:
         # A shorter n-gram counts the different words before it. If it starts a text, none can
         # come before it, and it counts its occurrences instead.
-        passed_down = np.where(ngrams[1] == START, counts, np.uint64(1))
-        yield _SHORTER, _pack(shorter, ngrams[1:], passed_down)
-        counts[ngrams[1] == START] = 0
+        starts_text = ngrams[1] == START
+        yield _SHORTER, _pack(shorter, ngrams[1:], np.where(starts_text, counts, np.uint64(1)))
+        counts[starts_text] = 0
+    del ngrams
     table.save(ShardFiles(root), packets["bucket"][0].as_py(), keys, counts)
 
-    spread = table.is_spread(ngrams)
     of_spread = counts[spread]
-    statistics = [contexts[spread], of_spread == 1, of_spread == 2, of_spread > 2, of_spread]
+    statistics = [contexts, of_spread == 1, of_spread == 2, of_spread > 2, of_spread]
     statistics, route = _sum_by_hash(np.stack(statistics)), _context_route(table)
     yield _CONTEXTS, route.pack(route.bucket_of(statistics[0]), statistics)
 

@@ -1,9 +1,9 @@
 """N-gram counts as shards of sorted hash arrays, which workers map into memory.
 
-A shard keeps three sorted arrays of keys: the n-grams counted once, twice and more often. Only the
-last has counts beside it, so most n-grams take eight bytes. A key holds the hash of its context
-above the id of its last word. All followers of a context are thus neighbours, and the widths of
-their ranges are the statistics that smoothing needs.
+A key holds the hash of its context above the id of its last word, so all followers of a context
+are neighbours. Each key points to an *entry*: its count and the statistics of its context that
+smoothing needs. Few entries differ, so a shard stores each once and most n-grams take ten bytes.
+One search finds an n-gram's entry or, if it is unseen, that of a neighbour with the same context.
 """
 
 import hashlib
@@ -16,7 +16,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 
-from postlake.llm.arrays import bounds_of, find, mix, narrowed, owners, places, runs
+from postlake.llm.arrays import (
+    as_lists,
+    bounds_of,
+    combination_numbers,
+    find,
+    mix,
+    narrowed,
+    owners,
+    places,
+    runs,
+)
 from postlake.llm.words import split_words
 from postlake.objectstore import ObjectStore
 
@@ -25,6 +35,7 @@ START, UNKNOWN, FIRST_WORD = range(3)
 VOCABULARY = "vocabulary"
 
 _END_HASH = 0
+_ENTRY_FIELDS = 5
 # Linux allows a process 65,530 mappings by default.
 _MAPPED_SHARDS = 50_000
 
@@ -54,7 +65,7 @@ def hash_columns(ids: np.ndarray) -> np.ndarray:
 
 
 class ShardFiles:
-    """The files of a model as one task sees them. Each holds a few arrays of 64-bit integers.
+    """The files of a model as one task sees them. Each holds a few arrays, as one Arrow row.
 
     A mounted folder is mapped in place. From a remote store, a shard is first copied to the
     executor's own working folder, once for all of its workers.
@@ -67,8 +78,9 @@ class ShardFiles:
 
     def save(self, table: str, shard: int, *arrays: np.ndarray) -> None:
         """Store a shard whole or not at all. A repeated task stores the same bytes."""
-        parts = [np.array([len(arrays), *map(len, arrays)]), *arrays]
-        self._store.write(f"{table}/{shard:08d}", [part.astype("<u8").tobytes() for part in parts])
+        lists = [as_lists(array, bounds_of([len(array)])) for array in arrays]
+        row = pa.record_batch(lists, names=[str(number) for number in range(len(lists))])
+        self._store.write(f"{table}/{shard:08d}", [row.schema.serialize(), row.serialize()])
 
     def load(self, table: str, shard: int) -> list[np.ndarray]:
         """Return the arrays of a shard.
@@ -85,9 +97,8 @@ class ShardFiles:
     def _map(self, key: str) -> list[np.ndarray]:
         # Unlike NumPy's, Arrow's mapping outlives its file handle.
         with pa.memory_map(self._store.mounted_path(key) or self._download(key)) as file:
-            data = np.frombuffer(file.read_buffer(), "<u8")
-        first = int(data[0]) + 1
-        return np.split(data[first:], np.cumsum(data[1 : first - 1], dtype=np.int64))
+            row = pa.ipc.open_stream(file).read_next_batch()
+        return [column.values.to_numpy() for column in row.columns]
 
     def _download(self, key: str) -> str:
         name = hashlib.sha256(self._root.encode()).hexdigest()
@@ -151,6 +162,23 @@ class Vocabulary:
         return counts, np.maximum(ids, np.uint64(UNKNOWN))
 
 
+def _entries(counts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct entries of n-grams whose contexts have these bounds, and which each has.
+
+    An entry is a row of the n-gram's count, the numbers of words that follow its context once,
+    twice and more often, and their total count.
+    """
+    context_of = owners(bounds)
+    statistics = [
+        np.diff(bounds_of(each)[bounds]) for each in (counts == 1, counts == 2, counts > 2, counts)
+    ]
+    entry_of = combination_numbers(combination_numbers(*statistics)[context_of], counts)
+    examples = np.empty(entry_of.max(initial=-1) + 1, np.int64)
+    examples[entry_of] = np.arange(len(counts))
+    fields = [counts[examples], *(each[context_of[examples]] for each in statistics)]
+    return narrowed(np.column_stack(fields)), narrowed(entry_of)
+
+
 @dataclass(frozen=True)
 class NgramTable:
     """Where the n-grams of one order are stored.
@@ -186,9 +214,10 @@ class NgramTable:
         return contexts, keys, shards
 
     def save(self, files: ShardFiles, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Store the sorted distinct keys of a shard with their counts."""
-        by_class = keys[counts == 1], keys[counts == 2], keys[counts > 2]
-        files.save(self.name, shard, *by_class, bounds_of(counts[counts > 2].astype(np.int64)))
+        """Store those of a shard's sorted distinct keys that have a count, with their entries."""
+        keys, counts = keys[counts > 0], counts[counts > 0].view(np.int64)
+        entries, entry_of = _entries(counts, runs(keys >> np.uint64(self.vocabulary.id_bits)))
+        files.save(self.name, shard, keys, entries.ravel(), entry_of)
 
     def weights(
         self, files: ShardFiles, ngrams: np.ndarray, discounts: Sequence[float]
@@ -199,56 +228,31 @@ class NgramTable:
         """
         contexts, keys, shards = self.locate(ngrams)
         probes = _Probes(keys, shards)
-        searched = [
-            self._search(files.load(self.name, shard), probes.keys[part])
-            for shard, part in probes.by_shard()
-        ]
-        counts, n_keys, statistics = (np.concatenate(parts, axis=-1) for parts in zip(*searched))
-
-        examples = probes.sources[bounds_of(n_keys)[:-1]]
-        spread = np.flatnonzero(self.is_spread(ngrams)[examples])
-        statistics[:, spread] = _look_up(
-            files, self.contexts_name, self.n_context_shards, contexts[examples[spread]], 4
+        entries = np.zeros((_ENTRY_FIELDS, len(probes.keys)), np.int64)
+        for shard, part in probes.by_shard():
+            entries[:, part] = self._search(files.load(self.name, shard), probes.keys[part])
+
+        spread = np.flatnonzero(self.is_spread(ngrams)[probes.sources])
+        entries[1:, spread] = _look_up(
+            files, self.contexts_name, self.n_context_shards, contexts[probes.sources[spread]], 4
         )
-        *followers, totals = statistics
+        counts, *followers, totals = entries
         divisors = np.maximum(totals, 1)
         left = (sum(map(np.multiply, discounts, followers)) + (totals == 0)) / divisors
-        kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-        shares = kept / np.repeat(divisors, n_keys)
-        return shares[probes.numbers], np.repeat(left, n_keys)[probes.numbers]
-
-    def _search(self, shard: list[np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return the count of each sorted key, how many keys each context has, and its statistics.
-
-        These are the numbers of words that follow it once, twice and more, and their total count.
-        """
-        *by_class, running_counts = shard
+        shares = (counts - np.array([0, *discounts])[np.minimum(counts, 3)]) / divisors
+        return shares[probes.numbers], left[probes.numbers]
+
+    def _search(self, shard: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+        """Return, as columns, the entry of each key, with zeros for what was never seen."""
+        stored, entries, entry_of = shard
+        if not len(stored):
+            return np.zeros((_ENTRY_FIELDS, len(keys)), np.int64)
         any_word = np.uint64((1 << self.vocabulary.id_bits) - 1)
-        bounds = runs(keys | any_word)
-        # No word has the highest id, so all keys of a context lie below this one.
-        limits, context_of = keys[bounds[:-1]] | any_word, owners(bounds)
-        counts, statistics = np.zeros(len(keys), np.int64), np.zeros((4, len(limits)), np.int64)
-        missing = np.arange(len(keys))
-        for count, stored in enumerate(by_class, 1):
-            if not len(stored):
-                continue
-            # Most contexts have at most one follower, which saves a search for the end and the key.
-            firsts = np.searchsorted(stored, limits ^ any_word)
-            ends = firsts + (stored.take(firsts, mode="clip") < limits)
-            wide = np.flatnonzero(stored.take(firsts + 1, mode="clip") < limits)
-            ends[wide] = np.searchsorted(stored, limits[wide])
-            statistics[count - 1] = widths = ends - firsts
-
-            at = firsts[context_of[missing]]
-            unsure = np.flatnonzero(widths[context_of[missing]] > 1)
-            at[unsure] = np.searchsorted(stored, keys[missing[unsure]])
-            found = stored.take(at, mode="clip") == keys[missing]
-            if count < len(by_class):
-                counts[missing[found]] = count
-                statistics[3] += count * widths
-            else:
-                running = running_counts.view(np.int64)
-                counts[missing[found]] = running[at[found] + 1] - running[at[found]]
-                statistics[3] += running[ends] - running[firsts]
-            missing = missing[~found]
-        return counts, np.diff(bounds), statistics
+        at = np.searchsorted(stored, keys)
+        # An unseen word may sort after all followers of its context.
+        at -= (stored.take(at, mode="clip") ^ keys) > any_word
+        differences = stored.take(at, mode="clip") ^ keys
+        found = entries.reshape(-1, _ENTRY_FIELDS).take(entry_of.take(at, mode="clip"), axis=0)
+        found[differences > any_word] = 0
+        found[differences > 0, 0] = 0
+        return found.T

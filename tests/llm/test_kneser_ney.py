@@ -1,5 +1,6 @@
 """The language model against a plain one that keeps its counts in dictionaries."""
 
+import json
 import math
 import os
 import random
@@ -7,11 +8,12 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkFiles
 
 from postlake.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, load_model, train_model
-from postlake.llm.ngram_store import ShardFiles
+from postlake.llm.ngram_store import ShardFiles, ngrams_of, tokens_of
 from tests.comparing import assert_rows
 from tests.llm.builders import DOCUMENTS, random_words, words_of
 
@@ -81,6 +83,41 @@ def test_scores_equal_those_of_the_plain_model(spark, order, shard_size):
         assert sum(chances) == pytest.approx(1)
 
 
+def test_each_distinct_ngram_is_searched_once(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(random_words(rng, 60, 40)) for _ in range(100)]
+    model = train_model(table(spark, texts[:80]))
+    files = ShardFiles(model.root)
+    hashes, bounds = tokens_of(pa.array(texts))
+    ngrams = ngrams_of(model.vocabulary.look_up(files, hashes)[1], bounds, 3)
+    searched, search = [], np.searchsorted
+
+    def counted_search(keys, sought):
+        searched.append(len(sought))
+        return search(keys, sought)
+
+    monkeypatch.setattr(np, "searchsorted", counted_search)
+    model.tables[-1].weights(files, ngrams, model.discounts[-1])
+    # The start of a text is the one spread context, and is found in a table of its own.
+    assert sum(searched) == np.unique(ngrams, axis=1).shape[1] + 1
+
+
+@pytest.mark.parametrize("shard_size", [10**6, 40])
+def test_null_empty_and_repeated_rows_are_counted_and_scored(spark, shard_size):
+    training = [(None, "a b"), (1, None), (1, ""), (2, "b a c"), (2, "b a c"), (3, "a " * 300)]
+    scored = [*training, (None, None), (4, "c c b b a a d"), (4, "d a b")]
+    model = train_model(spark.createDataFrame(training, DOCUMENTS), shard_size=shard_size)
+    plain = PlainModel([text for _, text in training], 3)
+    result = model.score(spark.createDataFrame(scored, DOCUMENTS))
+    assert_rows(result, [(doc_id, text, *plain.scores(text)) for doc_id, text in scored])
+
+
+def test_a_model_in_another_layout_is_refused(spark, tmp_path):
+    (tmp_path / "model.json").write_text(json.dumps({"tables": [], "discounts": []}))
+    with pytest.raises(ValueError, match="train it again"):
+        load_model(spark, str(tmp_path))
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
     assert estimate_discounts([9, 0, 0, 0]) == FALLBACK_DISCOUNTS
