@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +72,7 @@ def salted_join(
     keys: Sequence[str],
     how: str,
     rows_per_lane: int = ROWS_PER_LANE,
+    most_per_key: int | None = None,
 ) -> DataFrame:
     """Shuffle-join, spreading each frequent key of ``facts`` over lanes in line with its size.
 
@@ -79,7 +80,13 @@ def salted_join(
     values and its input partition, so exact copies spread too and a retried task picks the same.
     Keys are counted and broadcast as hashes, which bounds their bytes however long they are. Two
     keys with one hash are merely spread alike.
+
+    Counting reads the facts once more. A caller can spare that with ``most_per_key``, a number of
+    facts that it knows no key to exceed, if those fit one lane.
     """
+    if most_per_key is not None and most_per_key <= rows_per_lane:
+        return facts.join(never_broadcast(lookup), list(keys), how)
+
     key_fields = [facts.schema[key] for key in keys]
     n_tasks = shuffle_partitions(facts.sparkSession)
     n_lanes = F.least(F.ceil(F.col("_n_rows") / rows_per_lane), F.lit(4 * n_tasks))
@@ -130,10 +137,17 @@ class Lookup:
         self.fits_broadcast = self.totals["n_bytes"] <= limit
         self.keys_fit_broadcast = self.totals["n_key_bytes"] <= limit
 
-    def join(self, facts: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
+    def join(
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        costly: bool = False,
+        most_per_key: int | None = None,
+    ) -> DataFrame:
         """Join to ``facts``, which is the left side: ``inner``, ``left``, ``semi`` or ``anti``.
 
         Salting reads the keys of the facts once more, so ``costly`` facts are then stored first.
+        For ``most_per_key`` see :func:`salted_join`.
         """
         if how in ("semi", "anti"):
             rows, fits = self.rows.select(*self.keys), self.keys_fit_broadcast
@@ -141,7 +155,8 @@ class Lookup:
             rows, fits = self.rows, self.fits_broadcast
         if fits:
             return facts.join(F.broadcast(rows), self.keys, how)
-        return salted_join(materialize(facts) if costly else facts, rows, self.keys, how)
+        facts = materialize(facts) if costly else facts
+        return salted_join(facts, rows, self.keys, how, most_per_key=most_per_key)
 
 
 def lookup_join(
@@ -150,9 +165,15 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     costly: bool = False,
+    most_per_key: Callable[[], int | None] = lambda: None,
 ) -> DataFrame:
-    """Join possibly skewed ``facts`` to a :class:`Lookup` that is used only once."""
-    return Lookup(lookup, keys).join(facts, how, costly)
+    """Join possibly skewed ``facts`` to a :class:`Lookup` that is used only once.
+
+    ``most_per_key`` is asked after the lookup is computed, so it may be observed on that way. An
+    empty lookup does not ask, as Spark drops the observations of a plan that turns out empty.
+    """
+    measured = Lookup(lookup, keys)
+    return measured.join(facts, how, costly, most_per_key() if measured.n_rows else None)
 
 
 def missing_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,19 +13,27 @@ from postlake.workspace import materialize
 RANKING_LANES = 64
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick, **totals: Column
+) -> DataFrame:
     """Pick by an aggregate, which leaves one row per key and input partition to shuffle.
 
     The other columns break ties, so that a retried task picks the same row.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     picked = pick(F.struct(*order, *others)).alias("_picked")
-    return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*").select(*rows.columns)
+    reduced = rows.groupBy(*keys).agg(picked, *(totals[name].alias(name) for name in totals))
+    return reduced.select(*keys, "_picked.*", *totals).select(*rows.columns, *totals)
+
 
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Keep the row of each key with the greatest ``order`` columns.
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row of each key with the greatest ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.max)
+    ``totals`` are aggregates over all rows of a key, to add as further columns.
+    """
+    return _one_per_key(rows, keys, order, F.max, **totals)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ The crawler sees a submission many times. Each row is one *sighting*, and the la
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.names import COMMUNITY_PREFIX, community_name
@@ -101,9 +101,9 @@ def classify(submissions: DataFrame) -> DataFrame:
     )
 
 
-def latest_sightings(sightings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def latest_sightings(sightings: DataFrame, per: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Keep the latest sighting of each submission, separately for each value of ``per``."""
-    return latest_per_key(sightings, [*per, "permalink"], ["fetched_at"])
+    return latest_per_key(sightings, [*per, "permalink"], ["fetched_at"], **totals)
 
 
 def with_community(rows: DataFrame) -> DataFrame:
@@ -172,20 +172,42 @@ def _not_superseded(latest: DataFrame, submissions: DataFrame) -> DataFrame:
     return candidates.rows.join(last_seen, "permalink").where(is_last).drop("last_seen")
 
 
-def latest_standings(classified: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Return just the columns that rank each submission, from its latest sighting."""
-    return latest_sightings(classified.select(*per, "permalink", *_STANDING), per)
+def latest_standings(
+    classified: DataFrame, per: Sequence[str] = (), seen: Observation | None = None
+) -> DataFrame:
+    """Return just the columns that rank each submission, from its latest sighting.
+
+    Once those are computed, ``seen`` has the ``most_sightings`` of any one submission.
+    """
+    narrow = classified.select(*per, "permalink", *_STANDING)
+    standings = latest_sightings(narrow, per, n_sightings=F.count("*"))
+    if seen:
+        standings = standings.observe(seen, F.max("n_sightings").alias("most_sightings"))
+    return standings.drop("n_sightings")
 
 
 def fill_top_lists(
-    standings: DataFrame, classified: DataFrame, limit: int, per: Sequence[str] = ()
+    standings: DataFrame,
+    classified: DataFrame,
+    limit: int,
+    per: Sequence[str] = (),
+    seen: Observation | None = None,
 ) -> DataFrame:
-    """Rank standings and fetch the winners' other columns, so that no other text is shuffled."""
+    """Rank standings and fetch the winners' other columns, so that no other text is shuffled.
+
+    With ``seen`` from :func:`latest_standings`, the join counts the sightings again only if some
+    submission has enough to be salted. Counts for each value of ``per`` cannot tell that.
+    """
     standing = F.struct(*_STANDING)
     winners = top_per_community(standings, limit, per).select(
         "permalink", standing.alias("standing"), "community", "list_rank"
     )
-    found = lookup_join(classified, winners, ["permalink"]).where(standing == F.col("standing"))
+    found = lookup_join(
+        classified,
+        winners,
+        ["permalink"],
+        most_per_key=lambda: seen.get["most_sightings"] if seen and not per else None,
+    ).where(standing == F.col("standing"))
     return latest_sightings(found.drop("standing"), per)
 
 
@@ -195,10 +217,11 @@ def top_submissions(
     """Return the top list of some or all communities, classified, with nothing dropped yet."""
     chosen = submissions if communities is None else in_communities(submissions, communities)
     classified = classify(chosen).drop("rule_no")
-    standings = latest_standings(classified)
+    seen = Observation()
+    standings = latest_standings(classified, seen=seen)
     if communities is not None:
         standings = _not_superseded(standings, submissions)
-    return fill_top_lists(standings, classified, limit)
+    return fill_top_lists(standings, classified, limit, seen=seen)
 
 
 def top_posts(

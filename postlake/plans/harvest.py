@@ -105,19 +105,27 @@ def run_daily_harvests(
 
 
 def run_incremental_harvest(
-    spark: SparkSession, source: str | DataFrame, posts_table: str, *, limit: int = DEFAULT_LIMIT
-) -> DataFrame:
+    spark: SparkSession,
+    source: str | DataFrame,
+    posts_table: str,
+    *,
+    limit: int = DEFAULT_LIMIT,
+    return_added: bool = True,
+) -> DataFrame | None:
     """Append the top posts whose community and id a table lacks, and return them.
 
     The table itself is the record of what was added, so a rerun after any stop adds nothing twice.
+    Returning the posts takes a stored copy of them, which ``return_added=False`` spares.
     """
     create_table(spark, posts_table, POST)
     harvested = ops.top_posts(read_submissions(spark, source), limit).drop("community")
     distinct = first_per_key(harvested, POST_KEY, ["link"])
     unknown = missing_from(distinct, read_table(spark, posts_table, POST), POST_KEY)
-    added = materialize(unknown.select(*POST_COLUMNS))
+    added = unknown.select(*POST_COLUMNS)
+    if return_added:
+        added = materialize(added)
     append_table(added, posts_table)
-    return added
+    return added if return_added else None
 
 
 def harvest(spark: SparkSession, data_dir: str) -> DataFrame:

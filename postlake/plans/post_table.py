@@ -67,11 +67,13 @@ def run_merge(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
             parse_lines(lines)
             .where(state != BLANK)
             .withColumns({"outcome": flaw, "raw_line": F.when(~has_key(), F.col("line_text"))})
-            .drop("line_text", "line_state")
+            .withColumn("keyed", has_key())
+            .drop("line_text", "line_state"),
+            split_by="keyed",
         )
         set_aside = MergedTable(spark, quarantine, QUARANTINED_LINE, DataFrame.distinct)
-        set_aside.merge(parsed.where(~has_key()))
-        usable = parsed.where(has_key() & is_routed()).drop("outcome", "raw_line")
+        set_aside.merge(parsed.where(~F.col("keyed")))
+        usable = parsed.where(F.col("keyed") & is_routed()).drop("outcome", "raw_line", "keyed")
         changes = latest_per_key(usable, POST_KEY, ["file_name", "line_no"])
         return replace_table(upsert_posts(stored, changes), target)
 

@@ -45,7 +45,7 @@ def run_maintenance(
         replace_table(merge_copies(posts).select(*POST_COLUMNS), table)
 
     def harvest() -> None:
-        run_incremental_harvest(spark, submissions, table)
+        run_incremental_harvest(spark, submissions, table, return_added=False)
 
     def merge() -> None:
         run_merge(lines, table, f"{run_folder}/quarantine")

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from postlake import filesystem
 from postlake.filesystem import OwnFolder
-from postlake.session import is_local
+from postlake.session import default_settings, is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _WRITTEN_SUFFIX = ".written"
+# Unless a task may keep more files open than it writes, it sorts all of its rows first.
+_SPLIT_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -68,11 +70,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute rows once, store them at a new ``path`` or in scratch space, and read them back."""
+def materialize(rows: DataFrame, path: str | None = None, split_by: str | None = None) -> DataFrame:
+    """Compute rows once, store them at a new ``path`` or in scratch space, and read them back.
+
+    A later filter on the boolean column ``split_by`` reads only the rows that it keeps.
+    """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.parquet(path)
+    if split_by:
+        with default_settings(spark, _SPLIT_WITHOUT_SORT):
+            rows.write.parquet(path, partitionBy=split_by)
+    else:
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,16 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import lookup_join
+from postlake.operators.joins import ROWS_PER_LANE, lookup_join
 from postlake.operators.parsing import valid_messages, well_formed_lines
 from postlake.operators.posts import has_image
+from postlake.operators.submissions import top_posts
 from postlake.plans import crawl, labelling, post_files, post_table
 from postlake.plans.harvest import run_harvest
 from postlake.plans.trainset import run_trainset
 from postlake.reports import communities, estimates, quality
 from postlake.sources.datasets import load, load_fetcher
 from postlake.sources.fetchers import recorded_fetcher
+from postlake.streaming.maintenance import maintain_posts_table
+from postlake.streaming.sql import MAINTAIN_POSTS_TABLE
 from postlake.workspace import materialize
+from tests.builders import at, frame, submission
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -83,6 +88,42 @@ def test_submissions_are_read_once(spark, sample_dir, plans_on_submissions, quer
     assert [plan.count("submissions.parquet") for plan in plans_on_submissions] == [1]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_maintenance_reads_submissions_only_to_rank_and_to_fetch(
+    spark, awkward_dir, plans_on_submissions
+):
+    result = maintain_posts_table(spark, awkward_dir)
+    assert [plan.count("submissions.parquet") for plan in plans_on_submissions] == [1, 1]
+    assert_matches_sql(result, MAINTAIN_POSTS_TABLE, awkward_dir)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("chosen", [None, ["pics"]])
+@pytest.mark.parametrize("n_copies", [2, ROWS_PER_LANE + 1])
+def test_a_frequent_submission_is_salted_also_below_the_cut(spark, plan_of, chosen, n_copies):
+    rows = [
+        submission(permalink="/p/1", ups=None, fetched_at=at(9)),
+        submission(permalink="/p/1", ups=99),
+        submission(permalink="/p/2", fetched_at=None, title="A"),
+        submission(permalink="/p/2", fetched_at=None, title="B"),
+        submission(permalink=None, subreddit_name_prefixed="r/aww"),
+    ]
+    below_cut = frame(spark, "submissions", [submission(permalink="/p/3", ups=None)])
+    copies = below_cut.crossJoin(spark.range(n_copies)).drop("id")
+    posts = top_posts(materialize(frame(spark, "submissions", rows).union(copies)), 2, chosen)
+    assert ("_n_lanes" in plan_of(posts)) == (n_copies > ROWS_PER_LANE)
+    expected = [("/p/1", "Hello", None), ("/p/2", "B", 10)]
+    assert_rows(posts.select("link", "title", "upvotes"), expected)
+
+
+def test_each_side_of_a_split_result_is_read_alone(spark, plan_of):
+    rows = spark.range(4).withColumn("small", F.col("id") < 1)
+    large = materialize(rows, split_by="small").where("NOT small")
+    assert re.search(r"PartitionFilters: \[.*NOT small", plan_of(large))
+    assert_rows(large, [(1, False), (2, False), (3, False)])
+    assert_rows(materialize(rows.limit(0), split_by="small").where("small"), [])
+
+
 def test_filters_do_not_repeat_parsing_or_inference(spark, sample_dir, plan_of):
     messages = valid_messages(load(spark, sample_dir, "topic_messages"))
     lines = well_formed_lines(load(spark, sample_dir, "post_lines"))
