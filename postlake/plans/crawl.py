submission_history: shuffle the sightings once

Symptom: The history of 30 MB of submissions wrote and read 52 MB of shuffle.
Evidence: Every sighting crossed three exchanges, to drop repeats (14 MB), by permalink and hour (20 MB) and across hours (18 MB), though only a very frequent permalink needs to be split by hour.
Fix: One window by permalink drops repeats and builds the versions. A count in a bounded number of hash buckets finds crowded permalinks and missing times; only those still go by hour, and pass on just each hour's first and last run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 208 -> 153 s, shuffle 0.59 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.16 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 252 -> 50 MB; at 6 GB of input CPU 554 -> 354 s, shuffle 3.52 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.97 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 906 -> 235 MB; with hot keys, at 1 GB of input CPU 211 -> 162 s, shuffle 0.59 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.16 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 252 -> 50 MB.

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from postlake.functions.calendar import utc_hour_start
 from postlake.operators import submissions as ops
+from postlake.operators.joins import ROWS_PER_LANE
 from postlake.operators.posts import has_image
 from postlake.schemas import LONG, POST, QUESTION, STRING, TIMESTAMP, record
+from postlake.session import shuffle_partitions
 from postlake.sinks.tables import append_table, read_table
 from postlake.sinks.versioned import VersionedTable
 from postlake.sources.datasets import load
@@ -23,6 +25,10 @@ HISTORY = record(
     ups_change=LONG,
 )
 
+# Sightings are counted in buckets much smaller than a task, so that one large submission shows.
+_BUCKETS_PER_TASK = 16
+_MAX_BUCKETS = 1 << 16
+
 
 def run_conversion(
     spark: SparkSession, source: str | DataFrame, posts_table: str, dump_format: str = "parquet"
@@ -83,6 +89,53 @@ def funnel(
 def vote_history(submissions: DataFrame) -> DataFrame:
     """Return one row for each stretch of time in which a submission's counts stayed the same.
 
+    A submission's sightings are shuffled once, to one task. Only a bucket of submissions that is
+    crowded, or has a sighting without a time, takes the three shuffles of going hour by hour.
+    """
+    sightings = submissions.select("permalink", "fetched_at", "ups", "num_comments")
+    n_buckets = min(_BUCKETS_PER_TASK * shuffle_partitions(sightings.sparkSession), _MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64("permalink"), F.lit(n_buckets))
+    sizes = sightings.groupBy(bucket).agg(F.count("*"), F.count("fetched_at")).collect()
+    crowded_above = 2 * sum(n_rows for _, n_rows, _ in sizes) / n_buckets + ROWS_PER_LANE
+    unusual = [key for key, n_rows, n_timed in sizes if n_rows > crowded_above or n_timed < n_rows]
+    if not unusual:
+        return _history_by_submission(sightings)
+    usual = _history_by_submission(sightings.where(~bucket.isin(unusual)))
+    return usual.unionByName(_history_by_hour(sightings.where(bucket.isin(unusual))))
+
+
+def _history_by_submission(sightings: DataFrame) -> DataFrame:
+    """Drop repeats, find the changes and close each version, all in one order of the sightings."""
+    order = ("fetched_at", "ups", "num_comments")
+    in_time = Window.partitionBy("permalink").orderBy(*order)
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    time_before, ups_before, comments_before = (F.lag(name).over(in_time) for name in order)
+    same = F.col("ups").eqNullSafe(ups_before) & F.col("num_comments").eqNullSafe(comments_before)
+    changes = (
+        sightings.withColumns(
+            {
+                "is_change": time_before.isNull() | ~same,
+                "is_later": F.col("fetched_at") > time_before,
+                "ups_change": F.try_subtract("ups", ups_before),
+            }
+        )
+        .where("is_change OR is_later")
+        .withColumns({"place": F.row_number().over(in_time), "n_all": F.count("*").over(whole)})
+        .where("is_change")
+    )
+    place_of_next = F.coalesce(F.lead("place").over(in_time), F.col("n_all") + 1)
+    return changes.withColumns(
+        {
+            "valid_from": F.col("fetched_at"),
+            "valid_to": F.lead("fetched_at").over(in_time),
+            "n_sightings": place_of_next - F.col("place"),
+        }
+    ).select(*HISTORY.fieldNames())
+
+
+def _history_by_hour(submissions: DataFrame) -> DataFrame:
+    """Return the history of submissions that may have too many sightings for one task.
+
     Sightings are first reduced to runs within each hour. Only the first and last run of an hour
     can depend on other hours, so only those meet in a window over the whole submission, and a
     submission that is seen all the time is still spread over many tasks.
@@ -114,8 +167,11 @@ def vote_history(submissions: DataFrame) -> DataFrame:
     )
 
     is_inner = F.col("before").isNotNull() & F.col("valid_to").isNotNull()
-    across_hours = Window.partitionBy("permalink", "hour").orderBy("fetched_at")
-    linked = runs.withColumn("hour", F.when(is_inner, F.col("hour"))).withColumns(
+    inner = runs.where(is_inner).withColumns(
+        {"valid_from": F.col("fetched_at"), "ups_change": F.try_subtract("ups", "before.ups")}
+    )
+    across_hours = Window.partitionBy("permalink").orderBy("fetched_at")
+    linked = runs.where(~is_inner).withColumns(
         {
             "before": F.coalesce("before", F.lag(counts).over(across_hours)),
             "valid_to": F.coalesce("valid_to", F.lead("fetched_at").over(across_hours)),
@@ -124,7 +180,7 @@ def vote_history(submissions: DataFrame) -> DataFrame:
     is_change = ~counts.eqNullSafe(F.col("before"))
     return (
         linked.withColumn("version", F.count_if(is_change).over(across_hours))
-        .groupBy("permalink", "hour", "version", "ups", "num_comments")
+        .groupBy("permalink", "version", "ups", "num_comments")
         .agg(
             F.min("fetched_at").alias("valid_from"),
             F.max_by("valid_to", "fetched_at").alias("valid_to"),
@@ -132,6 +188,7 @@ def vote_history(submissions: DataFrame) -> DataFrame:
             F.try_subtract("ups", F.min_by("before.ups", "fetched_at")).alias("ups_change"),
         )
         .select(*HISTORY.fieldNames())
+        .unionByName(inner.select(*HISTORY.fieldNames()))
     )
 
 
